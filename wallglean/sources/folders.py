@@ -1,0 +1,66 @@
+"""Folders on whichever file system the cluster uses."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system. A path without a scheme lies on the cluster's default one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(unqualified)
+        self.uri: str = self._path.toString()
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.uri}/{name}")
+
+    def make(self) -> None:
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"cannot create the folder {self.uri}")
+
+    def make_temporary_child(self, purpose: str) -> str:
+        """Create a subfolder with a new, unique name that is removed when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        child = self._child(name)
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return f"{self.uri}/{name}"
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """Sorted names of the entries matching a glob. As in Spark, those starting with `_` or `.` are hidden."""
+        found = (status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or [])
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def move(self, name: str, destination: Folder, new_name: str) -> None:
+        """Rename an entry into `destination`, refusing to replace anything."""
+        if destination.has(new_name) or not self._fs.rename(self._child(name), destination._child(new_name)):
+            raise OSError(f"cannot move {self.uri}/{name} to {destination.uri}/{new_name}")
+
+    def publish(self, rows: DataFrame, name: str, *, inside: str = "", keep_empty: bool = True) -> bool:
+        """Write `rows` as Parquet to the new subfolder `name` (or to `name/inside`), all at once or not at all.
+
+        The files go to a hidden draft that is renamed when it is complete. Returns False, leaving nothing behind,
+        if there are no rows and `keep_empty` is off.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        files = f"{self.uri}/{draft}/{name}/{inside}"
+        try:
+            rows.write.parquet(files)
+            if not keep_empty and self.spark.read.schema(rows.schema).parquet(files).isEmpty():
+                return False
+            self.move(f"{draft}/{name}", self, name)
+            return True
+        finally:
+            self._fs.delete(self._child(draft), True)

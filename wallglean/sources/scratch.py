@@ -1,0 +1,55 @@
+"""Working space in the cluster's shared folder, for results that must outlive the executors that computed them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wallglean.sources.folders import Folder
+
+_own_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-machine session gets a temporary one instead."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wallglean-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in this application's own part of the shared folder. That part is removed when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).make_temporary_child("wallglean")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table.
+
+    This cuts the lineage and survives the loss of any executor. Unlike a cache or `checkpoint()`, later readers
+    scan only the columns they need, and the planner knows the true size when it chooses a join.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` in executor memory and disk for the length of a `with` block; lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
