@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.functions.files import is_safe_label, is_sound
-from wallglean.operators.downloads import distinct_links, downloadable, winning_files
+from wallglean.operators.downloads import downloadable, winning_files
 from wallglean.operators.images import inspect_files, newest_copies, with_main_path
 from wallglean.operators.keyed import look_up
 from wallglean.schemas import IMAGE_KEY, MANIFEST
-from wallglean.sources.hosts import Hosts, successful
+from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.scratch import stage
 from wallglean.sources.tables import Table
@@ -19,7 +19,7 @@ from wallglean.sources.tables import Table
 def _download_and_write(manifest: DataFrame, hosts: Hosts, images: ImageStore, sound_only: bool = False) -> DataFrame:
     images.check_writable()
     requests = downloadable(manifest).select(*IMAGE_KEY, "id_increment", "domain", "link")
-    successes = successful(hosts.answers(distinct_links(requests), sound_only), sound_only)
+    successes = download(hosts, requests, sound_only)
     return images.write(winning_files(requests, successes))
 
 

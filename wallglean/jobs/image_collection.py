@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallglean.functions.files import is_safe_label
-from wallglean.operators.downloads import PRECEDENCE, distinct_links, downloadable, winning_files
+from wallglean.operators.downloads import PRECEDENCE, downloadable, winning_files
 from wallglean.operators.keyed import latest, look_up, within, without
 from wallglean.schemas import IMAGE_KEY, MANIFEST, STRING, struct_of
-from wallglean.sources.hosts import Hosts, successful
+from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.scratch import stage
 from wallglean.sources.tables import KeyedTable, Table
@@ -44,7 +44,7 @@ class ImageCollection:
             return
         pending = stage(self._ahead_of_ledger(manifest.select(MANIFEST.names)))
         requests = downloadable(pending)
-        successes = successful(hosts.answers(distinct_links(requests)))
+        successes = download(hosts, requests)
         label = F.col("target")
         unserved = without(pending.where(is_safe_label(label)), successes, ["link"]).withColumn("status", F.lit("failed"))
         rejected = pending.where(~is_safe_label(label)).withColumn("status", F.lit("rejected"))

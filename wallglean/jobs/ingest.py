@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.files import SINGLE_MODE_SUFFIX, image_path, is_safe_label
 from wallglean.functions.photos import SizePolicy, nearest_size
-from wallglean.operators.downloads import distinct_links, winning_files
+from wallglean.operators.downloads import winning_files
 from wallglean.operators.groups import group_labels
 from wallglean.operators.keyed import look_up, stack, without
 from wallglean.operators.normalise import choose_photos, expand_reposts, flatten_scalars, original_first, with_photo_text
 from wallglean.operators.pages import REJECTED_PAGES, is_good_page, page_items, parse_pages, rejected_pages, without_good_bodies
 from wallglean.schemas import POSTS
-from wallglean.sources.hosts import Hosts, successful
+from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.scratch import stage
 from wallglean.sources.store import Store
@@ -101,7 +101,7 @@ def ingest_with_images(
 
 def _download_photos(photos: DataFrame, hosts: Hosts, images: ImageStore) -> DataFrame:
     """Write the files of `photos`, the last post winning, and add `path` and `n_bytes` where the link downloads."""
-    successes = successful(hosts.answers(distinct_links(photos)))
+    successes = download(hosts, photos)
     files = winning_files(photos, successes, [*_archive_order(), "link"], SINGLE_MODE_SUFFIX)
     images.save(files)
     sizes = successes.groupBy("link").agg(F.min_by(F.length("body").cast("bigint"), "attempt").alias("n_bytes"))

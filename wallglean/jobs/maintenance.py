@@ -9,6 +9,7 @@ from wallglean.operators import stored_posts
 from wallglean.operators.groups import group_labels, merge_cursor_writes
 from wallglean.operators.keyed import look_up, stack
 from wallglean.operators.normalise import to_stored_rows
+from wallglean.operators.ordering import continue_numbering
 from wallglean.operators.walls import unstored_posts, wall_order
 from wallglean.sources.scratch import stage
 from wallglean.sources.store import Store
@@ -38,7 +39,7 @@ def upsert_posts(store: Store, wall_posts: DataFrame) -> DataFrame:
     """
     stored = store.posts.read()
     refreshed = stored_posts.refresh(stored, wall_posts).withColumn("old_id_increment", F.col("id_increment"))
-    inserted = stored_posts.number_rows(_missing_rows(store, wall_posts), ["domain", *wall_order()], stored)
+    inserted = continue_numbering(_missing_rows(store, wall_posts), ["domain", *wall_order()], stored, "id_increment")
     merged = stage(stack(refreshed, inserted.select(*stored.columns, F.lit("inserted").alias("action"))))
     store.posts.replace(merged)
     return merged

@@ -71,7 +71,7 @@ def backfill_walls(
     """
     check_page_size(page_size)
     offset, pos = F.col("saved_offset"), F.col("pos")
-    is_due = pos >= offset if max_pages is None else on_page(offset, page_size * max_pages)
+    is_due = on_page(offset, None if max_pages is None else page_size * max_pages)
     taken = stage(look_up(with_positions(wall_posts), active_groups(store.groups.read()), ["domain"]).where(is_due))
     rows = stage(new_rows(taken, store.posts.read(), size_policy))
 

@@ -24,10 +24,6 @@ def downloadable(manifest: DataFrame) -> DataFrame:
     return manifest.where(is_safe_label(F.col("target")) & F.col("link").isNotNull())
 
 
-def distinct_links(requests: DataFrame) -> DataFrame:
-    return requests.select("link").distinct()
-
-
 def first_successes(successes: DataFrame) -> DataFrame:
     """Per link that downloads, the `attempt` at which it first did."""
     return successes.groupBy("link").agg(F.min("attempt").alias("attempt"))

@@ -8,6 +8,7 @@ with one row per slice. The sample only balances the work: the result is exact w
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,14 +27,31 @@ MAX_SLICES = 50_000
 
 
 @dataclass(frozen=True)
-class SumBefore:
-    """The sum of `value` over the earlier rows of the group; 0 for its first row."""
+class Scan(ABC):
+    """Something computed from `value` along a group, in a form that can be stitched together across slices."""
 
     value: Column
 
     def of_row(self) -> Column:
+        """What one row contributes."""
         return self.value
 
+    @abstractmethod
+    def of_slice(self, order_key: Column) -> Column:
+        """An aggregate: what a whole slice contributes."""
+
+    @abstractmethod
+    def along(self, part: Column, window: WindowSpec) -> Column:
+        """The scan itself, over either the rows of a slice or the slices of a group."""
+
+    @abstractmethod
+    def combine(self, inside: Column, carried: Column) -> Column:
+        """A row's result, from the scan inside its slice and the scan over the other slices."""
+
+
+class SumBefore(Scan):
+    """The sum of `value` over the earlier rows of the group; 0 for its first row."""
+
     def of_slice(self, order_key: Column) -> Column:
         return F.sum(self.value)
 
@@ -44,11 +62,21 @@ class SumBefore:
         return zero_if_null(inside) + zero_if_null(carried)
 
 
-@dataclass(frozen=True)
-class Previous:
-    """`value` in the row before; null for the group's first row."""
+class LeastBefore(Scan):
+    """The least non-null `value` among the earlier rows of the group; null if there is none."""
 
-    value: Column
+    def of_slice(self, order_key: Column) -> Column:
+        return F.min(self.value)
+
+    def along(self, part: Column, window: WindowSpec) -> Column:
+        return F.min(part).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, inside: Column, carried: Column) -> Column:
+        return F.least(inside, carried)
+
+
+class Previous(Scan):
+    """`value` in the row before; null for the group's first row."""
 
     def of_row(self) -> Column:
         # The struct tells a neighbour whose value is null from no neighbour at all.
@@ -79,9 +107,7 @@ def position() -> SumBefore:
     return SumBefore(F.lit(1))
 
 
-def scan_in_order(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **outputs: SumBefore | Previous
-) -> DataFrame:
+def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **outputs: Scan) -> DataFrame:
     """Add the columns `outputs`, computed within each group `by` along `order` (ascending, nulls first).
 
     With no `by`, all rows form one group. `order` must tell the rows of a group apart. `rows` is read up to four
@@ -117,6 +143,12 @@ def scan_in_order(
     )
 
 
+def continue_numbering(rows: DataFrame, order: Sequence[Column | str], numbered: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: consecutive numbers along `order`, from 1 or after the greatest one in `numbered`."""
+    (last,) = numbered.agg(zero_if_null(F.max(name))).first()
+    return scan_in_order(rows, [], order, **{name: position()}).withColumn(name, F.col(name) + F.lit(last + 1))
+
+
 def _sample_cuts(keys: DataFrame) -> list[Row]:
     """About `MAX_SLICES` keys at most, in order and as JSON, that cut the large groups into even slices."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +9,12 @@ from wallglean.functions.photos import is_absent, parse_photo_list, photo_list_t
 from wallglean.functions.values import spaced, zero_if_null
 from wallglean.operators.keyed import computed_once, latest, look_up
 from wallglean.operators.normalise import flatten_scalars
-from wallglean.operators.ordering import position, scan_in_order
 from wallglean.schemas import POST_IDENTITY
 
 # The columns of a post that change after it is published.
 REFRESHED = ("text", "likes_count", "views_count", "reposts_count")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], stored: DataFrame) -> DataFrame:
-    """Add `id_increment`, continuing the numbers of `stored` along `order` without gaps and without a global sort task."""
-    (last,) = stored.agg(zero_if_null(F.max("id_increment"))).first()
-    numbered = scan_in_order(rows, [], order, id_increment=position())
-    return numbered.withColumn("id_increment", F.col("id_increment") + F.lit(last + 1))
-
-
 def latest_posts(stored: DataFrame, *columns: str) -> DataFrame:
     """The identity, `id_increment` and `columns` of the newest row of each post that has an id."""
     rows = stored.where(F.col("id").isNotNull()).select(*POST_IDENTITY, "id_increment", *columns)

@@ -22,9 +22,9 @@ from wallglean.operators.walls import newest_date, on_page, unstored_posts
 from wallglean.schemas import POST_IDENTITY, POSTS
 
 
-def ends_catch_up() -> Column:
+def ends_catch_up(pos: Column, date: Column) -> Column:
     """Whether a post, joined to its group's cursor, is one at which catch-up stops."""
-    return (F.col("pos") > 0) & (F.col("date") < F.col("last_post_timestamp"))
+    return (pos > 0) & (date < F.col("last_post_timestamp"))
 
 
 def _is_caught_up() -> Column:
@@ -42,7 +42,7 @@ def plan_sync(walls: DataFrame, cursors: DataFrame, stored: DataFrame) -> DataFr
         look_up(walls, started, ["domain"])
         .groupBy(*cursors.columns)
         .agg(
-            F.min(F.when(ends_catch_up(), F.col("pos"))).alias("catch_up_end"),
+            F.min(F.when(ends_catch_up(F.col("pos"), F.col("date")), F.col("pos"))).alias("catch_up_end"),
             F.max(F.when(F.col("pos") <= 1, F.col("date"))).alias("head_date"),
         )
     )
@@ -56,8 +56,8 @@ def plan_sync(walls: DataFrame, cursors: DataFrame, stored: DataFrame) -> DataFr
     )
 
 
-def taken_posts(walls: DataFrame, plan: DataFrame, backfill_size: int) -> DataFrame:
-    """The posts that catch-up or backfill takes, with their group's `target` and `is_backfilled`."""
+def taken_posts(walls: DataFrame, plan: DataFrame, backfill_size: int | None) -> DataFrame:
+    """The posts taken by catch-up or by a backfill of that many (None: all), with `target` and `is_backfilled`."""
     return (
         look_up(walls, plan, ["domain"])
         .withColumn("is_backfilled", on_page(F.col("backfill_from"), backfill_size))

@@ -29,9 +29,9 @@ def with_positions(wall_posts: DataFrame) -> DataFrame:
     return scan_in_order(wall_posts, ["domain"], wall_order(), pos=position())
 
 
-def on_page(offset: Column, page_size: int) -> Column:
-    """Whether `pos` lies on the page that starts at `offset`."""
-    return (F.col("pos") - offset).between(0, page_size - 1)
+def on_page(offset: Column, size: int | None) -> Column:
+    """Whether `pos` is among the `size` positions from `offset`; with None, anywhere from there on."""
+    return F.col("pos") >= offset if size is None else (F.col("pos") - offset).between(0, size - 1)
 
 
 def newer_than_cursor(wall_posts: DataFrame, cursors: DataFrame) -> DataFrame:

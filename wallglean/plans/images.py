@@ -16,7 +16,7 @@ from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 
 
-def recorded_hosts(spark: SparkSession, data_dir: str) -> RecordedHosts:
+def _recorded_hosts(spark: SparkSession, data_dir: str) -> RecordedHosts:
     return RecordedHosts(load(spark, data_dir, "image_responses"))
 
 
@@ -46,7 +46,7 @@ def image_fetch_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the manifest's images into one folder per label, and return the status of each."""
     statuses = fetch.fetch_images(
         load(spark, data_dir, "manifest_rows"),
-        recorded_hosts(spark, data_dir),
+        _recorded_hosts(spark, data_dir),
         _new_image_store(spark),
         Table(spark, scratch_path(spark, "statuses")),
     )
@@ -58,7 +58,7 @@ def image_fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.resume_fetch(
         load(spark, data_dir, "manifest_rows"),
         load(spark, data_dir, "image_files"),
-        recorded_hosts(spark, data_dir),
+        _recorded_hosts(spark, data_dir),
         _new_image_store(spark),
         Table(spark, scratch_path(spark, "retries"), MANIFEST),
     )
@@ -88,7 +88,7 @@ def wall_ingest_single_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         Store(spark, scratch_path(spark, "store")),
         load(spark, data_dir, "wall_pages"),
         load(spark, data_dir, "wall_groups"),
-        recorded_hosts(spark, data_dir),
+        _recorded_hosts(spark, data_dir),
         _new_image_store(spark),
     )
 
@@ -99,6 +99,6 @@ def wall_to_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         dataset.Dataset(spark, scratch_path(spark, "dataset")),
         load(spark, data_dir, "wall_pages"),
         load(spark, data_dir, "wall_groups"),
-        recorded_hosts(spark, data_dir),
+        _recorded_hosts(spark, data_dir),
     )
     return stored.select(*IMAGE_KEY, "domain", "link", "path", "md5")

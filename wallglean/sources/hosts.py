@@ -10,7 +10,7 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -33,10 +33,15 @@ class Hosts(Protocol):
         """Rows of `IMAGE_RESPONSES` that cover the distinct `links`, and that can be read again at no cost to the hosts."""
 
 
-def successful(answers: DataFrame, sound_only: bool = False) -> DataFrame:
-    """The answers that bring an image: status 200 with a body, which with `sound_only` must be a whole JPEG file."""
+def is_success(sound_only: bool = False) -> Column:
+    """Whether an answer brings an image: status 200 with a body, which with `sound_only` must be a whole JPEG file."""
     acceptable = is_sound if sound_only else has_bytes
-    return answers.where((F.col("status") == OK) & acceptable(F.col("body")))
+    return (F.col("status") == OK) & acceptable(F.col("body"))
+
+
+def download(hosts: Hosts, requests: DataFrame, sound_only: bool = False) -> DataFrame:
+    """Ask for each distinct `link` of `requests` and return the answers that bring an image."""
+    return hosts.answers(requests.select("link").distinct(), sound_only).where(is_success(sound_only))
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,7 @@ class LiveHosts:
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
         work = links.select("link").repartition(self.policy.connections, "link")
         batch = new_batch_name()
-        written = self.archive.append(work.mapInArrow(partial(_download, self.policy, sound_only), IMAGE_RESPONSES), batch)
+        written = self.archive.append(work.mapInArrow(partial(_request_links, self.policy, sound_only), IMAGE_RESPONSES), batch)
         return self.archive.read([batch] if written else [])
 
 
@@ -74,7 +79,7 @@ def _is_final(answer: Answer, sound_only: bool) -> bool:
     return not sound_only or (answer.body.startswith(JPEG_START) and answer.body.endswith(JPEG_END))
 
 
-def _download(policy: RequestPolicy, sound_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_links(policy: RequestPolicy, sound_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connection = Connection(policy)
     schema = to_arrow_schema(IMAGE_RESPONSES)
 

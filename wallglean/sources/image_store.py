@@ -26,7 +26,8 @@ class ImageStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.uri = Folder(spark, root).uri
+        self.folder = Folder(spark, root)
+        self.uri = self.folder.uri
 
     def check_writable(self) -> None:
         """Create the root and raise if a file cannot be written there. Call it before downloading anything."""

@@ -38,3 +38,11 @@ def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet` from a folder of exported tables."""
     return read_input(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def watch_input(spark: SparkSession, path: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in the folder `path`, oldest first, as a stream of the kind named in `SCHEMAS`."""
+    reader = spark.readStream.schema(SCHEMAS[kind])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
