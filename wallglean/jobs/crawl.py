@@ -1,48 +1,43 @@
-"""Syncing with the live wall service.
-
-How far a wall must be read shows only in its pages, so they are fetched in waves. A wave asks for the next pages
-of every unfinished wall at once and is archived before anything is read from it. Waves grow, so their number stays
-small however long a wall is.
-"""
+"""Syncing with the live wall service. Every answer is archived before anything is read from it."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.functions.photos import SizePolicy, nearest_size
-from wallglean.functions.values import is_true, zero_if_null
+from wallglean.functions.values import zero_if_null
 from wallglean.jobs.sync import commit_sync
 from wallglean.operators.groups import active_groups, has_started
-from wallglean.operators.keyed import look_up, stack
-from wallglean.operators.ordering import continue_numbering
-from wallglean.operators.pages import DEFAULT_PAGE_SIZE, check_page_size, is_good_page, page_items, parse_pages
-from wallglean.operators.sync import ends_catch_up, plan_sync, taken_posts
-from wallglean.schemas import LONG, RAW_POST, STRING, struct_of
+from wallglean.operators.keyed import latest, look_up, stack
+from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size, page_items, parse_pages
+from wallglean.operators.paging import READINGS, after_wave, next_requests
+from wallglean.operators.sync import outlines, plan_sync, taken_posts
+from wallglean.schemas import LONG, STRING, WALL_POSTS, struct_of
 from wallglean.sources.scratch import stage
 from wallglean.sources.store import Store
 from wallglean.sources.tables import no_rows
 from wallglean.sources.wall_service import WallService
 
-# A longer wall is finished by further waves.
-MAX_PAGES_PER_WAVE = 100_000
-
-# While the end of the new posts is unknown, each wave reads this many times what the earlier ones did together.
-WAVE_GROWTH = 3
-
-_PLACED_POSTS = struct_of(struct_of(domain=STRING, pos=LONG), RAW_POST)
+_FETCHED_POSTS = struct_of(WALL_POSTS, request_id=LONG, pos=LONG)
 _FAILURES = struct_of(domain=STRING, failure=STRING)
 
 
 @dataclass(frozen=True)
-class _Reading:
+class _Fetched:
     """The posts read from each wall without a gap, and the walls on which a request failed."""
 
     posts: DataFrame
     failures: DataFrame
 
+    @property
+    def walls(self) -> DataFrame:
+        return outlines(self.posts, "pos")
+
 
 def crawl_walls(
     store: Store,
@@ -53,85 +48,49 @@ def crawl_walls(
 ) -> DataFrame:
     """Catch up on every allowed wall and backfill `backfill_pages` pages, or with None all the rest.
 
-    Every answer goes to the store's archive. A failure affects its own group only: one during catch-up leaves the
-    group's cursor as it was, and one during backfill leaves it at the failed page. Returns per group its `status`
-    ('ok' or the failed page's), its counts and its cursor.
+    A failure affects its own group only: one during catch-up leaves the group's cursor as it was, and one during
+    backfill leaves it at the failed page. Returns per group its `status` ('ok' or the failed page's), its counts and
+    its cursor.
     """
     check_page_size(page_size)
-    cursors = stage(active_groups(store.groups.read()))
+    cursors = active_groups(store.groups.read())
     tops = cursors.where(has_started()).select("domain", F.lit(0).alias("start"), "last_post_timestamp")
-    newer = _read_walls(store, service, tops, page_size)
-    plan = stage(plan_sync(newer.posts, cursors.join(newer.failures, "domain", "left_anti"), store.posts.read()))
+    # Most walls have little that is new. The others go on in full pages, which count the same against a rate limit.
+    newer = _fetch(store, service, tops, chain([page_size], repeat(MAX_PAGE_SIZE)))
+    plan = stage(plan_sync(newer.walls, cursors.join(newer.failures, "domain", "left_anti"), store.posts.read()))
 
     backfill_size = None if backfill_pages is None else page_size * backfill_pages
-    older = _read_walls(store, service, plan.select("domain", F.col("backfill_from").alias("start")), page_size, backfill_size)
-    taken = stage(stack(taken_posts(newer.posts, plan, 0), taken_posts(older.posts, plan, backfill_size)))
-    synced = commit_sync(store, taken, plan, size_policy).cursors
-
-    unsynced = cursors.join(newer.failures, "domain", "left_semi").drop("target")
-    return stack(synced, unsynced).join(stack(newer.failures, older.failures), "domain", "left").select(
-        "domain",
-        F.coalesce("failure", F.lit("ok")).alias("status"),
-        *(zero_if_null(name).alias(name) for name in ("new_posts", "backfilled")),
-        "saved_offset",
-        "last_post_timestamp",
+    start = F.col("backfill_from")
+    rests = plan.select("domain", start.alias("start"), (start + F.lit(backfill_size)).alias("until"))
+    older = _fetch(store, service, rests, repeat(page_size))
+
+    taken = stack(taken_posts(newer.walls, plan, 0), taken_posts(older.walls, plan, backfill_size))
+    posts = latest(stack(newer.posts, older.posts), ["domain", "id"], ["request_id", "pos"])
+    synced = commit_sync(store, plan, taken, posts, size_policy).cursors
+    unsynced = cursors.join(newer.failures, "domain", "left_semi")
+    return (
+        stack(synced, unsynced)
+        .join(stack(newer.failures, older.failures), "domain", "left")
+        .select(
+            "domain",
+            F.coalesce("failure", F.lit("ok")).alias("status"),
+            *(zero_if_null(name).alias(name) for name in ("new_posts", "backfilled")),
+            "saved_offset",
+            "last_post_timestamp",
+        )
     )
 
 
-def _read_walls(store: Store, service: WallService, starts: DataFrame, page_size: int, limit: int | None = None) -> _Reading:
-    """Read each wall from its `start` until `limit` posts are read, the wall ends or a request fails.
-
-    If `starts` has `last_post_timestamp`, a post that ends catch-up stops the reading too.
-    """
+def _fetch(store: Store, service: WallService, goals: DataFrame, page_sizes: Iterator[int]) -> _Fetched:
+    """Run waves, each with the next of `page_sizes`, until all `goals` are finished. They are partial `READINGS`."""
     spark = store.spark
-    unknown = no_rows(spark, struct_of(domain=STRING, start=LONG, last_post_timestamp=LONG, wall_length=LONG))
-    walls = stack(unknown, starts).withColumns({"reached": F.col("start"), "until": F.col("start") + F.lit(limit)})
-    posts, failures = no_rows(spark, _PLACED_POSTS), no_rows(spark, _FAILURES)
-    while not walls.isEmpty():
-        pages = _fetch_and_archive(store, service, _next_requests(walls, page_size))
-        progress = stage(_progress(walls, pages))
-        read = look_up(page_items(pages), progress.select("domain", "reached"), ["domain"]).where(F.col("pos") < F.col("reached"))
-        posts = posts.unionByName(read.select(_PLACED_POSTS.names))
+    readings = stack(no_rows(spark, READINGS), goals).withColumn("reached", F.col("start"))
+    posts, failures = no_rows(spark, _FETCHED_POSTS), no_rows(spark, _FAILURES)
+    while not readings.isEmpty():
+        pages = store.archive_answers(service.fetch(next_requests(readings, next(page_sizes))))
+        progress = stage(after_wave(readings, pages))
+        items = look_up(page_items(parse_pages(pages)), progress.select("domain", "reached"), ["domain"])
+        posts = posts.unionByName(items.where(F.col("pos") < F.col("reached")).select(_FETCHED_POSTS.names))
         failures = failures.unionByName(progress.select(_FAILURES.names).dropna())
-        walls = progress.where(~F.col("is_finished")).select(walls.columns)
-    return _Reading(posts, failures)
-
-
-def _next_requests(walls: DataFrame, page_size: int) -> DataFrame:
-    reached = F.col("reached")
-    known_end = F.least("until", "wall_length")
-    probe_end = reached + F.greatest((reached - F.col("start")) * WAVE_GROWTH, F.lit(page_size))
-    may_stop_early = F.col("last_post_timestamp").isNotNull() | F.col("wall_length").isNull()
-    end = F.least(known_end, F.when(may_stop_early, probe_end), reached + page_size * MAX_PAGES_PER_WAVE)
-    offsets = F.when(end > reached, F.sequence(reached, end - 1, F.lit(page_size).cast(LONG)))
-    return walls.select("domain", F.explode(offsets).alias("page_offset"), F.lit(page_size).alias("page_size"))
-
-
-def _fetch_and_archive(store: Store, service: WallService, requests: DataFrame) -> DataFrame:
-    answers = stage(service.fetch(requests))
-    order = [F.unix_micros("fetched_at"), "domain", "page_offset", "is_last"]
-    store.archive.append(continue_numbering(answers, order, store.archive.read(), "request_id"))
-    return stage(parse_pages(answers.where(F.col("is_last"))).drop("body"))
-
-
-def _progress(walls: DataFrame, pages: DataFrame) -> DataFrame:
-    """`walls` after a wave, with `is_finished` and the `failure` that finished it, if any."""
-    # Pages count up to the first that failed or came back short, since positions after that one may be missing.
-    is_short = F.col("n_items") < F.col("page_size")
-    last_page = F.struct("page_offset", "next_offset", "n_items", F.when(~is_good_page(), F.col("status")).alias("failure"))
-    stops = F.transform("items", lambda item, index: F.when(
-        ends_catch_up(F.col("page_offset") + index, item["date"]), F.col("page_offset") + index
-    ))
-    waves = (
-        look_up(pages, walls.drop("wall_length", "reached"), ["domain"])
-        .groupBy("domain", "start", "until", "last_post_timestamp")
-        .agg(
-            F.coalesce(F.min(F.when(is_short, last_page)), F.max(last_page)).alias("last"),
-            F.max("wall_length").alias("wall_length"),
-            F.min(F.array_min(stops)).alias("first_stop"),
-        )
-        .withColumn("reached", F.col("last.next_offset"))
-    )
-    has_stopped = is_true(F.col("first_stop") < F.col("reached"))
-    is_at_end = (F.col("last.n_items") == 0) | is_true(F.col("reached") >= F.least("until", "wall_length"))
-    return waves.withColumns({"is_finished": has_stopped | is_at_end, "failure": F.when(~has_stopped, F.col("last.failure"))})
+        readings = progress.where(~F.col("is_finished"))
+    return _Fetched(stage(posts), failures)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.topics import CAPTURED_PREFIX, POSTS_TOPIC
 from wallglean.operators.changes import apply_changes, check_changes, usable_changes
-from wallglean.operators.decoding import UNTYPED_IMAGE, SchemaVersions
+from wallglean.operators.decoding import UNTYPED_IMAGE, SchemaVersions, with_schema_hash
 from wallglean.operators.events import CREATE, REJECTED_RECORDS, read_events, rejected_records
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
 from wallglean.schemas import COORDINATES, STRING, struct_of
@@ -75,12 +75,8 @@ def route_tables(records: DataFrame, output: str, prefix: str = CAPTURED_PREFIX)
     """
     name = F.regexp_extract("topic", rf"\A{re.escape(prefix)}([A-Za-z0-9_]+)\z", 1)
     captured = records.withColumn("table_name", name).where(F.col("table_name") != "")
-    images = stage(
-        read_events(captured, struct_of(after=UNTYPED_IMAGE), STRING)
-        .where(F.col("after").isNotNull())
-        .select(*COORDINATES, "schema", "after", "table_name"),
-        partition_by=["table_name"],
-    )
+    events = read_events(captured, struct_of(after=UNTYPED_IMAGE), STRING).where(F.col("after").isNotNull())
+    images = stage(with_schema_hash(events.drop("key", "produced_at")), partition_by=["table_name"])
     names = images.select("table_name").distinct().limit(MAX_CAPTURED_TABLES + 1).collect()
     if len(names) > MAX_CAPTURED_TABLES:
         raise ValueError(f"the change log captures more than {MAX_CAPTURED_TABLES} tables")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.functions.files import is_safe_label, is_sound
-from wallglean.operators.downloads import downloadable, winning_files
+from wallglean.operators.downloads import download_requests, downloadable, failure_status, winning_files, with_outcomes
 from wallglean.operators.images import inspect_files, newest_copies, with_main_path
 from wallglean.operators.keyed import look_up
 from wallglean.schemas import IMAGE_KEY, MANIFEST
@@ -18,9 +18,8 @@ from wallglean.sources.tables import Table
 
 def _download_and_write(manifest: DataFrame, hosts: Hosts, images: ImageStore, sound_only: bool = False) -> DataFrame:
     images.check_writable()
-    requests = downloadable(manifest).select(*IMAGE_KEY, "id_increment", "domain", "link")
-    successes = download(hosts, requests, sound_only)
-    return images.write(winning_files(requests, successes))
+    successes = download(hosts, downloadable(manifest), sound_only)
+    return images.write(winning_files(stage(with_outcomes(download_requests(manifest), successes)), successes))
 
 
 def fetch_images(manifest: DataFrame, hosts: Hosts, images: ImageStore, statuses: Table) -> DataFrame:
@@ -30,7 +29,7 @@ def fetch_images(manifest: DataFrame, hosts: Hosts, images: ImageStore, statuses
     of the row that supplied it, and the `path`, `n_bytes` and `md5` of its file.
     """
     written = _download_and_write(manifest, hosts, images)
-    status = F.when(~is_safe_label(F.col("target")), "rejected").when(F.col("path").isNull(), "failed").otherwise("stored")
+    status = F.when(F.col("path").isNull(), failure_status()).otherwise("stored")
     wanted = manifest.select(*IMAGE_KEY).distinct()
     return statuses.replace(look_up(wanted, written, IMAGE_KEY, "left").withColumn("status", status))
 

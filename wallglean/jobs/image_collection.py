@@ -7,9 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallglean.functions.files import is_safe_label
-from wallglean.operators.downloads import PRECEDENCE, downloadable, winning_files
-from wallglean.operators.keyed import latest, look_up, within, without
+from wallglean.operators.downloads import (
+    PRECEDENCE,
+    download_requests,
+    downloadable,
+    failure_status,
+    is_served,
+    winning_files,
+    with_outcomes,
+)
+from wallglean.operators.keyed import latest, look_up, within
 from wallglean.schemas import IMAGE_KEY, MANIFEST, STRING, struct_of
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
@@ -42,21 +49,19 @@ class ImageCollection:
         """
         if self.has_batch(batch):
             return
-        pending = stage(self._ahead_of_ledger(manifest.select(MANIFEST.names)))
-        requests = downloadable(pending)
-        successes = download(hosts, requests)
-        label = F.col("target")
-        unserved = without(pending.where(is_safe_label(label)), successes, ["link"]).withColumn("status", F.lit("failed"))
-        rejected = pending.where(~is_safe_label(label)).withColumn("status", F.lit("rejected"))
-        self.failures.append(unserved.unionByName(rejected), batch)
-        self.ledger.upsert(self.images.write(winning_files(requests, successes)), batch)
+        requests = self._ahead_of_ledger(manifest)
+        successes = download(hosts, downloadable(requests))
+        outcomes = stage(with_outcomes(requests, successes))
+        self.failures.append(outcomes.where(~is_served()).withColumn("status", failure_status()), batch)
+        self.ledger.upsert(self.images.write(winning_files(outcomes, successes)), batch)
 
     def stored_images(self) -> DataFrame:
         """The ledger, with `n_bytes` and `md5` of each file as it is now."""
         return self.images.describe(self.ledger.read())
 
     def _ahead_of_ledger(self, manifest: DataFrame) -> DataFrame:
+        """The requests for images that are not stored, or are stored from a row of lower precedence."""
         rank = F.struct(*PRECEDENCE)
         stored = within(self.ledger.table.read(), manifest, IMAGE_KEY).groupBy(*IMAGE_KEY).agg(F.max(rank).alias("stored"))
-        ahead = look_up(manifest, stored, IMAGE_KEY, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
+        ahead = look_up(download_requests(manifest), stored, IMAGE_KEY, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
         return ahead.drop("stored")

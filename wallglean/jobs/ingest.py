@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.functions.files import SINGLE_MODE_SUFFIX, image_path, is_safe_label
+from wallglean.functions.files import MAIN_SUFFIX, SINGLE_MODE_SUFFIX, image_path, is_safe_label
 from wallglean.functions.photos import SizePolicy, nearest_size
-from wallglean.operators.downloads import winning_files
+from wallglean.functions.values import zero_if_null
+from wallglean.operators.downloads import is_served, winning_files, with_outcomes
 from wallglean.operators.groups import group_labels
 from wallglean.operators.keyed import look_up, stack, without
-from wallglean.operators.normalise import choose_photos, expand_reposts, flatten_scalars, original_first, with_photo_text
+from wallglean.operators.normalise import flatten_posts, original_first, with_photo_text
 from wallglean.operators.pages import REJECTED_PAGES, is_good_page, page_items, parse_pages, rejected_pages, without_good_bodies
-from wallglean.schemas import POSTS
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.scratch import stage
@@ -31,22 +31,23 @@ def _archive_order() -> list[Column | str]:
     return ["request_id", "item_index", original_first()]
 
 
-def _parse_new_pages(store: Store, pages: DataFrame, labels: DataFrame) -> DataFrame:
+def _read_new_pages(
+    store: Store, pages: DataFrame, labels: DataFrame, size_policy: SizePolicy
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled domains' pages that are not loaded yet, and their flat posts. The JSON is parsed once for both."""
     committed = store.posts.committed_batches()
     loaded = store.loaded_pages.read([batch for batch in store.loaded_pages.batches() if batch in committed])
-    wanted = look_up(pages.join(loaded, "request_id", "left_anti"), labels, ["domain"])
-    return stage(without_good_bodies(parse_pages(wanted)))
+    parsed = parse_pages(look_up(pages.join(loaded, "request_id", "left_anti"), labels, ["domain"]))
+    items = page_items(without_good_bodies(parsed), keep_empty=True)
+    rows = stage(flatten_posts(items, size_policy))
+    opens_page = (zero_if_null("item_index") == 0) & ~F.col("is_original")
+    return rows.where(opens_page), rows.where(F.col("item_index").isNotNull())
 
 
-def _flat_posts(parsed: DataFrame, size_policy: SizePolicy) -> DataFrame:
-    posts = choose_photos(flatten_scalars(expand_reposts(page_items(parsed))), size_policy)
-    return stage(posts.select(*PLACE, "photos", *(name for name in POSTS.names if name in posts.columns)))
-
-
-def _commit(store: Store, pages: DataFrame, rows: DataFrame) -> DataFrame:
+def _commit(store: Store, pages: DataFrame, posts: DataFrame, suffix: str) -> DataFrame:
     batch = new_batch_name()
     store.loaded_pages.append(pages, batch)
-    return store.append_posts(rows, _archive_order(), batch)
+    return store.posts.append_and_read(with_photo_text(store.number_posts(posts, _archive_order()), suffix), batch)
 
 
 def ingest_archive(store: Store, pages: DataFrame, groups: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
@@ -55,9 +56,9 @@ def ingest_archive(store: Store, pages: DataFrame, groups: DataFrame, size_polic
     Rows are numbered in archive order, each original before its repost. A post that is on several pages is stored
     each time. Error and malformed pages go to `rejected_pages`.
     """
-    parsed = _parse_new_pages(store, pages, group_labels(groups))
+    parsed, posts = _read_new_pages(store, pages, group_labels(groups), size_policy)
     store.rejected_pages.append_missing(rejected_pages(parsed), ["request_id"])
-    return _commit(store, parsed.where(is_good_page()), with_photo_text(_flat_posts(parsed, size_policy)))
+    return _commit(store, parsed.where(is_good_page()), posts, MAIN_SUFFIX)
 
 
 def ingest_with_images(
@@ -75,18 +76,15 @@ def ingest_with_images(
     skipped. Returns one row per photo, with its `path` and `n_bytes` if it downloaded, and `page_stored`.
     """
     images.check_writable()
-    parsed = _parse_new_pages(store, pages, group_labels(groups).where(is_safe_label(F.col("target"))))
-    posts = _flat_posts(parsed, size_policy)
+    labels = group_labels(groups).where(is_safe_label(F.col("target")))
+    parsed, posts = _read_new_pages(store, pages, labels, size_policy)
     photos = _download_photos(posts.select(*PLACE, "target", F.inline("photos")).drop("date"), hosts, images)
     failed = photos.where(F.col("path").isNull()).select("request_id", F.lit("download_failed").alias("reason")).distinct()
 
     incomplete = parsed.join(failed, "request_id").select(REJECTED_PAGES.names)
     store.rejected_pages.append_missing(stack(rejected_pages(parsed), incomplete), ["request_id"])
-    _commit(
-        store,
-        without(parsed.where(is_good_page()), failed, ["request_id"]),
-        stage(with_photo_text(without(posts, failed, ["request_id"]), SINGLE_MODE_SUFFIX)),
-    )
+    complete_pages = without(parsed.where(is_good_page()), failed, ["request_id"])
+    _commit(store, complete_pages, without(posts, failed, ["request_id"]), SINGLE_MODE_SUFFIX)
     return photos.join(failed, "request_id", "left").select(
         *PLACE,
         "att_index",
@@ -102,8 +100,7 @@ def ingest_with_images(
 def _download_photos(photos: DataFrame, hosts: Hosts, images: ImageStore) -> DataFrame:
     """Write the files of `photos`, the last post winning, and add `path` and `n_bytes` where the link downloads."""
     successes = download(hosts, photos)
-    files = winning_files(photos, successes, [*_archive_order(), "link"], SINGLE_MODE_SUFFIX)
-    images.save(files)
-    sizes = successes.groupBy("link").agg(F.min_by(F.length("body").cast("bigint"), "attempt").alias("n_bytes"))
-    path = F.when(F.col("n_bytes").isNotNull(), image_path(F.col("target"), F.col("id"), SINGLE_MODE_SUFFIX))
-    return stage(look_up(photos, sizes, ["link"], "left").withColumn("path", path))
+    outcomes = stage(with_outcomes(photos, successes))
+    images.save(winning_files(outcomes, successes, [*_archive_order(), "link"], SINGLE_MODE_SUFFIX))
+    path = F.when(is_served(), image_path(F.col("target"), F.col("id"), SINGLE_MODE_SUFFIX))
+    return outcomes.withColumns({"path": path, "n_bytes": F.col("size")})

@@ -1,4 +1,8 @@
-"""Upkeep of a store. Rewrites commit a new version of the table, so a failure leaves the old one readable."""
+"""Upkeep of the posts table.
+
+A rewrite reads `stored`, which is usually `posts.read()`, and commits the next version of `posts`. A failure on the
+way leaves the old version readable.
+"""
 
 from __future__ import annotations
 
@@ -6,69 +10,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.operators import stored_posts
-from wallglean.operators.groups import group_labels, merge_cursor_writes
 from wallglean.operators.keyed import look_up, stack
-from wallglean.operators.normalise import to_stored_rows
 from wallglean.operators.ordering import continue_numbering
+from wallglean.operators.sync import with_content
 from wallglean.operators.walls import unstored_posts, wall_order
+from wallglean.schemas import POST_IDENTITY
 from wallglean.sources.scratch import stage
-from wallglean.sources.store import Store
-
+from wallglean.sources.tables import Table
 
-def _labels(store: Store) -> DataFrame:
-    """The groups' labels or, in a store without a groups table, those that its posts were last stored under."""
-    if store.groups.exists():
-        return group_labels(store.groups.read())
-    return stored_posts.stored_labels(store.posts.read())
 
+def _missing_rows(stored: DataFrame, wall_posts: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The unstored wall posts as rows that continue the numbers of `stored`, by domain and wall order."""
+    missing = unstored_posts(wall_posts.select(*POST_IDENTITY, "is_pinned"), stored)
+    labelled = stage(look_up(missing, stored_posts.stored_labels(stored) if labels is None else labels, ["domain"], "left"))
+    numbered = continue_numbering(labelled, ["domain", *wall_order()], stored, "id_increment")
+    return with_content(numbered.withColumns({"wall_id": F.col("id"), "is_original": F.lit(False)}), wall_posts)
 
-def _missing_rows(store: Store, wall_posts: DataFrame) -> DataFrame:
-    missing = unstored_posts(wall_posts, store.posts.read())
-    return stage(to_stored_rows(look_up(missing, _labels(store), ["domain"], "left")))
 
+def append_missing_posts(posts: Table, wall_posts: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Append the wall posts that are not stored, and return them read back.
 
-def append_missing_posts(store: Store, wall_posts: DataFrame) -> DataFrame:
-    """Append the wall posts that are not stored, numbered by domain and wall order, and return them read back."""
-    return store.append_posts(_missing_rows(store, wall_posts), ["domain", *wall_order()])
+    `labels` gives each domain's `target`; by default it is the one that the domain's posts were last stored under.
+    """
+    return posts.append_and_read(_missing_rows(posts.read(), wall_posts, labels))
 
 
-def upsert_posts(store: Store, wall_posts: DataFrame) -> DataFrame:
-    """Refresh stored posts from their walls and insert the missing ones.
+def upsert_posts(stored: DataFrame, wall_posts: DataFrame, posts: Table, labels: DataFrame | None = None) -> DataFrame:
+    """Refresh stored posts from their walls and insert the missing ones, labelled as by `append_missing_posts`.
 
-    Returns the rows of the new version with the `action` taken on each; an inserted row has no `old_id_increment`.
+    Returns the new version read back, with the `action` taken on each row and its `old_id_increment`, if it had one.
     """
-    stored = store.posts.read()
-    refreshed = stored_posts.refresh(stored, wall_posts).withColumn("old_id_increment", F.col("id_increment"))
-    inserted = continue_numbering(_missing_rows(store, wall_posts), ["domain", *wall_order()], stored, "id_increment")
-    merged = stage(stack(refreshed, inserted.select(*stored.columns, F.lit("inserted").alias("action"))))
-    store.posts.replace(merged)
-    return merged
+    refreshed = stored_posts.refresh(stored, wall_posts)
+    merged = posts.replace(stack(refreshed, _missing_rows(stored, wall_posts, labels)))
+    actions = refreshed.select("id_increment", F.col("id_increment").alias("old_id_increment"), "action")
+    return merged.join(actions, "id_increment", "left").fillna({"action": "inserted"})
 
 
-def compact_posts(store: Store) -> DataFrame:
+def compact_posts(stored: DataFrame, posts: Table) -> DataFrame:
     """Keep one row per post. Returns the new version read back, with `n_copies` and `first_id_increment`."""
-    stored = store.posts.read()
-    compacted = store.posts.replace(stored_posts.compact(stored))
-    copies = stored_posts.compact(stored.select("id_increment", "domain", "owner_id", "id"))
-    return compacted.join(copies.select("id_increment", "n_copies", "first_id_increment"), "id_increment")
+    copies = stored_posts.copies(stored)
+    return posts.replace(stored.join(copies, "id_increment", "left_semi")).join(copies, "id_increment")
 
 
-def relabel_posts(store: Store) -> DataFrame:
-    """Give stored posts their group's current label. Returns the rows that changed, with both labels."""
-    relabelled = stored_posts.relabel(store.posts.read(), group_labels(store.groups.read()))
-    store.posts.replace(relabelled)
+def relabel_posts(stored: DataFrame, labels: DataFrame, posts: Table) -> DataFrame:
+    """Give stored posts their domain's current `target`. Returns the rows that changed, with both labels."""
+    relabelled = stored_posts.relabel(stored, labels)
+    posts.replace(relabelled)
     changed = relabelled.where(~F.col("target").eqNullSafe(F.col("old_target")))
     return changed.select("id_increment", "domain", "old_target", F.col("target").alias("new_target"))
 
 
-def migrate_attachments(store: Store) -> DataFrame:
+def migrate_attachments(stored: DataFrame, posts: Table, rejects: Table) -> DataFrame:
     """Rewrite the stored photo lists as strict JSON and list the unreadable ones. Returns what was done to each row."""
-    migrated = stage(stored_posts.migrate_attachments(store.posts.read()))
-    store.unreadable_lists.replace(migrated.where(F.col("state") == "unreadable"))
-    store.posts.replace(migrated)
+    migrated = stored_posts.migrate_attachments(stored)
+    rejects.replace(migrated.where(F.col("state") == "unreadable").select("id_increment", "attachments"))
+    posts.replace(migrated)
     return migrated
-
-
-def merge_cursors(store: Store, writes: DataFrame) -> DataFrame:
-    """Apply a log of cursor writes to the groups table in one commit, and return the new version."""
-    return store.groups.replace(merge_cursor_writes(store.groups.read(), writes))

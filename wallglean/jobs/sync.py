@@ -16,8 +16,8 @@ from wallglean.operators.groups import active_groups, has_started
 from wallglean.operators.keyed import look_up, stack
 from wallglean.operators.normalise import original_first
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size
-from wallglean.operators.sync import new_rows, next_cursors, plan_sync, taken_posts
-from wallglean.operators.walls import newest_date, on_page, with_positions
+from wallglean.operators.sync import new_offers, next_cursors, outlines, plan_sync, taken_posts, with_content
+from wallglean.operators.walls import on_page, with_positions
 from wallglean.schemas import POST_IDENTITY
 from wallglean.sources.scratch import stage
 from wallglean.sources.store import Store
@@ -31,17 +31,22 @@ class SyncResult:
     cursors: DataFrame
 
 
-def _append_in_wall_order(store: Store, rows: DataFrame) -> None:
-    store.append_posts(rows, ["domain", "pos", original_first()])
+def _placed_outlines(wall_posts: DataFrame) -> DataFrame:
+    return with_positions(outlines(wall_posts, "is_pinned"))
 
 
-def commit_sync(store: Store, taken: DataFrame, plan: DataFrame, size_policy: SizePolicy) -> SyncResult:
-    """Append what is new among the `taken` posts, then save the cursors of all groups in `plan`."""
-    rows = stage(new_rows(taken, store.posts.read(), size_policy))
-    _append_in_wall_order(store, rows)
+def _append(store: Store, offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
+    numbered = store.number_posts(offers, ["domain", "pos", original_first()])
+    return store.posts.append_and_read(with_content(numbered, wall_posts, size_policy))
+
+
+def commit_sync(store: Store, plan: DataFrame, taken: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy) -> SyncResult:
+    """Append what is new among the `taken` outlines of `wall_posts`, then save the cursors of all groups in `plan`."""
+    offers = stage(new_offers(taken, store.posts.read()))
+    appended = _append(store, offers, wall_posts, size_policy)
     cursors = next_cursors(taken, plan)
     store.save_cursors(cursors)
-    return SyncResult(rows, cursors)
+    return SyncResult(look_up(appended, offers.select(*POST_IDENTITY, "pos", "is_original"), POST_IDENTITY), cursors)
 
 
 def sync_walls(
@@ -49,11 +54,9 @@ def sync_walls(
 ) -> SyncResult:
     """For every allowed group, catch up on its new posts and backfill one page of older ones."""
     check_page_size(page_size)
-    # Only the sort keys are sorted; the few posts that are taken get their content afterwards.
-    walls = stage(with_positions(wall_posts.select(*POST_IDENTITY, "is_pinned", "date")))
+    walls = stage(_placed_outlines(wall_posts))
     plan = stage(plan_sync(walls, active_groups(store.groups.read()), store.posts.read()))
-    places = taken_posts(walls, plan, page_size).select("domain", "id", "pos", "target", "is_backfilled")
-    return commit_sync(store, stage(wall_posts.join(places, ["domain", "id"])), plan, size_policy)
+    return commit_sync(store, plan, taken_posts(walls, plan, page_size), wall_posts, size_policy)
 
 
 def backfill_walls(
@@ -72,11 +75,11 @@ def backfill_walls(
     check_page_size(page_size)
     offset, pos = F.col("saved_offset"), F.col("pos")
     is_due = on_page(offset, None if max_pages is None else page_size * max_pages)
-    taken = stage(look_up(with_positions(wall_posts), active_groups(store.groups.read()), ["domain"]).where(is_due))
-    rows = stage(new_rows(taken, store.posts.read(), size_policy))
+    taken = stage(look_up(_placed_outlines(wall_posts), active_groups(store.groups.read()), ["domain"]).where(is_due))
+    offers = stage(new_offers(taken, store.posts.read()))
 
     progress = (
-        stack(taken.select("domain", "pos", pos.alias("read_at")), rows.select("domain", "pos", pos.alias("added_at")))
+        stack(taken.select("domain", "pos", pos.alias("read_at")), offers.select("domain", "pos", pos.alias("added_at")))
         .groupBy("domain", (F.floor(pos / page_size) + 1).alias("round_no"))
         .agg(
             F.count("read_at").alias("posts_read"),
@@ -85,8 +88,8 @@ def backfill_walls(
         )
     )
     store.backfill_log.append_missing(progress, ["domain", "saved_offset"])
-    _append_in_wall_order(store, rows)
-    first_page_date = F.when(~has_started() & on_page(offset, page_size), newest_date())
+    _append(store, offers, wall_posts, size_policy)
+    first_page_date = F.when(~has_started() & on_page(offset, page_size), F.col("newest_date"))
     store.save_cursors(
         taken.groupBy("domain").agg(
             (F.max("pos") + 1).alias("saved_offset"), F.max(first_page_date).alias("last_post_timestamp")

@@ -31,6 +31,11 @@ SIDES = ("before", "after")
 MAX_SCHEMA_VERSIONS = 10_000
 
 
+def with_schema_hash(events: DataFrame, column: str = "schema") -> DataFrame:
+    """Add `<column>_hash`, by which later steps tell an event's schema version without reading its long text again."""
+    return events.withColumn(f"{column}_hash", F.xxhash64(column))
+
+
 @dataclass(frozen=True)
 class SchemaVersions:
     """The distinct schemas in one column of a set of events, by the hash of their text."""
@@ -40,9 +45,8 @@ class SchemaVersions:
 
     @classmethod
     def discover(cls, events: DataFrame, column: str = "schema") -> SchemaVersions:
-        """Read the versions off `events`, which should be staged or cached."""
-        texts = events.select(column).dropna().distinct()
-        found = texts.select(column, F.xxhash64(column)).limit(MAX_SCHEMA_VERSIONS + 1).collect()
+        """Read the versions off `events`, which went through `with_schema_hash` and should be staged or cached."""
+        found = events.select(column, f"{column}_hash").dropna().distinct().limit(MAX_SCHEMA_VERSIONS + 1).collect()
         if len(found) > MAX_SCHEMA_VERSIONS:
             raise ValueError(f"the change log holds more than {MAX_SCHEMA_VERSIONS} distinct schemas")
         return cls(column, {digest: struct_type(json.loads(text)) for text, digest in sorted(found)})
@@ -65,7 +69,7 @@ class SchemaVersions:
         A field that the event's version lacks is null. If its schema says nothing about the image at all, the
         fields are read directly as the wanted types.
         """
-        version = F.xxhash64(self.column)
+        version = F.col(f"{self.column}_hash")
         is_undeclared = ~version.isin(list(self.by_hash))
         columns = []
         for field in wanted:
@@ -106,11 +110,12 @@ def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     struct of the same kind if any key has a schema, and `key_text` holds the payload of a key that has none.
     """
     payload = struct_of(before=UNTYPED_IMAGE, after=UNTYPED_IMAGE, source=SOURCE, op=STRING, ts_ms=LONG)
-    events = stage(
+    parsed = (
         read_events(on_topic(records, topic), payload, STRING)
         .withColumn("key", parse_json(F.col("key"), struct_of(schema=STRING, payload=STRING)))
         .withColumns({"key_schema": object_text(F.col("key.schema")), "key": F.col("key.payload")})
     )
+    events = stage(with_schema_hash(with_schema_hash(parsed), "key_schema"))
     values, keys = SchemaVersions.discover(events), SchemaVersions.discover(events, "key_schema")
     row_type = widest(values.of("after").merged(topic), values.of("before").merged(topic), topic)
     has_key_schema = F.col("key_schema").isNotNull()

@@ -13,30 +13,51 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.files import MAIN_SUFFIX, image_path, is_safe_label
 from wallglean.operators.keyed import latest, look_up
-from wallglean.schemas import IMAGE_KEY
+from wallglean.schemas import IMAGE_KEY, MANIFEST
 
 # Of two manifest rows for one image, the greater by these columns supplies the file.
 PRECEDENCE = ("id_increment", "link")
 
 
-def downloadable(manifest: DataFrame) -> DataFrame:
-    """The manifest rows that have a link and whose label can name a folder."""
-    return manifest.where(is_safe_label(F.col("target")) & F.col("link").isNotNull())
+def download_requests(manifest: DataFrame) -> DataFrame:
+    """One manifest row per image and link: that of the newest post, since no other could supply the file."""
+    return latest(manifest.select(MANIFEST.names), [*IMAGE_KEY, "link"], ["id_increment", "domain", "timestamp"])
 
 
-def first_successes(successes: DataFrame) -> DataFrame:
-    """Per link that downloads, the `attempt` at which it first did."""
-    return successes.groupBy("link").agg(F.min("attempt").alias("attempt"))
+def downloadable(requests: DataFrame) -> DataFrame:
+    """The requests that have a link and whose label can name a folder."""
+    return requests.where(is_safe_label(F.col("target")) & F.col("link").isNotNull())
+
+
+def with_outcomes(requests: DataFrame, successes: DataFrame) -> DataFrame:
+    """Add the `attempt` at which each request's link first downloaded and the `size` of that body; null if it never did."""
+    firsts = successes.groupBy("link").agg(
+        F.min("attempt").alias("attempt"), F.min_by(F.length("body").cast("bigint"), "attempt").alias("size")
+    )
+    return look_up(requests, firsts, ["link"], "left")
+
+
+def is_served() -> Column:
+    """Whether a row of `with_outcomes` can supply a file."""
+    return is_safe_label(F.col("target")) & F.col("attempt").isNotNull()
+
+
+def failure_status() -> Column:
+    """Why an image or a request has no file: 'rejected' for its label, or 'failed' for its download."""
+    return F.when(is_safe_label(F.col("target")), "failed").otherwise("rejected")
 
 
 def winning_files(
-    requests: DataFrame, successes: DataFrame, precedence: Sequence[Column | str] = PRECEDENCE, suffix: str = MAIN_SUFFIX
+    outcomes: DataFrame, successes: DataFrame, precedence: Sequence[Column | str] = PRECEDENCE, suffix: str = MAIN_SUFFIX
 ) -> DataFrame:
-    """Per image with a link that downloads: its winning request, with the `path` and `content` of its file."""
-    winners = latest(look_up(requests, first_successes(successes), ["link"]), IMAGE_KEY, precedence)
+    """Per image with a link that downloads: its winning request, with the `path` and `content` of its file.
+
+    Stage `outcomes` first. Knowing their size, Spark takes a small set of winners to the bytes rather than the reverse.
+    """
+    winners = latest(outcomes.where(is_served()), IMAGE_KEY, precedence)
     contents = successes.select("link", "attempt", F.col("body").alias("content"))
     return (
         look_up(winners, contents, ["link", "attempt"])
         .withColumn("path", image_path(F.col("target"), F.col("id"), suffix))
-        .drop("attempt")
+        .drop("attempt", "size")
     )

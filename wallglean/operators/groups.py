@@ -88,6 +88,6 @@ def set_cursors(groups: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
-def merge_cursor_writes(groups: DataFrame, writes: DataFrame) -> DataFrame:
-    """`groups` after a log of cursor writes, the last write winning for each field."""
-    return set_cursors(groups, writes.groupBy("domain").agg(*last_written()))
+def written_cursors(writes: DataFrame) -> DataFrame:
+    """Per domain, the cursor that a log of writes leaves: the last write wins, for each field on its own."""
+    return writes.groupBy("domain").agg(*last_written())

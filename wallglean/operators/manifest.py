@@ -11,7 +11,7 @@ from wallglean.functions.files import SINGLE_MODE_SUFFIX, image_path, is_safe_la
 from wallglean.functions.photos import is_absent, is_real_photo, parse_photo_list
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
-from wallglean.operators.decoding import SchemaVersions
+from wallglean.operators.decoding import SchemaVersions, with_schema_hash
 from wallglean.operators.events import CREATE, drop_tombstones, envelope_problem, on_topic, raw_only_if, with_envelope
 from wallglean.operators.keyed import computed_once
 from wallglean.schemas import (
@@ -62,7 +62,7 @@ def check_inserts(records: DataFrame, topic: str = POSTS_TOPIC, operations: Sequ
     text = F.when(is_wanted, F.col("envelope.payload.after.attachments"))
     bad_list = F.when(~is_absent(text) & F.col("photos").isNull(), "bad_attachments")
     is_rejected = F.col("reason").isNotNull()
-    return (
+    return with_schema_hash(
         computed_once(parsed, "photos", parse_photo_list(text))
         .withColumn("reason", F.coalesce(envelope_problem(), bad_list))
         .where(is_rejected | (F.size("photos") > 0))

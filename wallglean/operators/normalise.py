@@ -66,10 +66,9 @@ def with_photo_text(posts: DataFrame, suffix: str = MAIN_SUFFIX) -> DataFrame:
     return posts.withColumn("attachments", photo_list_text(with_paths(F.col("photos"), F.col("target"), suffix)))
 
 
-def to_stored_rows(posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
-    """Labelled nested posts with every column of the posts table but `id_increment`. Other columns are kept."""
-    keyed = posts if "repost_post_id_from" in posts.columns else posts.withColumn("repost_post_id_from", repost_key())
-    return with_photo_text(choose_photos(flatten_scalars(keyed), size_policy)).drop("photos", "copy_history")
+def flatten_posts(posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
+    """Nested posts and their originals as flat rows with `photos`, ready for `with_photo_text`."""
+    return choose_photos(flatten_scalars(expand_reposts(posts)), size_policy)
 
 
 def photo_sizes(posts: DataFrame, size_policy: SizePolicy) -> DataFrame:

@@ -81,10 +81,14 @@ def rejected_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_good_page()).withColumnRenamed("status", "reason").select(REJECTED_PAGES.names)
 
 
-def page_items(parsed: DataFrame) -> DataFrame:
-    """One row per post on a parsed page, with its fields as columns, its `item_index` and its wall position `pos`."""
-    page = [name for name in parsed.columns if name not in ("items", "body")]
-    return parsed.select(*page, F.posexplode("items").alias("item_index", "item")).select(
+def page_items(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per post on a parsed page, with its fields as columns, its `item_index` and its wall position `pos`.
+
+    With `keep_empty`, a page without posts gives one row in which all of these are null.
+    """
+    page = parsed.drop("items").columns
+    unpack = F.posexplode_outer if keep_empty else F.posexplode
+    return parsed.select(*page, unpack("items").alias("item_index", "item")).select(
         *page, "item_index", (F.col("page_offset") + F.col("item_index")).alias("pos"), "item.*"
     )
 

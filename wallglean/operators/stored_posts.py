@@ -28,17 +28,14 @@ def stored_labels(stored: DataFrame) -> DataFrame:
     )
 
 
-def compact(stored: DataFrame) -> DataFrame:
-    """The newest row of each post, with `n_copies` and `first_id_increment`. Rows without an id are all kept."""
-    keyed = stored.withColumn("unidentified", F.when(F.col("id").isNull(), F.col("id_increment")))
-    kept = latest(
-        keyed,
-        [*POST_IDENTITY, "unidentified"],
-        ["id_increment"],
-        n_copies=F.count("*"),
-        first_id_increment=F.min("id_increment"),
-    )
-    return kept.select(*stored.columns, "n_copies", "first_id_increment")
+def copies(stored: DataFrame) -> DataFrame:
+    """Per post, the `id_increment` of its newest row, `n_copies` and `first_id_increment`.
+
+    A row without an id counts as a post of its own.
+    """
+    unidentified = F.when(F.col("id").isNull(), F.col("id_increment"))
+    totals = {"id_increment": F.max("id_increment"), "n_copies": F.count("*"), "first_id_increment": F.min("id_increment")}
+    return stored.groupBy(*POST_IDENTITY, unidentified).agg(*(total.alias(name) for name, total in totals.items())).select(*totals)
 
 
 def relabel(stored: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ following posts up to the first one dated below its cursor. Posts from the curso
 the posts table decides which of them are new. Each new post has pushed the older ones down one position, so the
 saved offset moves on by their number before *backfill* reads older posts from there.
 
-`walls` is any set of posts with `domain` and `pos`: a whole snapshot, or the pages that a crawl has fetched.
+`walls` holds the `outlines` of posts, each with its `pos`: those of a whole snapshot, or of the pages that a crawl has
+fetched. Everything is decided on these few numbers per post, and text and photos are joined in once, at the end.
 """
 
 from __future__ import annotations
@@ -17,11 +18,23 @@ from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.functions.values import zero_if_null
 from wallglean.operators.groups import has_started
 from wallglean.operators.keyed import latest, look_up
-from wallglean.operators.normalise import expand_reposts, to_stored_rows
+from wallglean.operators.normalise import flatten_posts, original_field, with_photo_text
 from wallglean.operators.walls import newest_date, on_page, unstored_posts
 from wallglean.schemas import POST_IDENTITY, POSTS
 
 
+def outlines(posts: DataFrame, *keep: str) -> DataFrame:
+    """What a sync must know of each nested post: its identity and dates, those of its original, and `keep`."""
+    return posts.select(
+        *POST_IDENTITY,
+        *keep,
+        "date",
+        newest_date().alias("newest_date"),
+        original_field("owner_id").alias("original_owner_id"),
+        original_field("id").alias("original_id"),
+    )
+
+
 def ends_catch_up(pos: Column, date: Column) -> Column:
     """Whether a post, joined to its group's cursor, is one at which catch-up stops."""
     return (pos > 0) & (date < F.col("last_post_timestamp"))
@@ -66,14 +79,27 @@ def taken_posts(walls: DataFrame, plan: DataFrame, backfill_size: int | None) ->
     )
 
 
-def new_rows(taken: DataFrame, stored: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
-    """One flat row, with `pos` and `is_original`, for each identity that `taken` offers and `stored` lacks.
+def new_offers(taken: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each identity that `taken` offers and `stored` lacks, with the `wall_id`, `pos` and `is_original` of its offer.
 
     A post offers itself and its original. The offer nearest the top of the wall counts, an original before its repost.
     """
-    offers = expand_reposts(taken).where(F.col("id").isNotNull())
-    flat = to_stored_rows(offers, size_policy).select("pos", "is_original", *POSTS.names[1:])
-    return unstored_posts(latest(flat, POST_IDENTITY, [-F.col("pos"), "is_original"]), stored)
+
+    def offer(is_original: bool, prefix: str) -> Column:
+        identity = (F.col(prefix + name).alias(name) for name in ("owner_id", "id"))
+        return F.struct(F.lit(is_original).alias("is_original"), *identity)
+
+    offers = taken.select(
+        "domain", "target", "pos", F.col("id").alias("wall_id"), F.inline(F.array(offer(False, ""), offer(True, "original_")))
+    )
+    return unstored_posts(latest(offers.dropna(subset="id"), POST_IDENTITY, [-F.col("pos"), "is_original"]), stored)
+
+
+def with_content(offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
+    """Numbered `offers` as rows of the posts table. Posts are flattened before the join, so unused sizes never move."""
+    place = ["domain", "wall_id", "is_original"]
+    flat = flatten_posts(wall_posts.withColumn("wall_id", F.col("id")), size_policy)
+    return with_photo_text(flat.join(offers.select(*place, "id_increment", "target"), place)).select(POSTS.names)
 
 
 def next_cursors(taken: DataFrame, plan: DataFrame) -> DataFrame:
@@ -81,7 +107,7 @@ def next_cursors(taken: DataFrame, plan: DataFrame) -> DataFrame:
     backfills = (
         taken.where(F.col("is_backfilled"))
         .groupBy("domain")
-        .agg(F.count("*").alias("backfilled"), F.max(newest_date()).alias("backfill_date"))
+        .agg(F.count("*").alias("backfilled"), F.max("newest_date").alias("backfill_date"))
     )
     saved = F.col("last_post_timestamp")
     timestamp = F.when(has_started(), F.greatest(saved, "head_date")).otherwise(F.coalesce("backfill_date", saved))

@@ -10,7 +10,7 @@ from wallglean.jobs import decode, publish
 from wallglean.operators import changes, decoding, events, manifest
 from wallglean.reports import change_log, schema_history
 from wallglean.schemas import CHANGE_RECORDS, COORDINATES, INT, POSTS, STRING, struct_of
-from wallglean.sources.inputs import load
+from wallglean.sources.inputs import load, spread
 from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
 
@@ -24,7 +24,8 @@ def cdc_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the posts as create events, and return the written records parsed back with their declared fields."""
     log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
     publish.publish_posts(load(spark, data_dir, "posts"), log)
-    published = events.read_events(log.read(), struct_of(after=POSTS, op=STRING), schema_history.ENVELOPE_SCHEMA)
+    records = spread(log.read(), COORDINATES)
+    published = events.read_events(records, struct_of(after=POSTS, op=STRING), schema_history.ENVELOPE_SCHEMA)
     declared = schema_history.after_fields(F.col("schema"))
     wire_fields = F.array_join(F.transform(declared, lambda field: F.concat_ws(":", field["field"], field["type"])), ",")
     return published.select("topic", "op", wire_fields.alias("wire_fields"), "after.*")

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.photos import parse_photo_list
 from wallglean.functions.values import spaced
-from wallglean.jobs import bootstrap, ingest, maintenance
+from wallglean.jobs import ingest, maintenance
 from wallglean.operators import stored_posts
-from wallglean.schemas import POST_IDENTITY
+from wallglean.operators.groups import group_labels
+from wallglean.schemas import POST_IDENTITY, POSTS
 from wallglean.sources.database import Database
 from wallglean.sources.inputs import load
 from wallglean.sources.scratch import scratch_path
 from wallglean.sources.store import Store
+from wallglean.sources.tables import Table
 
 
-def _copy_of_posts(spark: SparkSession, data_dir: str, groups: DataFrame | None = None) -> Store:
-    return bootstrap.import_tables(spark, scratch_path(spark, "store"), groups, load(spark, data_dir, "posts"))
+def _new_posts_table(spark: SparkSession) -> Table:
+    return Table(spark, scratch_path(spark, "posts"), POSTS)
 
 
 def wall_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,24 +38,28 @@ def posts_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_append_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unstored wall posts to a copy of the posts table, continuing its row numbers."""
-    appended = maintenance.append_missing_posts(_copy_of_posts(spark, data_dir), load(spark, data_dir, "wall_posts"))
+    posts = _new_posts_table(spark)
+    posts.create(load(spark, data_dir, "posts"))
+    appended = maintenance.append_missing_posts(posts, load(spark, data_dir, "wall_posts"))
     return appended.select("id_increment", *POST_IDENTITY, "date")
 
 
 def posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the walls' current text and counters into a copy of the posts table, and say what happened to each row."""
-    merged = maintenance.upsert_posts(_copy_of_posts(spark, data_dir), load(spark, data_dir, "wall_posts"))
+    """Merge the walls' current text and counters into the posts table, and say what happened to each row."""
+    stored, wall_posts = load(spark, data_dir, "posts"), load(spark, data_dir, "wall_posts")
+    merged = maintenance.upsert_posts(stored, wall_posts, _new_posts_table(spark))
     return merged.select("old_id_increment", *POST_IDENTITY, "action", *stored_posts.REFRESHED)
 
 
 def posts_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a copy of the posts table with one row per post."""
-    return maintenance.compact_posts(_copy_of_posts(spark, data_dir))
+    """Rewrite the posts table with one row per post."""
+    return maintenance.compact_posts(load(spark, data_dir, "posts"), _new_posts_table(spark))
 
 
 def posts_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the groups' current labels over to a copy of the posts table, and list the rows that changed."""
-    return maintenance.relabel_posts(_copy_of_posts(spark, data_dir, load(spark, data_dir, "wall_groups")))
+    """Carry the groups' current labels over to the posts table, and list the rows that changed."""
+    labels = group_labels(load(spark, data_dir, "wall_groups"))
+    return maintenance.relabel_posts(load(spark, data_dir, "posts"), labels, _new_posts_table(spark))
 
 
 def attachments_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +68,7 @@ def attachments_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attachments_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the attachment text in a copy of the posts table as strict JSON with right dates and paths."""
-    migrated = maintenance.migrate_attachments(_copy_of_posts(spark, data_dir))
+    """Rewrite the attachment text of the posts table as strict JSON with right dates and paths."""
+    rejects = Table(spark, scratch_path(spark, "unreadable-lists"))
+    migrated = maintenance.migrate_attachments(load(spark, data_dir, "posts"), _new_posts_table(spark), rejects)
     return migrated.select("id_increment", "state", "attachments", "n_photos", "n_dropped", "n_dates_cleared", "paths")

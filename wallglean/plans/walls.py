@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.photos import nearest_size, sequential_size
 from wallglean.functions.values import epoch_time
-from wallglean.jobs import bootstrap, maintenance, sync
+from wallglean.jobs import bootstrap, sync
 from wallglean.operators import groups, normalise, pages, walls
 from wallglean.sources.inputs import load
 from wallglean.sources.scratch import scratch_path
@@ -28,7 +28,7 @@ def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control table after the log of cursor writes."""
     store = bootstrap.import_tables(spark, scratch_path(spark, "store"), groups=load(spark, data_dir, "wall_groups"))
-    return maintenance.merge_cursors(store, load(spark, data_dir, "cursor_updates"))
+    return store.save_cursors(groups.written_cursors(load(spark, data_dir, "cursor_updates")))
 
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:

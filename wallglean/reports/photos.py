@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ SKETCH_BITS = 14
 # A frequent-items sketch of this size is off by less than 0.04% of all rows, in any row order.
 TRACKED_PHOTOS = 10_000
 
-# The tasks' frequent-items sketches are merged in this many groups first, so that no task merges them all.
+# The tasks' frequent-items sketches are merged in this many groups, so that no task merges them all.
 MERGE_GROUPS = 64
 
 
@@ -73,18 +71,16 @@ def growth(sketches: DataFrame) -> DataFrame:
 def frequent_photos(manifest: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The photos estimated to make up at least `min_share` of all manifest rows.
 
-    One pass builds fixed-size sketches, so the photo ids themselves are never shuffled. With the default share,
-    every photo at 0.2% or more is reported and none below 0.1%.
+    One pass builds fixed-size sketches, so the photo ids themselves are never shuffled. The groups' errors add up to
+    no more than one sketch's would: with the default share, every photo at 0.2% or more is reported and none below 0.1%.
     """
     tracked = F.lit(TRACKED_PHOTOS)
-    partial = manifest.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col("id"), tracked).alias("sketch"), F.count("*").alias("n_rows")
-    )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    # No more than 1 / min_share photos can reach the share; twice that leaves room for overestimates.
-    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
-    return (
-        partial.agg(candidates.alias("candidates"), F.sum("n_rows").alias("total_rows"))
-        .select(F.inline("candidates").alias("id", "est_rows"), "total_rows")
-        .where(F.col("est_rows") >= min_share * F.col("total_rows"))
+    estimates = (
+        manifest.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.call_function("approx_top_k", F.col("id"), tracked, tracked).alias("frequent"))
+        .select(F.inline("frequent").alias("id", "count"))
+        .groupBy("id")
+        .agg(F.sum("count").alias("est_rows"))
     )
+    counted = estimates.withColumn("total_rows", manifest.agg(F.count("*")).scalar())
+    return counted.where(F.col("est_rows") >= min_share * F.col("total_rows"))

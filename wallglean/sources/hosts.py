@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wallglean.functions.files import JPEG_END, JPEG_START, has_bytes, is_sound
 from wallglean.schemas import IMAGE_RESPONSES
 from wallglean.sources.http import Answer, Connection, RequestPolicy
-from wallglean.sources.tables import Table, new_batch_name
+from wallglean.sources.tables import Table
 
 OK = 200
 
@@ -68,9 +68,8 @@ class LiveHosts:
 
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
         work = links.select("link").repartition(self.policy.connections, "link")
-        batch = new_batch_name()
-        written = self.archive.append(work.mapInArrow(partial(_request_links, self.policy, sound_only), IMAGE_RESPONSES), batch)
-        return self.archive.read([batch] if written else [])
+        attempts = work.mapInArrow(partial(_request_links, self.policy, sound_only), IMAGE_RESPONSES)
+        return self.archive.append_and_read(attempts)
 
 
 def _is_final(answer: Answer, sound_only: bool) -> bool:

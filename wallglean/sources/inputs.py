@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wallglean import schemas
@@ -22,17 +24,20 @@ SCHEMAS = {
 _JSON_INPUTS = {"wall_pages": ("request_id",), "change_records": schemas.COORDINATES}
 
 
-def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read the Parquet data at `path` as the kind of table named in `SCHEMAS`.
+def spread(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread a scan of JSON documents over all cores if it has too few splits to use even half of them.
 
-    JSON compresses so well that one file split can hold a long stretch of parsing. If such an input has too few
-    splits to use even half of the cores, it is spread over all of them; a large input is never shuffled for this.
+    JSON compresses so well that one file split can hold a long stretch of parsing. A large input has splits enough
+    and is never shuffled for this.
     """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores, *keys) if 2 * documents.rdd.getNumPartitions() < cores else documents
+
+
+def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read the Parquet data at `path` as the kind of table named in `SCHEMAS`."""
     rows = spark.read.schema(SCHEMAS[kind]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if kind in _JSON_INPUTS and 2 * rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, *_JSON_INPUTS[kind])
-    return rows
+    return spread(rows, _JSON_INPUTS[kind]) if kind in _JSON_INPUTS else rows
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -90,6 +90,11 @@ class Table:
             return self._new_version(rows, batch, keep_empty=False)
         return (self.folder / versions[-1]).publish(self._conform(rows), batch, keep_empty=False)
 
+    def append_and_read(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """`append`, returning what was added as read back. `rows` is computed exactly once."""
+        batch = batch or new_batch_name()
+        return self.read([batch] if self.append(rows, batch) else [])
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Add those of `rows` whose `keys` the table does not hold yet."""
         return self.append(without(rows, self.read(), keys) if self.exists() else rows)

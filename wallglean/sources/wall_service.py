@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallglean.operators.pages import TOKEN_EXPIRED
-from wallglean.schemas import BOOLEAN, WALL_PAGES, pick, struct_of
+from wallglean.schemas import WALL_PAGES, pick, struct_of
 from wallglean.sources.http import Connection, RequestPolicy
 
 PAGE_REQUESTS = pick(WALL_PAGES, "domain", "page_offset", "page_size")
 
-# One row per attempt. `is_last` marks the one that settled its request.
-PAGE_ANSWERS = struct_of(PAGE_REQUESTS, pick(WALL_PAGES, "fetched_at", "body"), is_last=BOOLEAN)
+# One row per attempt, the attempts at a request in the order in which they were made.
+PAGE_ANSWERS = struct_of(PAGE_REQUESTS, pick(WALL_PAGES, "fetched_at", "body"))
 
 # One request every two seconds, from one connection.
 GENTLE = RequestPolicy(requests_per_second=0.5, connections=1)
@@ -56,11 +56,8 @@ class LiveWallService:
                 connection.wait_for_turn(attempt)
                 content = connection.get(self._url(request, token)).body
                 body = None if content is None else content.decode(errors="replace")
-                is_good = _has_items(body)
-                is_last = is_good or attempt == self.policy.max_attempts
-                answer = {**request, "fetched_at": datetime.now(UTC), "body": body, "is_last": is_last}
-                yield pa.RecordBatch.from_pylist([answer], schema)
-                if is_good:
+                yield pa.RecordBatch.from_pylist([{**request, "fetched_at": datetime.now(UTC), "body": body}], schema)
+                if _has_items(body):
                     break
                 if TOKEN_EXPIRED in (body or ""):
                     token = None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wallglean.operators.groups import with_labels
 from wallglean.operators.keyed import latest
-from wallglean.operators.normalise import expand_reposts, original_first, to_stored_rows
+from wallglean.operators.normalise import flatten_posts, original_first, with_photo_text
 from wallglean.operators.pages import (
     REJECTED_PAGES,
     classify_pages,
@@ -65,7 +65,7 @@ class CurrentPosts:
         with cached(parsed):
             self.rejects.append(rejected_pages(parsed), batch)
             seen = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "n_sightings": F.lit(1)}
-            posts = to_stored_rows(expand_reposts(page_items(parsed)).where(F.col("id").isNotNull()))
+            posts = with_photo_text(flatten_posts(page_items(parsed))).where(F.col("id").isNotNull())
             self.posts.upsert(merge_sightings(posts.withColumns(seen).select(_SIGHTED_POSTS.names)), batch)
 
 
