@@ -49,7 +49,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path, json_c
     Objects in `json_columns` are compared by value, since the two engines escape characters differently.
     """
     actual, expected = (_respelled(table, json_columns) for table in (result.toArrow(), run_sql(statement, data_dir)))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"\n{got}\n{wanted}"
     assert actual.num_rows == expected.num_rows

@@ -1,10 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables
+from tests.builders import write_tables
 from wallglean.session import build_session
 
 
@@ -12,7 +15,7 @@ from wallglean.session import build_session
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("wallglean-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -22,6 +25,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -33,8 +46,24 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in saved.items():
+    for key, value in reversed(saved.items()):
         if value is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crashing_at(monkeypatch):
+    """`with crashing_at(owner, "method")` expects the block to stop at its first call of that method."""
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("crash staged by the test")
+
+    @contextmanager
+    def crashing(owner: object, method: str):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="crash staged by the test"):
+            patch.setattr(owner, method, crash)
+            yield
+
+    return crashing

@@ -1,13 +1,40 @@
-"""Every query with an exact result returns what its SQL statement says."""
+"""Every query with an exact result returns what its SQL statement says, on exported, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_query_matches_sql
 from wallglean.plans.catalogue import named_queries, sql_statement
 
-EXACT_QUERIES = [pytest.param(query, id=name) for name, query in named_queries().items() if sql_statement(query)]
+EXACT_QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side, since a query on small tables leaves most cores idle.
+
+    The awkward tables are read as large ones would be, without automatic broadcasts, and in an odd time zone.
+    """
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    elsewhere.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = {
+        "exported": (spark, data_root / "sf0.01"),
+        "awkward": (elsewhere, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        session, folder = settings[case["tables"]]
+        query = EXACT_QUERIES[case["name"]]
+        started[case["name"], case["tables"]] = pool.submit(assert_query_matches_sql, session, query, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_exported_tables(spark, data_root, query):
-    assert_query_matches_sql(spark, query, data_root / "sf0.01")
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+@pytest.mark.parametrize("tables", ["exported", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -42,6 +42,10 @@ def _starts_with(content: Column, marker: bytes) -> Column:
     return F.substring(content, 1, len(marker)) == F.lit(marker)
 
 
+def byte_count(content: Column) -> Column:
+    return F.length(content).cast("bigint")
+
+
 def has_bytes(content: Column) -> Column:
     return is_true(F.length(content) > 0)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from wallglean.functions.files import MAIN_SUFFIX, image_path
 from wallglean.functions.json_text import parse_json
-from wallglean.functions.values import empty_if_null, let
+from wallglean.functions.values import empty_if_null, let, named
 from wallglean.schemas import INT, STORED_PHOTO, STRING, struct_of
 
 # The dataset aims for images whose longer edge has this many pixels.
@@ -23,7 +23,7 @@ def _renditions(sizes: Column) -> Column:
     def describe(size: Column, place: Column) -> Column:
         edge = F.greatest(size["height"], size["width"])
         distance = F.abs(edge.cast("bigint") - PREFERRED_EDGE)
-        return F.struct(distance.alias("distance"), place.alias("place"), edge.alias("edge"), size["url"].alias("link"))
+        return F.struct(*named(distance=distance, place=place, edge=edge, link=size["url"]))
 
     return F.transform(sizes, describe)
 
@@ -45,7 +45,7 @@ def sequential_size(sizes: Column) -> Column:
 
     def challenge(pick: Column, size: Column) -> Column:
         wins = size["distance"] < F.coalesce(pick["edge"], F.lit(PREFERRED_EDGE))
-        return F.when(wins, F.struct(size["edge"].alias("edge"), size["link"].alias("link"))).otherwise(pick)
+        return F.when(wins, F.struct(*named(edge=size["edge"], link=size["link"]))).otherwise(pick)
 
     return F.aggregate(_renditions(sizes), F.lit(None).cast(struct_of(edge=INT, link=STRING)), challenge)
 
@@ -59,7 +59,7 @@ def kept_photos(attachments: Column, size_policy: SizePolicy = nearest_size) ->
     def describe(attachment: Column, index: Column) -> Column:
         photo = attachment["photo"]
         link = F.when(attachment["type"] == "photo", size_policy(photo["sizes"])["link"])
-        return F.struct(index.alias("att_index"), photo["id"].alias("id"), photo["date"].alias("date"), link.alias("link"))
+        return F.struct(*named(att_index=index, id=photo["id"], date=photo["date"], link=link))
 
     return F.filter(F.transform(attachments, describe), lambda photo: photo["id"].isNotNull() & (photo["link"] != ""))
 
@@ -81,7 +81,7 @@ def photo_list_text(photos: Column) -> Column:
 
 
 def parse_photo_list(text: Column) -> Column:
-    """Read a list of objects written as JSON or with single quotes; null for any other text, a cut-off list included."""
+    """Read a list of objects written as JSON or with single quotes; null for a cut-off list or any other text."""
     photos = F.when(text != "", parse_json(text, ArrayType(STORED_PHOTO), single_quotes=True))
     return let(photos, lambda read: F.when(F.forall(read, lambda photo: photo.isNotNull()), read))
 

@@ -1,4 +1,4 @@
-"""Numbers and times. Calendar results are in UTC whatever the session's time zone is."""
+"""Small helpers for values, numbers and times. Calendar results are in UTC whatever the session's time zone is."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def named(**columns: Column) -> list[Column]:
+    """The `columns`, each under its keyword, for `select`, `agg` or `struct`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def finite(number: Column) -> Column:
     """`number`, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), number)

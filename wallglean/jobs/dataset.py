@@ -12,7 +12,8 @@ from wallglean.jobs.publish import publish_posts
 from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import CHANGE_RECORDS
 from wallglean.sources.hosts import Hosts
-from wallglean.sources.scratch import stage
+from wallglean.sources.inputs import prepare_log
+from wallglean.sources.scratch import staged
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 
@@ -40,6 +41,6 @@ def build_dataset(
     publish_posts(dataset.store.posts.read(), dataset.log)
     for batch in dataset.log.batches():
         if not dataset.collection.has_batch(batch):
-            manifest = dataset.decoded.write(stage(check_inserts(dataset.log.read([batch]))), batch)
-            dataset.collection.add(manifest, hosts, batch)
+            with staged(check_inserts(prepare_log(dataset.log.read([batch])))) as checked:
+                dataset.collection.add(dataset.decoded.write(checked, batch), hosts, batch)
     return dataset.collection.stored_images()

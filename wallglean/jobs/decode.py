@@ -15,14 +15,11 @@ from wallglean.operators.decoding import UNTYPED_IMAGE, SchemaVersions, with_sch
 from wallglean.operators.events import CREATE, REJECTED_RECORDS, read_events, rejected_records
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
 from wallglean.schemas import COORDINATES, STRING, struct_of
-from wallglean.sources.inputs import read_input
+from wallglean.sources.inputs import prepare_log, read_input
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.scratch import stage
 from wallglean.sources.tables import Table
 
-# Each captured table is written by a job of its own, so a log with far more topics than this needs another layout.
-MAX_CAPTURED_TABLES = 10_000
-
 
 class ManifestOutput:
     """Where the decoder writes: the manifest in `<root>/<table>` and unusable records in `<root>/rejected_records`."""
@@ -51,7 +48,7 @@ def build_manifest(
     records = read_input(spark, log, "change_records")
     batch = hashlib.sha256("\n".join(sorted(records.inputFiles())).encode()).hexdigest()
     destination = ManifestOutput(spark, output, topic)
-    destination.write(stage(check_inserts(records, topic, operations)), batch)
+    destination.write(stage(check_inserts(prepare_log(records), topic, operations)), batch)
     return destination.manifest.read()
 
 
@@ -60,7 +57,9 @@ def quarantine_records(records: DataFrame, rejects: Table, topic: str = POSTS_TO
     rejects.append_missing(rejected_records(check_inserts(records, topic)), COORDINATES)
 
 
-def apply_log(snapshot: DataFrame, records: DataFrame, posts: Table, rejects: Table, topic: str = POSTS_TOPIC) -> DataFrame:
+def apply_log(
+    snapshot: DataFrame, records: DataFrame, posts: Table, rejects: Table, topic: str = POSTS_TOPIC
+) -> DataFrame:
     """Commit `snapshot`, brought up to date by a change log, as the next version of `posts` and return it."""
     checked = stage(check_changes(records, topic=topic))
     rejects.append_missing(rejected_records(checked), COORDINATES)
@@ -70,23 +69,20 @@ def apply_log(snapshot: DataFrame, records: DataFrame, posts: Table, rejects: Ta
 def route_tables(records: DataFrame, output: str, prefix: str = CAPTURED_PREFIX) -> dict[str, DataFrame]:
     """Write the after images of each topic `<prefix><name>` as the typed table `<output>/<name>`.
 
-    The log is parsed once, into a scratch table partitioned by name. All types are settled before the first write,
+    The log is parsed once, into a scratch table partitioned by topic. All types are settled before the first write,
     so a `SchemaConflict` leaves every table as it was. Returns the tables by name, read back.
     """
-    name = F.regexp_extract("topic", rf"\A{re.escape(prefix)}([A-Za-z0-9_]+)\z", 1)
-    captured = records.withColumn("table_name", name).where(F.col("table_name") != "")
+    captured = records.where(F.col("topic").rlike(rf"\A{re.escape(prefix)}[A-Za-z0-9_]+\z"))
     events = read_events(captured, struct_of(after=UNTYPED_IMAGE), STRING).where(F.col("after").isNotNull())
-    images = stage(with_schema_hash(events.drop("key", "produced_at")), partition_by=["table_name"])
-    names = images.select("table_name").distinct().limit(MAX_CAPTURED_TABLES + 1).collect()
-    if len(names) > MAX_CAPTURED_TABLES:
-        raise ValueError(f"the change log captures more than {MAX_CAPTURED_TABLES} tables")
-    typed = {name: _typed_table(images.where(F.col("table_name") == name), name) for (name,) in sorted(names)}
-    return {
-        name: Table(records.sparkSession, f"{output}/{name}").replace(rows) for name, rows in typed.items() if rows.columns
-    }
-
-
-def _typed_table(images: DataFrame, name: str) -> DataFrame:
-    versions = SchemaVersions.discover(images).of("after")
+    images = stage(with_schema_hash(events.drop("key", "produced_at")), partition_by=["topic"])
+    typed = {}
+    for topic, versions in SchemaVersions.discover_by_topic(images).items():
+        name = topic.removeprefix(prefix)
+        typed[name] = _typed_table(images.where(F.col("topic") == topic), versions.of("after"), name)
+    spark = records.sparkSession
+    return {name: Table(spark, f"{output}/{name}").replace(rows) for name, rows in typed.items() if rows.columns}
+
+
+def _typed_table(images: DataFrame, versions: SchemaVersions, name: str) -> DataFrame:
     row = F.struct(*versions.typed_fields(F.col("after"), versions.merged(name)))
     return images.select(*COORDINATES, row.alias("row")).distinct().select("row.*")

@@ -34,14 +34,16 @@ def fetch_images(manifest: DataFrame, hosts: Hosts, images: ImageStore, statuses
     return statuses.replace(look_up(wanted, written, IMAGE_KEY, "left").withColumn("status", status))
 
 
-def resume_fetch(manifest: DataFrame, stored_files: DataFrame, hosts: Hosts, images: ImageStore, retries: Table) -> DataFrame:
+def resume_fetch(
+    manifest: DataFrame, stored_files: DataFrame, hosts: Hosts, images: ImageStore, retries: Table
+) -> DataFrame:
     """Download only the images that `stored_files` lacks or holds broken, accepting nothing but whole JPEG files.
 
     Returns each image's `action` ('skipped', 'fetched', 'repaired' or 'failed') and the `md5` of its sound file.
     The manifest rows of the failed images become the next version of `retries`.
     """
-    content = F.col("content")
-    found = stored_files.select("path", F.lit(True).alias("existed"), F.when(is_sound(content), F.md5(content)).alias("old_md5"))
+    sound_md5 = F.when(is_sound(F.col("content")), F.md5("content"))
+    found = stored_files.select("path", F.lit(True).alias("existed"), sound_md5.alias("old_md5"))
     wanted = with_main_path(manifest.where(is_safe_label(F.col("target"))).select(*IMAGE_KEY).distinct())
     before = stage(wanted.join(found, "path", "left"))
 

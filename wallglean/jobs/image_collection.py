@@ -20,7 +20,7 @@ from wallglean.operators.keyed import latest, look_up, within
 from wallglean.schemas import IMAGE_KEY, MANIFEST, STRING, struct_of
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.scratch import stage
+from wallglean.sources.scratch import staged
 from wallglean.sources.tables import KeyedTable, Table
 
 
@@ -51,9 +51,9 @@ class ImageCollection:
             return
         requests = self._ahead_of_ledger(manifest)
         successes = download(hosts, downloadable(requests))
-        outcomes = stage(with_outcomes(requests, successes))
-        self.failures.append(outcomes.where(~is_served()).withColumn("status", failure_status()), batch)
-        self.ledger.upsert(self.images.write(winning_files(outcomes, successes)), batch)
+        with staged(with_outcomes(requests, successes)) as outcomes:
+            self.failures.append(outcomes.where(~is_served()).withColumn("status", failure_status()), batch)
+            self.ledger.upsert(self.images.write(winning_files(outcomes, successes)), batch)
 
     def stored_images(self) -> DataFrame:
         """The ledger, with `n_bytes` and `md5` of each file as it is now."""
@@ -62,6 +62,10 @@ class ImageCollection:
     def _ahead_of_ledger(self, manifest: DataFrame) -> DataFrame:
         """The requests for images that are not stored, or are stored from a row of lower precedence."""
         rank = F.struct(*PRECEDENCE)
-        stored = within(self.ledger.table.read(), manifest, IMAGE_KEY).groupBy(*IMAGE_KEY).agg(F.max(rank).alias("stored"))
-        ahead = look_up(download_requests(manifest), stored, IMAGE_KEY, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
-        return ahead.drop("stored")
+        entries = within(self.ledger.table.read(), manifest, IMAGE_KEY)
+        stored = entries.groupBy(*IMAGE_KEY).agg(F.max(rank).alias("stored"))
+        return (
+            look_up(download_requests(manifest), stored, IMAGE_KEY, "left")
+            .where(F.col("stored").isNull() | (rank > F.col("stored")))
+            .drop("stored")
+        )

@@ -16,7 +16,14 @@ from wallglean.operators.downloads import is_served, winning_files, with_outcome
 from wallglean.operators.groups import group_labels
 from wallglean.operators.keyed import look_up, stack, without
 from wallglean.operators.normalise import flatten_posts, original_first, with_photo_text
-from wallglean.operators.pages import REJECTED_PAGES, is_good_page, page_items, parse_pages, rejected_pages, without_good_bodies
+from wallglean.operators.pages import (
+    REJECTED_PAGES,
+    is_good_page,
+    page_items,
+    parse_pages,
+    rejected_pages,
+    without_good_bodies,
+)
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.scratch import stage
@@ -50,7 +57,9 @@ def _commit(store: Store, pages: DataFrame, posts: DataFrame, suffix: str) -> Da
     return store.posts.append_and_read(with_photo_text(store.number_posts(posts, _archive_order()), suffix), batch)
 
 
-def ingest_archive(store: Store, pages: DataFrame, groups: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
+def ingest_archive(
+    store: Store, pages: DataFrame, groups: DataFrame, size_policy: SizePolicy = nearest_size
+) -> DataFrame:
     """Append the posts on the allowed groups' good pages that are not loaded yet, and return them read back.
 
     Rows are numbered in archive order, each original before its repost. A post that is on several pages is stored
@@ -79,7 +88,8 @@ def ingest_with_images(
     labels = group_labels(groups).where(is_safe_label(F.col("target")))
     parsed, posts = _read_new_pages(store, pages, labels, size_policy)
     photos = _download_photos(posts.select(*PLACE, "target", F.inline("photos")).drop("date"), hosts, images)
-    failed = photos.where(F.col("path").isNull()).select("request_id", F.lit("download_failed").alias("reason")).distinct()
+    missing = photos.where(F.col("path").isNull())
+    failed = missing.select("request_id", F.lit("download_failed").alias("reason")).distinct()
 
     incomplete = parsed.join(failed, "request_id").select(REJECTED_PAGES.names)
     store.rejected_pages.append_missing(stack(rejected_pages(parsed), incomplete), ["request_id"])

@@ -18,11 +18,14 @@ from wallglean.schemas import POST_IDENTITY
 from wallglean.sources.scratch import stage
 from wallglean.sources.tables import Table
 
+MIGRATION_NOTES = ("state", "n_photos", "n_dropped", "n_dates_cleared", "paths")
+
 
 def _missing_rows(stored: DataFrame, wall_posts: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The unstored wall posts as rows that continue the numbers of `stored`, by domain and wall order."""
     missing = unstored_posts(wall_posts.select(*POST_IDENTITY, "is_pinned"), stored)
-    labelled = stage(look_up(missing, stored_posts.stored_labels(stored) if labels is None else labels, ["domain"], "left"))
+    labels = stored_posts.stored_labels(stored) if labels is None else labels
+    labelled = stage(look_up(missing, labels, ["domain"], "left"))
     numbered = continue_numbering(labelled, ["domain", *wall_order()], stored, "id_increment")
     return with_content(numbered.withColumns({"wall_id": F.col("id"), "is_original": F.lit(False)}), wall_posts)
 
@@ -40,29 +43,29 @@ def upsert_posts(stored: DataFrame, wall_posts: DataFrame, posts: Table, labels:
 
     Returns the new version read back, with the `action` taken on each row and its `old_id_increment`, if it had one.
     """
-    refreshed = stored_posts.refresh(stored, wall_posts)
-    merged = posts.replace(stack(refreshed, _missing_rows(stored, wall_posts, labels)))
-    actions = refreshed.select("id_increment", F.col("id_increment").alias("old_id_increment"), "action")
-    return merged.join(actions, "id_increment", "left").fillna({"action": "inserted"})
+    inserted = _missing_rows(stored, wall_posts, labels).withColumn("action", F.lit("inserted"))
+    merged = posts.replace(stack(stored_posts.refresh(stored, wall_posts), inserted), notes=["action"])
+    return merged.withColumn("old_id_increment", F.when(F.col("action") != "inserted", F.col("id_increment")))
 
 
 def compact_posts(stored: DataFrame, posts: Table) -> DataFrame:
     """Keep one row per post. Returns the new version read back, with `n_copies` and `first_id_increment`."""
-    copies = stored_posts.copies(stored)
-    return posts.replace(stored.join(copies, "id_increment", "left_semi")).join(copies, "id_increment")
+    newest = stored.join(stored_posts.copies(stored), "id_increment")
+    return posts.replace(newest, notes=["n_copies", "first_id_increment"])
 
 
 def relabel_posts(stored: DataFrame, labels: DataFrame, posts: Table) -> DataFrame:
     """Give stored posts their domain's current `target`. Returns the rows that changed, with both labels."""
-    relabelled = stored_posts.relabel(stored, labels)
-    posts.replace(relabelled)
+    relabelled = posts.replace(stored_posts.relabel(stored, labels), notes=["old_target"])
     changed = relabelled.where(~F.col("target").eqNullSafe(F.col("old_target")))
     return changed.select("id_increment", "domain", "old_target", F.col("target").alias("new_target"))
 
 
 def migrate_attachments(stored: DataFrame, posts: Table, rejects: Table) -> DataFrame:
-    """Rewrite the stored photo lists as strict JSON and list the unreadable ones. Returns what was done to each row."""
-    migrated = stored_posts.migrate_attachments(stored)
+    """Rewrite the stored photo lists as strict JSON and list the unreadable ones in `rejects`.
+
+    Returns the new version read back, with the `MIGRATION_NOTES` on each row.
+    """
+    migrated = posts.replace(stored_posts.migrate_attachments(stored), notes=MIGRATION_NOTES)
     rejects.replace(migrated.where(F.col("state") == "unreadable").select("id_increment", "attachments"))
-    posts.replace(migrated)
     return migrated

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.operators.groups import active_groups, has_started
-from wallglean.operators.keyed import look_up, stack
+from wallglean.operators.keyed import look_up
 from wallglean.operators.normalise import original_first
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size
-from wallglean.operators.sync import new_offers, next_cursors, outlines, plan_sync, taken_posts, with_content
+from wallglean.operators.sync import (
+    new_offers,
+    next_cursors,
+    outlines,
+    plan_sync,
+    progress_by_page,
+    taken_posts,
+    with_content,
+)
 from wallglean.operators.walls import on_page, with_positions
 from wallglean.schemas import POST_IDENTITY
 from wallglean.sources.scratch import stage
@@ -40,7 +48,9 @@ def _append(store: Store, offers: DataFrame, wall_posts: DataFrame, size_policy:
     return store.posts.append_and_read(with_content(numbered, wall_posts, size_policy))
 
 
-def commit_sync(store: Store, plan: DataFrame, taken: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy) -> SyncResult:
+def commit_sync(
+    store: Store, plan: DataFrame, taken: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy
+) -> SyncResult:
     """Append what is new among the `taken` outlines of `wall_posts`, then save the cursors of all groups in `plan`."""
     offers = stage(new_offers(taken, store.posts.read()))
     appended = _append(store, offers, wall_posts, size_policy)
@@ -73,21 +83,12 @@ def backfill_walls(
     a later step fails and the job runs again.
     """
     check_page_size(page_size)
-    offset, pos = F.col("saved_offset"), F.col("pos")
+    offset = F.col("saved_offset")
     is_due = on_page(offset, None if max_pages is None else page_size * max_pages)
     taken = stage(look_up(_placed_outlines(wall_posts), active_groups(store.groups.read()), ["domain"]).where(is_due))
     offers = stage(new_offers(taken, store.posts.read()))
 
-    progress = (
-        stack(taken.select("domain", "pos", pos.alias("read_at")), offers.select("domain", "pos", pos.alias("added_at")))
-        .groupBy("domain", (F.floor(pos / page_size) + 1).alias("round_no"))
-        .agg(
-            F.count("read_at").alias("posts_read"),
-            F.count("added_at").alias("rows_added"),
-            (F.max("pos") + 1).alias("saved_offset"),
-        )
-    )
-    store.backfill_log.append_missing(progress, ["domain", "saved_offset"])
+    store.backfill_log.append_missing(progress_by_page(taken, offers, page_size), ["domain", "saved_offset"])
     _append(store, offers, wall_posts, size_policy)
     first_page_date = F.when(~has_started() & on_page(offset, page_size), F.col("newest_date"))
     store.save_cursors(

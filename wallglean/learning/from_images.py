@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -68,9 +68,12 @@ def image_features(files: DataFrame, files_per_shard: int = FILES_PER_SHARD) ->
     features = Table(spark, scratch_path(spark, "features"), _FEATURES)
     if shards:
         scratch.save(files.withColumn("path", F.concat_ws("/", F.pmod(F.xxhash64("path"), F.lit(shards)), "path")))
+    # The image source would generate code anew for every file, which takes longer than decoding a small image.
+    decoder = spark.newSession()
+    decoder.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     for shard in scratch.folder.names():
-        images = spark.read.format("image").load(f"{scratch.uri}/{shard}/*")
-        pixels = images.select(F.substring_index("image.origin", "/", -2).alias("path"), "image.height", "image.width", "image.data")
+        images = decoder.read.format("image").load(f"{scratch.uri}/{shard}/*").select("image.*")
+        pixels = images.select(F.substring_index("origin", "/", -2).alias("path"), "height", "width", "data")
         features.append(pixels.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_describe_images, _FEATURES))
     return features.read()
 
@@ -89,6 +92,10 @@ def learn_from_images(files: DataFrame, output: str) -> Evaluation:
         .withColumn("input", array_to_vector(F.coalesce("features", blank)))
     )
     held_out = is_held_out(F.col("id"))
-    regression = LogisticRegression(featuresCol="input", weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
+    # With this few features, logistic regression by Newton steps needs a handful of passes over the data.
+    regression = GeneralizedLinearRegression(
+        family="binomial", featuresCol="input", weightCol="weight", regParam=1e-5, maxIter=10, tol=0.01
+    )
     model = train_classifier(images.where(~held_out).dropna(), array_to_vector(blank), [regression], output)
-    return evaluate(classify(model, images.where(held_out).select("path", "target", "input")), output)
+    scored = classify(model, images.where(held_out).select("path", "target", "input"), F.col("prediction"))
+    return evaluate(scored, output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,4 +37,4 @@ def learn_from_text(stored: DataFrame, output: str) -> Evaluation:
     ]
     is_training = F.col("fold") == "training"
     model = train_classifier(posts.where(is_training), F.lit(""), stages, output)
-    return evaluate(classify(model, posts.where(~is_training)), output)
+    return evaluate(classify(model, posts.where(~is_training), vector_to_array(F.col("probability"))[1]), output)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +51,8 @@ def train_classifier(
     return PipelineModel.load(f"{output}/model")
 
 
-def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """`rows` with their `input` replaced by `p_painting` and the `predicted` label."""
-    p_painting = vector_to_array(F.col("probability"))[1]
+def classify(model: PipelineModel, rows: DataFrame, p_painting: Column) -> DataFrame:
+    """`rows` with their `input` replaced by `p_painting`, read off the model's output, and the `predicted` label."""
     return (
         model.transform(rows)
         .select(*rows.drop("input").columns, p_painting.alias("p_painting"))
@@ -67,5 +65,6 @@ def evaluate(predictions: DataFrame, output: str) -> Evaluation:
     spark = predictions.sparkSession
     saved = Table(spark, f"{output}/predictions").replace(predictions)
     is_right = (F.col("predicted") == F.col("target")).cast("int")
-    accuracy = saved.where(is_labelled()).groupBy("target").agg(F.count("*").alias("n"), F.avg(is_right).alias("accuracy"))
+    by_label = saved.where(is_labelled()).groupBy("target")
+    accuracy = by_label.agg(F.count("*").alias("n"), F.avg(is_right).alias("accuracy"))
     return Evaluation(saved, Table(spark, f"{output}/report").replace(accuracy))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallglean.functions.values import zero_if_null
@@ -22,11 +22,10 @@ GROUP_PRIOR_POSTS = 2
 _GROUP_EFFECTS = struct_of(domain=STRING, effect=DOUBLE)
 
 
-def examples(wall_posts: DataFrame) -> DataFrame:
-    """The posts with likes and views, each with its `features` and with `actual`, the logarithm of 1 + its likes."""
-    likes, views = F.col("likes.count"), F.col("views.count")
-    n_photos = F.size(F.filter("attachments.type", lambda kind: kind == "photo"))
-    signals = [
+def _signals() -> list[Column]:
+    views = F.col("views.count")
+    n_photos = F.array_size(F.filter("attachments.type", lambda kind: kind == "photo"))
+    return [
         F.log(views),
         F.log(views) ** 2,
         F.col("marked_as_ads") != 0,
@@ -37,7 +36,12 @@ def examples(wall_posts: DataFrame) -> DataFrame:
         F.log1p(n_photos),
         F.log1p(F.length("text")),
     ]
-    features = array_to_vector(F.array(*(zero_if_null(signal.cast("double")) for signal in signals)))
+
+
+def examples(wall_posts: DataFrame) -> DataFrame:
+    """The posts with likes and views, each with its `features` and with `actual`, the logarithm of 1 + its likes."""
+    likes, views = F.col("likes.count"), F.col("views.count")
+    features = array_to_vector(F.array(*(zero_if_null(signal.cast("double")) for signal in _signals())))
     return wall_posts.where((likes >= 0) & (views > 0)).select(
         "domain", "id", "date", F.log1p(likes).alias("actual"), features.alias("features")
     )
@@ -55,7 +59,11 @@ class LikesModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> LikesModel:
-        regression = LinearRegression(labelCol="actual", solver="normal", regParam=1e-4).fit(training)
+        """Fit to rows of `examples`. Without any, the model predicts no likes."""
+        blank = array_to_vector(F.lit([0.0] * len(_signals())))
+        fallback = training.sparkSession.range(1).select(blank.alias("features"), F.lit(0.0).alias("actual"))
+        estimator = LinearRegression(labelCol="actual", solver="normal", regParam=1e-4)
+        regression = estimator.fit(fallback if training.isEmpty() else training)
         surplus = F.sum(F.col("actual") - F.col("prediction"))
         effect = (surplus / (F.count("*") + GROUP_PRIOR_POSTS)).alias("effect")
         return cls(regression, regression.transform(training).groupBy("domain").agg(effect))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
@@ -105,7 +105,8 @@ def changed_columns(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     image = MapType(STRING, VariantType())
     updates = read_events(on_topic(records, topic), struct_of(before=STRING, after=STRING, op=STRING))
     both_images = (
-        updates.where((F.col("op") == UPDATE) & F.col("before").startswith("{") & F.col("after").startswith("{"))
+        updates.where(F.col("op") == UPDATE)
+        .where(F.col("before").startswith("{") & F.col("after").startswith("{"))
         .withColumns({side: F.from_json(side, image) for side in ("before", "after")})
     )
     pairs = F.map_zip_with("before", "after", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
@@ -116,7 +117,7 @@ def changed_columns(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
         F.explode(pairs).alias("column_name", "pair"),
     )
 
-    def described(side: str):
+    def described(side: str) -> Column:
         value = F.col("pair")[side]
         is_number = is_true(is_json_number(value))
         return F.struct(

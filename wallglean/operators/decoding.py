@@ -46,15 +46,26 @@ class SchemaVersions:
     @classmethod
     def discover(cls, events: DataFrame, column: str = "schema") -> SchemaVersions:
         """Read the versions off `events`, which went through `with_schema_hash` and should be staged or cached."""
-        found = events.select(column, f"{column}_hash").dropna().distinct().limit(MAX_SCHEMA_VERSIONS + 1).collect()
+        by_topic = cls.discover_by_topic(events, column).values()
+        return cls(column, {digest: schema for versions in by_topic for digest, schema in versions.by_hash.items()})
+
+    @classmethod
+    def discover_by_topic(cls, events: DataFrame, column: str = "schema") -> dict[str, SchemaVersions]:
+        """`discover` for each topic of `events`, in one pass."""
+        distinct = events.select("topic", column, f"{column}_hash").dropna().distinct()
+        found = distinct.take(MAX_SCHEMA_VERSIONS + 1)
         if len(found) > MAX_SCHEMA_VERSIONS:
             raise ValueError(f"the change log holds more than {MAX_SCHEMA_VERSIONS} distinct schemas")
-        return cls(column, {digest: struct_type(json.loads(text)) for text, digest in sorted(found)})
+        by_topic = defaultdict(dict)
+        for topic, text, digest in sorted(found):
+            by_topic[topic][digest] = struct_type(json.loads(text))
+        return {topic: cls(column, by_hash) for topic, by_hash in by_topic.items()}
 
     def of(self, name: str) -> SchemaVersions:
         """The versions of the struct field `name`, leaving out schemas that do not declare it."""
         declared = {digest: schema[name].dataType for digest, schema in self.by_hash.items() if name in schema.names}
-        return SchemaVersions(self.column, {key: kind for key, kind in declared.items() if isinstance(kind, StructType)})
+        structs = {digest: kind for digest, kind in declared.items() if isinstance(kind, StructType)}
+        return SchemaVersions(self.column, structs)
 
     def merged(self, path: str) -> StructType:
         """A struct that holds every version. Raises `SchemaConflict`, naming `path`, if there is none."""
@@ -92,8 +103,8 @@ def _from_text(text: Column, declared: DataType, wanted: DataType) -> Column:
     if isinstance(wanted, StructType):
         return F.from_json(text, wanted)
     if wanted == TIMESTAMP:
-        nanoseconds = text.try_cast(LONG)
-        return F.coalesce(F.timestamp_micros(F.call_function("div", nanoseconds, F.lit(1000))), text.try_cast(TIMESTAMP))
+        microseconds = F.call_function("div", text.try_cast(LONG), F.lit(1000))
+        return F.coalesce(F.timestamp_micros(microseconds), text.try_cast(TIMESTAMP))
     if declared == wanted or isinstance(declared, StructType):
         return text.try_cast(wanted)
     return text.try_cast(declared).try_cast(wanted)

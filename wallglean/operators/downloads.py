@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.functions.files import MAIN_SUFFIX, image_path, is_safe_label
+from wallglean.functions.files import MAIN_SUFFIX, byte_count, image_path, is_safe_label
 from wallglean.operators.keyed import latest, look_up
 from wallglean.schemas import IMAGE_KEY, MANIFEST
 
@@ -30,9 +30,9 @@ def downloadable(requests: DataFrame) -> DataFrame:
 
 
 def with_outcomes(requests: DataFrame, successes: DataFrame) -> DataFrame:
-    """Add the `attempt` at which each request's link first downloaded and the `size` of that body; null if it never did."""
+    """Add the `attempt` at which each request's link first downloaded, if it did, and the `size` of that body."""
     firsts = successes.groupBy("link").agg(
-        F.min("attempt").alias("attempt"), F.min_by(F.length("body").cast("bigint"), "attempt").alias("size")
+        F.min("attempt").alias("attempt"), F.min_by(byte_count(F.col("body")), "attempt").alias("size")
     )
     return look_up(requests, firsts, ["link"], "left")
 
@@ -48,7 +48,10 @@ def failure_status() -> Column:
 
 
 def winning_files(
-    outcomes: DataFrame, successes: DataFrame, precedence: Sequence[Column | str] = PRECEDENCE, suffix: str = MAIN_SUFFIX
+    outcomes: DataFrame,
+    successes: DataFrame,
+    precedence: Sequence[Column | str] = PRECEDENCE,
+    suffix: str = MAIN_SUFFIX,
 ) -> DataFrame:
     """Per image with a link that downloads: its winning request, with the `path` and `content` of its file.
 

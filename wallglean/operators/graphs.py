@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.functions.values import zero_if_null
+from wallglean.functions.values import named, zero_if_null
 from wallglean.operators.keyed import look_up, stack
 from wallglean.sources.scratch import stage
 
@@ -21,7 +21,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     pending = stage(pointers.select("node", "end", F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")))
     finished = []
     while True:
-        onward = stack(pending, *finished).select(F.col("node").alias("end"), F.struct("end", "depth", "done").alias("next"))
+        onward = stack(pending, *finished).select(*named(end=F.col("node"), next=F.struct("end", "depth", "done")))
         jumped = stage(
             look_up(pending, onward, ["end"], "left").select(
                 "node",
@@ -48,6 +48,17 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("destination")).select(*ends).distinct()
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per `node`, as its `label`, the one with the least hash among itself and its neighbours."""
+    ends = [F.col("source"), F.col("destination")]
+    ranked = (F.struct(*named(rank=F.xxhash64(end, F.lit(seed)), node=end)) for end in ends)
+    return (
+        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("best"))
+        .groupBy("node")
+        .agg(F.min_by("best.node", "best.rank").alias("label"))
+    )
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per `node`, the least node of its `component` and the component's `size`.
 
@@ -59,12 +70,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for iteration in count():
         if remaining.isEmpty():
             break
-        ranked = [F.struct(F.xxhash64(side, F.lit(iteration)).alias("rank"), F.col(side).alias("node")) for side in remaining.columns]
-        labels = stage(
-            remaining.select(F.explode(F.array(*remaining.columns)).alias("node"), F.least(*ranked).alias("best"))
-            .groupBy("node")
-            .agg(F.min_by("best.node", "best.rank").alias("label"))
-        )
+        labels = stage(_least_neighbours(remaining, seed=iteration))
         merges.append(labels)
         remaining = stage(_undirected(_relabel(_relabel(remaining, labels, "source"), labels, "destination")))
 
@@ -90,7 +96,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         edges.select(F.col("destination").alias("node"), weight.alias("in_weight")),
         edges.select(F.col("source").alias("node"), weight.alias("out_weight")),
     )
-    degrees = stage(ends.groupBy("node").agg(*(zero_if_null(F.sum(name)).alias(name) for name in ("in_weight", "out_weight"))))
+    sums = (zero_if_null(F.sum(name)).alias(name) for name in ("in_weight", "out_weight"))
+    degrees = stage(ends.groupBy("node").agg(*sums))
     n_nodes = max(degrees.count(), 1)
     outgoing = look_up(edges.withColumnRenamed("source", "node"), degrees, ["node"])
     # An edge from each node to itself that carries nothing keeps the nodes that receive nothing in the table.

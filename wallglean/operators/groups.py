@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.operators.keyed import look_up
+from wallglean.schemas import LONG
 
 # Each cursor field, and the column of a cursor write that sets it.
 CURSOR_WRITES = {"saved_offset": "new_offset", "last_post_timestamp": "new_timestamp"}
@@ -58,7 +59,7 @@ def label_by_listing(posts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def reset_cursors(groups: DataFrame) -> DataFrame:
-    return groups.withColumns({"saved_offset": F.lit(0).cast("bigint"), "last_post_timestamp": F.lit(None).cast("bigint")})
+    return groups.withColumns({"saved_offset": F.lit(0).cast(LONG), "last_post_timestamp": F.lit(None).cast(LONG)})
 
 
 def as_new_groups(seed: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.functions.files import content_verdict, image_path, image_path_parts, is_safe_label, is_sound
+from wallglean.functions.files import byte_count, content_verdict, image_path, image_path_parts, is_safe_label, is_sound
+from wallglean.functions.values import named
 from wallglean.operators.keyed import latest, look_up
 from wallglean.schemas import IMAGE_KEY
 
@@ -13,7 +14,7 @@ from wallglean.schemas import IMAGE_KEY
 def sound_files(files: DataFrame) -> DataFrame:
     """The files that hold a whole JPEG, with `n_bytes` and `md5`."""
     content = F.col("content")
-    return files.where(is_sound(content)).withColumns({"n_bytes": F.length(content).cast("bigint"), "md5": F.md5(content)})
+    return files.where(is_sound(content)).withColumns({"n_bytes": byte_count(content), "md5": F.md5(content)})
 
 
 def with_main_path(images: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def with_main_path(images: DataFrame) -> DataFrame:
 def inspect_files(files: DataFrame) -> DataFrame:
     """Per file: the `layout`, `target` and `id` in its name, and the `verdict` on its content and `n_bytes`."""
     content = F.col("content")
-    findings = {"verdict": content_verdict(content), "n_bytes": F.length(content).cast("bigint")}
+    findings = {"verdict": content_verdict(content), "n_bytes": byte_count(content)}
     return files.withColumns({**image_path_parts(F.col("path")), **findings}).drop("content")
 
 
@@ -53,7 +54,7 @@ def catalogue(files: DataFrame, manifest: DataFrame, posts: DataFrame) -> DataFr
             F.max("id_increment").alias("id_increment"),
         )
     )
-    sources = posts.select("id_increment", F.col("id").alias("post_id"), F.col("date").alias("post_date"), "text", "likes_count")
+    sources = posts.select("id_increment", *named(post_id=F.col("id"), post_date=F.col("date")), "text", "likes_count")
     # The files are joined last, so that their bytes are shuffled only once.
     described = with_main_path(look_up(queued, sources, ["id_increment"], "left"))
     return (

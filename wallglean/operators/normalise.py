@@ -31,17 +31,19 @@ def expand_reposts(posts: DataFrame) -> DataFrame:
     repost's own row gets `repost_post_id_from`. Older entries of `copy_history` are ignored.
     """
     roles = F.when(F.get("copy_history", 0).isNotNull(), F.lit([True, False])).otherwise(F.lit([False]))
+    return take_role(posts.withColumn("is_original", F.explode(roles)))
+
+
+def take_role(posts: DataFrame) -> DataFrame:
+    """Turn the rows marked `is_original` into the post that they repost, and give the others their repost key."""
     is_original = F.col("is_original")
     fields = {
         name: F.when(is_original, original_field(name)).otherwise(F.col(name))
         for name in ORIGINAL_POST.names
         if name in posts.columns
     }
-    return (
-        posts.withColumn("is_original", F.explode(roles))
-        .withColumns({**fields, "repost_post_id_from": F.when(is_original, "").otherwise(repost_key())})
-        .drop("copy_history")
-    )
+    key = F.when(is_original, "").otherwise(repost_key())
+    return posts.withColumns({**fields, "repost_post_id_from": key}).drop("copy_history")
 
 
 def original_first() -> Column:
@@ -78,8 +80,8 @@ def photo_sizes(posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
     )
     return (
         attachments.where(F.col("attachment.type") == "photo")
-        .withColumn("pick", size_policy(F.col("attachment.photo.sizes")))
-        .select("domain", "post_id", "att_index", F.col("attachment.photo.id").alias("photo_id"), "pick.edge", "pick.link")
+        .withColumns({"photo_id": F.col("attachment.photo.id"), "pick": size_policy(F.col("attachment.photo.sizes"))})
+        .select("domain", "post_id", "att_index", "photo_id", "pick.edge", "pick.link")
     )
 
 

@@ -126,12 +126,14 @@ def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     is_cut = F.col("_group").isin(sorted({cut["_group"] for cut in cuts}))
     sliced = keyed.withColumn("_slice", F.when(is_cut, _cuts_up_to(key, cuts, keys.schema)).otherwise(0))
 
+    # Only a group that is cut has rows here, one per slice, so the table's size follows `MAX_SLICES` and not the data.
     across = Window.partitionBy(*by, "_group").orderBy("_slice")
+    carries = (scan.along(F.col(name), across).alias(f"_to_{name}") for name, scan in outputs.items())
     carried = (
         sliced.where(is_cut)
         .groupBy(*by, "_slice")
         .agg(F.min("_group").alias("_group"), *(scan.of_slice(key).alias(name) for name, scan in outputs.items()))
-        .select(*by, "_slice", *(scan.along(F.col(name), across).alias(f"_to_{name}") for name, scan in outputs.items()))
+        .select(*by, "_slice", *carries)
     )
 
     inside = Window.partitionBy(*by, "_slice").orderBy(*order_names)

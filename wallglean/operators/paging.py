@@ -39,7 +39,7 @@ def next_requests(readings: DataFrame, page_size: int) -> DataFrame:
 def after_wave(readings: DataFrame, pages: DataFrame) -> DataFrame:
     """`readings` after the archived `pages` of a wave, with `is_finished` and the `failure` that ended them, if any."""
     offset = F.col("page_offset")
-    stops = F.transform("items", lambda item, index: F.when(ends_catch_up(offset + index, item["date"]), offset + index))
+    stops = F.transform("items.date", lambda date, index: F.when(ends_catch_up(offset + index, date), offset + index))
     failure = F.when(~is_good_page(), F.col("status")).alias("failure")
     goal = ["domain", "start", "until", "last_post_timestamp"]
     attempts = look_up(parse_pages(pages, pick(RAW_POST, "date")), readings.select(*goal), ["domain"]).select(

@@ -34,8 +34,15 @@ def copies(stored: DataFrame) -> DataFrame:
     A row without an id counts as a post of its own.
     """
     unidentified = F.when(F.col("id").isNull(), F.col("id_increment"))
-    totals = {"id_increment": F.max("id_increment"), "n_copies": F.count("*"), "first_id_increment": F.min("id_increment")}
-    return stored.groupBy(*POST_IDENTITY, unidentified).agg(*(total.alias(name) for name, total in totals.items())).select(*totals)
+    return (
+        stored.groupBy(*POST_IDENTITY, unidentified.alias("unidentified"))
+        .agg(
+            F.max("id_increment").alias("id_increment"),
+            F.count("*").alias("n_copies"),
+            F.min("id_increment").alias("first_id_increment"),
+        )
+        .drop(*POST_IDENTITY, "unidentified")
+    )
 
 
 def relabel(stored: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,7 +55,8 @@ def refresh(stored: DataFrame, wall_posts: DataFrame) -> DataFrame:
     """`stored` with its walls' current text and counters, and an `action`: 'updated', 'unchanged' or 'kept'."""
     current = flatten_scalars(wall_posts).select(*POST_IDENTITY, F.struct(*REFRESHED).alias("current"))
     is_on_wall = F.col("current").isNotNull()
-    action = F.when(~is_on_wall, "kept").when(F.col("current") == F.struct(*REFRESHED), "unchanged").otherwise("updated")
+    is_current = F.col("current") == F.struct(*REFRESHED)
+    action = F.when(~is_on_wall, "kept").when(is_current, "unchanged").otherwise("updated")
     values = {name: F.when(is_on_wall, F.col("current")[name]).otherwise(F.col(name)) for name in REFRESHED}
     return look_up(stored, current, POST_IDENTITY, "left").withColumns({"action": action, **values}).drop("current")
 
@@ -58,7 +66,11 @@ def _with_photo_list(stored: DataFrame) -> DataFrame:
 
 
 def _list_state(readable: Column) -> Column:
-    return F.when(is_absent(F.col("attachments")), "absent").when(F.col("photos").isNull(), "unreadable").otherwise(readable)
+    return (
+        F.when(is_absent(F.col("attachments")), "absent")
+        .when(F.col("photos").isNull(), "unreadable")
+        .otherwise(readable)
+    )
 
 
 def decode_attachments(stored: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def migrate_attachments(stored: DataFrame) -> DataFrame:
     def count(photos: Column) -> Column:
         return zero_if_null(F.array_size(photos))
 
-    kept = F.col("kept")
+    kept, repaired = F.col("kept"), F.col("repaired")
     dated = F.transform(kept, lambda photo: photo.withField("date", F.when(~has_id_as_date(photo), photo["date"])))
     return (
         _with_photo_list(stored)
@@ -93,11 +105,11 @@ def migrate_attachments(stored: DataFrame) -> DataFrame:
         .withColumns({"repaired": with_paths(dated, F.col("target")), "state": _list_state(F.lit("rewritten"))})
         .withColumns(
             {
-                "attachments": F.when(kept.isNull(), F.col("attachments")).otherwise(photo_list_text(F.col("repaired"))),
+                "attachments": F.when(kept.isNull(), F.col("attachments")).otherwise(photo_list_text(repaired)),
                 "n_photos": count(kept),
                 "n_dropped": count(F.col("photos")) - count(kept),
                 "n_dates_cleared": count(F.filter(kept, has_id_as_date)),
-                "paths": spaced(F.col("repaired.path")),
+                "paths": spaced(repaired["path"]),
             }
         )
         .drop("photos", "kept", "repaired")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.functions.values import zero_if_null
 from wallglean.operators.groups import has_started
-from wallglean.operators.keyed import latest, look_up
-from wallglean.operators.normalise import flatten_posts, original_field, with_photo_text
+from wallglean.operators.keyed import latest, look_up, stack
+from wallglean.operators.normalise import choose_photos, flatten_scalars, original_field, take_role, with_photo_text
 from wallglean.operators.walls import newest_date, on_page, unstored_posts
 from wallglean.schemas import POST_IDENTITY, POSTS
 
@@ -89,17 +89,16 @@ def new_offers(taken: DataFrame, stored: DataFrame) -> DataFrame:
         identity = (F.col(prefix + name).alias(name) for name in ("owner_id", "id"))
         return F.struct(F.lit(is_original).alias("is_original"), *identity)
 
-    offers = taken.select(
-        "domain", "target", "pos", F.col("id").alias("wall_id"), F.inline(F.array(offer(False, ""), offer(True, "original_")))
-    )
+    both = F.inline(F.array(offer(False, ""), offer(True, "original_")))
+    offers = taken.select("domain", "target", "pos", F.col("id").alias("wall_id"), both)
     return unstored_posts(latest(offers.dropna(subset="id"), POST_IDENTITY, [-F.col("pos"), "is_original"]), stored)
 
 
 def with_content(offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
-    """Numbered `offers` as rows of the posts table. Posts are flattened before the join, so unused sizes never move."""
-    place = ["domain", "wall_id", "is_original"]
-    flat = flatten_posts(wall_posts.withColumn("wall_id", F.col("id")), size_policy)
-    return with_photo_text(flat.join(offers.select(*place, "id_increment", "target"), place)).select(POSTS.names)
+    """Numbered `offers` as rows of the posts table. Only the posts that were offered are flattened."""
+    wanted = offers.select("domain", F.col("wall_id").alias("id"), "is_original", "id_increment", "target")
+    offered = take_role(wall_posts.join(wanted, ["domain", "id"]))
+    return with_photo_text(choose_photos(flatten_scalars(offered), size_policy)).select(POSTS.names)
 
 
 def next_cursors(taken: DataFrame, plan: DataFrame) -> DataFrame:
@@ -118,3 +117,19 @@ def next_cursors(taken: DataFrame, plan: DataFrame) -> DataFrame:
         (F.col("backfill_from") + zero_if_null("backfilled")).alias("saved_offset"),
         timestamp.alias("last_post_timestamp"),
     )
+
+
+def progress_by_page(taken: DataFrame, offers: DataFrame, page_size: int) -> DataFrame:
+    """Per domain and page of `taken`, from 1: the posts read, the `offers` among them and the offset after it."""
+    pos = F.col("pos")
+    read = taken.select("domain", "pos", F.lit(True).alias("is_read"))
+    added = offers.select("domain", "pos", F.lit(True).alias("is_added"))
+    return (
+        stack(read, added)
+        .groupBy("domain", (F.floor(pos / page_size) + 1).alias("round_no"))
+        .agg(
+            F.count("is_read").alias("posts_read"),
+            F.count("is_added").alias("rows_added"),
+            (F.max(pos) + 1).alias("saved_offset"),
+        )
+    )

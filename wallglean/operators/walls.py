@@ -136,10 +136,10 @@ def missing_runs(wall_posts: DataFrame, stored: DataFrame) -> DataFrame:
     identities = stored.select(*POST_IDENTITY).distinct().withColumn("is_stored", F.lit(1))
     marked = stage(look_up(wall_posts.select(*POST_IDENTITY, "is_pinned", "date"), identities, POST_IDENTITY, "left"))
     # The posts of one run have the same number of stored posts above them.
-    ordered = scan_in_order(
-        marked, ["domain"], wall_order(), pos=position(), run=SumBefore(F.col("is_stored")), next_id=Following(F.col("id"))
-    )
+    run = SumBefore(F.col("is_stored"))
+    ordered = scan_in_order(marked, ["domain"], wall_order(), pos=position(), run=run, next_id=Following(F.col("id")))
     at_head, at_end = F.min("pos") == 0, F.bool_or(F.col("next_id").isNull())
+    kind = F.when(at_head & at_end, "whole").when(at_head, "head").when(at_end, "tail").otherwise("hole")
     return (
         ordered.where(F.col("is_stored").isNull())
         .groupBy("domain", "run")
@@ -149,7 +149,7 @@ def missing_runs(wall_posts: DataFrame, stored: DataFrame) -> DataFrame:
             F.count("*").alias("n_posts"),
             F.min("date").alias("oldest_date"),
             F.max("date").alias("newest_date"),
-            F.when(at_head & at_end, "whole").when(at_head, "head").when(at_end, "tail").otherwise("hole").alias("kind"),
+            kind.alias("kind"),
             F.ceil(F.count("*") / MAX_PAGE_SIZE).alias("n_requests"),
         )
         .drop("run")

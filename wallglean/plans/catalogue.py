@@ -26,4 +26,6 @@ def named_queries() -> dict[str, Query]:
 def sql_statement(query: Query) -> str | None:
     """The DuckDB statement of a query's result; None for estimates and models, whose result SQL cannot state."""
     module = f"{query.__module__}_sql"
-    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)

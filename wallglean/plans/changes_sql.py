@@ -1,7 +1,14 @@
 """The results of `plans.changes`, stated in DuckDB SQL."""
 
 from wallglean.plans.posts_sql import POSTS_DATABASE_LOAD
-from wallglean.plans.shared_sql import EVENTS, INSERTED_MANIFEST, ROW_CHANGES, manifest_of, post_columns, with_photo_list
+from wallglean.plans.shared_sql import (
+    EVENTS,
+    INSERTED_MANIFEST,
+    ROW_CHANGES,
+    manifest_of,
+    post_columns,
+    with_photo_list,
+)
 
 _SPARK_TYPE = """
     CASE wire_type WHEN 'int16' THEN 'smallint' WHEN 'int32' THEN 'int' WHEN 'int64' THEN 'bigint'
@@ -160,14 +167,16 @@ declared AS (
     WHERE (field ->> 'field') = 'after' AND (field ->> 'type') = 'struct'),
 versions AS (
     SELECT topic, version, min(produced_at) AS first_seen,
-           row_number() OVER (PARTITION BY topic ORDER BY min((produced_at, log_partition, log_offset)))::INT AS version_no
+           row_number() OVER (PARTITION BY topic ORDER BY min((produced_at, log_partition, log_offset)))::INT
+               AS version_no
     FROM declared GROUP BY topic, version),
 fields AS (SELECT topic, version_no, unnest(version, recursive := true) FROM versions)
 SELECT topic, version_no, name AS field_name,
        CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END AS change,
        old_type, new_type, first_seen
 FROM (SELECT topic, version_no, name, type AS new_type FROM fields)
-FULL JOIN (SELECT topic, version_no + 1 AS version_no, name, type AS old_type FROM fields) USING (topic, version_no, name)
+FULL JOIN (SELECT topic, version_no + 1 AS version_no, name, type AS old_type FROM fields)
+    USING (topic, version_no, name)
 JOIN versions USING (topic, version_no)
 WHERE old_type IS DISTINCT FROM new_type
 """

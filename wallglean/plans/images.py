@@ -9,7 +9,7 @@ from wallglean.operators import images, manifest
 from wallglean.schemas import IMAGE_KEY, MANIFEST
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.inputs import load
+from wallglean.sources.inputs import load, load_pages
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.scratch import scratch_path, stage
 from wallglean.sources.store import Store
@@ -86,7 +86,7 @@ def wall_ingest_single_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived pages and download their photos in the same job; returns what became of each photo."""
     return ingest.ingest_with_images(
         Store(spark, scratch_path(spark, "store")),
-        load(spark, data_dir, "wall_pages"),
+        load_pages(spark, data_dir),
         load(spark, data_dir, "wall_groups"),
         _recorded_hosts(spark, data_dir),
         _new_image_store(spark),
@@ -97,7 +97,7 @@ def wall_to_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage, from archived pages to a folder of labelled images, and return the stored images."""
     stored = dataset.build_dataset(
         dataset.Dataset(spark, scratch_path(spark, "dataset")),
-        load(spark, data_dir, "wall_pages"),
+        load_pages(spark, data_dir),
         load(spark, data_dir, "wall_groups"),
         _recorded_hosts(spark, data_dir),
     )

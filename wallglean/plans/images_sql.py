@@ -17,7 +17,8 @@ FROM manifest_rows GROUP BY ALL
 """
 
 MANIFEST_RECONCILE = f"""
-WITH expected AS (SELECT id_increment, id, max(target) AS target, max(link) AS link FROM {manifest_of("posts")} GROUP BY ALL),
+WITH expected AS (SELECT id_increment, id, max(target) AS target, max(link) AS link
+                  FROM {manifest_of("posts")} GROUP BY ALL),
 queued AS (SELECT id_increment, id, max(target) AS target, max(link) AS link FROM manifest_rows GROUP BY ALL)
 SELECT id_increment, id,
        CASE WHEN q.id IS NULL THEN 'missing' WHEN e.id IS NULL THEN 'orphan'
@@ -29,14 +30,16 @@ FROM expected e FULL JOIN queued q USING (id_increment, id) WHERE problem IS NOT
 
 IMAGE_FETCH_STORE = f"""
 WITH {downloads()}, {files_of("manifest_rows")}
-SELECT target, id, CASE WHEN NOT {SAFE_TARGET} THEN 'rejected' WHEN path IS NULL THEN 'failed' ELSE 'stored' END AS status,
+SELECT target, id,
+       CASE WHEN NOT {SAFE_TARGET} THEN 'rejected' WHEN path IS NULL THEN 'failed' ELSE 'stored' END AS status,
        link, path, n_bytes, md5
 FROM (SELECT DISTINCT target, id FROM manifest_rows) LEFT JOIN files USING (target, id)
 """
 
 IMAGE_FETCH_RESUME = f"""
 WITH {downloads(is_sound("body"))}, {files_of("manifest_rows")},
-wanted AS (SELECT DISTINCT target, id, target || '_2/img_' || id || '.jpg' AS path FROM manifest_rows WHERE {SAFE_TARGET})
+wanted AS (SELECT DISTINCT target, id, target || '_2/img_' || id || '.jpg' AS path
+           FROM manifest_rows WHERE {SAFE_TARGET})
 SELECT wanted.target, wanted.id, path,
        CASE WHEN {is_sound("content")} THEN 'skipped' WHEN body IS NULL THEN 'failed'
             WHEN content IS NULL THEN 'fetched' ELSE 'repaired' END AS action,
@@ -87,7 +90,8 @@ _PAGE_PHOTOS = f"""{PAGE_POSTS}, {photos_of("page_posts", "request_id, item_inde
 WALL_INGEST_SINGLE_MODE = f"""
 WITH {_PAGE_PHOTOS}, {downloads()}
 SELECT request_id, item_index::INT AS item_index, is_original, att_index, target, photo_id, link,
-       CASE WHEN body IS NOT NULL THEN target || '/img_' || photo_id || '.jpg' END AS path, octet_length(body) AS n_bytes,
+       CASE WHEN body IS NOT NULL THEN target || '/img_' || photo_id || '.jpg' END AS path,
+       octet_length(body) AS n_bytes,
        bool_and(body IS NOT NULL) OVER (PARTITION BY request_id) AS page_stored
 FROM kept LEFT JOIN downloads USING (link) WHERE {SAFE_TARGET}
 """

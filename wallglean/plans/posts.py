@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.photos import parse_photo_list
 from wallglean.functions.values import spaced
-from wallglean.jobs import ingest, maintenance
+from wallglean.jobs import ingest, maintenance, publish
 from wallglean.operators import stored_posts
 from wallglean.operators.groups import group_labels
 from wallglean.schemas import POST_IDENTITY, POSTS
 from wallglean.sources.database import Database
-from wallglean.sources.inputs import load
+from wallglean.sources.inputs import load, load_pages
 from wallglean.sources.scratch import scratch_path
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
@@ -25,14 +25,14 @@ def _new_posts_table(spark: SparkSession) -> Table:
 def wall_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived pages into a new posts table, and return it with each row's photo links."""
     store = Store(spark, scratch_path(spark, "store"))
-    posts = ingest.ingest_archive(store, load(spark, data_dir, "wall_pages"), load(spark, data_dir, "wall_groups"))
+    posts = ingest.ingest_archive(store, load_pages(spark, data_dir), load(spark, data_dir, "wall_groups"))
     return posts.withColumn("links", spaced(parse_photo_list(F.col("attachments"))["link"]))
 
 
 def posts_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the posts into an embedded relational database and read them back in parallel."""
     database = Database.embedded(spark)
-    database.append_posts(load(spark, data_dir, "posts"))
+    publish.export_posts(load(spark, data_dir, "posts"), database)
     return database.read_posts(spark)
 
 

@@ -45,7 +45,8 @@ WITH old AS (SELECT id_increment, domain, owner_id, id, struct_pack(text, likes_
              FROM posts),
 new AS (SELECT domain, owner_id, id,
                {'text': coalesce(text, ''), 'likes_count': coalesce(likes.count, 0)::DOUBLE,
-                'views_count': coalesce(views.count, 0)::DOUBLE, 'reposts_count': coalesce(reposts.count, 0)::DOUBLE} AS v
+                'views_count': coalesce(views.count, 0)::DOUBLE,
+                'reposts_count': coalesce(reposts.count, 0)::DOUBLE} AS v
         FROM wall_posts)
 SELECT id_increment AS old_id_increment, coalesce(old.domain, new.domain) AS domain,
        coalesce(old.owner_id, new.owner_id) AS owner_id, coalesce(old.id, new.id) AS id,
@@ -86,11 +87,13 @@ WITH lists AS (
                FOR p IN photos IF (p ->> 'id')::BIGINT <> 0] AS kept
     FROM {with_photo_list("posts")}),
 repaired AS (
-    SELECT *, [{{'id': p.id, 'date': nullif(p.date, p.id), 'link': p.link, 'path': target || '_2/img_' || p.id || '.jpg'}}
+    SELECT *, [{{'id': p.id, 'date': nullif(p.date, p.id), 'link': p.link,
+                 'path': target || '_2/img_' || p.id || '.jpg'}}
                FOR p IN kept] AS fixed
     FROM lists)
 SELECT id_increment,
-       CASE WHEN photos IS NOT NULL THEN 'rewritten' WHEN attachments <> '' THEN 'unreadable' ELSE 'absent' END AS state,
+       CASE WHEN photos IS NOT NULL THEN 'rewritten'
+            WHEN attachments <> '' THEN 'unreadable' ELSE 'absent' END AS state,
        CASE WHEN photos IS NULL THEN attachments ELSE to_json(fixed)::VARCHAR END AS attachments,
        coalesce(len(kept), 0)::INT AS n_photos, coalesce(len(photos) - len(kept), 0)::INT AS n_dropped,
        coalesce(len([p FOR p IN kept IF p.date = p.id]), 0)::INT AS n_dates_cleared,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wallglean.reports import collection, engagement, photos, reposts
-from wallglean.sources.inputs import load
+from wallglean.sources.inputs import load, load_pages
 from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
 
@@ -18,7 +18,7 @@ def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wall offsets that paging skipped or read more than once."""
-    return collection.paging_gaps(load(spark, data_dir, "wall_pages"))
+    return collection.paging_gaps(load_pages(spark, data_dir))
 
 
 def posts_gone_from_wall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def fetch_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likes and views grew between repeated sightings of a post."""
-    return engagement.counter_growth(load(spark, data_dir, "wall_pages"))
+    return engagement.counter_growth(load_pages(spark, data_dir))
 
 
 def label_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

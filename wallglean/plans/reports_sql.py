@@ -5,11 +5,13 @@ from wallglean.plans.shared_sql import LATEST_POSTS, PAGES, is_sound, is_stored,
 COLLECTION_FUNNEL = f"""
 WITH domains AS (SELECT domain FROM wall_groups UNION SELECT domain FROM wall_posts UNION SELECT domain FROM posts
                  UNION SELECT domain FROM manifest_rows),
-on_walls AS (SELECT domain, count(*) AS n, count(*) FILTER ({is_stored("w")}) AS n_stored FROM wall_posts w GROUP BY domain),
+on_walls AS (SELECT domain, count(*) AS n, count(*) FILTER ({is_stored("w")}) AS n_stored
+             FROM wall_posts w GROUP BY domain),
 queued AS (
     SELECT domain, count(*) AS n, count(content) AS n_files, sum(octet_length(content)) AS n_bytes
     FROM (SELECT DISTINCT domain, target, id FROM manifest_rows)
-    LEFT JOIN (FROM image_files WHERE {is_sound("content")}) ON path = target || '_2/img_' || id || '.jpg' GROUP BY domain)
+    LEFT JOIN (FROM image_files WHERE {is_sound("content")}) ON path = target || '_2/img_' || id || '.jpg'
+    GROUP BY domain)
 SELECT domain, domain IN (SELECT domain FROM wall_groups WHERE allow) AS active, coalesce(w.n, 0) AS n_wall,
        coalesce(n_stored, 0) AS n_wall_stored, (SELECT count(*) FROM posts p WHERE p.domain = d.domain) AS n_post_rows,
        coalesce(q.n, 0) AS n_queued, coalesce(n_files, 0) AS n_images, coalesce(n_bytes, 0)::BIGINT AS image_bytes,
@@ -59,14 +61,16 @@ sightings AS (
 SELECT domain, id, request_id, (epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER post) / 1e6 AS elapsed_seconds,
        likes - lag(likes) OVER post AS likes_gain, views - lag(views) OVER post AS views_gain,
        views_gain * 3600 / nullif(elapsed_seconds, 0) AS views_per_hour
-FROM sightings WINDOW post AS (PARTITION BY domain, id ORDER BY fetched_at, request_id) QUALIFY row_number() OVER post > 1
+FROM sightings WINDOW post AS (PARTITION BY domain, id ORDER BY fetched_at, request_id)
+QUALIFY row_number() OVER post > 1
 """
 
 LABEL_ENGAGEMENT_ROLLUP = f"""
 WITH {LATEST_POSTS}
 SELECT (3 - grouping(target) - grouping(domain) - grouping(month))::INT AS level, target, domain, month,
        count(*) AS n_posts, count(*) FILTER (repost_post_id_from <> '') AS n_reposts,
-       count(*) FILTER (marked_as_ads = '1') AS n_ads, coalesce(sum(likes_count) FILTER (isfinite(likes_count)), 0) AS likes,
+       count(*) FILTER (marked_as_ads = '1') AS n_ads,
+       coalesce(sum(likes_count) FILTER (isfinite(likes_count)), 0) AS likes,
        coalesce(sum(views_count) FILTER (isfinite(views_count)), 0) AS views,
        coalesce(sum(reposts_count) FILTER (isfinite(reposts_count)), 0) AS shares, likes / nullif(views, 0) AS like_rate
 FROM (SELECT *, CASE WHEN date BETWEEN -62135596800 AND 253402300799
@@ -78,8 +82,8 @@ TOP_POSTS_PER_GROUP = f"""
 WITH {LATEST_POSTS},
 pictures AS (SELECT id_increment, count(*)::INT AS n_photos, arg_min_null(link, att_index) AS link
              FROM {manifest_of("latest_posts")} GROUP BY id_increment)
-SELECT domain, row_number() OVER (PARTITION BY domain ORDER BY likes DESC, id_increment DESC)::INT AS place, id_increment,
-       id, target, likes, n_photos, link
+SELECT domain, row_number() OVER (PARTITION BY domain ORDER BY likes DESC, id_increment DESC)::INT AS place,
+       id_increment, id, target, likes, n_photos, link
 FROM (SELECT *, CASE WHEN isfinite(likes_count) THEN likes_count ELSE 0 END AS likes FROM latest_posts)
 JOIN pictures USING (id_increment) QUALIFY place <= 10
 """
@@ -94,7 +98,8 @@ FROM manifest_rows WHERE target IS NOT NULL GROUP BY id, target QUALIFY n_labels
 REPOST_SOURCES = """
 SELECT source_owner_id, count(*) AS n_reposts, count(DISTINCT original.id) AS n_originals,
        count(DISTINCT domain) AS n_domains, min(date) AS first_date, max(date) AS last_date,
-       list(date - original.date ORDER BY date - original.date NULLS LAST)[(count(original.date) + 1) // 2] AS median_delay,
+       list(date - original.date ORDER BY date - original.date NULLS LAST)[(count(original.date) + 1) // 2]
+           AS median_delay,
        EXISTS (SELECT 1 FROM wall_posts WHERE owner_id = source_owner_id) AS has_wall,
        rank() OVER (ORDER BY n_reposts DESC) AS place
 FROM (SELECT domain, date, copy_history[1] AS original, copy_history[1].owner_id AS source_owner_id FROM wall_posts)
@@ -114,7 +119,8 @@ steps AS (
     FROM steps s JOIN held h ON h.owner_id = s.to_owner AND h.id = s.to_id
     WHERE h.is_repost AND NOT list_contains(visited, [h.to_owner, h.to_id])),
 roots AS (
-    SELECT s.domain, s.id, s.to_owner AS root_owner_id, s.to_id AS root_id, h.domain AS root_domain, len(visited) AS depth
+    SELECT s.domain, s.id, s.to_owner AS root_owner_id, s.to_id AS root_id, h.domain AS root_domain,
+           len(visited) AS depth
     FROM steps s LEFT JOIN held h ON h.owner_id = s.to_owner AND h.id = s.to_id WHERE h.is_repost IS NOT TRUE)
 SELECT domain, id, root_owner_id, root_id, root_domain, depth
 FROM pointers LEFT JOIN roots USING (domain, id) WHERE is_repost

@@ -39,7 +39,8 @@ latest_posts AS (
 EVENTS = """
 records AS (
     SELECT *, value IS NULL OR value = 'null'::BLOB AS is_tombstone, doc ->> '$.payload.op' AS op,
-           coalesce(json_type(doc, '$.schema') = 'OBJECT' AND json_type(doc, '$.payload') = 'OBJECT', false) AS is_event,
+           coalesce(json_type(doc, '$.schema') = 'OBJECT' AND json_type(doc, '$.payload') = 'OBJECT', false)
+               AS is_event,
            CASE WHEN json_type(doc, '$.payload.before') = 'OBJECT' THEN doc -> '$.payload.before' END AS before,
            CASE WHEN json_type(doc, '$.payload.after') = 'OBJECT' THEN doc -> '$.payload.after' END AS after,
            (doc ->> '$.payload.source.lsn')::BIGINT AS lsn, (doc ->> '$.payload.source.ts_ms')::BIGINT AS commit_ms
@@ -55,7 +56,8 @@ row_changes AS (
     FROM events WHERE topic = 'dbserver1.public.posts' AND op IN ('c', 'r', 'u', 'd') AND row_id IS NOT NULL),
 last_changes AS (
     SELECT * FROM row_changes
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY lsn DESC NULLS LAST, log_partition DESC, log_offset DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY row_id
+                               ORDER BY lsn DESC NULLS LAST, log_partition DESC, log_offset DESC) = 1)"""
 
 SAFE_TARGET = r"coalesce(target <> '' AND NOT regexp_matches(target, '/|\\|\.\.'), false)"
 
@@ -109,7 +111,8 @@ def manifest_of(source: str) -> str:
 
 
 INSERTED_MANIFEST = f"""{EVENTS},
-inserted AS (SELECT {post_columns("after")} FROM records WHERE is_event AND topic = 'dbserver1.public.posts' AND op = 'c'),
+inserted AS (SELECT {post_columns("after")}
+             FROM records WHERE is_event AND topic = 'dbserver1.public.posts' AND op = 'c'),
 manifest AS (SELECT * EXCLUDE (att_index) FROM {manifest_of("inserted")})"""
 
 

@@ -58,7 +58,8 @@ WITH {PAGES},
 spaced AS (
     SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY domain ORDER BY fetched_at) AS pause
     FROM pages),
-visits AS (SELECT *, count(*) FILTER (pause > 300e6) OVER (PARTITION BY domain ORDER BY fetched_at) AS visit FROM spaced)
+visits AS (SELECT *, count(*) FILTER (pause > 300e6) OVER (PARTITION BY domain ORDER BY fetched_at) AS visit
+           FROM spaced)
 SELECT domain, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS n_requests,
        coalesce(sum(len(items)), 0)::BIGINT AS n_items, count(*) FILTER (items IS NULL) AS n_failed,
        max(page_offset) AS max_offset

@@ -9,7 +9,7 @@ from wallglean.functions.photos import nearest_size, sequential_size
 from wallglean.functions.values import epoch_time
 from wallglean.jobs import bootstrap, sync
 from wallglean.operators import groups, normalise, pages, walls
-from wallglean.sources.inputs import load
+from wallglean.sources.inputs import load, load_pages
 from wallglean.sources.scratch import scratch_path
 
 
@@ -33,13 +33,13 @@ def cursor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each wall request, and the offset at which paging goes on."""
-    classified = pages.classify_pages(load(spark, data_dir, "wall_pages"))
+    classified = pages.classify_pages(load_pages(spark, data_dir))
     return classified.select("request_id", "domain", "status", "n_items", "next_offset", "error_msg")
 
 
 def wall_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post on the archived pages, with its position on the wall."""
-    return pages.scan_pages(load(spark, data_dir, "wall_pages"))
+    return pages.scan_pages(load_pages(spark, data_dir))
 
 
 def post_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def best_image_size_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_photo_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attachment text that each post of an allowed group is stored with."""
-    return normalise.photo_lists(groups.with_labels(load(spark, data_dir, "wall_posts"), load(spark, data_dir, "wall_groups")))
+    labelled = groups.with_labels(load(spark, data_dir, "wall_posts"), load(spark, data_dir, "wall_groups"))
+    return normalise.photo_lists(labelled)
 
 
 def label_posts(spark: SparkSession, data_dir: str) -> DataFrame:

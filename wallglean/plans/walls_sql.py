@@ -168,7 +168,8 @@ shifted AS (
     SELECT *, (SELECT count(*) FROM caught_up c WHERE c.domain = a.domain AND NOT {is_stored("c")}) AS new_posts
     FROM active a),
 backfill AS (
-    SELECT walls.* FROM walls JOIN shifted USING (domain) WHERE pos BETWEEN start + new_posts AND start + new_posts + 4)"""
+    SELECT walls.* FROM walls JOIN shifted USING (domain)
+    WHERE pos BETWEEN start + new_posts AND start + new_posts + 4)"""
 
 WALL_SYNC_ROUND = f"""
 WITH {_SYNC},

@@ -115,10 +115,11 @@ def cursor_history(records: DataFrame, topic: str = GROUPS_TOPIC) -> DataFrame:
 
 
 def sending_lag(records: DataFrame) -> DataFrame:
-    """Per topic and day: the milliseconds from commit to sending, as exact count and maximum and estimated quantiles."""
+    """Per topic and day: the milliseconds from commit to sending. Count and maximum are exact, quantiles estimated."""
+    lag = F.col("ts_ms") - F.col("source.ts_ms")
     lags = (
         read_events(records, struct_of(source=SOURCE, ts_ms=LONG))
-        .select(*COORDINATES, utc_day("produced_at").alias("day"), (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag"))
+        .select(*COORDINATES, utc_day("produced_at").alias("day"), lag.alias("lag"))
         .where(F.col("lag").isNotNull())
         .distinct()
     )

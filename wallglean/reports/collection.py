@@ -17,7 +17,9 @@ from wallglean.sources.hosts import is_success
 from wallglean.sources.scratch import stage
 
 
-def funnel(groups: DataFrame, wall_posts: DataFrame, stored: DataFrame, manifest: DataFrame, files: DataFrame) -> DataFrame:
+def funnel(
+    groups: DataFrame, wall_posts: DataFrame, stored: DataFrame, manifest: DataFrame, files: DataFrame
+) -> DataFrame:
     """Per domain, how much reaches each stage: wall posts, stored posts, queued images and sound files."""
     one = F.lit(1)
     queued = with_main_path(manifest.select("domain", *IMAGE_KEY).distinct())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.photos import parse_photo_list, real_photos
 from wallglean.functions.values import epoch_month, finite, let, zero_if_null
+from wallglean.operators.keyed import stack
 from wallglean.operators.ordering import Previous, scan_in_order
 from wallglean.operators.pages import page_items, parse_pages
 from wallglean.operators.quantiles import estimated_percentiles
@@ -39,10 +40,14 @@ def label_rollup(stored: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    # A row of zeros gives even an empty table its grand total.
+    zeros = stored.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in measures))
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
     return (
-        monthly.rollup(*keys)
+        stack(monthly, zeros)
+        .rollup(*keys)
         .agg(level, *(F.sum(name).alias(name) for name in measures))
+        .where((F.col("n_posts") > 0) | (F.col("level") == 0))
         .select("level", *keys, *measures, F.try_divide("likes", "views").alias("like_rate"))
     )
 
@@ -70,11 +75,12 @@ def label_quantiles(stored: DataFrame) -> DataFrame:
     counters = latest_posts(stored, "target", *_COUNT_COLUMNS).select(
         "target", *(finite(F.col(f"{name}_count")).alias(name) for name in COUNTERS)
     )
+    estimates = estimated_percentiles("value", p50=0.5, p90=0.9, p99=0.99)
     return (
         counters.unpivot("target", list(COUNTERS), "metric", "value")
         .where(F.col("value").isNotNull())
         .groupBy("target", "metric")
-        .agg(F.count("*").alias("n"), F.max("value").alias("max_value"), *estimated_percentiles("value", p50=0.5, p90=0.9, p99=0.99))
+        .agg(F.count("*").alias("n"), F.max("value").alias("max_value"), *estimates)
     )
 
 

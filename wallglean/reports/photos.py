@@ -56,7 +56,9 @@ def daily_sketches(written: DataFrame) -> DataFrame:
 
 def growth(sketches: DataFrame) -> DataFrame:
     """Estimated distinct photos per label, on each day and up to it. A day may have any number of sketches."""
-    days = sketches.groupBy("target", "day").agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    days = sketches.groupBy("target", "day").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
     # This window holds one row per day.
     so_far = Window.partitionBy("target").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return days.select(
@@ -72,7 +74,8 @@ def frequent_photos(manifest: DataFrame, min_share: float = 0.0015) -> DataFrame
     """The photos estimated to make up at least `min_share` of all manifest rows.
 
     One pass builds fixed-size sketches, so the photo ids themselves are never shuffled. The groups' errors add up to
-    no more than one sketch's would: with the default share, every photo at 0.2% or more is reported and none below 0.1%.
+    no more than one sketch's would: with the default share, every photo at 0.2% or more is reported and none
+    below 0.1%.
     """
     tracked = F.lit(TRACKED_PHOTOS)
     estimates = (

@@ -14,7 +14,7 @@ from wallglean.sources.scratch import stage
 
 
 def sources(wall_posts: DataFrame) -> DataFrame:
-    """Per reposted wall: how much, how widely and how soon it is reposted, its place by that, and if it is collected."""
+    """Per reposted wall: how much, how widely and how soon it is reposted, its place, and if it is collected."""
     source = "source_owner_id"
     reposts = wall_posts.select(
         original_field("owner_id").alias(source),
@@ -33,7 +33,8 @@ def sources(wall_posts: DataFrame) -> DataFrame:
         )
     )
     held = wall_posts.select(F.col("owner_id").alias(source), F.lit(True).alias("has_wall")).distinct()
-    places = scan_in_order(totals.groupBy("n_reposts").count(), [], [-F.col("n_reposts")], n_ahead=SumBefore(F.col("count")))
+    ties = totals.groupBy("n_reposts").count()
+    places = scan_in_order(ties, [], [-F.col("n_reposts")], n_ahead=SumBefore(F.col("count")))
     described = (
         totals.join(exact_percentile(reposts, [source], "delay", 50, "median_delay"), source, "left")
         .join(held, source, "left")
@@ -66,9 +67,8 @@ def chain_roots(wall_posts: DataFrame) -> DataFrame:
         F.when(goes_on, F.col("end")).otherwise(F.col("node")).alias("node"),
         F.when(goes_on, F.col("depth") + 1).otherwise(1).alias("depth"),
     )
-    return look_up(rooted, reposted.drop("end"), ["node"], "left").select(
-        "domain", "id", F.col("node.owner_id").alias("root_owner_id"), F.col("node.id").alias("root_id"), "root_domain", "depth"
-    )
+    root = [F.col("node.owner_id").alias("root_owner_id"), F.col("node.id").alias("root_id")]
+    return look_up(rooted, reposted.drop("end"), ["node"], "left").select("domain", "id", *root, "root_domain", "depth")
 
 
 def _wall_graph(wall_posts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -26,10 +26,14 @@ COLUMN_PROFILE = struct_of(
 )
 
 
+def _field_named(fields: Column, name: Column | str) -> Column:
+    return F.get(F.filter(fields, lambda field: field["field"] == name), 0)
+
+
 def after_fields(schema: Column) -> Column:
     """The (field, type) pairs that a value schema of shape `ENVELOPE_SCHEMA` declares for its after image."""
-    after = F.get(F.filter(schema["fields"], lambda field: (field["field"] == "after") & (field["type"] == "struct")), 0)
-    return F.when(after.isNotNull(), F.coalesce(after["fields"], F.array()))
+    after = _field_named(schema["fields"], "after")
+    return F.when(after["type"] == "struct", F.coalesce(after["fields"], F.array()))
 
 
 def _described_leaves(side: str, schema: str) -> list[tuple[str, str | None, str]]:
@@ -82,7 +86,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
     removed, added = F.array_except("old", "new"), F.array_except("new", "old")
     differing = steps.withColumn("field_name", F.explode(F.array_union(removed["field"], added["field"])))
-    old, new = (F.get(F.filter(side, lambda field: field["field"] == F.col("field_name")), 0) for side in ("old", "new"))
+    old, new = (_field_named(F.col(side), F.col("field_name")) for side in ("old", "new"))
     return differing.select(
         "topic",
         "version_no",

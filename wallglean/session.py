@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,3 +25,8 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process, as with the master `local[8]`."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -49,7 +49,7 @@ class Subscription:
         if self.start == "latest":
             raise ValueError("a folder has no latest position: start from 'earliest' or from a time")
         records = watch_input(spark, path, "change_records", files_per_batch)
-        subscribed = records.where(F.col("topic").rlike(rf"\A(?:{self.pattern})\z"))
+        subscribed = records.where(F.col("topic").rlike(rf"\A(?s:{self.pattern})\z"))
         return subscribed if self.start == "earliest" else subscribed.where(F.col("produced_at") >= self.start)
 
 

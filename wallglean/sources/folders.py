@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,19 @@ class Folder:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create the folder {self.uri}")
 
+    def size(self) -> int:
+        """The bytes stored at and below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A new, hidden subfolder that is removed at the end of the `with` block."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield self / name
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def make_temporary_child(self, purpose: str) -> str:
         """Create a subfolder with a new, unique name that is removed when the application ends."""
         name = f"{purpose}-{uuid.uuid4().hex}"
@@ -54,13 +69,10 @@ class Folder:
         The files go to a hidden draft that is renamed when it is complete. Returns False, leaving nothing behind,
         if there are no rows and `keep_empty` is off.
         """
-        draft = f"_draft-{uuid.uuid4().hex}"
-        files = f"{self.uri}/{draft}/{name}/{inside}"
-        try:
+        with self.draft() as draft:
+            files = f"{draft.uri}/{name}/{inside}"
             rows.write.parquet(files)
             if not keep_empty and self.spark.read.schema(rows.schema).parquet(files).isEmpty():
                 return False
-            self.move(f"{draft}/{name}", self, name)
+            draft.move(name, self, name)
             return True
-        finally:
-            self._fs.delete(self._child(draft), True)

@@ -30,7 +30,7 @@ LINKS_PER_BATCH = 64
 
 class Hosts(Protocol):
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
-        """Rows of `IMAGE_RESPONSES` that cover the distinct `links`, and that can be read again at no cost to the hosts."""
+        """Rows of `IMAGE_RESPONSES` that cover the distinct `links`. Reading them again sends no request."""
 
 
 def is_success(sound_only: bool = False) -> Column:
@@ -78,7 +78,9 @@ def _is_final(answer: Answer, sound_only: bool) -> bool:
     return not sound_only or (answer.body.startswith(JPEG_START) and answer.body.endswith(JPEG_END))
 
 
-def _request_links(policy: RequestPolicy, sound_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_links(
+    policy: RequestPolicy, sound_only: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     connection = Connection(policy)
     schema = to_arrow_schema(IMAGE_RESPONSES)
 
@@ -87,8 +89,8 @@ def _request_links(policy: RequestPolicy, sound_only: bool, batches: Iterable[pa
             connection.wait_for_turn(attempt)
             requested_at, started = datetime.now(UTC), time.monotonic()
             answer = connection.get(link)
-            elapsed_ms = int((time.monotonic() - started) * 1000)
-            yield {"link": link, "attempt": attempt, "requested_at": requested_at, "elapsed_ms": elapsed_ms, **vars(answer)}
+            timing = {"requested_at": requested_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
+            yield {"link": link, "attempt": attempt, **timing, **vars(answer)}
             if _is_final(answer, sound_only):
                 return
 

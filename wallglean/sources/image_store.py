@@ -20,6 +20,8 @@ from wallglean.sources.folders import Folder
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_DESCRIPTION = struct_of(n_bytes=LONG, md5=STRING)
+
 
 class ImageStore:
     """Files under `root`, which may lie on a mounted disk, HDFS or an object store."""
@@ -47,7 +49,7 @@ class ImageStore:
         written and a retried task does no harm. In the result, `content` gives way to `n_bytes` and `md5` of the
         file as read back.
         """
-        return images.mapInArrow(partial(_write, self.uri), struct_of(images.drop("content").schema, n_bytes=LONG, md5=STRING))
+        return images.mapInArrow(partial(_write, self.uri), struct_of(images.drop("content").schema, _DESCRIPTION))
 
     def save(self, images: DataFrame) -> None:
         """Write the files now, for callers that need no record of them."""
@@ -55,7 +57,7 @@ class ImageStore:
 
     def describe(self, paths: DataFrame) -> DataFrame:
         """Add `n_bytes` and `md5` of the file at each `path`, without listing any folder."""
-        return paths.mapInArrow(partial(_describe, self.uri), struct_of(paths.schema, n_bytes=LONG, md5=STRING))
+        return paths.mapInArrow(partial(_describe, self.uri), struct_of(paths.schema, _DESCRIPTION))
 
     def read(self) -> DataFrame:
         """The store as a table of `path`, `modified_at` and `content`. Spark leaves out hidden files."""
@@ -104,4 +106,5 @@ def _described(files: arrow_fs.FileSystem, root: str, batch: pa.RecordBatch) ->
             content = stream.read()
         sizes.append(len(content))
         digests.append(hashlib.md5(content, usedforsecurity=False).hexdigest())
-    return batch.append_column("n_bytes", pa.array(sizes, pa.int64())).append_column("md5", pa.array(digests, pa.string()))
+    sized = batch.append_column("n_bytes", pa.array(sizes, pa.int64()))
+    return sized.append_column("md5", pa.array(digests, pa.string()))

@@ -1,12 +1,17 @@
-"""Reading Parquet inputs with their declared schemas."""
+"""Reading inputs with their declared schemas."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wallglean import schemas
+from wallglean.operators.events import common_schemas, with_known_schemas
+from wallglean.sources.folders import Folder
+from wallglean.sources.tables import Table
 
 SCHEMAS = {
     "wall_groups": schemas.GROUPS,
@@ -20,24 +25,72 @@ SCHEMAS = {
     "image_files": schemas.IMAGE_FILES,
 }
 
-# Inputs made of JSON documents, each with columns that spread its rows evenly.
-_JSON_INPUTS = {"wall_pages": ("request_id",), "change_records": schemas.COORDINATES}
+# The usual size of a Parquet row group, which is the least that one task can be given to read.
+ROW_GROUP_BYTES = 128 << 20
 
+# A log's common schemas are looked for in this many of its files, and there in this share of the records.
+SAMPLED_FILES = 8
+SAMPLED_SHARE = 0.02
 
-def spread(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread a scan of JSON documents over all cores if it has too few splits to use even half of them.
+# A micro-batch spans little time, so this many of its records show the schemas that most of them carry.
+SAMPLED_RECORDS = 1000
 
-    JSON compresses so well that one file split can hold a long stretch of parsing. A large input has splits enough
-    and is never shuffled for this.
+
+def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read `path` as the kind of table named in `SCHEMAS`.
+
+    It is Parquet data, a `Table` that a job wrote, or, if it ends in `.jsonl`, one JSON object per line.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, *keys) if 2 * documents.rdd.getNumPartitions() < cores else documents
+    reader, table = spark.read.schema(SCHEMAS[kind]), Table(spark, path, SCHEMAS[kind])
+    if path.endswith(".jsonl"):
+        return reader.json(path, mode="FAILFAST")
+    return table.read() if table.exists() else reader.parquet(path)
 
 
-def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read the Parquet data at `path` as the kind of table named in `SCHEMAS`."""
-    rows = spark.read.schema(SCHEMAS[kind]).parquet(path)
-    return spread(rows, _JSON_INPUTS[kind]) if kind in _JSON_INPUTS else rows
+def watch_input(spark: SparkSession, path: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in or below `path`, oldest first, as a stream of the kind named in `SCHEMAS`."""
+    reader = spark.readStream.schema(SCHEMAS[kind]).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def _files(scan: DataFrame) -> list[str]:
+    return sorted(unquote(uri) for uri in scan.inputFiles())
+
+
+def _spread(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread a scan of JSON documents over all cores if it has too few row groups to use even half of them.
+
+    JSON compresses so well that one row group can hold minutes of parsing. A large input has row groups enough and
+    is never shuffled for this.
+    """
+    spark, files = documents.sparkSession, _files(documents)
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) >= cores:
+        return documents
+    row_groups = sum(math.ceil(Folder(spark, file).size() / ROW_GROUP_BYTES) for file in files)
+    return documents.repartition(cores, *keys) if 2 * row_groups < cores else documents
+
+
+def prepare_pages(pages: DataFrame) -> DataFrame:
+    """Make a scan of wall pages ready for parsing."""
+    return _spread(pages, ["request_id"])
+
+
+def prepare_log(records: DataFrame) -> DataFrame:
+    """Make a scan of change records ready for parsing. This reads a few of its Parquet files, however many it has."""
+    files = [file for file in _files(records) if file.endswith(".parquet")]
+    if not files:
+        return records
+    spaced = files[:: math.ceil(len(files) / SAMPLED_FILES)]
+    sample = records.sparkSession.read.schema(records.schema).parquet(*spaced).sample(SAMPLED_SHARE, seed=0)
+    return with_known_schemas(_spread(records, schemas.COORDINATES), common_schemas(sample))
+
+
+def prepare_batch(records: DataFrame) -> DataFrame:
+    """Make a micro-batch of change records ready for parsing."""
+    return with_known_schemas(records, common_schemas(records.limit(SAMPLED_RECORDS)))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,9 +98,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def watch_input(spark: SparkSession, path: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in the folder `path`, oldest first, as a stream of the kind named in `SCHEMAS`."""
-    reader = spark.readStream.schema(SCHEMAS[kind])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported wall pages, ready for parsing."""
+    return prepare_pages(load(spark, data_dir, "wall_pages"))
+
+
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported change log, ready for parsing."""
+    return prepare_log(load(spark, data_dir, "change_records"))

@@ -40,6 +40,8 @@ class ManifestFolder:
             committed.move(name, self.folder, name)
 
     def read(self) -> DataFrame:
+        """The manifest as it is now, which is empty before the first batch."""
+        self.folder.make()
         return self.spark.read.schema(MANIFEST).parquet(self.folder.uri, pathGlobFilter=MANIFEST_FILES)
 
     def watch(self, files_per_batch: int | None = None, archive_to: str | None = None) -> DataFrame:

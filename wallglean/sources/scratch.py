@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wallglean.session import is_single_process
 from wallglean.sources.folders import Folder
 
 _own_folders: dict[str, str] = {}
@@ -20,18 +21,22 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wallglean-"))
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in this application's own part of the shared folder. That part is removed when it ends."""
+def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = Folder(spark, shared).make_temporary_child("wallglean")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return _own_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in this application's own part of the shared folder. That part is removed when it ends."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +45,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a cache or `checkpoint()`, later readers
     scan only the columns they need, and the planner knows the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _written(rows, scratch_path(rows.sparkSession, "stage"), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a `with` block, so that a stream that runs for months does not fill the folder."""
+    with Folder(rows.sparkSession, _own_folder(rows.sparkSession)).draft() as draft:
+        yield _written(rows, f"{draft.uri}/stage")
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wallglean.operators.keyed import without
+from wallglean.schemas import pick, struct_of
 from wallglean.sources.folders import Folder
 
 BASE_BATCH = "base"
+COMPACTED_SHARE = 0.2
 _VERSIONS = "v[0-9]*"
 
 
@@ -64,7 +66,7 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"there is no table at {self.folder.uri}")
             return no_rows(self.spark, self.schema)
-        version = f"{self.folder.uri}/{self.versions()[-1]}"
+        version = self._newest().uri
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(f"{version}/{name}" for name in names))
 
@@ -72,23 +74,26 @@ class Table:
         """Create the table, empty or with `rows`. If it exists, leave it alone and return False."""
         if self.exists():
             return False
-        return self._new_version(no_rows(self.spark, self.schema) if rows is None else rows)
+        return self._new_version(no_rows(self.spark, self.schema) if rows is None else self._conform(rows))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Commit `rows`, which may be computed from this table, as its next version and return them read back."""
-        conformed = self._conform(rows)
+    def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Commit `rows`, which may be computed from this table, as its next version and return them read back.
+
+        `notes` names further columns that say what the rewrite did to each row. They are stored with this version
+        and returned, but `read` leaves them out.
+        """
+        conformed = self._conform(rows, notes)
         self._new_version(conformed)
-        return self.spark.read.schema(conformed.schema).parquet(f"{self.folder.uri}/{self.versions()[-1]}/{BASE_BATCH}")
+        return self.spark.read.schema(conformed.schema).parquet((self._newest() / BASE_BATCH).uri)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Add `rows` as one batch. Returns False, writing nothing, if they are empty or `batch` was added before."""
         if batch and self.committed_batches(batch):
             return False
         batch = batch or new_batch_name()
-        versions = self.versions()
-        if not versions:
-            return self._new_version(rows, batch, keep_empty=False)
-        return (self.folder / versions[-1]).publish(self._conform(rows), batch, keep_empty=False)
+        if not self.exists():
+            return self._new_version(self._conform(rows), batch, keep_empty=False)
+        return self._newest().publish(self._conform(rows), batch, keep_empty=False)
 
     def append_and_read(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """`append`, returning what was added as read back. `rows` is computed exactly once."""
@@ -99,12 +104,23 @@ class Table:
         """Add those of `rows` whose `keys` the table does not hold yet."""
         return self.append(without(rows, self.read(), keys) if self.exists() else rows)
 
+    def appended_share(self) -> float:
+        """The share of the newest version's bytes that were appended to it."""
+        version = self._newest()
+        return 1 - (version / BASE_BATCH).size() / version.size() if version.has(BASE_BATCH) else 1
+
+    def _newest(self) -> Folder:
+        return self.folder / self.versions()[-1]
+
     def _new_version(self, rows: DataFrame, batch: str = BASE_BATCH, keep_empty: bool = True) -> bool:
         number = max((int(name.removeprefix("v")) for name in self.versions()), default=0) + 1
-        return self.folder.publish(self._conform(rows), f"v{number:09d}", inside=batch, keep_empty=keep_empty)
+        return self.folder.publish(rows, f"v{number:09d}", inside=batch, keep_empty=keep_empty)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows if self.schema is None else rows.select(self.schema.names).to(self.schema)
+    def _conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        if self.schema is None:
+            return rows
+        schema = struct_of(self.schema, pick(rows.schema, *notes))
+        return rows.select(schema.names).to(schema)
 
 
 class KeyedTable:
@@ -112,7 +128,10 @@ class KeyedTable:
 
     An update is appended, so it costs what the update weighs rather than what the table weighs. `merge` folds the
     rows of each key into one when the table is read; it must keep the schema and give the same result however the
-    rows are grouped. After `compact_after` updates the merged rows become the next version.
+    rows are grouped.
+
+    Every `compact_after` updates, the merged rows become the next version, provided that the updates make up
+    `COMPACTED_SHARE` of the table by then. So the cost of compacting stays in proportion to what was appended.
     """
 
     def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], compact_after: int = 100):
@@ -125,5 +144,6 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Merge in `rows`, unless a batch of this name was merged before."""
-        if self.table.append(rows, batch) and len(self.table.batches()) > self.compact_after:
+        is_due = self.table.append(rows, batch) and len(self.table.batches()) % self.compact_after == 0
+        if is_due and self.table.appended_share() >= COMPACTED_SHARE:
             self.table.replace(self.read())

@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Protocol
 from urllib.parse import urlencode
 
@@ -31,6 +32,16 @@ class WallService(Protocol):
         """`PAGE_ANSWERS` for `PAGE_REQUESTS`. The requests are sent each time that the result is computed."""
 
 
+@dataclass(frozen=True)
+class TokenFile:
+    """A token source that reads a file on the executor, such as a mounted secret which something else keeps fresh."""
+
+    path: str
+
+    def __call__(self) -> str:
+        return Path(self.path).read_text().strip()
+
+
 @dataclass(frozen=True)
 class LiveWallService:
     """Asks `endpoint` for pages from the executors, with `parameters` added to every request.

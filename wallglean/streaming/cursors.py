@@ -14,7 +14,10 @@ from wallglean.sources.tables import KeyedTable, Table
 from wallglean.streaming.runner import Schedule, drop_repeats, publish_changes, run_stream
 
 _CURSORS = struct_of(
-    pick(GROUPS, "domain", "saved_offset", "last_post_timestamp"), n_updates=LONG, last_update_id=LONG, last_issued_at=TIMESTAMP
+    pick(GROUPS, "domain", "saved_offset", "last_post_timestamp"),
+    n_updates=LONG,
+    last_update_id=LONG,
+    last_issued_at=TIMESTAMP,
 )
 
 

@@ -11,6 +11,7 @@ from wallglean.jobs.decode import ManifestOutput
 from wallglean.operators.events import CREATE
 from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import INT, LONG, STRING, struct_of
+from wallglean.sources.inputs import prepare_batch
 from wallglean.sources.scratch import cached
 from wallglean.sources.tables import Table
 from wallglean.streaming.runner import Schedule, run_stream
@@ -33,7 +34,7 @@ def stream_manifest(
     """
 
     def write(batch_records: DataFrame, batch: str) -> None:
-        with cached(check_inserts(batch_records, output.topic, operations)) as checked:
+        with cached(check_inserts(prepare_batch(batch_records), output.topic, operations)) as checked:
             output.write(checked, batch)
         if consumed:
             consumed.append(_offset_ranges(batch_records), batch)

@@ -18,10 +18,17 @@ from wallglean.sources.tables import KeyedTable, Table
 from wallglean.streaming.runner import Schedule, drop_repeats, publish_changes, run_stream
 
 _WINDOW_COUNTS = struct_of(
-    topic=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, n_records=LONG, n_tombstones=LONG, n_creates=LONG, n_bytes=LONG
+    topic=STRING,
+    window_start=TIMESTAMP,
+    window_end=TIMESTAMP,
+    n_records=LONG,
+    n_tombstones=LONG,
+    n_creates=LONG,
+    n_bytes=LONG,
 )
 
 _REQUESTS = pick(MANIFEST_ROWS, "id_increment", "id", "link", "written_at")
+_MATCHES = struct_of(_REQUESTS, fetched_at=TIMESTAMP)
 _ANSWERS = pick(IMAGE_RESPONSES, "link", "requested_at")
 
 # A queued photo counts as fetched in time if its link is downloaded within an hour.
@@ -74,7 +81,8 @@ def _match_answers(timeline: DataFrame) -> DataFrame:
     the requests of a popular link with all its answers.
     """
     is_request = F.col("written_at").isNotNull()
-    walked = scan_in_order(timeline, ["link"], [-F.col("micros"), is_request], answer=LeastBefore(F.col("requested_at")))
+    backwards = [-F.col("micros"), is_request]
+    walked = scan_in_order(timeline, ["link"], backwards, answer=LeastBefore(F.col("requested_at")))
     in_time = F.unix_micros("answer") - F.col("micros") <= DEADLINE_MICROS
     return walked.where(is_request).select(*_REQUESTS.names, F.when(in_time, F.col("answer")).alias("fetched_at"))
 
@@ -90,10 +98,12 @@ class FetchLatency:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.requests = KeyedTable(Table(spark, f"{root}/requests", struct_of(_REQUESTS, fetched_at=TIMESTAMP)), _earliest_fetch)
+        self.requests = KeyedTable(Table(spark, f"{root}/requests", _MATCHES), _earliest_fetch)
         self.answers = Table(spark, f"{root}/answers", _ANSWERS)
 
-    def follow(self, manifest: DataFrame, responses: DataFrame, checkpoint: str, schedule: Schedule = Schedule()) -> None:
+    def follow(
+        self, manifest: DataFrame, responses: DataFrame, checkpoint: str, schedule: Schedule = Schedule()
+    ) -> None:
         """Take in a stream of written manifest rows and a stream of the hosts' answers."""
         requests = manifest.where(F.col("link").isNotNull()).select(_REQUESTS.names)
         arrivals = _timeline(requests, responses.where(is_success()).select(_ANSWERS.names))

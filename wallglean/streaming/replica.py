@@ -10,6 +10,7 @@ from wallglean.operators.changes import check_changes, last_changes, usable_chan
 from wallglean.operators.events import DELETE, REJECTED_RECORDS, rejected_records
 from wallglean.operators.keyed import stack
 from wallglean.schemas import INT, LONG, POSTS, STRING, struct_of
+from wallglean.sources.inputs import prepare_batch
 from wallglean.sources.scratch import cached
 from wallglean.sources.tables import KeyedTable, Table, no_rows
 from wallglean.streaming.runner import Schedule, run_stream
@@ -24,8 +25,9 @@ class PostsReplica:
     position and therefore yield to any event.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, topic: str = POSTS_TOPIC):
         self.spark = spark
+        self.topic = topic
         self.rows = KeyedTable(Table(spark, f"{root}/rows", _REPLICA), last_changes)
         self.rejects = Table(spark, f"{root}/rejected_records", REJECTED_RECORDS)
 
@@ -33,9 +35,9 @@ class PostsReplica:
         """Start from `posts`, unless the replica exists already."""
         self.rows.table.create(stack(no_rows(self.spark, _REPLICA), posts))
 
-    def follow(self, records: DataFrame, checkpoint: str, schedule: Schedule = Schedule(), topic: str = POSTS_TOPIC) -> None:
+    def follow(self, records: DataFrame, checkpoint: str, schedule: Schedule = Schedule()) -> None:
         """Merge in a stream of change records. Fields are matched by name, so the schema may change on the way."""
-        run_stream(check_changes(records, topic=topic), self._merge, "posts_replica", checkpoint, schedule)
+        run_stream(records, self._merge, "posts_replica", checkpoint, schedule)
 
     def read(self) -> DataFrame:
         """Every row ever seen, with `deleted`, `last_op` and `last_lsn`. A deleted row keeps only its number."""
@@ -46,7 +48,7 @@ class PostsReplica:
             F.col("lsn").alias("last_lsn"),
         )
 
-    def _merge(self, checked: DataFrame, batch: str) -> None:
-        with cached(checked):
+    def _merge(self, records: DataFrame, batch: str) -> None:
+        with cached(check_changes(prepare_batch(records), topic=self.topic)) as checked:
             self.rejects.append(rejected_records(checked), batch)
             self.rows.upsert(last_changes(usable_changes(checked)), batch)

@@ -40,8 +40,14 @@ def run_stream(rows: DataFrame, handle: BatchHandler, name: str, checkpoint: str
 
     interval = f"{round(schedule.interval_seconds * 1000)} milliseconds"
     trigger = {"availableNow": True} if schedule.drain else {"processingTime": interval}
-    writer = rows.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
-    query = writer.trigger(**trigger).foreachBatch(handle_numbered).start()
+    query = (
+        rows.writeStream.queryName(f"{name} at {checkpoint}")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(**trigger)
+        .foreachBatch(handle_numbered)
+        .start()
+    )
     try:
         query.awaitTermination(schedule.time_limit_seconds)
     finally:

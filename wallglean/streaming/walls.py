@@ -33,7 +33,13 @@ _SIGHTED_POSTS = struct_of(
 )
 
 _VISITS = struct_of(
-    domain=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, n_requests=LONG, n_items=LONG, n_failed=LONG, max_offset=LONG
+    domain=STRING,
+    started_at=TIMESTAMP,
+    ended_at=TIMESTAMP,
+    n_requests=LONG,
+    n_items=LONG,
+    n_failed=LONG,
+    max_offset=LONG,
 )
 
 # A request more than this long after a group's previous one starts a new visit.
