@@ -22,11 +22,13 @@ from tests.builders import (
 )
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.jobs.decode import ManifestOutput, apply_log, build_manifest, route_tables
-from wallglean.jobs.publish import publish_posts
+from wallglean.jobs.publish import publish_posts, publish_table
+from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
 from wallglean.operators.decoding import decode_topic
 from wallglean.operators.events import REJECTED_RECORDS, common_schemas, split_envelopes, with_known_schemas
 from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import CHANGE_RECORDS, MANIFEST, POSTS
+from wallglean.sources.folders import Folder
 from wallglean.sources.tables import Table
 from wallglean.wire_types import SchemaConflict
 
@@ -126,6 +128,20 @@ def test_decoding_undoes_publishing_and_no_row_is_published_twice(spark, tmp_pat
     assert values(decoded, *POSTS.names) == values(posts, *POSTS.names)
 
 
+def test_the_published_log_rebuilds_a_rewritten_table(spark, tmp_path, crashing_at):
+    posts, log = Table(spark, f"{tmp_path}/posts", POSTS), Table(spark, f"{tmp_path}/log", CHANGE_RECORDS)
+    posts.create(frame(spark, "posts", [stored(1), stored(2), stored(90, text="first")]))
+    publish_table(posts, log)
+    posts.append(frame(spark, "posts", [stored(91)]))
+    posts.replace(frame(spark, "posts", [stored(2), stored(90, text="second"), stored(92)]))
+    with crashing_at(Folder, "make"):
+        publish_table(posts, log)
+    publish_table(posts, log)
+    assert values(decode_topic(log.read(), POSTS_TOPIC), "op") == ["c", "c", "c", "c", "d", "u"]
+    rebuilt = surviving_rows(usable_changes(check_changes(log.read())))
+    assert values(rebuilt, *POSTS.names) == values(posts.read(), *POSTS.names)
+
+
 def test_commit_order_decides_and_a_log_can_be_applied_twice(spark, tmp_path):
     events = [
         event("u", stored(1, text="newer"), lsn=9),

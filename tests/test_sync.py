@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import frame, group, post, stored, values, wall
 from wallglean.jobs.bootstrap import import_tables
-from wallglean.jobs.sync import backfill_walls, sync_walls
+from wallglean.jobs.sync import backfill_walls, rewind_cursors, sync_walls
 from wallglean.operators.groups import active_groups
 from wallglean.operators.walls import new_post_prefix, newer_than_cursor, wall_heads
 
@@ -97,6 +97,14 @@ def test_catch_up_finds_an_old_pinned_post_and_one_from_the_cursors_own_second(s
     assert values(result.cursors, "new_posts", "backfilled", *CURSOR) == [(2, 0, 4, 100)]
 
 
+def test_the_sync_after_a_rewind_loads_the_skipped_posts(spark, tmp_path):
+    groups = frame(spark, "wall_groups", [group("a", offset=6, timestamp=60)])
+    store = import_tables(spark, str(tmp_path), groups, frame(spark, "posts", map(stored, [1, 2, 5, 6])))
+    posts = frame(spark, "wall_posts", wall("a", [70, 60, 50, 40, 30, 20, 10]))
+    assert values(rewind_cursors(store, posts), "n_skipped", "old_offset", "saved_offset") == [(2, 6, 2)]
+    assert values(sync_walls(store, posts, page_size=2).posts, "id") == [3, 4, 7]
+
+
 def test_backfill_resumes_and_then_adds_nothing(spark, store, crashing_at):
     posts = wall_of(spark, 10)
     backfill_walls(store, posts, page_size=4, max_pages=1)

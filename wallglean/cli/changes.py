@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wallglean.cli.options import SCHEDULE, STORE, Command, one_of, option, required, schedule_of
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.jobs.decode import ManifestOutput, build_manifest, route_tables
-from wallglean.jobs.publish import publish_posts
+from wallglean.jobs.publish import publish_table
 from wallglean.operators.events import CREATE, SNAPSHOT_READ, UPDATE
 from wallglean.schemas import CHANGE_RECORDS
 from wallglean.sources.broker import Subscription
@@ -50,8 +50,8 @@ def _subscribe(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
-    """Append a create event to the change log for each stored post that is not published yet."""
-    publish_posts(Store(spark, arguments.store).posts.read(), Table(spark, arguments.log, CHANGE_RECORDS))
+    """Append an event to the change log for each post row that was added, changed or removed since the last run."""
+    publish_table(Store(spark, arguments.store).posts, Table(spark, arguments.log, CHANGE_RECORDS))
 
 
 def manifest(spark: SparkSession, arguments: Namespace) -> None:

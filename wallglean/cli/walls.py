@@ -14,7 +14,7 @@ from wallglean.jobs.bootstrap import bootstrap, import_tables
 from wallglean.jobs.crawl import crawl_walls
 from wallglean.jobs.ingest import ingest_archive, ingest_with_images
 from wallglean.jobs.publish import export_posts
-from wallglean.jobs.sync import backfill_walls, sync_walls
+from wallglean.jobs.sync import backfill_walls, rewind_cursors, sync_walls
 from wallglean.operators.groups import group_labels
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.inputs import prepare_pages, read_input
@@ -75,6 +75,11 @@ def backfill(spark: SparkSession, arguments: Namespace) -> None:
     backfill_walls(Store(spark, arguments.store), walls, size_policy=SIZE_POLICIES[arguments.size_policy])
 
 
+def rewind(spark: SparkSession, arguments: Namespace) -> None:
+    """Move each cursor back to the first post of a snapshot that it has passed over."""
+    rewind_cursors(Store(spark, arguments.store), read_input(spark, arguments.walls, "wall_posts")).show()
+
+
 def refresh(spark: SparkSession, arguments: Namespace) -> None:
     """Update the stored posts' text and counters from a snapshot of the walls, and insert the missing posts."""
     store, walls = Store(spark, arguments.store), read_input(spark, arguments.walls, "wall_posts")
@@ -129,6 +134,7 @@ COMMANDS = [
     ),
     Command(sync, [STORE, WALLS, PAGE_SIZE, SIZE_POLICY]),
     Command(backfill, [STORE, WALLS, SIZE_POLICY]),
+    Command(rewind, [STORE, WALLS]),
     Command(refresh, [STORE, WALLS]),
     Command(compact, [STORE]),
     Command(relabel, [STORE]),

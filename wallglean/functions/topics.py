@@ -6,17 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The names under which the collector's database is captured by default.
-SERVER = "dbserver1"
-SCHEMA = "public"
-
-
-def topic_name(table: str, server: str = SERVER, schema: str = SCHEMA) -> str:
-    return f"{server}.{schema}.{table}"
-
-
-CAPTURED_PREFIX = topic_name("")
-POSTS_TOPIC = topic_name("posts")
-GROUPS_TOPIC = topic_name("groups")
+CAPTURED_PREFIX = "dbserver1.public."
+POSTS_TOPIC = "dbserver1.public.posts"
+GROUPS_TOPIC = "dbserver1.public.groups"
 
 
 def topic_table(topic: Column) -> Column:

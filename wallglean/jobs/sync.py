@@ -22,6 +22,7 @@ from wallglean.operators.sync import (
     outlines,
     plan_sync,
     progress_by_page,
+    rewound_cursors,
     taken_posts,
     with_content,
 )
@@ -43,6 +44,11 @@ def _placed_outlines(wall_posts: DataFrame) -> DataFrame:
     return with_positions(outlines(wall_posts, "is_pinned"))
 
 
+def _walls_and_plan(store: Store, wall_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    walls = stage(_placed_outlines(wall_posts))
+    return walls, stage(plan_sync(walls, active_groups(store.groups.read()), store.posts.read()))
+
+
 def _append(store: Store, offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
     numbered = store.number_posts(offers, ["domain", "pos", original_first()])
     return store.posts.append_and_read(with_content(numbered, wall_posts, size_policy))
@@ -64,8 +70,7 @@ def sync_walls(
 ) -> SyncResult:
     """For every allowed group, catch up on its new posts and backfill one page of older ones."""
     check_page_size(page_size)
-    walls = stage(_placed_outlines(wall_posts))
-    plan = stage(plan_sync(walls, active_groups(store.groups.read()), store.posts.read()))
+    walls, plan = _walls_and_plan(store, wall_posts)
     return commit_sync(store, plan, taken_posts(walls, plan, page_size), wall_posts, size_policy)
 
 
@@ -97,3 +102,13 @@ def backfill_walls(
         )
     )
     return store.backfill_log.read()
+
+
+def rewind_cursors(store: Store, wall_posts: DataFrame) -> DataFrame:
+    """Move each saved offset back to the first post that it passed over, and return the groups that were moved.
+
+    Paging by offset skips posts whenever others are deleted above it. Later syncs load them and repeat nothing.
+    """
+    rewound = stage(rewound_cursors(*_walls_and_plan(store, wall_posts), store.posts.read()))
+    store.save_cursors(rewound)
+    return rewound

@@ -13,6 +13,8 @@ from wallglean.schemas import COUNTERS, ORIGINAL_POST, STORED_PHOTO
 # Fields that the posts table holds as text, '' when absent.
 TEXT_FIELDS = ("marked_as_ads", "is_favorite", "post_type", "text", "post_source")
 
+_PHOTO_COLUMNS = ("domain", "post_id", "att_index", "photo_id")
+
 
 def original_field(name: str) -> Column:
     """A field of the post that a row reposts; null if it is no repost. Only that field is read from storage."""
@@ -73,15 +75,29 @@ def flatten_posts(posts: DataFrame, size_policy: SizePolicy = nearest_size) -> D
     return choose_photos(flatten_scalars(expand_reposts(posts)), size_policy)
 
 
-def photo_sizes(posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
-    """One row per photo attachment, with the `edge` and `link` that the policy picks for it."""
+def _photo_attachments(posts: DataFrame) -> DataFrame:
     attachments = posts.select(
         "domain", F.col("id").alias("post_id"), F.posexplode("attachments").alias("att_index", "attachment")
     )
+    photos = attachments.where(F.col("attachment.type") == "photo")
+    return photos.withColumns({"photo_id": F.col("attachment.photo.id"), "sizes": F.col("attachment.photo.sizes")})
+
+
+def photo_sizes(posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
+    """One row per photo attachment, with the `edge` and `link` that the policy picks for it."""
+    picked = _photo_attachments(posts).withColumn("pick", size_policy(F.col("sizes")))
+    return picked.select(*_PHOTO_COLUMNS, "pick.edge", "pick.link")
+
+
+def size_differences(posts: DataFrame, old_policy: SizePolicy, new_policy: SizePolicy) -> DataFrame:
+    """The photo attachments for which two policies pick different links, with the edge and link of either."""
+    policies = {"old": old_policy, "new": new_policy}
+    picks = (F.col(side)[name].alias(f"{side}_{name}") for side in policies for name in ("edge", "link"))
     return (
-        attachments.where(F.col("attachment.type") == "photo")
-        .withColumns({"photo_id": F.col("attachment.photo.id"), "pick": size_policy(F.col("attachment.photo.sizes"))})
-        .select("domain", "post_id", "att_index", "photo_id", "pick.edge", "pick.link")
+        _photo_attachments(posts)
+        .withColumns({side: policy(F.col("sizes")) for side, policy in policies.items()})
+        .select(*_PHOTO_COLUMNS, *picks)
+        .where(~F.col("old_link").eqNullSafe(F.col("new_link")))
     )
 
 

@@ -133,3 +133,20 @@ def progress_by_page(taken: DataFrame, offers: DataFrame, page_size: int) -> Dat
             (F.max(pos) + 1).alias("saved_offset"),
         )
     )
+
+
+def rewound_cursors(walls: DataFrame, plan: DataFrame, stored: DataFrame) -> DataFrame:
+    """The groups with unstored posts that neither catch-up nor backfill would reach, and their number, `n_skipped`.
+
+    `saved_offset` replaces `old_offset`. It is such that backfill, after catch-up, starts at the first of them.
+    """
+    passed = look_up(walls, plan, ["domain"]).where(~_is_caught_up() & (F.col("pos") < F.col("backfill_from")))
+    return (
+        unstored_posts(passed, stored)
+        .groupBy("domain")
+        .agg(
+            F.count("*").alias("n_skipped"),
+            F.min("saved_offset").alias("old_offset"),
+            F.min(F.col("pos") - F.col("new_posts")).alias("saved_offset"),
+        )
+    )

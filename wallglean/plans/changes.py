@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.files import byte_count
 from wallglean.functions.topics import POSTS_TOPIC
-from wallglean.jobs import decode, publish
+from wallglean.jobs import decode, maintenance, publish
 from wallglean.operators import changes, decoding, events, manifest
+from wallglean.operators.groups import group_labels
 from wallglean.reports import change_log, schema_history
-from wallglean.schemas import CHANGE_RECORDS, COORDINATES, INT, POSTS, STRING, struct_of
+from wallglean.schemas import CHANGE_RECORDS, COORDINATES, INT, POSTS, STRING, pick, struct_of
 from wallglean.sources.inputs import load, load_log, prepare_log
 from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
@@ -32,6 +33,23 @@ def cdc_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("topic", "op", F.array_join(wire_fields, ",").alias("wire_fields"), "after.*")
 
 
+def cdc_publish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact and relabel the posts, publish what that did as deletes and updates, and return those parsed back."""
+    stored, posts = load(spark, data_dir, "posts"), Table(spark, scratch_path(spark, "posts"), POSTS)
+    maintenance.compact_posts(stored, posts)
+    maintenance.relabel_posts(posts.read(), group_labels(load(spark, data_dir, "wall_groups")), posts)
+    log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
+    publish.publish_revisions(stored, posts.read(), log)
+    image = pick(POSTS, "id_increment", "target")
+    return events.read_events(prepare_log(log.read()), struct_of(before=image, after=image, op=STRING)).select(
+        "log_offset",
+        "op",
+        "before.id_increment",
+        F.col("before.target").alias("old_target"),
+        F.col("after.target").alias("new_target"),
+    )
+
+
 def cdc_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record but the tombstones, with key and value split into schema and payload texts."""
     return events.split_envelopes(load_log(spark, data_dir))

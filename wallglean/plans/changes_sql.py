@@ -2,6 +2,7 @@
 
 from wallglean.plans.posts_sql import POSTS_DATABASE_LOAD
 from wallglean.plans.shared_sql import (
+    ACTIVE,
     EVENTS,
     INSERTED_MANIFEST,
     ROW_CHANGES,
@@ -25,6 +26,17 @@ SELECT 'dbserver1.public.posts' AS topic, 'c' AS op,
 FROM ({POSTS_DATABASE_LOAD})
 """
 
+CDC_PUBLISH_REVISIONS = f"""
+WITH {ACTIVE},
+fates AS (
+    SELECT id_increment, posts.target AS old_target, coalesce(active.target, posts.target) AS new_target,
+           id IS NULL OR id_increment = max(id_increment) OVER (PARTITION BY domain, owner_id, id) AS is_kept
+    FROM posts LEFT JOIN active USING (domain))
+SELECT row_number() OVER (ORDER BY id_increment) AS log_offset, CASE WHEN is_kept THEN 'u' ELSE 'd' END AS op,
+       id_increment, old_target, CASE WHEN is_kept THEN new_target END AS new_target
+FROM fates WHERE NOT is_kept OR old_target IS DISTINCT FROM fates.new_target
+"""
+
 CDC_SPLIT = f"""
 WITH {EVENTS}
 SELECT topic, log_partition, log_offset, key_doc ->> 'schema' AS key_schema, key_doc ->> 'payload' AS key_payload,

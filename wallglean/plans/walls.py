@@ -11,6 +11,7 @@ from wallglean.jobs import bootstrap, sync
 from wallglean.operators import groups, normalise, pages, walls
 from wallglean.sources.inputs import load, load_pages
 from wallglean.sources.scratch import scratch_path
+from wallglean.sources.store import Store
 
 
 def active_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,11 @@ def best_image_size_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise.photo_sizes(load(spark, data_dir, "wall_posts"), sequential_size)
 
 
+def size_policy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photos that get another rendition when a collection moves from the sequential policy to the nearest."""
+    return normalise.size_differences(load(spark, data_dir, "wall_posts"), sequential_size, nearest_size)
+
+
 def post_photo_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attachment text that each post of an allowed group is stored with."""
     labelled = groups.with_labels(load(spark, data_dir, "wall_posts"), load(spark, data_dir, "wall_groups"))
@@ -121,22 +127,26 @@ def wall_missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return walls.missing_runs(load(spark, data_dir, "wall_posts"), load(spark, data_dir, "posts"))
 
 
-def _sync_a_copy(spark: SparkSession, data_dir: str) -> sync.SyncResult:
-    store = bootstrap.import_tables(
+def _copy_of_store(spark: SparkSession, data_dir: str) -> Store:
+    return bootstrap.import_tables(
         spark, scratch_path(spark, "store"), load(spark, data_dir, "wall_groups"), load(spark, data_dir, "posts")
     )
-    return sync.sync_walls(store, load(spark, data_dir, "wall_posts"))
 
 
 def wall_sync_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync a copy of the store once, and return the posts that were appended."""
-    appended = _sync_a_copy(spark, data_dir).posts
+    appended = sync.sync_walls(_copy_of_store(spark, data_dir), load(spark, data_dir, "wall_posts")).posts
     return appended.select("domain", "owner_id", "id", "target", "pos", "is_original", "date", "text", "likes_count")
 
 
 def wall_sync_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync a copy of the store once, and return the cursors that were committed."""
-    return _sync_a_copy(spark, data_dir).cursors
+    return sync.sync_walls(_copy_of_store(spark, data_dir), load(spark, data_dir, "wall_posts")).cursors
+
+
+def wall_cursor_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a copy of the store, move the cursors back to the posts that paging skipped, and list those that moved."""
+    return sync.rewind_cursors(_copy_of_store(spark, data_dir), load(spark, data_dir, "wall_posts"))
 
 
 def wall_backfill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

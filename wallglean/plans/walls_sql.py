@@ -85,6 +85,13 @@ SELECT domain, post_id, att_index, photo_id, pick.edge AS edge, pick.link AS lin
 FROM photo_attachments LEFT JOIN picks USING (domain, post_id, att_index)
 """
 
+SIZE_POLICY_DIFFERENCES = f"""
+SELECT domain, post_id, att_index, old.photo_id, old.edge AS old_edge, old.link AS old_link, new.edge AS new_edge,
+       new.link AS new_link
+FROM ({BEST_IMAGE_SIZE_SEQUENTIAL}) old JOIN ({BEST_IMAGE_SIZE}) new USING (domain, post_id, att_index)
+WHERE old.link IS DISTINCT FROM new.link
+"""
+
 POST_PHOTO_LISTS = f"""
 WITH {ACTIVE}, {_WALL_PHOTOS},
 lists AS (
@@ -196,6 +203,13 @@ LEFT JOIN (SELECT domain, count(*) AS n, greatest(max(date), max(original.date))
            FROM backfill GROUP BY domain) USING (domain)
 """
 
+WALL_CURSOR_REWIND = f"""
+WITH {_SYNC}
+SELECT domain, count(*) AS n_skipped, start AS old_offset, min(pos) - new_posts AS saved_offset
+FROM walls w JOIN shifted USING (domain) ANTI JOIN caught_up USING (domain, id)
+WHERE pos < start + new_posts AND NOT {is_stored("w")} GROUP BY domain, start, new_posts
+"""
+
 WALL_BACKFILL_ROUNDS = f"""
 WITH {ACTIVE}, {WALLS},
 paged AS (SELECT *, pos // 100 + 1 AS round_no FROM walls SEMI JOIN active USING (domain)),

@@ -50,25 +50,24 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def batches(self) -> list[str]:
-        """Names of the batches that make up the newest version."""
-        versions = self.versions()
-        return self.folder.names(f"{versions[-1]}/*") if versions else []
+    def batches(self, version: str | None = None) -> list[str]:
+        """Names of the batches that make up a version, by default the newest."""
+        return self._version(version).names() if self.exists() else []
 
     def committed_batches(self, pattern: str = "*") -> set[str]:
         """Names of the batches ever committed, including those since folded into a newer version."""
         return set(self.folder.names(f"{_VERSIONS}/{pattern}"))
 
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The newest version, or some of its batches, as of now: later writes do not change the result."""
-        names = self.batches() if batches is None else batches
+    def read(self, batches: Sequence[str] | None = None, version: str | None = None) -> DataFrame:
+        """A version, by default the newest, or some of its batches. Later writes do not change the result."""
+        names = self.batches(version) if batches is None else batches
         if not names:
             if self.schema is None:
                 raise FileNotFoundError(f"there is no table at {self.folder.uri}")
             return no_rows(self.spark, self.schema)
-        version = self._newest().uri
+        folder = self._version(version)
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*(f"{version}/{name}" for name in names))
+        return reader.parquet(*(f"{folder.uri}/{name}" for name in names))
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or with `rows`. If it exists, leave it alone and return False."""
@@ -84,7 +83,7 @@ class Table:
         """
         conformed = self._conform(rows, notes)
         self._new_version(conformed)
-        return self.spark.read.schema(conformed.schema).parquet((self._newest() / BASE_BATCH).uri)
+        return self.spark.read.schema(conformed.schema).parquet((self._version() / BASE_BATCH).uri)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Add `rows` as one batch. Returns False, writing nothing, if they are empty or `batch` was added before."""
@@ -93,7 +92,7 @@ class Table:
         batch = batch or new_batch_name()
         if not self.exists():
             return self._new_version(self._conform(rows), batch, keep_empty=False)
-        return self._newest().publish(self._conform(rows), batch, keep_empty=False)
+        return self._version().publish(self._conform(rows), batch, keep_empty=False)
 
     def append_and_read(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """`append`, returning what was added as read back. `rows` is computed exactly once."""
@@ -106,11 +105,11 @@ class Table:
 
     def appended_share(self) -> float:
         """The share of the newest version's bytes that were appended to it."""
-        version = self._newest()
+        version = self._version()
         return 1 - (version / BASE_BATCH).size() / version.size() if version.has(BASE_BATCH) else 1
 
-    def _newest(self) -> Folder:
-        return self.folder / self.versions()[-1]
+    def _version(self, name: str | None = None) -> Folder:
+        return self.folder / (name or self.versions()[-1])
 
     def _new_version(self, rows: DataFrame, batch: str = BASE_BATCH, keep_empty: bool = True) -> bool:
         number = max((int(name.removeprefix("v")) for name in self.versions()), default=0) + 1
