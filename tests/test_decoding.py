@@ -25,8 +25,9 @@ from wallglean.jobs.decode import ManifestOutput, apply_log, build_manifest, rou
 from wallglean.jobs.publish import publish_posts, publish_table
 from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
 from wallglean.operators.decoding import decode_topic
-from wallglean.operators.events import REJECTED_RECORDS, common_schemas, split_envelopes, with_known_schemas
-from wallglean.operators.manifest import check_inserts
+from wallglean.operators.events import REJECTED_RECORDS, split_envelopes
+from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
+from wallglean.operators.manifest import check_inserts, manifest_of_inserts
 from wallglean.schemas import CHANGE_RECORDS, MANIFEST, POSTS
 from wallglean.sources.folders import Folder
 from wallglean.sources.tables import Table
@@ -71,7 +72,15 @@ def test_unusable_records_are_quarantined_whole_and_a_rerun_adds_nothing(spark,
     assert values(build_manifest(spark, log, str(tmp_path / "all"), operations=["c", "r"]), "id") == [3, 5, 5]
 
 
-@pytest.mark.parametrize("read", [split_envelopes, check_inserts])
+@pytest.mark.parametrize(
+    "read",
+    [
+        split_envelopes,
+        lambda records: check_inserts(records).select("log_offset", "reason", "value"),
+        lambda records: manifest_of_inserts(check_inserts(records)),
+    ],
+    ids=["split", "rejects", "manifest"],
+)
 def test_known_schemas_never_change_a_result(spark, read):
     good = event("c", stored(1, 1))
     opening = good[: good.index(',"payload":')]
@@ -81,7 +90,7 @@ def test_known_schemas_never_change_a_result(spark, read):
     records = frame(spark, "change_records", (record(offset, text) for offset, text in enumerate(texts)))
     schemas = common_schemas(records)
     assert [json.loads(text) for text in schemas] == [json.loads(good)["schema"]]
-    assert read(with_known_schemas(records, schemas)).collect() == read(records).collect()
+    assert read(mark_known_schemas(records, schemas)).collect() == read(records).collect()
 
 
 def test_each_event_is_typed_by_its_own_schema(spark):

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PythonException
@@ -70,6 +71,13 @@ def test_attempts_are_bounded_and_all_archived(spark, images, stored_files, live
     assert Counter(values(hosts.archive.read(), "link")) == {url: len(answers) for url, answers in script.items()}
 
 
+def test_every_link_is_asked_for_in_exactly_one_wave(spark, live_hosts):
+    hosts = replace(live_hosts({link(number): [ok(b"x")] for number in range(30)}), links_per_task=5)
+    answers = hosts.answers(frame(spark, "manifest_rows", (queued(1, number) for number in range(30))))
+    assert values(answers, "link") == sorted(map(link, range(30)))
+    assert len(hosts.archive.batches()) == 3
+
+
 def test_nothing_is_downloaded_for_a_store_that_cannot_be_written(spark, live_hosts, tmp_path):
     (tmp_path / "file").write_text("in the way")
     hosts, images = live_hosts({}), ImageStore(spark, f"{tmp_path}/file/images")

@@ -61,6 +61,11 @@ def test_photo_lists_in_either_quote_style(spark):
     assert_maps(spark, lambda text: parse_photo_list(text)["link"], dict.fromkeys(unreadable) | readable)
 
 
+def test_a_member_of_the_wrong_type_is_null_in_either_quote_style(spark):
+    texts = ['[{"id": "x"}, {"id": 2}]', "[{'id': 'x'}, {'id': 2}]"]
+    assert_maps(spark, lambda text: parse_photo_list(text)["id"], dict.fromkeys(texts, [None, 2]))
+
+
 NUMBERS, TEXTS = st.none() | st.integers(-(2**63), 2**63 - 1), st.none() | st.text()
 PHOTOS = st.fixed_dictionaries({"id": NUMBERS, "date": NUMBERS, "link": TEXTS, "path": TEXTS})
 

@@ -32,7 +32,8 @@ def read_schemas(plan: str) -> list[str]:
 def test_the_log_is_filtered_in_the_scan_and_parsed_once_on_the_jvm(table, explain):
     plan = explain(manifest.check_inserts(table("change_records")))
     assert "EqualTo(topic,dbserver1.public.posts)" in plan
-    assert plan.count("from_json(") == 2, "once for the envelope and once for its photo list"
+    assert plan.count("(allowSingleQuotes,False)") == 1, "the envelope"
+    assert plan.count("(allowSingleQuotes,True)") == 2, "the photo list, and again only if the first reading complains"
     assert not re.search("Exchange|Python|Arrow", plan)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from wallglean.functions.values import let
 from wallglean.schemas import BOOLEAN, STRING, struct_of
@@ -17,7 +17,7 @@ def parse_json(text: Column, shape: DataType, *, single_quotes: bool = False) ->
     Here the text is set in a frame whose last member is only reached if the text is well formed to its end.
 
     A member of the wrong type does not make the text invalid: it reads as null. The fast parser reports both
-    problems alike, so the few texts it complains about are read again as variants, which tells them apart.
+    problems alike, so the few texts it complains about are read again without types, which tells them apart.
     """
     framed = F.concat(F.lit('{"values":['), text.cast("string"), F.lit('],"complete":true}'))
     frame_type = struct_of(values=ArrayType(shape), complete=BOOLEAN, complaint=STRING)
@@ -26,13 +26,22 @@ def parse_json(text: Column, shape: DataType, *, single_quotes: bool = False) ->
         "allowSingleQuotes": str(single_quotes),
         "allowNonNumericNumbers": "false",
     }
+    untyped = F.from_json(framed, _with_text_leaves(frame_type), options) if single_quotes else F.try_parse_json(framed)
     frame = let(
         F.from_json(framed, frame_type, options),
-        lambda fast: F.when(fast["complaint"].isNull(), fast).otherwise(F.try_parse_json(framed).try_cast(frame_type)),
+        lambda fast: F.when(fast["complaint"].isNull(), fast).otherwise(untyped.try_cast(frame_type)),
     )
     return let(frame, lambda read: F.when(read["complete"] & (F.size(read["values"]) == 1), F.get(read["values"], 0)))
 
 
+def _with_text_leaves(shape: DataType) -> DataType:
+    if isinstance(shape, ArrayType):
+        return ArrayType(_with_text_leaves(shape.elementType))
+    if isinstance(shape, StructType):
+        return struct_of(**{field.name: _with_text_leaves(field.dataType) for field in shape})
+    return STRING
+
+
 def is_json_string(variant: Column) -> Column:
     return F.schema_of_variant(variant) == "STRING"
 

@@ -16,10 +16,10 @@ from wallglean.sources.scratch import stage
 from wallglean.sources.tables import Table
 
 
-def _download_and_write(manifest: DataFrame, hosts: Hosts, images: ImageStore, sound_only: bool = False) -> DataFrame:
+def _download_and_write(requests: DataFrame, hosts: Hosts, images: ImageStore, sound_only: bool = False) -> DataFrame:
     images.check_writable()
-    successes = download(hosts, downloadable(manifest), sound_only)
-    return images.write(winning_files(stage(with_outcomes(download_requests(manifest), successes)), successes))
+    successes = download(hosts, downloadable(requests), sound_only)
+    return images.write(winning_files(stage(with_outcomes(requests, successes)), successes))
 
 
 def fetch_images(manifest: DataFrame, hosts: Hosts, images: ImageStore, statuses: Table) -> DataFrame:
@@ -28,7 +28,7 @@ def fetch_images(manifest: DataFrame, hosts: Hosts, images: ImageStore, statuses
     An image is rejected if its label cannot name a folder. A stored one has the `id_increment`, `domain` and `link`
     of the row that supplied it, and the `path`, `n_bytes` and `md5` of its file.
     """
-    written = _download_and_write(manifest, hosts, images)
+    written = _download_and_write(download_requests(manifest), hosts, images)
     status = F.when(F.col("path").isNull(), failure_status()).otherwise("stored")
     wanted = manifest.select(*IMAGE_KEY).distinct()
     return statuses.replace(look_up(wanted, written, IMAGE_KEY, "left").withColumn("status", status))
@@ -40,7 +40,7 @@ def resume_fetch(
     """Download only the images that `stored_files` lacks or holds broken, accepting nothing but whole JPEG files.
 
     Returns each image's `action` ('skipped', 'fetched', 'repaired' or 'failed') and the `md5` of its sound file.
-    The manifest rows of the failed images become the next version of `retries`.
+    The failed images' manifest rows, one per link, become the next version of `retries`.
     """
     sound_md5 = F.when(is_sound(F.col("content")), F.md5("content"))
     found = stored_files.select("path", F.lit(True).alias("existed"), sound_md5.alias("old_md5"))
@@ -48,7 +48,8 @@ def resume_fetch(
     before = stage(wanted.join(found, "path", "left"))
 
     needed = before.where(F.col("old_md5").isNull()).select(*IMAGE_KEY)
-    written = _download_and_write(look_up(manifest, needed, IMAGE_KEY, "left_semi"), hosts, images, sound_only=True)
+    requests = stage(look_up(download_requests(manifest), needed, IMAGE_KEY))
+    written = _download_and_write(requests, hosts, images, sound_only=True)
     action = (
         F.when(F.col("old_md5").isNotNull(), "skipped")
         .when(F.col("md5").isNull(), "failed")
@@ -61,7 +62,7 @@ def resume_fetch(
         )
     )
     failed = outcome.where(F.col("action") == "failed").select(*IMAGE_KEY)
-    retries.replace(look_up(manifest.select(MANIFEST.names), failed, IMAGE_KEY, "left_semi").distinct())
+    retries.replace(look_up(requests, failed, IMAGE_KEY).select(MANIFEST.names))
     return outcome
 
 

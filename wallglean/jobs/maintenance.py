@@ -26,7 +26,7 @@ def _missing_rows(stored: DataFrame, wall_posts: DataFrame, labels: DataFrame |
     missing = unstored_posts(wall_posts.select(*POST_IDENTITY, "is_pinned"), stored)
     labels = stored_posts.stored_labels(stored) if labels is None else labels
     labelled = stage(look_up(missing, labels, ["domain"], "left"))
-    numbered = continue_numbering(labelled, ["domain", *wall_order()], stored, "id_increment")
+    numbered = stage(continue_numbering(labelled, ["domain", *wall_order()], stored, "id_increment"))
     return with_content(numbered.withColumns({"wall_id": F.col("id"), "is_original": F.lit(False)}), wall_posts)
 
 

@@ -50,7 +50,7 @@ def _walls_and_plan(store: Store, wall_posts: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _append(store: Store, offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
-    numbered = store.number_posts(offers, ["domain", "pos", original_first()])
+    numbered = stage(store.number_posts(offers, ["domain", "pos", original_first()]))
     return store.posts.append_and_read(with_content(numbered, wall_posts, size_policy))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType, MapType, StructType
 
 from wallglean.functions.json_text import parse_json
 from wallglean.operators.events import SOURCE, object_text, on_topic, read_events
+from wallglean.operators.known_schemas import KNOWN_SCHEMA, known_schema
 from wallglean.schemas import COORDINATES, LONG, STRING, TIMESTAMP, struct_of
 from wallglean.sources.scratch import stage
 from wallglean.wire_types import struct_type, widest
@@ -32,8 +33,13 @@ MAX_SCHEMA_VERSIONS = 10_000
 
 
 def with_schema_hash(events: DataFrame, column: str = "schema") -> DataFrame:
-    """Add `<column>_hash`, by which later steps tell an event's schema version without reading its long text again."""
-    return events.withColumn(f"{column}_hash", F.xxhash64(column))
+    """Add `<column>_hash`, by which later steps tell an event's schema version, and drop the text of a known schema."""
+    unknown = F.when(_known_text(events, column).isNull(), F.col(column))
+    return events.withColumns({f"{column}_hash": F.xxhash64(column), column: unknown})
+
+
+def _known_text(events: DataFrame, column: str) -> Column:
+    return known_schema(events) if column == "schema" else F.lit(None)
 
 
 @dataclass(frozen=True)
@@ -52,8 +58,13 @@ class SchemaVersions:
     @classmethod
     def discover_by_topic(cls, events: DataFrame, column: str = "schema") -> dict[str, SchemaVersions]:
         """`discover` for each topic of `events`, in one pass."""
-        distinct = events.select("topic", column, f"{column}_hash").dropna().distinct()
-        found = distinct.take(MAX_SCHEMA_VERSIONS + 1)
+        found = (
+            events.select("topic", column, f"{column}_hash", KNOWN_SCHEMA)
+            .distinct()
+            .select("topic", F.coalesce(column, _known_text(events, column)).alias("text"), f"{column}_hash")
+            .dropna()
+            .take(MAX_SCHEMA_VERSIONS + 1)
+        )
         if len(found) > MAX_SCHEMA_VERSIONS:
             raise ValueError(f"the change log holds more than {MAX_SCHEMA_VERSIONS} distinct schemas")
         by_topic = defaultdict(dict)

@@ -7,15 +7,14 @@ is skipped in the one pass that the parser makes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from wallglean.functions.json_text import is_json_string, parse_json
-from wallglean.functions.values import is_true, let
+from wallglean.functions.values import is_true
 from wallglean.operators.keyed import computed_once
+from wallglean.operators.known_schemas import abridged_value, as_marked, known_schema
 from wallglean.schemas import ANY_OBJECT, CHANGE_RECORDS, COORDINATES, LONG, STRING, struct_of
 
 CREATE = "c"
@@ -33,14 +32,6 @@ INTEGER_WIRE_TYPES = ("int16", "int32", "int64")
 
 REJECTED_RECORDS = struct_of(CHANGE_RECORDS, reason=STRING)
 
-# Known schemas become constants of the plan, so their number and length are bounded.
-MAX_KNOWN_SCHEMAS = 12
-MAX_KNOWN_SCHEMA_BYTES = 1 << 16
-KNOWN_SCHEMA_COLUMNS = ("known_text", "known_tree", "abridged")
-
-_BEFORE_SCHEMA = '{"schema":'
-_AFTER_SCHEMA = ',"payload":'
-
 
 def is_tombstone() -> Column:
     return F.col("value").isNull() | (F.col("value") == F.lit(b"null"))
@@ -64,52 +55,12 @@ def object_text(member: Column) -> Column:
     return F.when(member.startswith("{"), member)
 
 
-def common_schemas(sample: DataFrame) -> list[str]:
-    """The commonest JSON objects that the values of `sample` open with as their schema, spelled as they are there."""
-    value = F.col("value").cast("string")
-    opening = F.substring_index(value, _AFTER_SCHEMA, 1)
-    commonest = (
-        sample.where(value.startswith(_BEFORE_SCHEMA))
-        .groupBy(opening.alias("opening"))
-        .count()
-        .where(F.octet_length("opening") <= MAX_KNOWN_SCHEMA_BYTES)
-        .orderBy(F.desc("count"), "opening")
-        .limit(MAX_KNOWN_SCHEMAS)
-        .select(F.substr("opening", F.lit(len(_BEFORE_SCHEMA) + 1)).alias("text"))
-    )
-    is_object = parse_json(F.col("text"), ANY_OBJECT).isNotNull() & F.try_parse_json("text").isNotNull()
-    return [text for text, usable in commonest.select("text", is_object).collect() if usable]
-
-
-def with_known_schemas(records: DataFrame, schemas: Sequence[str]) -> DataFrame:
-    """Add the `KNOWN_SCHEMA_COLUMNS`, which spare the parser the schema of each value that opens with one of `schemas`.
-
-    Three quarters of a typical value are its schema, the same bytes in record after record. A known schema is parsed
-    once and from then on recognised by comparing bytes. Any other record is parsed in full, so `schemas` affects only
-    the speed of the functions below and never their result.
-    """
-    if not schemas:
-        return records
-    value, known = F.col("value"), F.col("known_number")
-    opens_with = (F.startswith(value, F.lit((_BEFORE_SCHEMA + text).encode())) for text in schemas)
-    rest = F.substr(value, F.octet_length("known_text") + len(_BEFORE_SCHEMA) + 1)
-    return (
-        records.withColumn("known_number", F.coalesce(*(F.when(opens, n) for n, opens in enumerate(opens_with))))
-        .withColumn("known_text", F.get(F.lit(list(schemas)), known))
-        .withColumn("known_tree", F.get(F.array(*(F.parse_json(F.lit(text)) for text in schemas)), known))
-        .withColumn("abridged", F.coalesce(F.concat(F.lit((_BEFORE_SCHEMA + "{}").encode()), rest), value))
-        .drop("known_number")
-    )
-
-
-def _parse_value(records: DataFrame, schema: DataType, payload: DataType) -> Column:
-    """Each value as an envelope of the given shapes. The parser sees an empty object in place of a known schema."""
-    is_abridged = "abridged" in records.columns
-    envelope = parse_json(F.col("abridged" if is_abridged else "value"), struct_of(schema=schema, payload=payload))
-    if not is_abridged or schema == ANY_OBJECT:
-        return envelope
-    known = F.col("known_text") if schema == STRING else F.col("known_tree").try_cast(schema)
-    return let(envelope, lambda read: read.withField("schema", F.coalesce(known, read["schema"])))
+def _with_parsed_value(records: DataFrame, name: str, schema: DataType, payload: DataType) -> DataFrame:
+    marked = as_marked(records)
+    abridged = marked.withColumn(name, abridged_value(marked))
+    parsed = computed_once(abridged, name, parse_json(F.col(name), struct_of(schema=schema, payload=payload)))
+    restored = F.coalesce(known_schema(marked, schema), F.col(name)["schema"])
+    return parsed if schema == ANY_OBJECT else parsed.withColumn(name, F.col(name).withField("schema", restored))
 
 
 def with_envelope(records: DataFrame, payload: StructType, schema: DataType = ANY_OBJECT) -> DataFrame:
@@ -117,7 +68,7 @@ def with_envelope(records: DataFrame, payload: StructType, schema: DataType = AN
 
     A member that is not an object is null. With `schema=STRING` the schema is kept whole, as JSON text.
     """
-    parsed = computed_once(records, "envelope", _parse_value(records, schema, payload))
+    parsed = _with_parsed_value(records, "envelope", schema, payload)
     if schema != STRING:
         return parsed
     return parsed.withColumn("envelope", F.col("envelope").withField("schema", object_text(F.col("envelope.schema"))))
@@ -126,7 +77,7 @@ def with_envelope(records: DataFrame, payload: StructType, schema: DataType = AN
 def read_events(records: DataFrame, payload: StructType, schema: DataType = ANY_OBJECT) -> DataFrame:
     """The events among `records`, with their value replaced by `schema` and one column per `payload` field."""
     events = with_envelope(drop_tombstones(records), payload, schema).where(is_event())
-    return events.select(*records.drop("value", *KNOWN_SCHEMA_COLUMNS).columns, "envelope.schema", "envelope.payload.*")
+    return events.select(*events.drop("value", "envelope").columns, "envelope.schema", "envelope.payload.*")
 
 
 def with_operation(records: DataFrame) -> DataFrame:
@@ -162,9 +113,10 @@ def split_envelopes(records: DataFrame) -> DataFrame:
     """Drop tombstones and split key and value each into the JSON texts of their schema and payload."""
     as_texts = struct_of(schema=STRING, payload=STRING)
     pieces = {f"{side}_{member}": F.col(side)[member] for side in ("key", "value") for member in as_texts.names}
+    outlined = with_envelope(drop_tombstones(records), struct_of(op=STRING), struct_of(name=STRING))
     return (
-        with_envelope(drop_tombstones(records), struct_of(op=STRING), struct_of(name=STRING))
-        .withColumns({"key": parse_json(F.col("key"), as_texts), "value": _parse_value(records, STRING, STRING)})
+        _with_parsed_value(outlined, "value", STRING, STRING)
+        .withColumn("key", parse_json(F.col("key"), as_texts))
         .select(
             *COORDINATES,
             *(piece.alias(name) for name, piece in pieces.items()),

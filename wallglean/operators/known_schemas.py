@@ -1,0 +1,79 @@
+"""Sparing the parser the schemas that a change log repeats.
+
+Three quarters of a typical value are its schema, the same bytes in record after record. A *known* schema is parsed
+once and from then on recognised by comparing bytes. Its records carry only its number, in the column `known_schema`,
+whose metadata holds the texts. Any other record is parsed in full, so which schemas are known affects only the speed
+of a job and never its result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from wallglean.functions.json_text import parse_json
+from wallglean.operators.keyed import computed_once
+from wallglean.schemas import ANY_OBJECT, INT, STRING
+
+KNOWN_SCHEMA = "known_schema"
+
+# Known schemas become constants of the plan, so their number and length are bounded.
+MAX_KNOWN_SCHEMAS = 12
+MAX_KNOWN_SCHEMA_BYTES = 1 << 16
+
+_BEFORE_SCHEMA = '{"schema":'
+_AFTER_SCHEMA = ',"payload":'
+
+
+def common_schemas(sample: DataFrame) -> list[str]:
+    """The commonest JSON objects that several values of `sample` open with as their schema, in their own spelling."""
+    value = F.col("value").cast("string")
+    is_object = parse_json(F.col("text"), ANY_OBJECT).isNotNull() & F.try_parse_json("text").isNotNull()
+    candidates = (
+        sample.where(value.startswith(_BEFORE_SCHEMA))
+        .groupBy(F.substring_index(value, _AFTER_SCHEMA, 1).alias("opening"))
+        .count()
+        .select(F.substr("opening", F.lit(len(_BEFORE_SCHEMA) + 1)).alias("text"), "count")
+        .where((F.col("count") > 1) & (F.octet_length("text") <= MAX_KNOWN_SCHEMA_BYTES))
+    )
+    usable = computed_once(candidates, "is_object", is_object).where("is_object")
+    return [row["text"] for row in usable.orderBy(F.desc("count"), "text").take(MAX_KNOWN_SCHEMAS)]
+
+
+def _opening(schema: str) -> bytes:
+    return (_BEFORE_SCHEMA + schema).encode()
+
+
+def mark_known_schemas(records: DataFrame, schemas: Sequence[str]) -> DataFrame:
+    """Add `known_schema`: which of `schemas`, a result of `common_schemas`, each value opens with."""
+    cases = (F.when(F.startswith("value", F.lit(_opening(text))), number) for number, text in enumerate(schemas))
+    marked = records.withColumn(KNOWN_SCHEMA, F.coalesce(*cases, F.lit(None).cast(INT)))
+    return marked.withMetadata(KNOWN_SCHEMA, {"texts": list(schemas)})
+
+
+def as_marked(records: DataFrame) -> DataFrame:
+    """`records` with `known_schema`, which is null throughout unless they were marked before."""
+    return records if KNOWN_SCHEMA in records.columns else mark_known_schemas(records, [])
+
+
+def _by_number(constants: Sequence[Column], data_type: DataType) -> Column:
+    return F.get(F.array(*constants), F.col(KNOWN_SCHEMA)) if constants else F.lit(None).cast(data_type)
+
+
+def _texts(marked: DataFrame) -> list[str]:
+    return marked.schema[KNOWN_SCHEMA].metadata["texts"]
+
+
+def abridged_value(marked: DataFrame) -> Column:
+    """`value` with an empty object in place of a known schema. It is valid JSON exactly if the value is."""
+    rest = F.substr("value", _by_number([F.lit(len(_opening(text)) + 1) for text in _texts(marked)], INT))
+    return F.coalesce(F.concat(F.lit(_opening("{}")), rest), "value")
+
+
+def known_schema(marked: DataFrame, shape: DataType = STRING) -> Column:
+    """Each row's known schema, as text or read as `shape`; null for the other rows."""
+    texts = [F.lit(text) for text in _texts(marked)]
+    return _by_number(texts if shape == STRING else [F.parse_json(text).try_cast(shape) for text in texts], shape)

@@ -14,6 +14,7 @@ from wallglean.operators.changes import check_changes, surviving_rows, usable_ch
 from wallglean.operators.decoding import SchemaVersions, with_schema_hash
 from wallglean.operators.events import CREATE, drop_tombstones, envelope_problem, on_topic, raw_only_if, with_envelope
 from wallglean.operators.keyed import computed_once
+from wallglean.operators.known_schemas import KNOWN_SCHEMA
 from wallglean.schemas import (
     ANY_OBJECT,
     CHANGE_RECORDS,
@@ -67,7 +68,7 @@ def check_inserts(records: DataFrame, topic: str = POSTS_TOPIC, operations: Sequ
         .withColumn("reason", F.coalesce(envelope_problem(), bad_list))
         .where(is_rejected | (F.size("photos") > 0))
         .withColumns(raw_only_if(is_rejected))
-        .select(*CHANGE_RECORDS.names, "reason", "envelope.schema", "envelope.payload.after", "photos")
+        .select(*CHANGE_RECORDS.names, "reason", KNOWN_SCHEMA, "envelope.schema", "envelope.payload.after", "photos")
     )
 
 

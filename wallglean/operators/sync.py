@@ -95,7 +95,10 @@ def new_offers(taken: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_content(offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
-    """Numbered `offers` as rows of the posts table. Only the posts that were offered are flattened."""
+    """Numbered `offers` as rows of the posts table. Only the posts that were offered are flattened.
+
+    Stage `offers` first. Knowing their size, Spark takes a small set to the walls and shuffles no post at all.
+    """
     wanted = offers.select("domain", F.col("wall_id").alias("id"), "is_original", "id_increment", "target")
     offered = take_role(wall_posts.join(wanted, ["domain", "id"]))
     return with_photo_text(choose_photos(flatten_scalars(offered), size_policy)).select(POSTS.names)

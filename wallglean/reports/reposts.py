@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallglean.functions.values import named
 from wallglean.operators.graphs import chain_ends, connected_components, page_rank
-from wallglean.operators.keyed import look_up, within
+from wallglean.operators.keyed import look_up, stack, within
 from wallglean.operators.normalise import original_field
 from wallglean.operators.ordering import SumBefore, scan_in_order
 from wallglean.operators.quantiles import exact_percentile
@@ -59,16 +60,17 @@ def chain_roots(wall_posts: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("domain").alias("root_domain"), F.min_by("end", "domain").alias("end"))
     )
-    chains = chain_ends(reposted.where(F.col("end").isNotNull())).withColumn("goes_on", F.lit(True))
-    goes_on = F.col("goes_on")
-    rooted = look_up(reposts, chains, ["node"], "left").select(
-        "domain",
-        "id",
-        F.when(goes_on, F.col("end")).otherwise(F.col("node")).alias("node"),
-        F.when(goes_on, F.col("depth") + 1).otherwise(1).alias("depth"),
-    )
-    root = [F.col("node.owner_id").alias("root_owner_id"), F.col("node.id").alias("root_id")]
-    return look_up(rooted, reposted.drop("end"), ["node"], "left").select("domain", "id", *root, "root_domain", "depth")
+    is_repost, node = F.col("end").isNotNull(), F.col("node")
+    chains = stack(chain_ends(reposted.where(is_repost)), reposted.where(~is_repost).select(node, *_no_chain(node)))
+    rooted = look_up(chains, reposted.select(node.alias("end"), "root_domain"), ["end"], "left")
+    found = look_up(reposts, rooted.withColumn("chain", F.struct("end", "depth")), ["node"], "left")
+    chain = F.coalesce("chain", F.struct(*_no_chain(node)))
+    root = named(root_owner_id=chain["end"]["owner_id"], root_id=chain["end"]["id"])
+    return found.select("domain", "id", *root, "root_domain", (chain["depth"] + 1).alias("depth"))
+
+
+def _no_chain(node: Column) -> list[Column]:
+    return named(end=node, depth=F.lit(0).cast("bigint"))
 
 
 def _wall_graph(wall_posts: DataFrame) -> tuple[DataFrame, DataFrame]:

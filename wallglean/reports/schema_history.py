@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 from wallglean.functions.json_text import parse_json
 from wallglean.operators.events import DECLARED_FIELD, object_text, read_events
 from wallglean.operators.keyed import stack
+from wallglean.operators.known_schemas import KNOWN_SCHEMA, known_schema
 from wallglean.schemas import ANY_OBJECT, COORDINATES, DOUBLE, LONG, STRING, struct_of
 from wallglean.sources.tables import no_rows
 from wallglean.wire_types import SPARK_TYPES, declared_fields, leaves
@@ -51,12 +52,14 @@ def field_catalogue(records: DataFrame) -> DataFrame:
     key_schema = object_text(parse_json(F.col("key"), struct_of(schema=STRING))["schema"])
     events = read_events(records, ANY_OBJECT, STRING)
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    unknown = F.when(F.col(KNOWN_SCHEMA).isNull(), F.col("schema"))
     versions = (
-        events.select(*COORDINATES, "produced_at", key_schema.alias("key"), F.col("schema").alias("value"))
+        events.select(*COORDINATES, "produced_at", key_schema.alias("key"), KNOWN_SCHEMA, unknown.alias("value"))
         .distinct()
         .withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("produced_at")))
-        .groupBy("topic", "key", "value")
+        .groupBy("topic", "key", KNOWN_SCHEMA, "value")
         .agg(F.count("*").alias("n_events"), *seen)
+        .withColumn("value", F.coalesce("value", known_schema(events)))
         .unpivot(["topic", "n_events", "first_seen", "last_seen"], ["key", "value"], "side", "schema")
         .where(F.col("schema").isNotNull())
     )

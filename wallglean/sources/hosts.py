@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wallglean.functions.files import JPEG_END, JPEG_START, has_bytes, is_sound
 from wallglean.schemas import IMAGE_RESPONSES
 from wallglean.sources.http import Answer, Connection, RequestPolicy
-from wallglean.sources.tables import Table
+from wallglean.sources.scratch import staged
+from wallglean.sources.tables import Table, new_batch_name
 
 OK = 200
 
@@ -59,17 +61,24 @@ class RecordedHosts:
 class LiveHosts:
     """Downloads from the hosts and appends every attempt, failed ones included, to `archive`.
 
-    Everything downstream reads the archive, so neither a second use of the answers nor a lost executor causes a
-    finished download to be repeated.
+    Everything downstream reads the archive, so using the answers again sends no request. They are committed in waves
+    of about `links_per_task` links per connection, which bounds the downloads that a lost executor makes us repeat.
     """
 
     archive: Table
     policy: RequestPolicy = RequestPolicy()
+    links_per_task: int = 10_000
 
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
-        work = links.select("link").repartition(self.policy.connections, "link")
-        attempts = work.mapInArrow(partial(_request_links, self.policy, sound_only), IMAGE_RESPONSES)
-        return self.archive.append_and_read(attempts)
+        request, connections, batches = partial(_request_links, self.policy, sound_only), self.policy.connections, []
+        with staged(links.select("link")) as pending:
+            waves = math.ceil(pending.count() / (connections * self.links_per_task))
+            for wave in range(waves):
+                work = pending.where(F.pmod(F.xxhash64("link"), F.lit(waves)) == wave).repartition(connections, "link")
+                batch = new_batch_name()
+                if self.archive.append(work.mapInArrow(request, IMAGE_RESPONSES), batch):
+                    batches.append(batch)
+        return self.archive.read(batches)
 
 
 def _is_final(answer: Answer, sound_only: bool) -> bool:

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from wallglean import schemas
-from wallglean.operators.events import common_schemas, with_known_schemas
+from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
 from wallglean.sources.folders import Folder
 from wallglean.sources.tables import Table
 
@@ -85,12 +85,12 @@ def prepare_log(records: DataFrame) -> DataFrame:
         return records
     spaced = files[:: math.ceil(len(files) / SAMPLED_FILES)]
     sample = records.sparkSession.read.schema(records.schema).parquet(*spaced).sample(SAMPLED_SHARE, seed=0)
-    return with_known_schemas(_spread(records, schemas.COORDINATES), common_schemas(sample))
+    return mark_known_schemas(_spread(records, schemas.COORDINATES), common_schemas(sample))
 
 
 def prepare_batch(records: DataFrame) -> DataFrame:
     """Make a micro-batch of change records ready for parsing."""
-    return with_known_schemas(records, common_schemas(records.limit(SAMPLED_RECORDS)))
+    return mark_known_schemas(records, common_schemas(records.limit(SAMPLED_RECORDS)))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
