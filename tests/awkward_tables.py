@@ -86,6 +86,7 @@ PHOTO_LISTS = [
 ]
 
 BAD_VALUES = [None, "null", "", " null", "reset", "[]", "{}", envelope(None, {"op": "c"}), envelope({}, "text")]
+BAD_VALUES += [envelope("{}", {"op": "c", "after": {"id_increment": 2}}), envelope({}, {"op": "d", "before": {}})]
 KEYS = [
     None,
     "plain",

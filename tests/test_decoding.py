@@ -20,6 +20,7 @@ from tests.builders import (
     values,
     write_file,
 )
+from wallglean.folders import Folder
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.jobs.decode import ManifestOutput, apply_log, build_manifest, route_tables
 from wallglean.jobs.publish import publish_posts, publish_table
@@ -29,7 +30,6 @@ from wallglean.operators.events import REJECTED_RECORDS, split_envelopes
 from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
 from wallglean.schemas import CHANGE_RECORDS, MANIFEST, POSTS
-from wallglean.sources.folders import Folder
 from wallglean.sources.tables import Table
 from wallglean.wire_types import SchemaConflict
 
@@ -72,6 +72,18 @@ def test_unusable_records_are_quarantined_whole_and_a_rerun_adds_nothing(spark,
     assert values(build_manifest(spark, log, str(tmp_path / "all"), operations=["c", "r"]), "id") == [3, 5, 5]
 
 
+def test_no_embedded_schema_can_stop_the_job(spark, tmp_path):
+    objects = [{}, {"fields": "[cut"}, {"fields": [1, {"field": 2}]}, {"fields": [{"field": "after", "type": []}]}]
+    texts = ["{cut", json.dumps(declaration({"after": POST_FIELDS}))]
+    records = [
+        record(number, envelope(schema, {"op": "c", "after": stored(number, number)}))
+        for number, schema in enumerate(objects + texts, 1)
+    ]
+    log, output = write_file(tmp_path / "log.parquet", "change_records", records), str(tmp_path / "out")
+    assert values(build_manifest(spark, log, output), "id_increment", "id") == [(n, n) for n in (1, 2, 3, 4)]
+    assert values(ManifestOutput(spark, output).rejects.read(), "reason") == ["no_schema"] * len(texts)
+
+
 @pytest.mark.parametrize(
     "read",
     [

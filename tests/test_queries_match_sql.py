@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_query_matches_sql
 from wallglean.plans.catalogue import named_queries, sql_statement
+from wallglean.sources.inputs import SAMPLE_FROM_SETTING
 
 EXACT_QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
 
@@ -14,14 +15,15 @@ EXACT_QUERIES = {name: query for name, query in named_queries().items() if sql_s
 def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     """The selected comparisons, started side by side, since a query on small tables leaves most cores idle.
 
-    The awkward tables are read as large ones would be, without automatic broadcasts, and in an odd time zone.
+    The exported tables are treated as large ones would be, and in an odd time zone.
     """
-    elsewhere = spark.newSession()
-    elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    elsewhere.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_large = spark.newSession()
+    as_large.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    as_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_large.conf.set(SAMPLE_FROM_SETTING, "0")
     settings = {
-        "exported": (spark, data_root / "sf0.01"),
-        "awkward": (elsewhere, awkward_dir),
+        "exported": (as_large, data_root / "sf0.01"),
+        "awkward": (spark, awkward_dir),
         "empty": (spark, empty_dir),
     }
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)

@@ -8,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import files_under, frame, group, values
+from wallglean import scratch
 from wallglean.jobs.bootstrap import bootstrap
 from wallglean.operators.keyed import latest
 from wallglean.schemas import LONG, POSTS, STRING, struct_of
-from wallglean.sources import scratch
 from wallglean.sources.tables import KeyedTable, Table
 
 PAIRS = struct_of(key=STRING, number=LONG)

@@ -21,5 +21,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that `argv`, by default the process's own arguments, names."""
     arguments = build_parser().parse_args(argv)
     arguments.run(build_session(f"wallglean {arguments.command}", arguments.master), arguments)

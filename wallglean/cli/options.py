@@ -42,6 +42,7 @@ class Command:
 
 
 def option(flag: str, description: str, **settings) -> Option:
+    """One argument; `settings` are those of `add_argument`."""
     shown = f"{description} (default: %(default)s)" if "default" in settings else description
     return lambda parser: parser.add_argument(flag, help=shown, **settings)
 
@@ -51,6 +52,7 @@ def required(flag: str, description: str) -> Option:
 
 
 def one_of(*alternatives: Option) -> Option:
+    """Arguments of which exactly one must be given."""
     def add_all(parser: ArgumentParser) -> None:
         group = parser.add_mutually_exclusive_group(required=True)
         for add in alternatives:
@@ -78,6 +80,7 @@ SCHEDULE = [
 
 
 def pacing(usual: RequestPolicy) -> list[Option]:
+    """The arguments that `policy_of` reads, with the values of `usual` as defaults."""
     return [
         option("--rate", "requests per second of the whole cluster", type=float, default=usual.requests_per_second),
         option("--connections", "tasks that send requests", type=int, default=usual.connections),

@@ -18,7 +18,7 @@ from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_pa
 from wallglean.operators.paging import READINGS, after_wave, next_requests
 from wallglean.operators.sync import outlines, plan_sync, taken_posts
 from wallglean.schemas import LONG, STRING, WALL_POSTS, struct_of
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 from wallglean.sources.store import Store
 from wallglean.sources.tables import no_rows
 from wallglean.sources.wall_service import WallService

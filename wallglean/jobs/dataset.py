@@ -11,9 +11,9 @@ from wallglean.jobs.ingest import ingest_archive
 from wallglean.jobs.publish import publish_posts
 from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import CHANGE_RECORDS
+from wallglean.scratch import staged
 from wallglean.sources.hosts import Hosts
 from wallglean.sources.inputs import prepare_log
-from wallglean.sources.scratch import staged
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from wallglean.functions.topics import CAPTURED_PREFIX, POSTS_TOPIC
 from wallglean.operators.changes import apply_changes, check_changes, usable_changes
 from wallglean.operators.decoding import UNTYPED_IMAGE, SchemaVersions, with_schema_hash
-from wallglean.operators.events import CREATE, REJECTED_RECORDS, read_events, rejected_records
+from wallglean.operators.events import CREATE, DECLARATION, REJECTED_RECORDS, read_events, rejected_records
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
-from wallglean.schemas import COORDINATES, STRING, struct_of
+from wallglean.schemas import COORDINATES, struct_of
+from wallglean.scratch import stage
 from wallglean.sources.inputs import prepare_log, read_input
 from wallglean.sources.manifest_folder import ManifestFolder
-from wallglean.sources.scratch import stage
 from wallglean.sources.tables import Table
 
 
@@ -73,7 +73,7 @@ def route_tables(records: DataFrame, output: str, prefix: str = CAPTURED_PREFIX)
     so a `SchemaConflict` leaves every table as it was. Returns the tables by name, read back.
     """
     captured = records.where(F.col("topic").rlike(rf"\A{re.escape(prefix)}[A-Za-z0-9_]+\z"))
-    events = read_events(captured, struct_of(after=UNTYPED_IMAGE), STRING).where(F.col("after").isNotNull())
+    events = read_events(captured, struct_of(after=UNTYPED_IMAGE), DECLARATION).where(F.col("after").isNotNull())
     images = stage(with_schema_hash(events.drop("key", "produced_at")), partition_by=["topic"])
     typed = {}
     for topic, versions in SchemaVersions.discover_by_topic(images).items():

@@ -10,9 +10,9 @@ from wallglean.operators.downloads import download_requests, downloadable, failu
 from wallglean.operators.images import inspect_files, newest_copies, with_main_path
 from wallglean.operators.keyed import look_up
 from wallglean.schemas import IMAGE_KEY, MANIFEST
+from wallglean.scratch import stage
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.scratch import stage
 from wallglean.sources.tables import Table
 
 

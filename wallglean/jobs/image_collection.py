@@ -18,9 +18,9 @@ from wallglean.operators.downloads import (
 )
 from wallglean.operators.keyed import latest, look_up, within
 from wallglean.schemas import IMAGE_KEY, MANIFEST, STRING, struct_of
+from wallglean.scratch import staged
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.scratch import staged
 from wallglean.sources.tables import KeyedTable, Table
 
 
@@ -40,6 +40,7 @@ class ImageCollection:
         )
 
     def has_batch(self, batch: str) -> bool:
+        """Whether the ledger has this batch. One that stored no file leaves no trace there, and is tried again."""
         return bool(self.ledger.table.committed_batches(batch))
 
     def add(self, manifest: DataFrame, hosts: Hosts, batch: str) -> None:

@@ -24,9 +24,9 @@ from wallglean.operators.pages import (
     rejected_pages,
     without_good_bodies,
 )
+from wallglean.scratch import stage
 from wallglean.sources.hosts import Hosts, download
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.scratch import stage
 from wallglean.sources.store import Store
 from wallglean.sources.tables import new_batch_name
 

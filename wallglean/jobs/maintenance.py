@@ -15,7 +15,7 @@ from wallglean.operators.ordering import continue_numbering
 from wallglean.operators.sync import with_content
 from wallglean.operators.walls import unstored_posts, wall_order
 from wallglean.schemas import POST_IDENTITY
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 from wallglean.sources.tables import Table
 
 MIGRATION_NOTES = ("state", "n_photos", "n_dropped", "n_dates_cleared", "paths")

@@ -28,7 +28,7 @@ from wallglean.operators.sync import (
 )
 from wallglean.operators.walls import on_page, with_positions
 from wallglean.schemas import POST_IDENTITY
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 from wallglean.sources.store import Store
 
 

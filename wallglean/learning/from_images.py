@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType
 from wallglean.functions.files import image_path_parts, is_sound
 from wallglean.learning.labels import Evaluation, classify, evaluate, is_held_out, is_labelled, train_classifier
 from wallglean.schemas import DOUBLE, STRING, struct_of
+from wallglean.scratch import scratch_path
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)

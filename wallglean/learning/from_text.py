@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wallglean.learning.labels import Evaluation, classify, evaluate, is_held_out, is_labelled, train_classifier
 from wallglean.operators.stored_posts import latest_posts
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 # Runs of letters and digits in any script, and single symbols such as emoji.
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"

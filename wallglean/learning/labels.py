@@ -27,10 +27,12 @@ class Evaluation:
 
 
 def is_held_out(key: Column) -> Column:
+    """Whether a row is kept out of training. The same key always falls on the same side."""
     return key % FOLDS == 0
 
 
 def is_labelled() -> Column:
+    """Whether `target` is exactly one of the two labels."""
     return F.col("target").isin(PAINTING, PHOTO).eqNullSafe(True)
 
 

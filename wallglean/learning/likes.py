@@ -13,7 +13,7 @@ from wallglean.functions.values import zero_if_null
 from wallglean.learning.labels import Evaluation, is_held_out
 from wallglean.operators.keyed import look_up
 from wallglean.schemas import DOUBLE, STRING, struct_of
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 from wallglean.sources.tables import Table
 
 # A group's effect is pulled towards zero as if the group had this many more posts that did exactly as predicted.

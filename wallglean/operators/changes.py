@@ -23,7 +23,7 @@ from wallglean.operators.events import (
 from wallglean.operators.keyed import latest, without
 from wallglean.operators.ordering import Following, SumBefore, scan_in_order
 from wallglean.schemas import CHANGE_RECORDS, POSTS, STRING, pick, struct_of
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 # Events are sent again at new offsets and across log partitions, so the commit position decides which is later.
 COMMIT_ORDER = ("lsn", "log_partition", "log_offset")

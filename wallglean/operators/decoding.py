@@ -7,7 +7,6 @@ event declares. No record's schema is ever applied to another record.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType
 
 from wallglean.functions.json_text import parse_json
-from wallglean.operators.events import SOURCE, object_text, on_topic, read_events
+from wallglean.operators.events import DECLARATION, SOURCE, on_topic, read_events
 from wallglean.operators.known_schemas import KNOWN_SCHEMA, known_schema
 from wallglean.schemas import COORDINATES, LONG, STRING, TIMESTAMP, struct_of
-from wallglean.sources.scratch import stage
-from wallglean.wire_types import struct_type, widest
+from wallglean.scratch import stage
+from wallglean.wire_types import read_declaration, struct_type, widest
 
 # A row image before it is typed: each field as text, a nested one as JSON.
 UNTYPED_IMAGE = MapType(STRING, STRING)
@@ -33,13 +32,14 @@ MAX_SCHEMA_VERSIONS = 10_000
 
 
 def with_schema_hash(events: DataFrame, column: str = "schema") -> DataFrame:
-    """Add `<column>_hash`, by which later steps tell an event's schema version, and drop the text of a known schema."""
-    unknown = F.when(_known_text(events, column).isNull(), F.col(column))
+    """Add `<column>_hash`, by which later steps tell the version of a `DECLARATION`, and drop it where it is known."""
+    unknown = F.when(_known(events, column).isNull(), F.col(column))
     return events.withColumns({f"{column}_hash": F.xxhash64(column), column: unknown})
 
 
-def _known_text(events: DataFrame, column: str) -> Column:
-    return known_schema(events) if column == "schema" else F.lit(None)
+def _known(events: DataFrame, column: str) -> Column:
+    """Only the schemas of values are ever known; those of keys are short."""
+    return known_schema(events, DECLARATION) if column == "schema" else F.lit(None)
 
 
 @dataclass(frozen=True)
@@ -61,15 +61,15 @@ class SchemaVersions:
         found = (
             events.select("topic", column, f"{column}_hash", KNOWN_SCHEMA)
             .distinct()
-            .select("topic", F.coalesce(column, _known_text(events, column)).alias("text"), f"{column}_hash")
+            .select("topic", F.coalesce(column, _known(events, column)).alias(column), f"{column}_hash")
             .dropna()
             .take(MAX_SCHEMA_VERSIONS + 1)
         )
         if len(found) > MAX_SCHEMA_VERSIONS:
             raise ValueError(f"the change log holds more than {MAX_SCHEMA_VERSIONS} distinct schemas")
         by_topic = defaultdict(dict)
-        for topic, text, digest in sorted(found):
-            by_topic[topic][digest] = struct_type(json.loads(text))
+        for topic, declaration, digest in sorted(found, key=repr):
+            by_topic[topic][digest] = struct_type(read_declaration(declaration["fields"]))
         return {topic: cls(column, by_hash) for topic, by_hash in by_topic.items()}
 
     def of(self, name: str) -> SchemaVersions:
@@ -133,9 +133,9 @@ def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     """
     payload = struct_of(before=UNTYPED_IMAGE, after=UNTYPED_IMAGE, source=SOURCE, op=STRING, ts_ms=LONG)
     parsed = (
-        read_events(on_topic(records, topic), payload, STRING)
-        .withColumn("key", parse_json(F.col("key"), struct_of(schema=STRING, payload=STRING)))
-        .withColumns({"key_schema": object_text(F.col("key.schema")), "key": F.col("key.payload")})
+        read_events(on_topic(records, topic), payload, DECLARATION)
+        .withColumn("key", parse_json(F.col("key"), struct_of(schema=DECLARATION, payload=STRING)))
+        .withColumns({"key_schema": F.col("key.schema"), "key": F.col("key.payload")})
     )
     events = stage(with_schema_hash(with_schema_hash(parsed), "key_schema"))
     values, keys = SchemaVersions.discover(events), SchemaVersions.discover(events, "key_schema")

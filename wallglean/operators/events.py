@@ -26,6 +26,9 @@ OPERATIONS = (CREATE, UPDATE, DELETE, SNAPSHOT_READ)
 # Where and when a change was committed; `lsn` gives the commit order.
 SOURCE = struct_of(lsn=LONG, txId=LONG, ts_ms=LONG)
 
+# An embedded schema whose list of fields, which may nest to any depth, is kept as JSON text.
+DECLARATION = struct_of(fields=STRING)
+
 # A field as an embedded schema declares it.
 DECLARED_FIELD = struct_of(field=STRING, type=STRING)
 INTEGER_WIRE_TYPES = ("int16", "int32", "int64")
@@ -34,6 +37,7 @@ REJECTED_RECORDS = struct_of(CHANGE_RECORDS, reason=STRING)
 
 
 def is_tombstone() -> Column:
+    """Whether a record only tells the broker to forget a deleted row's key."""
     return F.col("value").isNull() | (F.col("value") == F.lit(b"null"))
 
 
@@ -50,12 +54,13 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(~is_tombstone())
 
 
-def object_text(member: Column) -> Column:
-    """A member that was read as JSON text, if that text is an object."""
-    return F.when(member.startswith("{"), member)
-
+def with_envelope(
+    records: DataFrame, payload: DataType, schema: DataType = ANY_OBJECT, name: str = "envelope"
+) -> DataFrame:
+    """Add `envelope`: the value's schema and payload in the given shapes, or null if it is not a JSON object.
 
-def _with_parsed_value(records: DataFrame, name: str, schema: DataType, payload: DataType) -> DataFrame:
+    A member that does not fit its shape is null, and `STRING` takes any member as text.
+    """
     marked = as_marked(records)
     abridged = marked.withColumn(name, abridged_value(marked))
     parsed = computed_once(abridged, name, parse_json(F.col(name), struct_of(schema=schema, payload=payload)))
@@ -63,17 +68,6 @@ def _with_parsed_value(records: DataFrame, name: str, schema: DataType, payload:
     return parsed if schema == ANY_OBJECT else parsed.withColumn(name, F.col(name).withField("schema", restored))
 
 
-def with_envelope(records: DataFrame, payload: StructType, schema: DataType = ANY_OBJECT) -> DataFrame:
-    """Add `envelope`: the value's schema and payload in the given shapes, or null if it is not a JSON object.
-
-    A member that is not an object is null. With `schema=STRING` the schema is kept whole, as JSON text.
-    """
-    parsed = _with_parsed_value(records, "envelope", schema, payload)
-    if schema != STRING:
-        return parsed
-    return parsed.withColumn("envelope", F.col("envelope").withField("schema", object_text(F.col("envelope.schema"))))
-
-
 def read_events(records: DataFrame, payload: StructType, schema: DataType = ANY_OBJECT) -> DataFrame:
     """The events among `records`, with their value replaced by `schema` and one column per `payload` field."""
     events = with_envelope(drop_tombstones(records), payload, schema).where(is_event())
@@ -115,7 +109,7 @@ def split_envelopes(records: DataFrame) -> DataFrame:
     pieces = {f"{side}_{member}": F.col(side)[member] for side in ("key", "value") for member in as_texts.names}
     outlined = with_envelope(drop_tombstones(records), struct_of(op=STRING), struct_of(name=STRING))
     return (
-        _with_parsed_value(outlined, "value", STRING, STRING)
+        with_envelope(outlined, STRING, STRING, name="value")
         .withColumn("key", parse_json(F.col("key"), as_texts))
         .select(
             *COORDINATES,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.values import named, zero_if_null
 from wallglean.operators.keyed import look_up, stack
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def label_by_listing(posts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def reset_cursors(groups: DataFrame) -> DataFrame:
+    """`groups` as they are before their first post is loaded."""
     return groups.withColumns({"saved_offset": F.lit(0).cast(LONG), "last_post_timestamp": F.lit(None).cast(LONG)})
 
 

@@ -73,7 +73,7 @@ def abridged_value(marked: DataFrame) -> Column:
     return F.coalesce(F.concat(F.lit(_opening("{}")), rest), "value")
 
 
-def known_schema(marked: DataFrame, shape: DataType = STRING) -> Column:
-    """Each row's known schema, as text or read as `shape`; null for the other rows."""
+def known_schema(marked: DataFrame, shape: DataType) -> Column:
+    """Each row's known schema, read as `shape`; null for the other rows."""
     texts = [F.lit(text) for text in _texts(marked)]
     return _by_number(texts if shape == STRING else [F.parse_json(text).try_cast(shape) for text in texts], shape)

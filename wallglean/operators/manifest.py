@@ -12,7 +12,15 @@ from wallglean.functions.photos import is_absent, is_real_photo, parse_photo_lis
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
 from wallglean.operators.decoding import SchemaVersions, with_schema_hash
-from wallglean.operators.events import CREATE, drop_tombstones, envelope_problem, on_topic, raw_only_if, with_envelope
+from wallglean.operators.events import (
+    CREATE,
+    DECLARATION,
+    drop_tombstones,
+    envelope_problem,
+    on_topic,
+    raw_only_if,
+    with_envelope,
+)
 from wallglean.operators.keyed import computed_once
 from wallglean.operators.known_schemas import KNOWN_SCHEMA
 from wallglean.schemas import (
@@ -57,7 +65,7 @@ def check_inserts(records: DataFrame, topic: str = POSTS_TOPIC, operations: Sequ
     """
     untyped = struct_of(**dict.fromkeys(QUEUED_COLUMNS.names, STRING))
     parsed = with_envelope(
-        drop_tombstones(on_topic(records, topic)), struct_of(before=ANY_OBJECT, after=untyped, op=STRING), STRING
+        drop_tombstones(on_topic(records, topic)), struct_of(before=ANY_OBJECT, after=untyped, op=STRING), DECLARATION
     )
     is_wanted = F.col("envelope.payload.op").isin(*operations)
     text = F.when(is_wanted, F.col("envelope.payload.after.attachments"))

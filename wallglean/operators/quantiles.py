@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wallglean.operators.keyed import look_up
 from wallglean.operators.ordering import SumBefore, scan_in_order
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 # An estimate's rank is off by at most one part in this many.
 SKETCH_ACCURACY = 10_000

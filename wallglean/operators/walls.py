@@ -16,7 +16,7 @@ from wallglean.operators.normalise import original_field
 from wallglean.operators.ordering import Following, SumBefore, position, scan_in_order
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size
 from wallglean.schemas import POST_IDENTITY
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 
 def wall_order() -> list[Column]:

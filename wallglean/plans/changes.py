@@ -12,8 +12,8 @@ from wallglean.operators import changes, decoding, events, manifest
 from wallglean.operators.groups import group_labels
 from wallglean.reports import change_log, schema_history
 from wallglean.schemas import CHANGE_RECORDS, COORDINATES, INT, POSTS, STRING, pick, struct_of
+from wallglean.scratch import scratch_path
 from wallglean.sources.inputs import load, load_log, prepare_log
-from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
 
 
@@ -26,9 +26,9 @@ def cdc_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the posts as create events, and return the written records parsed back with their declared fields."""
     log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
     publish.publish_posts(load(spark, data_dir, "posts"), log)
-    records = prepare_log(log.read())
-    published = events.read_events(records, struct_of(after=POSTS, op=STRING), schema_history.ENVELOPE_SCHEMA)
-    declared = schema_history.after_fields(F.col("schema"))
+    schema = struct_of(fields=schema_history.ENVELOPE_FIELDS)
+    published = events.read_events(prepare_log(log.read()), struct_of(after=POSTS, op=STRING), schema)
+    declared = schema_history.after_fields(F.col("schema.fields"))
     wire_fields = F.transform(declared, lambda field: F.concat_ws(":", field["field"], field["type"]))
     return published.select("topic", "op", F.array_join(wire_fields, ",").alias("wire_fields"), "after.*")
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wallglean.jobs import dataset, fetch, ingest
 from wallglean.operators import images, manifest
 from wallglean.schemas import IMAGE_KEY, MANIFEST
+from wallglean.scratch import scratch_path, stage
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.inputs import load, load_pages
 from wallglean.sources.manifest_folder import ManifestFolder
-from wallglean.sources.scratch import scratch_path, stage
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wallglean.learning.from_images import learn_from_images
 from wallglean.learning.from_text import learn_from_text
 from wallglean.learning.likes import learn_likes
+from wallglean.scratch import scratch_path
 from wallglean.sources.inputs import load
-from wallglean.sources.scratch import scratch_path
 
 
 def learn_label_from_image(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from wallglean.jobs import ingest, maintenance, publish
 from wallglean.operators import stored_posts
 from wallglean.operators.groups import group_labels
 from wallglean.schemas import POST_IDENTITY, POSTS
+from wallglean.scratch import scratch_path
 from wallglean.sources.database import Database
 from wallglean.sources.inputs import load, load_pages
-from wallglean.sources.scratch import scratch_path
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 

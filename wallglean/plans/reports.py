@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wallglean.reports import collection, engagement, photos, reposts
+from wallglean.scratch import scratch_path
 from wallglean.sources.inputs import load, load_pages
-from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
 
 

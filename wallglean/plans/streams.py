@@ -8,11 +8,11 @@ from wallglean.jobs.decode import ManifestOutput
 from wallglean.jobs.image_collection import ImageCollection
 from wallglean.operators.stored_posts import REFRESHED
 from wallglean.schemas import COORDINATES, IMAGE_KEY, POST_IDENTITY
+from wallglean.scratch import scratch_path
 from wallglean.sources.broker import Subscription
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.inputs import load, watch_input
 from wallglean.sources.manifest_folder import ManifestFolder
-from wallglean.sources.scratch import scratch_path
 from wallglean.sources.tables import Table
 from wallglean.streaming.cursors import CurrentCursors
 from wallglean.streaming.images import stream_images

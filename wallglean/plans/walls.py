@@ -9,8 +9,8 @@ from wallglean.functions.photos import nearest_size, sequential_size
 from wallglean.functions.values import epoch_time
 from wallglean.jobs import bootstrap, sync
 from wallglean.operators import groups, normalise, pages, walls
+from wallglean.scratch import scratch_path
 from wallglean.sources.inputs import load, load_pages
-from wallglean.sources.scratch import scratch_path
 from wallglean.sources.store import Store
 
 

@@ -22,7 +22,7 @@ from wallglean.operators.keyed import latest
 from wallglean.operators.ordering import Previous, scan_in_order
 from wallglean.operators.quantiles import estimated_percentiles
 from wallglean.schemas import COORDINATES, LONG, STRING, struct_of
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 _OPERATION_COUNTS = {CREATE: "n_creates", UPDATE: "n_updates", DELETE: "n_deletes", SNAPSHOT_READ: "n_reads"}
 

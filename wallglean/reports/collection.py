@@ -13,8 +13,8 @@ from wallglean.operators.ordering import Following, SumBefore, scan_in_order
 from wallglean.operators.pages import classify_pages
 from wallglean.operators.quantiles import exact_percentile
 from wallglean.schemas import IMAGE_KEY, POST_IDENTITY
+from wallglean.scratch import stage
 from wallglean.sources.hosts import is_success
-from wallglean.sources.scratch import stage
 
 
 def funnel(

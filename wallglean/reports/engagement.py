@@ -13,7 +13,7 @@ from wallglean.operators.pages import page_items, parse_pages
 from wallglean.operators.quantiles import estimated_percentiles
 from wallglean.operators.stored_posts import latest_posts
 from wallglean.schemas import COUNTERS, RAW_POST, pick
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 _COUNT_COLUMNS = [f"{name}_count" for name in COUNTERS]
 

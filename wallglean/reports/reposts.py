@@ -11,7 +11,7 @@ from wallglean.operators.keyed import look_up, stack, within
 from wallglean.operators.normalise import original_field
 from wallglean.operators.ordering import SumBefore, scan_in_order
 from wallglean.operators.quantiles import exact_percentile
-from wallglean.sources.scratch import stage
+from wallglean.scratch import stage
 
 
 def sources(wall_posts: DataFrame) -> DataFrame:

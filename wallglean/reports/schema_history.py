@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from wallglean.functions.json_text import parse_json
-from wallglean.operators.events import DECLARED_FIELD, object_text, read_events
+from wallglean.operators.events import DECLARATION, DECLARED_FIELD, read_events
 from wallglean.operators.keyed import stack
 from wallglean.operators.known_schemas import KNOWN_SCHEMA, known_schema
 from wallglean.schemas import ANY_OBJECT, COORDINATES, DOUBLE, LONG, STRING, struct_of
 from wallglean.sources.tables import no_rows
-from wallglean.wire_types import SPARK_TYPES, declared_fields, leaves
+from wallglean.wire_types import SPARK_TYPES, declared_fields, leaves, read_declaration
 
 # Members of a value that describe the capture rather than the table.
 CAPTURE_MEMBERS = ("source", "transaction")
 
-ENVELOPE_SCHEMA = struct_of(fields=ArrayType(struct_of(DECLARED_FIELD, fields=ArrayType(DECLARED_FIELD))))
+# The fields that a value's schema declares, down to the columns of its images.
+ENVELOPE_FIELDS = ArrayType(struct_of(DECLARED_FIELD, fields=ArrayType(DECLARED_FIELD)))
 
 COLUMN_PROFILE = struct_of(
     table_name=STRING, column_name=STRING, spark_type=STRING, n_rows=LONG, n_filled=LONG, max_number=DOUBLE
@@ -31,15 +31,15 @@ def _field_named(fields: Column, name: Column | str) -> Column:
     return F.get(F.filter(fields, lambda field: field["field"] == name), 0)
 
 
-def after_fields(schema: Column) -> Column:
-    """The (field, type) pairs that a value schema of shape `ENVELOPE_SCHEMA` declares for its after image."""
-    after = _field_named(schema["fields"], "after")
+def after_fields(fields: Column) -> Column:
+    """The (field, type) pairs that `ENVELOPE_FIELDS` declare for the after image; null if there is none."""
+    after = _field_named(fields, "after")
     return F.when(after["type"] == "struct", F.coalesce(after["fields"], F.array()))
 
 
-def _described_leaves(side: str, schema: str) -> list[tuple[str, str | None, str]]:
+def _described_leaves(side: str, text: str | None) -> list[tuple[str, str | None, str]]:
     hidden = CAPTURE_MEMBERS if side == "value" else ()
-    fields = (field for field in declared_fields(json.loads(schema)) if field["field"] not in hidden)
+    fields = (field for field in declared_fields(read_declaration(text)) if field["field"] not in hidden)
     return [(path, wire, SPARK_TYPES.get(wire, STRING).simpleString()) for path, wire in dict.fromkeys(leaves(fields))]
 
 
@@ -49,8 +49,8 @@ def field_catalogue(records: DataFrame) -> DataFrame:
     Events are counted per distinct schema first, so the Python step that descends through nested structs sees each
     schema version once rather than each event.
     """
-    key_schema = object_text(parse_json(F.col("key"), struct_of(schema=STRING))["schema"])
-    events = read_events(records, ANY_OBJECT, STRING)
+    key_schema = parse_json(F.col("key"), struct_of(schema=DECLARATION))["schema"]
+    events = read_events(records, ANY_OBJECT, DECLARATION)
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     unknown = F.when(F.col(KNOWN_SCHEMA).isNull(), F.col("schema"))
     versions = (
@@ -59,14 +59,14 @@ def field_catalogue(records: DataFrame) -> DataFrame:
         .withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("produced_at")))
         .groupBy("topic", "key", KNOWN_SCHEMA, "value")
         .agg(F.count("*").alias("n_events"), *seen)
-        .withColumn("value", F.coalesce("value", known_schema(events)))
+        .withColumn("value", F.coalesce("value", known_schema(events, DECLARATION)))
         .unpivot(["topic", "n_events", "first_seen", "last_seen"], ["key", "value"], "side", "schema")
         .where(F.col("schema").isNotNull())
     )
     leaf = struct_of(field_path=STRING, wire_type=STRING, spark_type=STRING)
     describe = F.udf(_described_leaves, ArrayType(leaf), useArrow=True)
     return (
-        versions.select("*", F.inline(describe("side", "schema")))
+        versions.select("*", F.inline(describe("side", "schema.fields")))
         .groupBy("topic", "side", *leaf.names)
         .agg(F.sum("n_events").alias("n_events"), *seen)
     )
@@ -75,11 +75,11 @@ def field_catalogue(records: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame) -> DataFrame:
     """The columns added, removed or retyped from each schema version of a captured table to the next."""
     texts = (
-        read_events(records, ANY_OBJECT, STRING)
-        .groupBy("topic", "schema")
+        read_events(records, ANY_OBJECT, DECLARATION)
+        .groupBy("topic", "schema.fields")
         .agg(F.min(F.struct("produced_at", "log_partition", "log_offset")).alias("earliest"))
     )
-    columns = F.array_sort(F.array_distinct(after_fields(parse_json(F.col("schema"), ENVELOPE_SCHEMA))))
+    columns = F.array_sort(F.array_distinct(after_fields(parse_json(F.col("fields"), ENVELOPE_FIELDS))))
     versions = texts.groupBy("topic", columns.alias("new")).agg(F.min("earliest").alias("earliest")).dropna()
 
     # This window holds one row per time that a table was altered.

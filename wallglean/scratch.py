@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wallglean.folders import Folder
 from wallglean.session import is_single_process
-from wallglean.sources.folders import Folder
 
 _own_folders: dict[str, str] = {}
 

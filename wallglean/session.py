@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row may hold a whole page or image, and the default batch of 4,096 of those can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that remember every key hold more state than fits on the heap.

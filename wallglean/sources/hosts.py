@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallglean.functions.files import JPEG_END, JPEG_START, has_bytes, is_sound
 from wallglean.schemas import IMAGE_RESPONSES
+from wallglean.scratch import staged
 from wallglean.sources.http import Answer, Connection, RequestPolicy
-from wallglean.sources.scratch import staged
 from wallglean.sources.tables import Table, new_batch_name
 
 OK = 200
@@ -31,6 +31,8 @@ LINKS_PER_BATCH = 64
 
 
 class Hosts(Protocol):
+    """What the download jobs ask for images."""
+
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
         """Rows of `IMAGE_RESPONSES` that cover the distinct `links`. Reading them again sends no request."""
 

@@ -14,8 +14,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallglean.folders import Folder
 from wallglean.schemas import LONG, STRING, struct_of
-from wallglean.sources.folders import Folder
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

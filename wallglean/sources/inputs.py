@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wallglean import schemas
 from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
-from wallglean.sources.folders import Folder
 from wallglean.sources.tables import Table
 
 SCHEMAS = {
@@ -28,6 +27,10 @@ SCHEMAS = {
 # The usual size of a Parquet row group, which is the least that one task can be given to read.
 ROW_GROUP_BYTES = 128 << 20
 
+# Looking for a log's common schemas pays off from about this size on. The setting overrides it.
+SAMPLE_FROM_BYTES = 16 << 20
+SAMPLE_FROM_SETTING = "spark.wallglean.sampleSchemasFromBytes"
+
 # A log's common schemas are looked for in this many of its files, and there in this share of the records.
 SAMPLED_FILES = 8
 SAMPLED_SHARE = 0.02
@@ -59,20 +62,26 @@ def _files(scan: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in scan.inputFiles())
 
 
+def _size(scan: DataFrame) -> int:
+    """The planner's estimate: the bytes of the files, or a huge number for a source that cannot tell."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _spread(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread a scan of JSON documents over all cores if it has too few row groups to use even half of them.
 
     JSON compresses so well that one row group can hold minutes of parsing. A large input has row groups enough and
     is never shuffled for this.
     """
-    spark, files = documents.sparkSession, _files(documents)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * len(files) >= cores:
-        return documents
-    row_groups = sum(math.ceil(Folder(spark, file).size() / ROW_GROUP_BYTES) for file in files)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    row_groups = len(documents.inputFiles()) + _size(documents) // ROW_GROUP_BYTES
     return documents.repartition(cores, *keys) if 2 * row_groups < cores else documents
 
 
+def _is_worth_sampling(records: DataFrame) -> bool:
+    return _size(records) >= int(records.sparkSession.conf.get(SAMPLE_FROM_SETTING, str(SAMPLE_FROM_BYTES)))
+
+
 def prepare_pages(pages: DataFrame) -> DataFrame:
     """Make a scan of wall pages ready for parsing."""
     return _spread(pages, ["request_id"])
@@ -80,16 +89,19 @@ def prepare_pages(pages: DataFrame) -> DataFrame:
 
 def prepare_log(records: DataFrame) -> DataFrame:
     """Make a scan of change records ready for parsing. This reads a few of its Parquet files, however many it has."""
+    spread = _spread(records, schemas.COORDINATES)
     files = [file for file in _files(records) if file.endswith(".parquet")]
-    if not files:
-        return records
+    if not files or not _is_worth_sampling(records):
+        return spread
     spaced = files[:: math.ceil(len(files) / SAMPLED_FILES)]
     sample = records.sparkSession.read.schema(records.schema).parquet(*spaced).sample(SAMPLED_SHARE, seed=0)
-    return mark_known_schemas(_spread(records, schemas.COORDINATES), common_schemas(sample))
+    return mark_known_schemas(spread, common_schemas(sample))
 
 
 def prepare_batch(records: DataFrame) -> DataFrame:
     """Make a micro-batch of change records ready for parsing."""
+    if not _is_worth_sampling(records):
+        return records
     return mark_known_schemas(records, common_schemas(records.limit(SAMPLED_RECORDS)))
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wallglean.folders import Folder
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.schemas import MANIFEST
-from wallglean.sources.folders import Folder
 
 MANIFEST_FILES = "part*.parquet"
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wallglean.folders import Folder
 from wallglean.operators.keyed import without
 from wallglean.schemas import pick, struct_of
-from wallglean.sources.folders import Folder
 
 BASE_BATCH = "base"
 COMPACTED_SHARE = 0.2
@@ -45,6 +45,7 @@ class Table:
         self.folder = Folder(spark, path)
 
     def versions(self) -> list[str]:
+        """Names of the committed versions, oldest first."""
         return self.folder.names(_VERSIONS)
 
     def exists(self) -> bool:
@@ -139,6 +140,7 @@ class KeyedTable:
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
+        """One row per key."""
         return self.merge(self.table.read())
 
     def upsert(self, rows: DataFrame, batch: str) -> None:

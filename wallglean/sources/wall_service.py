@@ -28,6 +28,8 @@ GENTLE = RequestPolicy(requests_per_second=0.5, connections=1)
 
 
 class WallService(Protocol):
+    """What the crawler asks for pages."""
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """`PAGE_ANSWERS` for `PAGE_REQUESTS`. The requests are sent each time that the result is computed."""
 

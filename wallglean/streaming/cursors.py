@@ -44,4 +44,5 @@ class CurrentCursors:
         run_stream(state, publish_changes(self.cursors), "current_cursors", checkpoint, schedule)
 
     def read(self) -> DataFrame:
+        """Per domain: its cursor, its number of distinct writes, and the greatest id and time among them."""
         return self.cursors.read()

@@ -11,8 +11,8 @@ from wallglean.jobs.decode import ManifestOutput
 from wallglean.operators.events import CREATE
 from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import INT, LONG, STRING, struct_of
+from wallglean.scratch import cached
 from wallglean.sources.inputs import prepare_batch
-from wallglean.sources.scratch import cached
 from wallglean.sources.tables import Table
 from wallglean.streaming.runner import Schedule, run_stream
 

@@ -12,8 +12,8 @@ from wallglean.operators.events import CREATE, with_operation
 from wallglean.operators.keyed import latest, stack, within
 from wallglean.operators.ordering import LeastBefore, scan_in_order
 from wallglean.schemas import COORDINATES, IMAGE_RESPONSES, LONG, MANIFEST_ROWS, STRING, TIMESTAMP, pick, struct_of
+from wallglean.scratch import cached
 from wallglean.sources.hosts import is_success
-from wallglean.sources.scratch import cached
 from wallglean.sources.tables import KeyedTable, Table
 from wallglean.streaming.runner import Schedule, drop_repeats, publish_changes, run_stream
 
@@ -63,6 +63,7 @@ class TopicThroughput:
         run_stream(counts, publish_changes(self.counts), "topic_throughput", checkpoint, schedule)
 
     def read(self) -> DataFrame:
+        """The newest counts of every topic and window."""
         return self.counts.read()
 
 
@@ -110,6 +111,7 @@ class FetchLatency:
         run_stream(arrivals, self._match, "fetch_latency", checkpoint, schedule)
 
     def read(self) -> DataFrame:
+        """Each request with `fetched_at`, `latency_ms` and `in_time`."""
         waited = F.unix_micros("fetched_at") - F.unix_micros("written_at")
         return self.requests.read().withColumns({"latency_ms": F.floor(waited / 1000), "in_time": waited.isNotNull()})
 

@@ -7,8 +7,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.sources.folders import Folder
-from wallglean.sources.scratch import scratch_path
+from wallglean.folders import Folder
+from wallglean.scratch import scratch_path
 
 
 def deliveries(rows: DataFrame, count: int = 3, together: Sequence[str] = ()) -> Iterator[str]:

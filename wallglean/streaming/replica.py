@@ -10,8 +10,8 @@ from wallglean.operators.changes import check_changes, last_changes, usable_chan
 from wallglean.operators.events import DELETE, REJECTED_RECORDS, rejected_records
 from wallglean.operators.keyed import stack
 from wallglean.schemas import INT, LONG, POSTS, STRING, struct_of
+from wallglean.scratch import cached
 from wallglean.sources.inputs import prepare_batch
-from wallglean.sources.scratch import cached
 from wallglean.sources.tables import KeyedTable, Table, no_rows
 from wallglean.streaming.runner import Schedule, run_stream
 

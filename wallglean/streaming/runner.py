@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wallglean.sources.scratch import cached
+from wallglean.scratch import cached
 from wallglean.sources.tables import KeyedTable
 
 # Takes the rows of one micro-batch and a name for it. A replayed batch comes with the same name.

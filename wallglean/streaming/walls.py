@@ -18,7 +18,7 @@ from wallglean.operators.pages import (
     without_good_bodies,
 )
 from wallglean.schemas import BOOLEAN, INT, LONG, POST_IDENTITY, POSTS, STRING, TIMESTAMP, pick, struct_of
-from wallglean.sources.scratch import cached
+from wallglean.scratch import cached
 from wallglean.sources.tables import KeyedTable, Table
 from wallglean.streaming.runner import Schedule, run_stream
 
@@ -65,6 +65,7 @@ class CurrentPosts:
         run_stream(parsed, self._merge, "current_posts", checkpoint, schedule)
 
     def read(self) -> DataFrame:
+        """Each post as last seen, with `first_seen`, `last_seen` and `n_sightings`."""
         return self.posts.read()
 
     def _merge(self, parsed: DataFrame, batch: str) -> None:
@@ -113,6 +114,7 @@ class CrawlVisits:
         run_stream(requests, self._merge, "crawl_visits", checkpoint, schedule)
 
     def read(self) -> DataFrame:
+        """Every visit so far, including those that may still go on."""
         return self.visits.read()
 
     def _merge(self, requests: DataFrame, batch: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql.types import DataType, FloatType, ShortType, StructField, StructType
@@ -28,6 +29,14 @@ class SchemaConflict(ValueError):
     """Two schema versions give one column types that do not widen to each other."""
 
 
+def read_declaration(fields: str | None) -> dict:
+    """A struct declaration from the JSON text of its list of fields. Any other text declares nothing."""
+    try:
+        return {"type": "struct", "fields": json.loads(fields or "[]")}
+    except ValueError:
+        return {"type": "struct"}
+
+
 def declared_fields(declaration: dict) -> list[dict]:
     """The named fields of a struct declaration. Schemas come with the data, so anything else in it is skipped."""
     fields = declaration.get("fields")
@@ -44,6 +53,7 @@ def spark_type(declaration: dict) -> DataType:
 
 
 def struct_type(declaration: dict) -> StructType:
+    """The Spark type of a declared struct."""
     return StructType([StructField(field["field"], spark_type(field)) for field in declared_fields(declaration)])
 
 
