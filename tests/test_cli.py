@@ -1,15 +1,33 @@
 """The command line, stage by stage. The broken file here is made up for the test."""
 
 import json
+import os
 
 import pytest
 
-from tests.builders import files_under, jpeg, link, page, photo, post, response, stored, values, write_tables
+from tests.builders import (
+    at,
+    files_under,
+    jpeg,
+    link,
+    page,
+    photo,
+    post,
+    queued,
+    response,
+    stored,
+    values,
+    write_file,
+    write_tables,
+)
 from wallglean.cli import COMMANDS, build_parser, main
 from wallglean.sources.database import Database
+from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
+from wallglean.streaming.monitoring import FetchLatency
 from wallglean.streaming.replica import PostsReplica
+from wallglean.streaming.walls import CrawlVisits
 
 WALL = [post(2, attachments=[photo(20, (604, 1100))]), post(1, attachments=[photo(10)])]
 IMAGES = {"photo_2/img_10.jpg": jpeg(link(10)), "photo_2/img_20.jpg": jpeg(link(20))}
@@ -54,6 +72,36 @@ def test_from_walls_to_images_in_batches(spark, run, tmp_path):
     assert files_under(tmp_path / "out" / "images") == IMAGES
 
 
+def test_upkeep_of_a_collection_made_in_single_mode(spark, run, tmp_path):
+    run("init --store @/store --groups @/groups.jsonl")
+    run("ingest --store @/store --pages @/wall_pages.parquet --images @/single --recorded @/image_responses.parquet")
+    run("merge-images --images @/single --output @/out")
+    assert files_under(tmp_path / "out" / "images") == IMAGES
+    for _ in range(2):
+        run("reconcile --store @/store --manifest @/manifest")
+    assert values(ManifestFolder(spark, f"{tmp_path}/manifest").read(), "id") == [10, 20]
+    run("audit --images @/out/images --manifest @/manifest --output @/audit")
+    assert values(Table(spark, f"{tmp_path}/audit").read(), "verdict", "queued") == [("sound", True)] * 2
+    run("catalogue --images @/out/images --manifest @/manifest --store @/store --output @/catalogue")
+    assert dict(values(Table(spark, f"{tmp_path}/catalogue").read(), "path", "content")) == IMAGES
+
+
+def test_a_crawl_of_an_unreachable_service_is_archived_and_tracked(spark, run, tmp_path):
+    (tmp_path / "token").write_text("made-up-for-the-test")
+    run("set-groups --store @/store --groups @/groups.jsonl")
+    run("crawl --store @/store --endpoint nowhere --token-file @/token --attempts 1")
+    run("track-visits --pages @/store/wall_pages --output @/visits --drain")
+    assert values(CrawlVisits(spark, f"{tmp_path}/visits").read(), "domain", "n_requests", "n_failed") == [("a", 1, 1)]
+
+
+def test_latency_counts_from_the_time_of_the_manifest_file(spark, run, tmp_path):
+    manifest = write_file(tmp_path / "manifest" / "part-0.parquet", "manifest_rows", [queued(1, 10, written_at=None)])
+    os.utime(manifest, (0, at(-2).timestamp()))
+    write_file(tmp_path / "responses" / "part-0.parquet", "image_responses", [response(link(10))])
+    run("track-latency --manifest @/manifest --responses @/responses --output @/latency --drain")
+    assert values(FetchLatency(spark, f"{tmp_path}/latency").read(), "latency_ms") == [2000]
+
+
 def test_all_stages_at_once_with_the_older_size_policy(run, tmp_path):
     inputs = "--pages @/wall_pages.parquet --groups @/groups.jsonl --recorded @/image_responses.parquet"
     run(f"dataset {inputs} --output @/out --size-policy sequential")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import files_under, frame, group, values
 from wallglean import scratch
-from wallglean.jobs.bootstrap import bootstrap
+from wallglean.jobs.bootstrap import bootstrap, import_tables, replace_groups
 from wallglean.operators.keyed import latest
 from wallglean.schemas import LONG, POSTS, STRING, struct_of
 from wallglean.sources.tables import KeyedTable, Table
@@ -99,6 +99,14 @@ def test_bootstrap_refuses_a_group_without_a_domain(spark, tmp_path):
     assert files_under(tmp_path) == {}
 
 
+def test_groups_keep_their_cursors_when_the_list_is_replaced(spark, tmp_path):
+    before = [group("a", offset=9, timestamp=7, allow=False), group("dropped")]
+    store = import_tables(spark, str(tmp_path), frame(spark, "wall_groups", before))
+    after = replace_groups(store, frame(spark, "wall_groups", [group("a", "painting"), group("new", offset=5)]))
+    rows = values(after, "domain", "type", "saved_offset", "last_post_timestamp")
+    assert rows == [("a", "painting", 9, 7), ("new", "photo", 0, None)]
+
+
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(pairs, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     (tmp_path / "foreign").write_text("not ours")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
-from wallglean.cli import analysis, changes, images, walls
+from wallglean.cli import analysis, changes, images, tracking, walls
 from wallglean.session import build_session
 
-COMMANDS = [*walls.COMMANDS, *changes.COMMANDS, *images.COMMANDS, *analysis.COMMANDS]
+COMMANDS = [*walls.COMMANDS, *changes.COMMANDS, *images.COMMANDS, *tracking.COMMANDS, *analysis.COMMANDS]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -23,4 +24,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that `argv`, by default the process's own arguments, names."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wallglean").setLevel(logging.INFO)
     arguments.run(build_session(f"wallglean {arguments.command}", arguments.master), arguments)

@@ -47,9 +47,10 @@ COMMANDS = [
     Command(
         query,
         [
-            option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+            option("name", "one of the queries below", choices=sorted(named_queries()), metavar="name"),
             required("--data", "folder with one <table>.parquet per table"),
             option("--output", "new folder for the whole result; without it, the first rows are shown"),
         ],
+        epilog="\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in named_queries().items()),
     ),
 ]

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallglean.cli.options import SCHEDULE, STORE, Command, one_of, option, required, schedule_of
+from wallglean.cli.options import OUTPUT, SCHEDULE, STORE, Command, checkpoint_of, one_of, option, required, schedule_of
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.jobs.decode import ManifestOutput, build_manifest, route_tables
 from wallglean.jobs.publish import publish_table
@@ -29,7 +29,6 @@ def _start_position(text: str) -> str | datetime:
 
 
 LOG = required("--log", "the change log")
-OUTPUT = required("--output", "root folder of the job's output")
 TOPIC = option("--topic", "topic of the posts table", default=POSTS_TOPIC)
 OPERATIONS = option(
     "--operations", "which events queue photos", nargs="+", choices=[CREATE, SNAPSHOT_READ, UPDATE], default=[CREATE]
@@ -61,8 +60,8 @@ def manifest(spark: SparkSession, arguments: Namespace) -> None:
 
 def decode(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the download manifest growing from the change stream."""
-    output, checkpoint = ManifestOutput(spark, arguments.output, arguments.topic), f"{arguments.output}/checkpoint"
-    stream_manifest(_subscribe(spark, arguments), output, checkpoint, schedule_of(arguments), arguments.operations)
+    records, output = _subscribe(spark, arguments), ManifestOutput(spark, arguments.output, arguments.topic)
+    stream_manifest(records, output, checkpoint_of(arguments), schedule_of(arguments), arguments.operations)
 
 
 def route(spark: SparkSession, arguments: Namespace) -> None:
@@ -75,7 +74,7 @@ def replicate(spark: SparkSession, arguments: Namespace) -> None:
     replica = PostsReplica(spark, arguments.output, arguments.topic)
     if arguments.snapshot:
         replica.load_snapshot(read_input(spark, arguments.snapshot, "posts"))
-    replica.follow(_subscribe(spark, arguments), f"{arguments.output}/checkpoint", schedule_of(arguments))
+    replica.follow(_subscribe(spark, arguments), checkpoint_of(arguments), schedule_of(arguments))
 
 
 COMMANDS = [

@@ -1,4 +1,4 @@
-"""Subcommands that fill the image store, which is the folder `images` under `--output`."""
+"""Subcommands that fill and look after the image store. Those that fill it use the folder `images` under `--output`."""
 
 from __future__ import annotations
 
@@ -6,20 +6,35 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from wallglean.cli.options import HOSTS, SCHEDULE, SIZE_POLICY, Command, hosts_of, option, required, schedule_of
+from wallglean.cli.options import (
+    HOSTS,
+    OUTPUT,
+    SCHEDULE,
+    SIZE_POLICY,
+    STORE,
+    Command,
+    checkpoint_of,
+    hosts_of,
+    option,
+    required,
+    schedule_of,
+)
 from wallglean.functions.photos import SIZE_POLICIES
 from wallglean.jobs.dataset import Dataset, build_dataset
-from wallglean.jobs.fetch import fetch_images, resume_fetch
+from wallglean.jobs.decode import queue_missed_photos
+from wallglean.jobs.fetch import fetch_images, merge_layouts, resume_fetch
 from wallglean.jobs.image_collection import ImageCollection
+from wallglean.operators import images as image_files
 from wallglean.schemas import MANIFEST
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.inputs import prepare_pages, read_input
 from wallglean.sources.manifest_folder import ManifestFolder
+from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 from wallglean.streaming.images import stream_images
 
 MANIFEST_PATH = required("--manifest", "the download manifest")
-OUTPUT = required("--output", "root folder of the images and of the job's records")
+IMAGES = required("--images", "an image store")
 
 
 def fetch(spark: SparkSession, arguments: Namespace) -> None:
@@ -42,7 +57,7 @@ def download(spark: SparkSession, arguments: Namespace) -> None:
     root = arguments.output
     manifest = ManifestFolder(spark, arguments.manifest).watch(arguments.files_per_batch, arguments.archive_to)
     hosts, collection = hosts_of(spark, arguments, root), ImageCollection(spark, root)
-    stream_images(manifest, hosts, collection, f"{root}/checkpoint", schedule_of(arguments))
+    stream_images(manifest, hosts, collection, checkpoint_of(arguments), schedule_of(arguments))
 
 
 def dataset(spark: SparkSession, arguments: Namespace) -> None:
@@ -56,6 +71,32 @@ def dataset(spark: SparkSession, arguments: Namespace) -> None:
     )
 
 
+def reconcile(spark: SparkSession, arguments: Namespace) -> None:
+    """Queue the photos of stored posts that the manifest lacks, and count the other disagreements."""
+    manifest, posts = ManifestFolder(spark, arguments.manifest), Store(spark, arguments.store).posts.read()
+    queue_missed_photos(posts, manifest.read(), manifest).groupBy("problem").count().show()
+
+
+def audit(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a verdict on the name and content of every stored file."""
+    files, manifest = ImageStore(spark, arguments.images).read(), read_input(spark, arguments.manifest, "manifest_rows")
+    verdicts = Table(spark, arguments.output).replace(image_files.audit_files(files, manifest))
+    verdicts.groupBy("layout", "verdict", "queued").count().show()
+
+
+def merge_images(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy the files of single mode and of the downloader into a new store with one folder per label."""
+    root, files = arguments.output, ImageStore(spark, arguments.images).read()
+    merge_layouts(files, ImageStore(spark, f"{root}/images"), Table(spark, f"{root}/left_behind"))
+
+
+def catalogue(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the dataset as one table of images, labels and the posts that they came from."""
+    files, manifest = ImageStore(spark, arguments.images).read(), read_input(spark, arguments.manifest, "manifest_rows")
+    posts = Store(spark, arguments.store).posts.read()
+    Table(spark, arguments.output).replace(image_files.catalogue(files, manifest, posts))
+
+
 COMMANDS = [
     Command(fetch, [MANIFEST_PATH, OUTPUT, *HOSTS]),
     Command(repair, [MANIFEST_PATH, OUTPUT, *HOSTS]),
@@ -64,4 +105,8 @@ COMMANDS = [
         dataset,
         [required("--pages", "archive of wall pages"), required("--groups", "the groups"), OUTPUT, SIZE_POLICY, *HOSTS],
     ),
+    Command(reconcile, [STORE, MANIFEST_PATH]),
+    Command(audit, [IMAGES, MANIFEST_PATH, OUTPUT]),
+    Command(merge_images, [IMAGES, OUTPUT]),
+    Command(catalogue, [IMAGES, MANIFEST_PATH, STORE, OUTPUT]),
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -29,13 +29,15 @@ class Command:
 
     run: Callable[[SparkSession, Namespace], None]
     options: Sequence[Option]
+    epilog: str | None = None
 
     @property
     def name(self) -> str:
         return self.run.__name__.replace("_", "-")
 
     def add_to(self, subparsers) -> None:
-        parser = subparsers.add_parser(self.name, help=self.run.__doc__, description=self.run.__doc__)
+        texts = {"help": self.run.__doc__, "description": self.run.__doc__, "epilog": self.epilog}
+        parser = subparsers.add_parser(self.name, formatter_class=RawDescriptionHelpFormatter, **texts)
         parser.set_defaults(run=self.run)
         for add in self.options:
             add(parser)
@@ -62,6 +64,7 @@ def one_of(*alternatives: Option) -> Option:
 
 
 STORE = required("--store", "root folder of the groups and posts tables")
+OUTPUT = required("--output", "root folder of the job's output")
 PAGE_SIZE = option("--page-size", "posts per page, at most 100", type=int, default=DEFAULT_PAGE_SIZE)
 SIZE_POLICY = option("--size-policy", "how a photo's rendition is chosen", choices=SIZE_POLICIES, default="nearest")
 
@@ -103,6 +106,11 @@ def database_of(arguments: Namespace) -> Database:
     return Database(arguments.url, pairs(lines), arguments.connections)
 
 
+def checkpoint_of(arguments: Namespace) -> str:
+    """Where a stream saves its progress: beside its output, under the name of its command."""
+    return f"{arguments.output}/checkpoints/{arguments.command}"
+
+
 def schedule_of(arguments: Namespace) -> Schedule:
     return Schedule(arguments.interval, arguments.time_limit, arguments.drain)
 

@@ -10,7 +10,7 @@ from wallglean.cli import options
 from wallglean.cli.options import PAGE_SIZE, SIZE_POLICY, STORE, Command, option, required
 from wallglean.functions.photos import SIZE_POLICIES
 from wallglean.jobs import maintenance
-from wallglean.jobs.bootstrap import bootstrap, import_tables
+from wallglean.jobs.bootstrap import bootstrap, import_tables, replace_groups
 from wallglean.jobs.crawl import crawl_walls
 from wallglean.jobs.ingest import ingest_archive, ingest_with_images
 from wallglean.jobs.publish import export_posts
@@ -29,6 +29,11 @@ def init(spark: SparkSession, arguments: Namespace) -> None:
     bootstrap(spark, arguments.store, read_input(spark, arguments.groups, "wall_groups"))
 
 
+def set_groups(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the list of groups, keeping the cursors of those that stay."""
+    replace_groups(Store(spark, arguments.store), read_input(spark, arguments.groups, "wall_groups"))
+
+
 def import_database(spark: SparkSession, arguments: Namespace) -> None:
     """Start a store from a database's groups and posts, keeping cursors and row numbers."""
     database = options.database_of(arguments)
@@ -106,6 +111,7 @@ def migrate(spark: SparkSession, arguments: Namespace) -> None:
 
 COMMANDS = [
     Command(init, [STORE, required("--groups", "the starting groups")]),
+    Command(set_groups, [STORE, required("--groups", "the whole new list of groups")]),
     Command(import_database, [STORE, *options.DATABASE]),
     Command(export_database, [STORE, *options.DATABASE]),
     Command(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path on a Hadoop file system. A path without a scheme lies on the cluster's default one."""
@@ -75,4 +78,5 @@ class Folder:
             if not keep_empty and self.spark.read.schema(rows.schema).parquet(files).isEmpty():
                 return False
             draft.move(name, self, name)
-            return True
+        logger.info("committed %s/%s", self.uri, name)
+        return True

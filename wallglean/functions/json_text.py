@@ -31,7 +31,12 @@ def parse_json(text: Column, shape: DataType, *, single_quotes: bool = False) ->
         F.from_json(framed, frame_type, options),
         lambda fast: F.when(fast["complaint"].isNull(), fast).otherwise(untyped.try_cast(frame_type)),
     )
-    return let(frame, lambda read: F.when(read["complete"] & (F.size(read["values"]) == 1), F.get(read["values"], 0)))
+    return let(frame, _only_value)
+
+
+def _only_value(frame: Column) -> Column:
+    is_sound = frame["complete"] & frame["complaint"].isNull()
+    return F.when(is_sound & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
 
 
 def _with_text_leaves(shape: DataType) -> DataType:

@@ -13,12 +13,12 @@ from wallglean.functions.topics import CAPTURED_PREFIX, POSTS_TOPIC
 from wallglean.operators.changes import apply_changes, check_changes, usable_changes
 from wallglean.operators.decoding import UNTYPED_IMAGE, SchemaVersions, with_schema_hash
 from wallglean.operators.events import CREATE, DECLARATION, REJECTED_RECORDS, read_events, rejected_records
-from wallglean.operators.manifest import check_inserts, manifest_of_inserts
+from wallglean.operators.manifest import catch_up_manifest, check_inserts, manifest_of_inserts, reconcile
 from wallglean.schemas import COORDINATES, struct_of
 from wallglean.scratch import stage
 from wallglean.sources.inputs import prepare_log, read_input
 from wallglean.sources.manifest_folder import ManifestFolder
-from wallglean.sources.tables import Table
+from wallglean.sources.tables import Table, new_batch_name
 
 
 class ManifestOutput:
@@ -52,6 +52,13 @@ def build_manifest(
     return destination.manifest.read()
 
 
+def queue_missed_photos(posts: DataFrame, queued: DataFrame, destination: ManifestFolder) -> DataFrame:
+    """Append to `destination` the photos of `posts` that the manifest `queued` lacks, and return every disagreement."""
+    problems = stage(reconcile(posts, queued))
+    destination.append(catch_up_manifest(problems), new_batch_name())
+    return problems.drop("domain", "timestamp")
+
+
 def quarantine_records(records: DataFrame, rejects: Table, topic: str = POSTS_TOPIC) -> None:
     """Add to `rejects` the records that the manifest job cannot use, with raw key, raw value and reason."""
     rejects.append_missing(rejected_records(check_inserts(records, topic)), COORDINATES)

@@ -90,6 +90,12 @@ def set_cursors(groups: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
+def relisted(groups: DataFrame, listings: DataFrame) -> DataFrame:
+    """`listings` as the successor of `groups`: a domain keeps its cursor, also while paused, and a new one has none."""
+    cursors = groups.groupBy("domain").agg(*(F.min(field).alias(field) for field in CURSOR_WRITES))
+    return set_cursors(as_new_groups(listings), cursors)
+
+
 def written_cursors(writes: DataFrame) -> DataFrame:
     """Per domain, the cursor that a log of writes leaves: the last write wins, for each field on its own."""
     return writes.groupBy("domain").agg(*last_written())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallglean.jobs import dataset, fetch, ingest
+from wallglean.jobs import dataset, decode, fetch, ingest
 from wallglean.operators import images, manifest
 from wallglean.schemas import IMAGE_KEY, MANIFEST
-from wallglean.scratch import scratch_path, stage
+from wallglean.scratch import scratch_path
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.inputs import load, load_pages
@@ -37,9 +37,8 @@ def manifest_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the manifest and the posts disagree. The photos that it missed are written as a catch-up manifest."""
-    problems = stage(manifest.reconcile(load(spark, data_dir, "posts"), load(spark, data_dir, "manifest_rows")))
-    ManifestFolder(spark, scratch_path(spark, "manifest")).append(manifest.catch_up_manifest(problems), "catch-up")
-    return problems.drop("domain", "timestamp")
+    catch_up = ManifestFolder(spark, scratch_path(spark, "manifest"))
+    return decode.queue_missed_photos(load(spark, data_dir, "posts"), load(spark, data_dir, "manifest_rows"), catch_up)
 
 
 def image_fetch_store(spark: SparkSession, data_dir: str) -> DataFrame:

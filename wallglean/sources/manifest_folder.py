@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wallglean.folders import Folder
 from wallglean.functions.topics import POSTS_TOPIC
@@ -56,3 +57,8 @@ class ManifestFolder:
         if archive_to:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_to)
         return reader.parquet(f"{self.folder.uri}/{MANIFEST_FILES}")
+
+
+def with_write_times(manifest: DataFrame) -> DataFrame:
+    """A scan or stream of manifest files in which rows that have no `written_at` take the time of their file."""
+    return manifest.withColumn("written_at", F.coalesce("written_at", "_metadata.file_modification_time"))
