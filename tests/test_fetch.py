@@ -99,7 +99,7 @@ def test_resuming_asks_only_for_what_is_missing_or_broken(spark, images, stored_
     manifest = frame(spark, "manifest_rows", (queued(1, photo_id) for photo_id in (1, 2, 3, 4)))
     retries = Table(spark, f"{tmp_path}/retries", MANIFEST)
     for actions in (["skipped", "repaired", "fetched", "failed"], ["skipped", "skipped", "skipped", "failed"]):
-        outcome = resume_fetch(manifest, images.read(), hosts, images, retries)
+        outcome = resume_fetch(manifest, images.files_of(manifest), hosts, images, retries)
         assert values(outcome, "id", "action") == list(enumerate(actions, 1))
     assert stored_files() == {f"photo_2/img_{n}.jpg": jpeg(mark) for n, mark in ((1, "kept"), (2, 2), (3, 3))}
     assert values(retries.read(), "id") == [4]

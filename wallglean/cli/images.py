@@ -48,7 +48,7 @@ def repair(spark: SparkSession, arguments: Namespace) -> None:
     """Download those of a manifest's images that the store lacks or holds broken."""
     root, manifest = arguments.output, read_input(spark, arguments.manifest, "manifest_rows")
     images, retries = ImageStore(spark, f"{root}/images"), Table(spark, f"{root}/retries", MANIFEST)
-    outcome = resume_fetch(manifest, images.read(), hosts_of(spark, arguments, root), images, retries)
+    outcome = resume_fetch(manifest, images.files_of(manifest), hosts_of(spark, arguments, root), images, retries)
     outcome.groupBy("action").count().show()
 
 
@@ -92,8 +92,8 @@ def merge_images(spark: SparkSession, arguments: Namespace) -> None:
 
 def catalogue(spark: SparkSession, arguments: Namespace) -> None:
     """Write the dataset as one table of images, labels and the posts that they came from."""
-    files, manifest = ImageStore(spark, arguments.images).read(), read_input(spark, arguments.manifest, "manifest_rows")
-    posts = Store(spark, arguments.store).posts.read()
+    manifest = read_input(spark, arguments.manifest, "manifest_rows")
+    files, posts = ImageStore(spark, arguments.images).files_of(manifest), Store(spark, arguments.store).posts.read()
     Table(spark, arguments.output).replace(image_files.catalogue(files, manifest, posts))
 
 

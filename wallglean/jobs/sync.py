@@ -71,7 +71,7 @@ def sync_walls(
     """For every allowed group, catch up on its new posts and backfill one page of older ones."""
     check_page_size(page_size)
     walls, plan = _walls_and_plan(store, wall_posts)
-    return commit_sync(store, plan, taken_posts(walls, plan, page_size), wall_posts, size_policy)
+    return commit_sync(store, plan, stage(taken_posts(walls, plan, page_size)), wall_posts, size_policy)
 
 
 def backfill_walls(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from wallglean.functions.values import zero_if_null
+from wallglean.functions.values import is_true, zero_if_null
 from wallglean.operators.keyed import look_up
 
 SLICES_PER_PARTITION = 4
@@ -124,7 +124,7 @@ def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     key = F.struct(*keys.columns)
     cuts = _sample_cuts(keys)
     is_cut = F.col("_group").isin(sorted({cut["_group"] for cut in cuts}))
-    sliced = keyed.withColumn("_slice", F.when(is_cut, _cuts_up_to(key, cuts, keys.schema)).otherwise(0))
+    sliced = _with_slices(keyed, is_cut, cuts, keys.schema)
 
     # Only a group that is cut has rows here, one per slice, so the table's size follows `MAX_SLICES` and not the data.
     across = Window.partitionBy(*by, "_group").orderBy("_slice")
@@ -164,12 +164,15 @@ def _sample_cuts(keys: DataFrame) -> list[Row]:
     return sorted(cuts.collect())
 
 
-def _cuts_up_to(key: Column, cuts: Sequence[Row], key_type: StructType) -> Column:
-    """How many of the ordered `cuts` are at or below `key`, by binary search in a constant array."""
-    points = F.from_json(F.lit(f"[{','.join(cut['json'] for cut in cuts)}]"), ArrayType(key_type))
-    steps = [1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(points, found + step - 1) <= key, found + step).otherwise(found),
-    )
+def _with_slices(keyed: DataFrame, is_cut: Column, cuts: Sequence[Row], key_type: StructType) -> DataFrame:
+    """Add `_slice`: how many of the ordered `cuts` are at or below a row's key; null in a group that is not cut.
+
+    This is a binary search that finds one bit of that number per step, among the cuts which that step can meet.
+    """
+    found, key = F.col("_slice"), F.struct(*key_type.names)
+    sliced = keyed.withColumn("_slice", F.when(is_cut, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        texts = ",".join(cut["json"] for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{texts}]"), ArrayType(key_type)), found)
+        sliced = sliced.withColumn("_slice", found * 2 + is_true(pivot <= key).cast("int"))
+    return sliced

@@ -21,6 +21,7 @@ from wallglean.operators.keyed import latest, look_up, stack
 from wallglean.operators.normalise import choose_photos, flatten_scalars, original_field, take_role, with_photo_text
 from wallglean.operators.walls import newest_date, on_page, unstored_posts
 from wallglean.schemas import POST_IDENTITY, POSTS
+from wallglean.scratch import stage
 
 
 def outlines(posts: DataFrame, *keep: str) -> DataFrame:
@@ -51,7 +52,7 @@ def plan_sync(walls: DataFrame, cursors: DataFrame, stored: DataFrame) -> DataFr
     that are not stored, `head_date` is the later date of the top two posts, and `backfill_from` is the moved offset.
     """
     started = cursors.where(has_started())
-    tops = (
+    tops = stage(
         look_up(walls, started, ["domain"])
         .groupBy(*cursors.columns)
         .agg(

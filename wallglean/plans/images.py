@@ -10,14 +10,14 @@ from wallglean.schemas import IMAGE_KEY, MANIFEST
 from wallglean.scratch import scratch_path
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.inputs import load, load_pages
+from wallglean.sources.inputs import load, load_files, load_pages, load_responses
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 
 
 def _recorded_hosts(spark: SparkSession, data_dir: str) -> RecordedHosts:
-    return RecordedHosts(load(spark, data_dir, "image_responses"))
+    return RecordedHosts(load_responses(spark, data_dir))
 
 
 def _new_image_store(spark: SparkSession) -> ImageStore:
@@ -71,7 +71,7 @@ def image_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_store_merge_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the files of single mode and of the downloader into a new store with one folder per label."""
     left_behind = Table(spark, scratch_path(spark, "left-behind"))
-    copied = fetch.merge_layouts(load(spark, data_dir, "image_files"), _new_image_store(spark), left_behind)
+    copied = fetch.merge_layouts(load_files(spark, data_dir), _new_image_store(spark), left_behind)
     return copied.select(*IMAGE_KEY, "path", "source_path", "n_sources", "md5")
 
 

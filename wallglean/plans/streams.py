@@ -11,7 +11,7 @@ from wallglean.schemas import COORDINATES, IMAGE_KEY, POST_IDENTITY
 from wallglean.scratch import scratch_path
 from wallglean.sources.broker import Subscription
 from wallglean.sources.hosts import RecordedHosts
-from wallglean.sources.inputs import load, watch_input
+from wallglean.sources.inputs import load, load_responses, watch_input
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.tables import Table
 from wallglean.streaming.cursors import CurrentCursors
@@ -49,7 +49,7 @@ def cdc_broker_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_fetch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image store that grows from a watched manifest folder."""
     root = scratch_path(spark, "downloader")
-    collection, hosts = ImageCollection(spark, root), RecordedHosts(load(spark, data_dir, "image_responses"))
+    collection, hosts = ImageCollection(spark, root), RecordedHosts(load_responses(spark, data_dir))
     for inbox in deliveries(load(spark, data_dir, "manifest_rows")):
         stream_images(ManifestFolder(spark, inbox).watch(), hosts, collection, f"{root}/checkpoint", DRAIN)
     return collection.stored_images().select("path", *IMAGE_KEY, "n_bytes", "md5")
@@ -59,7 +59,7 @@ def stream_cdc_to_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image store that grows from the change stream, through two streams joined by the manifest folder."""
     root = scratch_path(spark, "collector")
     output = ManifestOutput(spark, f"{root}/manifest")
-    collection, hosts = ImageCollection(spark, root), RecordedHosts(load(spark, data_dir, "image_responses"))
+    collection, hosts = ImageCollection(spark, root), RecordedHosts(load_responses(spark, data_dir))
     for inbox in deliveries(load(spark, data_dir, "change_records")):
         stream_manifest(Subscription().from_folder(spark, inbox), output, f"{root}/checkpoints/manifest", DRAIN)
         stream_images(output.manifest.watch(), hosts, collection, f"{root}/checkpoints/images", DRAIN)

@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from urllib.parse import quote
 
@@ -13,13 +14,19 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallglean.folders import Folder
-from wallglean.schemas import LONG, STRING, struct_of
+from wallglean.functions.files import image_path, is_safe_label
+from wallglean.schemas import IMAGE_FILES, LONG, STRING, pick, struct_of
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# A worker hands its files over after this many, which bounds the bytes that it holds.
+FILES_PER_BATCH = 256
+
+_FILES = pick(IMAGE_FILES, "path", "content")
 _DESCRIPTION = struct_of(n_bytes=LONG, md5=STRING)
 
 
@@ -59,8 +66,16 @@ class ImageStore:
         """Add `n_bytes` and `md5` of the file at each `path`, without listing any folder."""
         return paths.mapInArrow(partial(_describe, self.uri), struct_of(paths.schema, _DESCRIPTION))
 
+    def files_of(self, manifest: DataFrame) -> DataFrame:
+        """The `path` and `content` of those of a manifest's images that have a file, without listing any folder."""
+        path = image_path(F.col("target"), F.col("id")).alias("path")
+        paths = manifest.where(is_safe_label(F.col("target"))).select(path).distinct()
+        # A path weighs nothing beside its file, so these partitions must not be merged by their size.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return paths.repartition(tasks, "path").mapInArrow(partial(_read_existing, self.uri), _FILES)
+
     def read(self) -> DataFrame:
-        """The store as a table of `path`, `modified_at` and `content`. Spark leaves out hidden files."""
+        """Every file but the hidden ones, as `path`, `modified_at` and `content`. This lists the whole store."""
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.uri)
         relative = F.substr(F.col("path"), F.lit(len(self.uri) + 2))
         return files.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
@@ -99,11 +114,26 @@ def _describe(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     return (_described(files, root, batch) for batch in batches)
 
 
+def _content(files: arrow_fs.FileSystem, root: str, path: str) -> bytes:
+    with files.open_input_file(_locate(root, path)) as stream:
+        return stream.read()
+
+
+def _read_existing(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = _open(uri)
+    for batch in batches:
+        for start in range(0, batch.num_rows, FILES_PER_BATCH):
+            found = []
+            for path in batch["path"].slice(start, FILES_PER_BATCH).to_pylist():
+                with suppress(FileNotFoundError):
+                    found.append({"path": path, "content": _content(files, root, path)})
+            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_FILES))
+
+
 def _described(files: arrow_fs.FileSystem, root: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     sizes, digests = [], []
     for path in batch["path"].to_pylist():
-        with files.open_input_file(_locate(root, path)) as stream:
-            content = stream.read()
+        content = _content(files, root, path)
         sizes.append(len(content))
         digests.append(hashlib.md5(content, usedforsecurity=False).hexdigest())
     sized = batch.append_column("n_bytes", pa.array(sizes, pa.int64()))

@@ -67,15 +67,15 @@ def _size(scan: DataFrame) -> int:
     return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _spread(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread a scan of JSON documents over all cores if it has too few row groups to use even half of them.
+def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread a scan of costly rows over all cores if it has too few row groups to use even half of them.
 
-    JSON compresses so well that one row group can hold minutes of parsing. A large input has row groups enough and
-    is never shuffled for this.
+    One row group can hold minutes of JSON to parse or of files to write. A large input has row groups enough and is
+    never shuffled for this.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    row_groups = len(documents.inputFiles()) + _size(documents) // ROW_GROUP_BYTES
-    return documents.repartition(cores, *keys) if 2 * row_groups < cores else documents
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    row_groups = len(scan.inputFiles()) + _size(scan) // ROW_GROUP_BYTES
+    return scan.repartition(cores, *keys) if 2 * row_groups < cores else scan
 
 
 def _is_worth_sampling(records: DataFrame) -> bool:
@@ -84,18 +84,18 @@ def _is_worth_sampling(records: DataFrame) -> bool:
 
 def prepare_pages(pages: DataFrame) -> DataFrame:
     """Make a scan of wall pages ready for parsing."""
-    return _spread(pages, ["request_id"])
+    return spread(pages, ["request_id"])
 
 
 def prepare_log(records: DataFrame) -> DataFrame:
     """Make a scan of change records ready for parsing. This reads a few of its Parquet files, however many it has."""
-    spread = _spread(records, schemas.COORDINATES)
+    balanced = spread(records, schemas.COORDINATES)
     files = [file for file in _files(records) if file.endswith(".parquet")]
     if not files or not _is_worth_sampling(records):
-        return spread
+        return balanced
     spaced = files[:: math.ceil(len(files) / SAMPLED_FILES)]
     sample = records.sparkSession.read.schema(records.schema).parquet(*spaced).sample(SAMPLED_SHARE, seed=0)
-    return mark_known_schemas(spread, common_schemas(sample))
+    return mark_known_schemas(balanced, common_schemas(sample))
 
 
 def prepare_batch(records: DataFrame) -> DataFrame:
@@ -118,3 +118,13 @@ def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported change log, ready for parsing."""
     return prepare_log(load(spark, data_dir, "change_records"))
+
+
+def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported answers of the image hosts, ready for writing files."""
+    return spread(load(spark, data_dir, "image_responses"), ["link", "attempt"])
+
+
+def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported image store, ready for writing files."""
+    return spread(load(spark, data_dir, "image_files"), ["path"])
