@@ -14,6 +14,7 @@ from tests.builders import (
     photo,
     post,
     queued,
+    record,
     response,
     stored,
     values,
@@ -22,12 +23,15 @@ from tests.builders import (
 )
 from wallglean.cli import COMMANDS, build_parser, main
 from wallglean.sources.database import Database
+from wallglean.sources.image_store import ImageStore
+from wallglean.sources.inputs import load
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
-from wallglean.streaming.monitoring import FetchLatency
+from wallglean.streaming.cursors import CurrentCursors
+from wallglean.streaming.monitoring import FetchLatency, TopicThroughput
 from wallglean.streaming.replica import PostsReplica
-from wallglean.streaming.walls import CrawlVisits
+from wallglean.streaming.walls import CrawlVisits, CurrentPosts
 
 WALL = [post(2, attachments=[photo(20, (604, 1100))]), post(1, attachments=[photo(10)])]
 IMAGES = {"photo_2/img_10.jpg": jpeg(link(10)), "photo_2/img_20.jpg": jpeg(link(20))}
@@ -94,6 +98,28 @@ def test_a_crawl_of_an_unreachable_service_is_archived_and_tracked(spark, run, t
     assert values(CrawlVisits(spark, f"{tmp_path}/visits").read(), "domain", "n_requests", "n_failed") == [("a", 1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("line", "kind", "row", "tracked", "n_rows"),
+    [
+        ("track-posts --groups @/groups.jsonl --pages", "wall_pages", page(1, "a", WALL), CurrentPosts, 2),
+        ("track-cursors --writes", "cursor_updates", {"update_id": 1, "domain": "a"}, CurrentCursors, 1),
+        ("track-throughput --log", "change_records", record(1, None), TopicThroughput, 4),
+    ],
+    ids=["posts", "cursors", "throughput"],
+)
+def test_tracking(spark, run, tmp_path, line, kind, row, tracked, n_rows):
+    write_file(tmp_path / "inbox" / "part-0.parquet", kind, [row])
+    run(f"{line} @/inbox --output @/tracked --drain")
+    assert tracked(spark, f"{tmp_path}/tracked").read().count() == n_rows
+
+
+def test_training_on_an_image_store(spark, run, data_root, tmp_path):
+    files = load(spark, str(data_root / "sf0.001"), "image_files")
+    ImageStore(spark, f"{tmp_path}/images").save(files.where("path RLIKE '^(painting|photo)_2/'"))
+    run("train images --input @/images --output @/model")
+    assert not Table(spark, f"{tmp_path}/model/report").read().isEmpty()
+
+
 def test_latency_counts_from_the_time_of_the_manifest_file(spark, run, tmp_path):
     manifest = write_file(tmp_path / "manifest" / "part-0.parquet", "manifest_rows", [queued(1, 10, written_at=None)])
     os.utime(manifest, (0, at(-2).timestamp()))
@@ -110,7 +136,9 @@ def test_all_stages_at_once_with_the_older_size_policy(run, tmp_path):
 
 def test_a_maintained_store_goes_to_a_database_and_back(spark, run, tmp_path):
     run("init --store @/store --groups @/groups.jsonl")
-    for command in ("refresh --walls @/wall_posts.parquet", "compact", "relabel", "migrate"):
+    for command in ("refresh --walls @/wall_posts.parquet", "rewind --walls @/wall_posts.parquet"):
+        run(f"{command} --store @/store")
+    for command in ("compact", "relabel", "migrate"):
         run(f"{command} --store @/store")
     url = Database.embedded(spark).url
     run(f"export-database --store @/store --url {url}")

@@ -86,6 +86,13 @@ def test_nothing_is_downloaded_for_a_store_that_cannot_be_written(spark, live_ho
     assert not hosts.archive.exists()
 
 
+def test_a_store_reads_back_under_any_label(spark, images):
+    files = [image_file(f"{label}_2/img_1.jpg", jpeg(label)) for label in ("50% a", "photo", "живопись")]
+    images.save(frame(spark, "image_files", [*files, image_file("photo_2/img_2.jpg", b"")]))
+    expected = sorted([(file["path"], file["content"]) for file in files] + [("photo_2/img_2.jpg", b"")])
+    assert values(images.read(), "path", "content") == expected
+
+
 def test_no_path_leads_out_of_the_store(spark, images, tmp_path):
     with pytest.raises(PythonException, match="outside the image store"):
         images.save(frame(spark, "image_files", [image_file("../escaped.jpg", jpeg(1))]))

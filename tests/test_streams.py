@@ -158,6 +158,17 @@ def test_manifest_files_are_taken_oldest_first(spark, inbox, checkpoint):
     assert seen == [1, 2, 3]
 
 
+def test_consumed_manifest_files_can_be_archived(spark, inbox, checkpoint, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    manifest = inbox("manifest_rows")
+    stream = ManifestFolder(spark, str(manifest.folder)).watch(files_per_batch=1, archive_to=f"{tmp_path}/archive")
+    for photo_id in (1, 2, 3):
+        manifest.deliver(queued(1, photo_id))
+    run_stream(stream, lambda rows, batch: None, "archiving", checkpoint, DRAIN)
+    archived = files_under(tmp_path / "archive")
+    assert archived and len(archived) + len(files_under(manifest.folder)) == 3
+
+
 def test_a_late_event_never_revives_a_deleted_row(spark, inbox, output, checkpoint, replayed):
     log, replica = inbox("change_records"), PostsReplica(spark, output)
     replica.load_snapshot(frame(spark, "posts", [stored(number, text="snapshot") for number in (1, 2, 3)]))

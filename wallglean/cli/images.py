@@ -7,6 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from wallglean.cli.options import (
+    GROUPS,
     HOSTS,
     OUTPUT,
     SCHEDULE,
@@ -101,10 +102,7 @@ COMMANDS = [
     Command(fetch, [MANIFEST_PATH, OUTPUT, *HOSTS]),
     Command(repair, [MANIFEST_PATH, OUTPUT, *HOSTS]),
     Command(download, [MANIFEST_PATH, OUTPUT, option("--archive-to", "move consumed files here"), *HOSTS, *SCHEDULE]),
-    Command(
-        dataset,
-        [required("--pages", "archive of wall pages"), required("--groups", "the groups"), OUTPUT, SIZE_POLICY, *HOSTS],
-    ),
+    Command(dataset, [required("--pages", "archive of wall pages"), GROUPS, OUTPUT, SIZE_POLICY, *HOSTS]),
     Command(reconcile, [STORE, MANIFEST_PATH]),
     Command(audit, [IMAGES, MANIFEST_PATH, OUTPUT]),
     Command(merge_images, [IMAGES, OUTPUT]),

@@ -64,6 +64,7 @@ def one_of(*alternatives: Option) -> Option:
 
 
 STORE = required("--store", "root folder of the groups and posts tables")
+GROUPS = required("--groups", "the groups; only those whose `allow` is true count")
 OUTPUT = required("--output", "root folder of the job's output")
 PAGE_SIZE = option("--page-size", "posts per page, at most 100", type=int, default=DEFAULT_PAGE_SIZE)
 SIZE_POLICY = option("--size-policy", "how a photo's rendition is chosen", choices=SIZE_POLICIES, default="nearest")

@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from wallglean.cli.options import OUTPUT, SCHEDULE, Command, checkpoint_of, option, required, schedule_of
+from wallglean.cli.options import GROUPS, OUTPUT, SCHEDULE, Command, checkpoint_of, option, required, schedule_of
 from wallglean.sources.inputs import read_input, watch_input
 from wallglean.sources.manifest_folder import with_write_times
 from wallglean.streaming.cursors import CurrentCursors
@@ -53,7 +53,7 @@ def track_latency(spark: SparkSession, arguments: Namespace) -> None:
 
 
 COMMANDS = [
-    Command(track_posts, [PAGES, required("--groups", "the groups"), OUTPUT, *SCHEDULE]),
+    Command(track_posts, [PAGES, GROUPS, OUTPUT, *SCHEDULE]),
     Command(track_visits, [PAGES, OUTPUT, *SCHEDULE]),
     Command(track_cursors, [required("--writes", "folder of cursor writes"), OUTPUT, MAX_LATENESS, *SCHEDULE]),
     Command(track_throughput, [required("--log", "folder of change records"), OUTPUT, MAX_LATENESS, *SCHEDULE]),

@@ -6,7 +6,6 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from functools import partial
 from urllib.parse import quote
 
@@ -18,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallglean.folders import Folder
 from wallglean.functions.files import image_path, is_safe_label
-from wallglean.schemas import IMAGE_FILES, LONG, STRING, pick, struct_of
+from wallglean.schemas import BINARY, IMAGE_FILES, LONG, STRING, pick, struct_of
+from wallglean.scratch import stage
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -26,7 +26,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # A worker hands its files over after this many, which bounds the bytes that it holds.
 FILES_PER_BATCH = 256
 
-_FILES = pick(IMAGE_FILES, "path", "content")
+_LISTING = pick(IMAGE_FILES, "path", "modified_at")
 _DESCRIPTION = struct_of(n_bytes=LONG, md5=STRING)
 
 
@@ -69,16 +69,24 @@ class ImageStore:
     def files_of(self, manifest: DataFrame) -> DataFrame:
         """The `path` and `content` of those of a manifest's images that have a file, without listing any folder."""
         path = image_path(F.col("target"), F.col("id")).alias("path")
-        paths = manifest.where(is_safe_label(F.col("target"))).select(path).distinct()
-        # A path weighs nothing beside its file, so these partitions must not be merged by their size.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return paths.repartition(tasks, "path").mapInArrow(partial(_read_existing, self.uri), _FILES)
+        return self._with_content(manifest.where(is_safe_label(F.col("target"))).select(path).distinct())
 
     def read(self) -> DataFrame:
-        """Every file but the hidden ones, as `path`, `modified_at` and `content`. This lists the whole store."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.uri)
-        relative = F.substr(F.col("path"), F.lit(len(self.uri) + 2))
-        return files.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+        """Every file as `path`, `modified_at` and `content`, with the empty and hidden ones that Spark's sources skip.
+
+        A file system lists a folder in one piece, so each label's names pass through one task. For a very large store,
+        prefer `files_of`.
+        """
+        files, root = _open(self.uri)
+        names = [(entry.base_name,) for entry in files.get_file_info(arrow_fs.FileSelector(root))]
+        tops = self.spark.createDataFrame(names, pick(IMAGE_FILES, "path"))
+        return self._with_content(stage(tops.mapInArrow(partial(_list, self.uri), _LISTING)))
+
+    def _with_content(self, paths: DataFrame) -> DataFrame:
+        # A path weighs nothing beside its file, so these partitions must not be merged by their size.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        schema = struct_of(paths.schema, content=BINARY)
+        return paths.repartition(tasks, "path").mapInArrow(partial(_read, self.uri), schema).dropna(subset="content")
 
 
 def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -119,15 +127,28 @@ def _content(files: arrow_fs.FileSystem, root: str, path: str) -> bytes:
         return stream.read()
 
 
-def _read_existing(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = _open(uri)
+    for name in (name for batch in batches for name in batch["path"].to_pylist()):
+        top = files.get_file_info(_locate(root, name))
+        entries = [top] if top.is_file else files.get_file_info(arrow_fs.FileSelector(top.path, recursive=True))
+        rows = [{"path": entry.path[len(root) + 1 :], "modified_at": entry.mtime} for entry in entries if entry.is_file]
+        yield from pa.Table.from_pylist(rows, to_arrow_schema(_LISTING)).to_batches()
+
+
+def _read(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = _open(uri)
+
+    def content_if_any(path: str) -> bytes | None:
+        try:
+            return _content(files, root, path)
+        except FileNotFoundError:
+            return None
+
     for batch in batches:
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
-            found = []
-            for path in batch["path"].slice(start, FILES_PER_BATCH).to_pylist():
-                with suppress(FileNotFoundError):
-                    found.append({"path": path, "content": _content(files, root, path)})
-            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_FILES))
+            part = batch.slice(start, FILES_PER_BATCH)
+            yield part.append_column("content", pa.array(map(content_if_any, part["path"].to_pylist()), pa.binary()))
 
 
 def _described(files: arrow_fs.FileSystem, root: str, batch: pa.RecordBatch) -> pa.RecordBatch:
