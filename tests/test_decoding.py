@@ -27,9 +27,10 @@ from wallglean.jobs.publish import publish_posts, publish_table
 from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
 from wallglean.operators.decoding import decode_topic
 from wallglean.operators.events import REJECTED_RECORDS, split_envelopes
-from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
+from wallglean.operators.known_schemas import KNOWN_SCHEMA, common_schemas, mark_known_schemas
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
 from wallglean.schemas import CHANGE_RECORDS, MANIFEST, POSTS
+from wallglean.sources.inputs import SAMPLE_FROM_SETTING, prepare_log, read_input
 from wallglean.sources.tables import Table
 from wallglean.wire_types import SchemaConflict
 
@@ -105,6 +106,17 @@ def test_known_schemas_never_change_a_result(spark, read):
     assert read(mark_known_schemas(records, schemas)).collect() == read(records).collect()
 
 
+def test_a_logs_schemas_are_found_in_its_early_and_late_files(spark, tmp_path, configure):
+    folder = tmp_path / "50% of a log"
+    for number in range(20):
+        value = event("c", {"n": 1}, fields={"n": "int32" if number < 10 else "int64"})
+        write_file(folder / f"part-{number:02}.parquet", "change_records", [record(number, value)] * 200)
+    records = read_input(spark, str(folder), "change_records")
+    assert KNOWN_SCHEMA not in prepare_log(records).columns
+    configure({SAMPLE_FROM_SETTING: "0"})
+    assert values(prepare_log(records).groupBy(KNOWN_SCHEMA).count(), KNOWN_SCHEMA, "count") == [(0, 2000), (1, 2000)]
+
+
 def test_each_event_is_typed_by_its_own_schema(spark):
     old, new = {"id": "int32"}, {"id": "int64", "rate": "float32", "seen": "datetime64[ns]", "by": {"day": "int16"}}
     row = {"id": 2**40, "rate": 0.5, "seen": 1_000_002_000, "by": {"day": 3}}

@@ -16,7 +16,7 @@ from wallglean.operators.events import CREATE, DECLARATION, REJECTED_RECORDS, re
 from wallglean.operators.manifest import catch_up_manifest, check_inserts, manifest_of_inserts, reconcile
 from wallglean.schemas import COORDINATES, struct_of
 from wallglean.scratch import stage
-from wallglean.sources.inputs import prepare_log, read_input
+from wallglean.sources.inputs import input_files, prepare_log, read_input
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.tables import Table, new_batch_name
 
@@ -46,7 +46,7 @@ def build_manifest(
     growing is the work of `streaming.manifest.stream_manifest`.
     """
     records = read_input(spark, log, "change_records")
-    batch = hashlib.sha256("\n".join(sorted(records.inputFiles())).encode()).hexdigest()
+    batch = hashlib.sha256("\n".join(input_files(records)).encode()).hexdigest()
     destination = ManifestOutput(spark, output, topic)
     destination.write(stage(check_inserts(prepare_log(records), topic, operations)), batch)
     return destination.manifest.read()

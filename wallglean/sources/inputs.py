@@ -58,8 +58,10 @@ def watch_input(spark: SparkSession, path: str, kind: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def _files(scan: DataFrame) -> list[str]:
-    return sorted(unquote(uri) for uri in scan.inputFiles())
+def input_files(scan: DataFrame) -> list[str]:
+    """The sorted paths of a scan's files, fetched from the JVM in one call where `inputFiles` makes one per file."""
+    uris = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return sorted(unquote(uri) for uri in uris.split("\n") if uri)
 
 
 def _size(scan: DataFrame) -> int:
@@ -74,7 +76,7 @@ def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    row_groups = len(scan.inputFiles()) + _size(scan) // ROW_GROUP_BYTES
+    row_groups = len(input_files(scan)) + _size(scan) // ROW_GROUP_BYTES
     return scan.repartition(cores, *keys) if 2 * row_groups < cores else scan
 
 
@@ -90,7 +92,7 @@ def prepare_pages(pages: DataFrame) -> DataFrame:
 def prepare_log(records: DataFrame) -> DataFrame:
     """Make a scan of change records ready for parsing. This reads a few of its Parquet files, however many it has."""
     balanced = spread(records, schemas.COORDINATES)
-    files = [file for file in _files(records) if file.endswith(".parquet")]
+    files = [file for file in input_files(records) if file.endswith(".parquet")]
     if not files or not _is_worth_sampling(records):
         return balanced
     spaced = files[:: math.ceil(len(files) / SAMPLED_FILES)]
