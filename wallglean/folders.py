@@ -6,11 +6,22 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path behind a `Folder.uri`, for Python workers, which cannot reach Hadoop's."""
+    scheme, _, location = uri.partition(":")
+    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+
 
 class Folder:
     """A path on a Hadoop file system. A path without a scheme lies on the cluster's default one."""

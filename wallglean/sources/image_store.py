@@ -7,7 +7,6 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -15,14 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wallglean.folders import Folder
+from wallglean.folders import Folder, open_file_system
 from wallglean.functions.files import image_path, is_safe_label
 from wallglean.schemas import BINARY, IMAGE_FILES, LONG, STRING, pick, struct_of
 from wallglean.scratch import stage
 
-# Hadoop's names for file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 # A worker hands its files over after this many, which bounds the bytes that it holds.
 FILES_PER_BATCH = 256
 
@@ -40,7 +36,7 @@ class ImageStore:
 
     def check_writable(self) -> None:
         """Create the root and raise if a file cannot be written there. Call it before downloading anything."""
-        files, root = _open(self.uri)
+        files, root = open_file_system(self.uri)
         probe = f"{root}/.probe-{uuid.uuid4().hex}"
         try:
             files.create_dir(root)
@@ -77,7 +73,7 @@ class ImageStore:
         A file system lists a folder in one piece, so each label's names pass through one task. For a very large store,
         prefer `files_of`.
         """
-        files, root = _open(self.uri)
+        files, root = open_file_system(self.uri)
         names = [(entry.base_name,) for entry in files.get_file_info(arrow_fs.FileSelector(root))]
         tops = self.spark.createDataFrame(names, pick(IMAGE_FILES, "path"))
         return self._with_content(stage(tops.mapInArrow(partial(_list, self.uri), _LISTING)))
@@ -89,11 +85,6 @@ class ImageStore:
         return paths.repartition(tasks, "path").mapInArrow(partial(_read, self.uri), schema).dropna(subset="content")
 
 
-def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, location = uri.partition(":")
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
-
-
 def _locate(root: str, path: str) -> str:
     if path.startswith("/") or ".." in path.split("/"):
         raise ValueError(f"{path!r} lies outside the image store")
@@ -101,7 +92,7 @@ def _locate(root: str, path: str) -> str:
 
 
 def _write(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
     folders = set()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -118,7 +109,7 @@ def _write(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _describe(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
     return (_described(files, root, batch) for batch in batches)
 
 
@@ -128,7 +119,7 @@ def _content(files: arrow_fs.FileSystem, root: str, path: str) -> bytes:
 
 
 def _list(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
     for name in (name for batch in batches for name in batch["path"].to_pylist()):
         top = files.get_file_info(_locate(root, name))
         entries = [top] if top.is_file else files.get_file_info(arrow_fs.FileSelector(top.path, recursive=True))
@@ -137,7 +128,7 @@ def _list(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _read(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open(uri)
+    files, root = open_file_system(uri)
 
     def content_if_any(path: str) -> bytes | None:
         try:
