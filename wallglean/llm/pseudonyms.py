@@ -8,9 +8,11 @@ different, with no table of values and no shuffle. Everything is a built-in Spar
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +36,15 @@ _UNUSED_AREA = 666
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of value: how it looks, whether a match is real, and the pseudonym of a real one under a key."""
+    """A kind of value: how it looks, whether a match is real, and the pseudonym of a real one under a key.
+
+    A value begins with a digit, a capital, `(` or `+`, unless the kind names a `clue` that every value contains.
+    """
 
     pattern: str
     is_valid: Callable[[Column], Column]
     pseudonym: Callable[[Column, Column], Column]
+    clue: str | None = None
 
 
 def _symbols(value: Column) -> Column:
@@ -161,6 +167,7 @@ KINDS = {
         r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
         lambda value: value.rlike("[0-9A-Za-z].*@"),
         _email,
+        clue="@",
     ),
     "iban": Kind(
         r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
@@ -195,6 +202,18 @@ KINDS = {
 }
 
 
+def _any_of(kinds: Iterable[Kind]) -> str:
+    return rf"(?<![0-9A-Za-z])(?:{'|'.join(kind.pattern for kind in kinds) or '(?!)'})(?![0-9A-Za-z])"
+
+
+def _matches(text: Column, kinds: Collection[Kind]) -> Column:
+    """In a text without any clue, the search passes over ordinary words after one test per character."""
+    has_clue = reduce(or_, (text.contains(kind.clue) for kind in kinds if kind.clue), F.lit(False))
+    quick = "(?=[0-9A-Z(+])" + _any_of(kind for kind in kinds if not kind.clue)
+    thorough, quickly = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_any_of(kinds), quick))
+    return F.when(has_clue, thorough).otherwise(quickly)
+
+
 def pseudonymise(
     documents: DataFrame, secret: str, kinds: Mapping[str, Kind] = KINDS, *, report: bool = True
 ) -> DataFrame:
@@ -209,7 +228,7 @@ def pseudonymise(
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
-    pattern = rf"(?<![0-9A-Za-z])(?:{'|'.join(kind.pattern for kind in kinds.values())})(?![0-9A-Za-z])"
+    pattern = _any_of(kinds.values())
 
     def replacement(value: Column) -> Column:
         options = []
@@ -225,5 +244,5 @@ def pseudonymise(
     results = {"text": F.when(F.size(matches) > 0, rewritten).otherwise(text)}
     if report:
         results["replaced"] = F.coalesce(F.array_compact(matches["kind"]), F.array())
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), replacement)
+    found = F.transform(_matches(text, kinds.values()), replacement)
     return documents.withColumn(name, found).withColumns(results).drop(name)
