@@ -6,10 +6,10 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wallglean.llm.arrays import bounds_of, places_within
-from wallglean.llm.batches import as_bytes, make_room
+from wallglean.llm.batches import as_bytes, byte_lengths, make_room
 from wallglean.llm.words import split_words
 
 # A worker remembers the ids of this many words, but of no long one.
@@ -57,11 +57,9 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        encoded = self._look_up(words.vocabulary)
-        lengths = np.fromiter(map(len, encoded), np.int64) // _ID.itemsize
-        sizes = lengths[words.codes]
-        places = np.repeat(bounds_of(lengths)[words.codes], sizes) + places_within(sizes)
-        return np.frombuffer(b"".join(encoded), _ID)[places], np.diff(bounds_of(sizes)[words.bounds])
+        encoded = pa.array(self._look_up(words.vocabulary), pa.binary()).take(words.codes)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.bounds, encoded), b"")
+        return np.frombuffer(b"".join(as_bytes(joined)), _ID), byte_lengths(joined) // _ID.itemsize
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
