@@ -68,7 +68,8 @@ def test_documents_make_the_round_trip(spark):
 
 def test_unknown_ids_decode_to_null(spark):
     rows = [(1, None), (2, [64, None]), (3, [-1]), (4, [50_256]), (5, [64])]
-    decoded = decode_documents(spark.createDataFrame(rows, "doc_id bigint, ids array<int>").coalesce(1), byte_vocabulary())
+    encoded = spark.createDataFrame(rows, "doc_id bigint, ids array<int>").coalesce(1)
+    decoded = decode_documents(encoded, byte_vocabulary())
     assert by_id(decoded, "decoded") == {1: b"", 2: None, 3: None, 4: None, 5: b"a"}
 
 

@@ -15,6 +15,7 @@ from wallglean.llm.byte_dedup import remove_repeated_bytes
 from wallglean.llm.suffix_sort import HashedSuffixes, sort_suffixes
 
 SUFFIX = st.lists(st.integers(0, 2), min_size=5, max_size=5)
+GROUPS = st.lists(st.lists(SUFFIX, min_size=1, max_size=20), min_size=1, max_size=4)
 
 
 def brute_force(rows, min_bytes):
@@ -31,14 +32,15 @@ def brute_force(rows, min_bytes):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(SUFFIX, min_size=1, max_size=20), min_size=1, max_size=4), st.sampled_from([GOLDEN_GAMMA, 1, 0]))
+@given(GROUPS, st.sampled_from([GOLDEN_GAMMA, 1, 0]))
 def test_each_group_is_sorted_even_if_hashes_collide(groups, base):
     rows, bounds = [row for group in groups for row in group], bounds_of([len(group) for group in groups])
     order, common = sort_suffixes(np.array(rows, np.uint8), bounds, base)
     for start, end in pairwise(bounds):
         expected = sorted(range(start, end), key=rows.__getitem__)
         assert order[start:end].tolist() == expected
-        assert common[start:end].tolist() == [-1, *(len(commonprefix([rows[a], rows[b]])) for a, b in pairwise(expected))]
+        shared = (len(commonprefix([rows[a], rows[b]])) for a, b in pairwise(expected))
+        assert common[start:end].tolist() == [-1, *shared]
 
 
 def test_a_weak_base_does_collide():

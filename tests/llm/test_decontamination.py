@@ -8,7 +8,7 @@ from tests.llm.corpora import by_id, corpus_with_repeats, frame, prose
 from wallglean.llm import decontamination
 from wallglean.llm.decontamination import Contamination, cut_benchmark_spans, drop_contaminated, measure_contamination
 
-ITEMS = [(10, prose(2, 30)), (9, prose(2, 14)), (9, prose(2, 14)), (3, "Kamilo, TRE!"), (4, None), (5, "?"), (None, "one")]
+ITEMS = [(10, prose(2, 30)), *[(9, prose(2, 14))] * 2, (3, "Kamilo, TRE!"), (4, None), (5, "?"), (None, "one")]
 MEASURES = "n_words", "n_hit", "item_ids", "contaminated"
 
 

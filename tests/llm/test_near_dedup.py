@@ -28,7 +28,8 @@ def brute_force(rows, width):
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    least = least_reachable(sets, [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    least = least_reachable(sets, links)
     return {doc_id: (len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets}
 
 

@@ -40,8 +40,8 @@ def scored(documents):
 
 
 def decontaminated(documents):
-    benchmark = documents.sparkSession.createDataFrame([(1, ENDING, 0, 0)], "item_id int, text string, doc_id int, words int")
-    return measure_contamination(documents, benchmark)
+    columns = "item_id int, text string, doc_id int, words int"
+    return measure_contamination(documents, documents.sparkSession.createDataFrame([(1, ENDING, 0, 0)], columns))
 
 
 # Each operator, with what shows that it read the long text to its end.
@@ -70,7 +70,8 @@ def odd(spark, tmp_path_factory):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     not_utf8 = spark.sql("SELECT 12L, CAST(X'61FF20C3' AS STRING), NULL, NULL, NULL")
     path = str(tmp_path_factory.mktemp("odd") / "documents.parquet")
-    documents.union(not_utf8).select("*", *(F.lit("mine").alias(name) for name in CLASHING)).coalesce(2).write.parquet(path)
+    extras = (F.lit("mine").alias(name) for name in CLASHING)
+    documents.union(not_utf8).select("*", *extras).coalesce(2).write.parquet(path)
     return spark.read.parquet(path)
 
 

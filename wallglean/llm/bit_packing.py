@@ -88,7 +88,8 @@ class TokenFileWriter:
             self._write_block()
         for index in (np.array(self._blocks, _BLOCK), *self._documents):
             self._stream.write(index.tobytes())
-        self._stream.write(struct.pack(_FOOTER, self._bits, self._block_ids, len(self._blocks), self.n_documents, MAGIC))
+        sizes = self._bits, self._block_ids, len(self._blocks), self.n_documents
+        self._stream.write(struct.pack(_FOOTER, *sizes, MAGIC))
 
 
 class TokenFile:

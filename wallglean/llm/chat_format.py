@@ -64,8 +64,8 @@ def format_conversations(
 def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Parse the result of `format_conversations` and give digests to compare with its source, per `conv_id`.
 
-    `turns_sha256` covers each turn's role and text, each followed by a newline. `loss_chars` and `loss_sha256` cover the
-    unescaped text under the loss mask. A conversation's parts stream through the digests one at a time.
+    `turns_sha256` covers each turn's role and text, each followed by a newline. `loss_chars` and `loss_sha256` cover
+    the unescaped text under the loss mask. A conversation's parts stream through the digests one at a time.
     """
     return (
         formatted.repartition("conv_id")

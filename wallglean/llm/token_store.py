@@ -66,8 +66,8 @@ class TokenStore:
         """Encode all `documents`, in ascending order of `doc_id`. A store is written once.
 
         A null text, like an empty one, gives the end id alone. Texts of any length are stored whole. Every row is
-        stored, also a repeated one: rows without `doc_id` come first, and equal ids are ordered by text. No other column
-        is read. An empty table gives a store without files.
+        stored, also a repeated one: rows without `doc_id` come first, and equal ids are ordered by text. No other
+        column is read. An empty table gives a store without files.
         """
         if self.folder.has(_MANIFEST):
             raise FileExistsError(f"{self.folder.uri} already holds tokens")
