@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import frame, values
-from wallglean.operators.keyed import latest, look_up, within, without
+from wallglean.operators import keyed
+from wallglean.operators.keyed import latest, look_up, sift, within, without
 from wallglean.operators.ordering import (
     Following,
     LeastBefore,
@@ -72,6 +73,14 @@ def test_a_look_up_splits_the_hot_key_when_nothing_can_be_broadcast(rows, config
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("n_words", "most_strangers"), [(keyed.SIEVE_WORDS, 5), (16, N_ROWS)])
+def test_even_an_overfull_sieve_loses_no_row(rows, monkeypatch, n_words, most_strangers):
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", n_words)
+    others = rows.where("id < 300")
+    passed, wanted = (set(values(pick(rows, others, ["key"]), "id")) for pick in (sift, within))
+    assert wanted <= passed and len(passed - wanted) <= most_strangers
+
+
 def test_numbers_go_on_after_the_greatest(spark, rows):
     earlier = frame(spark, struct_of(number=LONG), [{"number": 3}, {"number": 2**40}])
     numbered = continue_numbering(rows, ["id"], earlier, "number")

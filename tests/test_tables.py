@@ -116,6 +116,16 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(pairs, tmp_path
     assert list(files_under(tmp_path)) == ["foreign"]
 
 
+def test_loops_free_the_tables_that_they_have_passed(pairs, tmp_path, configure):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    relay, rows = scratch.Relay(), pairs(a=0)
+    for _ in range(3):
+        with scratch.scratch_scope(rows.sparkSession):
+            rows = relay.stage(scratch.stage(rows).withColumn("number", F.col("number") + 1))
+    assert values(rows, "number") == [3]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

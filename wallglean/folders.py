@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -47,14 +45,9 @@ class Folder:
         """The bytes stored at and below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    @contextmanager
-    def draft(self) -> Iterator[Folder]:
-        """A new, hidden subfolder that is removed at the end of the `with` block."""
-        name = f"_draft-{uuid.uuid4().hex}"
-        try:
-            yield self / name
-        finally:
-            self._fs.delete(self._child(name), True)
+    def draft(self) -> Draft:
+        """A new, hidden subfolder."""
+        return Draft(self)
 
     def make_temporary_child(self, purpose: str) -> str:
         """Create a subfolder with a new, unique name that is removed when the application ends."""
@@ -91,3 +84,19 @@ class Folder:
             draft.move(name, self, name)
         logger.info("committed %s/%s", self.uri, name)
         return True
+
+
+class Draft(Folder):
+    """A subfolder under a new, unique name: the only kind that can be removed. A `with` block removes it at its end."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.uri}/_draft-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()

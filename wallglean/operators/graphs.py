@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.values import named, zero_if_null
 from wallglean.operators.keyed import look_up, stack
-from wallglean.scratch import stage
+from wallglean.scratch import Relay, stage
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     Returns `node`, that `end` and the `depth` in pointers followed; both are null if the chain runs into a cycle.
     Every iteration jumps over the stretch that the next node has covered, so a chain of n takes about log n of them.
     """
-    pending = stage(pointers.select("node", "end", F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")))
-    finished = []
+    finished, relay = [], Relay()
+    pending = relay.stage(pointers.select("node", "end", *named(depth=F.lit(1).cast("bigint"), done=F.lit(False))))
     while True:
         onward = stack(pending, *finished).select(*named(end=F.col("node"), next=F.struct("end", "depth", "done")))
-        jumped = stage(
+        jumped = relay.stage(
             look_up(pending, onward, ["end"], "left").select(
                 "node",
                 F.coalesce("next.end", "end").alias("end"),
@@ -31,7 +31,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             )
         )
         done = F.col("done")
-        finished.append(jumped.where(done))
+        finished.append(stage(jumped.where(done)))
         pending = jumped.where(~done)
         # While any chain has an end, the pending node nearest to it finishes. So no progress means only cycles remain.
         if not all(jumped.agg(F.count_if(done), F.count_if(~done)).first()):
@@ -65,14 +65,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the least
     hash, which shrinks the graph by a constant factor per iteration whatever its diameter.
     """
-    merges = []
-    remaining = stage(_undirected(edges))
+    merges, relay = [], Relay()
+    remaining = relay.stage(_undirected(edges))
     for iteration in count():
         if remaining.isEmpty():
             break
         labels = stage(_least_neighbours(remaining, seed=iteration))
         merges.append(labels)
-        remaining = stage(_undirected(_relabel(_relabel(remaining, labels, "source"), labels, "destination")))
+        remaining = relay.stage(_undirected(_relabel(_relabel(remaining, labels, "source"), labels, "destination")))
 
     # Composing the merges from the smallest graph outwards keeps all but the last joins small.
     *earlier, labelled = [nodes.select("node", F.col("node").alias("label")), *merges]
@@ -107,9 +107,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
             degrees.select("node", F.col("node").alias("destination"), F.lit(0.0).alias("share")),
         )
     )
-    scores = degrees.select("node", F.lit(1 / n_nodes).alias("score"))
+    scores, relay = degrees.select("node", F.lit(1 / n_nodes).alias("score")), Relay()
     for _ in range(iterations):
-        received = stage(
+        received = relay.stage(
             look_up(shares, scores, ["node"])
             .groupBy(F.col("destination").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))

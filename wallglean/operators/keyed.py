@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many 64-bit words. Up to five million keys, it lets about one stranger in a hundred through.
+SIEVE_WORDS = 1 << 20
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key. Null keys match each other.
@@ -32,6 +35,22 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose `keys`, of the same types, occur in `others`, and a few more. `rows` are not shuffled.
+
+    Put it before a join that wants few of many or heavy rows. The keys of `others` become a Bloom filter, which is
+    broadcast; its size is bounded by `SIEVE_WORDS`, so very many keys only make it let more strangers through.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = others.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
+    passes = (word == F.col("_sieve_word")) & (F.col("_sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """Per key, the row that is greatest by `order` (nulls lowest), with the aggregates `totals` as extra columns.
 

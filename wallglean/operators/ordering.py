@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wallglean.functions.values import is_true, zero_if_null
 from wallglean.operators.keyed import look_up
+from wallglean.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
@@ -153,8 +154,7 @@ def continue_numbering(rows: DataFrame, order: Sequence[Column | str], numbered:
 
 def _sample_cuts(keys: DataFrame) -> list[Row]:
     """About `MAX_SLICES` keys at most, in order and as JSON, that cut the large groups into even slices."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
+    sample_size = min(shuffle_partitions(keys.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
     cuts = (
         keys.sample(sample_size / max(keys.count(), sample_size), seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*keys.columns)))

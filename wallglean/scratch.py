@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wallglean.folders import Folder
+from wallglean.folders import Draft, Folder
 from wallglean.session import is_single_process
 
 _own_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,28 +40,70 @@ def _own_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in this application's own part of the shared folder. That part is removed when it ends."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever this thread stages inside a `with` block when the block ends, as after each round of a loop."""
+    with scratch_draft(spark) as draft:
+        outer = _scope.set(draft.uri)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), *, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table, in their own session or in `read_in`.
 
     This cuts the lineage and survives the loss of any executor. Unlike a cache or `checkpoint()`, later readers
     scan only the columns they need, and the planner knows the true size when it chooses a join.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "stage"), partition_by)
+    return _written(rows, scratch_path(rows.sparkSession, "stage"), partition_by, read_in)
+
+
+def scratch_draft(spark: SparkSession) -> Draft:
+    """A new folder in scratch space, to be removed as soon as it has served."""
+    return Folder(spark, _own_folder(spark)).draft()
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """`stage` for the length of a `with` block, so that a stream that runs for months does not fill the folder."""
-    with Folder(rows.sparkSession, _own_folder(rows.sparkSession)).draft() as draft:
-        yield _written(rows, f"{draft.uri}/stage")
+    with scratch_draft(rows.sparkSession) as draft:
+        yield _written(rows, f"{draft.uri}/stage", partition_by)
+
+
+class Relay:
+    """`stage` for the state of a loop: each table is freed as soon as the next one is complete."""
+
+    def __init__(self) -> None:
+        self._current: Draft | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, scratch_draft(rows.sparkSession)
+        table = _written(rows, f"{self._current.uri}/stage")
+        if previous:
+            previous.remove()
+        return table
+
+
+def in_parts(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """`rows` in parts of about `size`, each readable without the others until the loop over them ends."""
+    with staged(rows) as whole:
+        n_parts = math.ceil(whole.count() / size)
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(max(n_parts, 1)))
+        with staged(whole.withColumn("part", part).hint("rebalance", "part"), ["part"]) as parts:
+            for number in range(n_parts):
+                yield parts.where(F.col("part") == number).drop("part")
 
 
-def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _written(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), read_in: SparkSession | None = None
+) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -35,6 +35,14 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of `spark` and these on top, for DataFrames that need them whenever they run."""
+    sibling = spark.newSession()
+    for name, value in (dict(spark.conf.getAll.items() - sibling.conf.getAll.items()) | settings).items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process, as with the master `local[8]`."""
     return spark.sparkContext.master.partition("[")[0] == "local"
