@@ -56,11 +56,16 @@ def test_only_photos_with_an_id_and_a_link_are_kept(spark):
 
 def test_photo_lists_in_either_quote_style(spark):
     # The broken lists are made up for the test.
-    unreadable = [None, "", "[{'link': 'a'}, {'li", "[1]", "[null]", "{'link': 'a'}", "[{'link': None}]"]
+    unreadable = [None, "", "[{'link': 'a'}, {'li", "[1]", "[null]", "{'link': 'a'}", "[{'link': Nothing}]"]
     readable = {"[]": [], '[{"link": "a"}, {}]': ["a", None], """[{'link': "it's"}, {'link': 'b'}]""": ["it's", "b"]}
     assert_maps(spark, lambda text: parse_photo_list(text)["link"], dict.fromkeys(unreadable) | readable)
 
 
+def test_photo_lists_as_python_prints_them(spark):
+    links = ["a\xa0b", None, "None", "it's None", "\\x41", "\\\x7f"]
+    assert_maps(spark, lambda text: parse_photo_list(text)["link"], {repr([{"link": each} for each in links]): links})
+
+
 def test_a_member_of_the_wrong_type_is_null_in_either_quote_style(spark):
     texts = ['[{"id": "x"}, {"id": 2}]', "[{'id': 'x'}, {'id': 2}]"]
     assert_maps(spark, lambda text: parse_photo_list(text)["id"], dict.fromkeys(texts, [None, 2]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -9,18 +11,23 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from wallglean.functions.values import let
 from wallglean.schemas import BOOLEAN, STRING, struct_of
 
+# A member name that no input can guess.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
-def parse_json(text: Column, shape: DataType, *, single_quotes: bool = False) -> Column:
-    """Read `text` as `shape`; null unless it is exactly one complete JSON value of that kind.
+def parse_json(text: Column, shape: StructType | ArrayType, *, single_quotes: bool = False) -> Column:
+    """Read `text` as `shape`, an object or a list of objects; null unless it is exactly one such value, complete.
 
     Plain `from_json` keeps the fields it read before a text broke off and ignores whatever follows the first value.
-    Here the text is set in a frame whose last member is only reached if the text is well formed to its end.
+    Here the text opens a list whose second and last element must be the seal. The parser gets there only if the text is
+    one well-formed value, and no text can stand in for the list or the seal, since it cannot know their name.
 
     A member of the wrong type does not make the text invalid: it reads as null. The fast parser reports both
     problems alike, so the few texts it complains about are read again without types, which tells them apart.
     """
-    framed = F.concat(F.lit('{"values":['), text.cast("string"), F.lit('],"complete":true}'))
-    frame_type = struct_of(values=ArrayType(shape), complete=BOOLEAN, complaint=STRING)
+    sealed_shape, seal = _sealed(shape)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text.cast("string"), F.lit(f",{seal}]}}"))
+    frame_type = struct_of(**{_SEAL: ArrayType(sealed_shape)}, complaint=STRING)
     options = {
         "columnNameOfCorruptRecord": "complaint",
         "allowSingleQuotes": str(single_quotes),
@@ -31,12 +38,24 @@ def parse_json(text: Column, shape: DataType, *, single_quotes: bool = False) ->
         F.from_json(framed, frame_type, options),
         lambda fast: F.when(fast["complaint"].isNull(), fast).otherwise(untyped.try_cast(frame_type)),
     )
-    return let(frame, _only_value)
+    return let(frame, lambda frame: _only_value(frame, shape))
+
+
+def _sealed(shape: StructType | ArrayType) -> tuple[DataType, str]:
+    """`shape` with room for the seal, and the seal as a JSON value of that shape."""
+    if isinstance(shape, ArrayType):
+        element, seal = _sealed(shape.elementType)
+        return ArrayType(element), f"[{seal}]"
+    return struct_of(shape, **{_SEAL: BOOLEAN}), f'{{"{_SEAL}":true}}'
 
 
-def _only_value(frame: Column) -> Column:
-    is_sound = frame["complete"] & frame["complaint"].isNull()
-    return F.when(is_sound & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+def _only_value(frame: Column, shape: StructType | ArrayType) -> Column:
+    value, seal = (F.get(frame[_SEAL], place) for place in (0, 1))
+    if isinstance(shape, ArrayType):
+        value, seal = F.transform(value, lambda element: element.dropFields(_SEAL)), F.get(seal, 0)
+    else:
+        value = value.dropFields(_SEAL)
+    return F.when(frame["complaint"].isNull() & (F.size(frame[_SEAL]) == 2) & seal[_SEAL], value)
 
 
 def _with_text_leaves(shape: DataType) -> DataType:

@@ -16,6 +16,10 @@ from wallglean.schemas import INT, STORED_PHOTO, STRING, struct_of
 # The dataset aims for images whose longer edge has this many pixels.
 PREFERRED_EDGE = 604
 
+# Python's spellings of an unprintable character and of a missing value, the second only outside quotes.
+_PYTHON_BYTE_ESCAPE = r"\G((?:[^\\]|\\[^x])*+)\\x"
+_PYTHON_NONE = r"""\G((?:[^'"N]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")*+)None"""
+
 SizePolicy = Callable[[Column], Column]
 
 
@@ -80,9 +84,14 @@ def photo_list_text(photos: Column) -> Column:
     return empty_if_null(F.to_json(photos, {"ignoreNullFields": "false"}))
 
 
+def _respelled_for_json(text: Column) -> Column:
+    respelled = F.regexp_replace(F.regexp_replace(text, _PYTHON_BYTE_ESCAPE, r"$1\\u00"), _PYTHON_NONE, "$1null")
+    return F.when(text.contains("{'") & (text.contains(r"\x") | text.contains("None")), respelled).otherwise(text)
+
+
 def parse_photo_list(text: Column) -> Column:
-    """Read a list of objects written as JSON or with single quotes; null for a cut-off list or any other text."""
-    photos = F.when(text != "", parse_json(text, ArrayType(STORED_PHOTO), single_quotes=True))
+    """Read a list of objects written as JSON or as Python prints it; null for a cut-off list or any other text."""
+    photos = F.when(text != "", parse_json(_respelled_for_json(text), ArrayType(STORED_PHOTO), single_quotes=True))
     return let(photos, lambda read: F.when(F.forall(read, lambda photo: photo.isNotNull()), read))
 
 
