@@ -6,15 +6,14 @@ The damage is made up for the tests from a fixed seed.
 import json
 from random import Random
 
-import pytest
-
 from tests.builders import event, frame, page, photo, post, record, stored, values
-from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
 from wallglean.operators.pages import parse_pages
 from wallglean.operators.stored_posts import decode_attachments
 
 STRAY_TEXTS = [*'{}[],:"\\ \n-.0eё', "null", "NaN", "/**/", "\\u12", "]}", ""]
+# Endings that would close a list or an object around the text.
+CLOSING_TEXTS = ['],"x":[1', '],"x":[', '],"complete":true} junk', ',{}]}', ',[{}]]}', ',{"a":[1', "]}"]
 STRAY_VALUES = [None, True, 0, 1.5, 10**30, "", "{", "c", [], [None], [[]], [1], {}, {"id": {}}]
 
 
@@ -27,8 +26,8 @@ def with_stray_value(random: Random, document: object) -> object:
 
 
 def damaged(text: str, count: int = 700) -> list[str]:
-    """`text` cut off, overwritten at some place, or still valid but with one value swapped for another."""
-    random, results = Random(5), []
+    """`text` prolonged, cut off, overwritten at some place, or still valid but with one value swapped for another."""
+    random, results = Random(5), [text + ending for ending in CLOSING_TEXTS]
     for _ in range(count):
         place = random.randrange(len(text) + 1)
         overwritten = text[:place] + random.choice(STRAY_TEXTS) + text[place + random.randrange(3) :]
@@ -96,11 +95,10 @@ def test_pages(spark):
     assert_verdicts(bodies, found, page_status)
 
 
-@pytest.mark.parametrize("with_known_schemas", [False, True])
-def test_change_records(spark, with_known_schemas):
+def test_change_records(spark):
     fields = {"id_increment": "int32", "attachments": "string"}
     texts = damaged(event("c", {"id_increment": 1, "attachments": '[{"id":2}]'}, fields=fields, lsn=3))
     records = frame(spark, "change_records", (record(number, text) for number, text in enumerate(texts)))
-    checked = check_inserts(mark_known_schemas(records, common_schemas(records) if with_known_schemas else []))
+    checked = check_inserts(records)
     assert_verdicts(texts, dict(values(checked, "log_offset", "reason")), reject_reason)
     assert 2 in values(manifest_of_inserts(checked), "id")

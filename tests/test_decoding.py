@@ -19,6 +19,7 @@ from tests.builders import (
     stored,
     values,
     write_file,
+    write_tables,
 )
 from wallglean.folders import Folder
 from wallglean.functions.topics import POSTS_TOPIC
@@ -27,10 +28,9 @@ from wallglean.jobs.publish import publish_posts, publish_table
 from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
 from wallglean.operators.decoding import decode_topic
 from wallglean.operators.events import REJECTED_RECORDS, split_envelopes
-from wallglean.operators.known_schemas import KNOWN_SCHEMA, common_schemas, mark_known_schemas
 from wallglean.operators.manifest import check_inserts, manifest_of_inserts
+from wallglean.plans import changes, streams
 from wallglean.schemas import CHANGE_RECORDS, MANIFEST, POSTS
-from wallglean.sources.inputs import SAMPLE_FROM_SETTING, prepare_log, read_input
 from wallglean.sources.tables import Table
 from wallglean.wire_types import SchemaConflict
 
@@ -85,36 +85,64 @@ def test_no_embedded_schema_can_stop_the_job(spark, tmp_path):
     assert values(ManifestOutput(spark, output).rejects.read(), "reason") == ["no_schema"] * len(texts)
 
 
-@pytest.mark.parametrize(
-    "read",
-    [
-        split_envelopes,
-        lambda records: check_inserts(records).select("log_offset", "reason", "value"),
-        lambda records: manifest_of_inserts(check_inserts(records)),
-    ],
-    ids=["split", "rejects", "manifest"],
-)
-def test_known_schemas_never_change_a_result(spark, read):
-    good = event("c", stored(1, 1))
-    opening = good[: good.index(',"payload":')]
-    endings = ["", "}", "}}", ',"payload":', ',"payload":null}', ' , "payload" : {"op":"c"}}', '{},"payload":{}}']
-    texts = [good, good[:-1], good + " ", envelope(None, {}), envelope({"a": 1, "payload": {}}, {}), LITERAL_EVENT]
-    texts += [None, *(opening + ending for ending in endings)]
-    records = frame(spark, "change_records", (record(offset, text) for offset, text in enumerate(texts)))
-    schemas = common_schemas(records)
-    assert [json.loads(text) for text in schemas] == [json.loads(good)["schema"]]
-    assert read(mark_known_schemas(records, schemas)).collect() == read(records).collect()
-
-
-def test_a_logs_schemas_are_found_in_its_early_and_late_files(spark, tmp_path, configure):
-    folder = tmp_path / "50% of a log"
-    for number in range(20):
-        value = event("c", {"n": 1}, fields={"n": "int32" if number < 10 else "int64"})
-        write_file(folder / f"part-{number:02}.parquet", "change_records", [record(number, value)] * 200)
-    records = read_input(spark, str(folder), "change_records")
-    assert KNOWN_SCHEMA not in prepare_log(records).columns
-    configure({SAMPLE_FROM_SETTING: "0"})
-    assert values(prepare_log(records).groupBy(KNOWN_SCHEMA).count(), KNOWN_SCHEMA, "count") == [(0, 2000), (1, 2000)]
+def test_a_second_schema_member_overrides_the_first(spark):
+    overridden = event("c", stored(0, 9))[:-1] + ',"schema":null}'
+    records = [record(0, overridden), *(inserted(number, number) for number in range(1, 501))]
+    checked = check_inserts(frame(spark, "change_records", records))
+    assert manifest_of_inserts(checked).count() == 500
+    assert values(checked.dropna(subset="reason"), "log_offset", "reason") == [(0, "no_schema")]
+
+
+def test_the_number_of_schemas_has_no_limit(spark, tmp_path):
+    def event_with_own_schema(number: int) -> str:
+        schema = declaration({"after": {"id_increment": "int32", "attachments": "string"}, f"n{number}": "int16"})
+        return envelope(schema, {"op": "c", "after": {"id_increment": number, "attachments": '[{"id":1}]'}})
+
+    records = [record(number, event_with_own_schema(number)) for number in range(20_000)]
+    folder = str(write_tables(tmp_path, change_records=records))
+    for query in (changes.image_manifest, streams.cdc_manifest_stream, changes.cdc_decode):
+        assert values(query(spark, folder), "id_increment") == list(range(20_000))
+    assert values(changes.cdc_route_tables(spark, folder), "n_filled") == [20_000] * 2
+
+
+def test_the_manifest_follows_a_log_whose_files_are_rewritten_and_added_to(spark, tmp_path):
+    def manifest_after(name: str, *records: dict) -> list[int]:
+        write_file(tmp_path / "log" / name, "change_records", records)
+        return values(build_manifest(spark, f"{tmp_path}/log", f"{tmp_path}/out"), "id")
+
+    assert manifest_after("a.parquet", inserted(1, 11)) == [11]
+    assert manifest_after("a.parquet", inserted(1, 11), inserted(2, 22)) == [11, 22]
+    assert manifest_after("b.parquet", inserted(3, 33)) == [11, 22, 33]
+    assert manifest_after("c.parquet", inserted(3, 33)) == [11, 22, 33, 33]
+
+
+def test_a_string_that_looks_like_a_schema_or_payload_has_no_name_or_op(spark):
+    members = {"name": "x"}, {"op": "c"}
+    texts = [envelope(*members), f" {envelope(*members)}", envelope(*map(json.dumps, members))]
+    split = split_envelopes(frame(spark, "change_records", (record(offset, text) for offset, text in enumerate(texts))))
+    assert values(split, "log_offset", "schema_name", "op") == [(0, "x", "c"), (1, "x", "c"), (2, None, None)]
+
+
+def test_routing_types_nested_fields_keeps_case_and_drops_empty_structs(spark, tmp_path):
+    time, nanoseconds = "datetime64[ns]", 1_700_000_000 * 10**9
+    fields = {"at": time, "name": "string", "Name": "int32", "none": {"deep": {}}, "in": {"at": time, "AT": "int16"}}
+    row = {"at": nanoseconds, "name": "a", "Name": 7, "none": {"deep": {}}, "in": {"at": nanoseconds, "AT": 3}}
+    records = [record(0, event("c", row, fields=fields)), record(1, event("c", row, fields={"in": {"AT": "int32"}}))]
+    (table,) = route_tables(frame(spark, "change_records", records), f"{tmp_path}/tables").values()
+    moment = datetime(2023, 11, 14, 22, 13, 20, tzinfo=UTC)
+    assert table.orderBy("Name").toArrow().to_pylist() == [
+        {"at": None, "name": None, "Name": None, "in": {"at": None, "AT": 3}},
+        {"at": moment, "name": "a", "Name": 7, "in": {"at": moment, "AT": 3}},
+    ]
+    profile = changes.cdc_route_tables(spark, str(write_tables(tmp_path, change_records=records)))
+    assert values(profile.dropna(), "column_name", "max_number") == [("Name", 7), ("in.AT", 3)]
+
+
+def test_neither_a_retyped_key_nor_a_namesake_column_stops_decoding_images(spark, tmp_path):
+    value = event("c", {"id": 1, "ID": 2}, fields={"id": "int64", "ID": "int64"})
+    keys = (envelope(declaration({"id": kind}), {"id": 1}) for kind in ("int64", "string"))
+    folder = write_tables(tmp_path, change_records=[record(offset, value, key=key) for offset, key in enumerate(keys)])
+    assert values(changes.cdc_decode(spark, str(folder)), "id") == [1, 1]
 
 
 def test_each_event_is_typed_by_its_own_schema(spark):
@@ -124,7 +152,7 @@ def test_each_event_is_typed_by_its_own_schema(spark):
         record(0, event("c", {"id": 1, "rate": 9}, fields=old), key=envelope(None, "as text")),
         record(1, event("u", row, {"id": 2}, new), key=envelope(declaration({"id": "int64"}), {"id": 2})),
     ]
-    decoded = decode_topic(frame(spark, "change_records", records), POSTS_TOPIC)
+    decoded = decode_topic(frame(spark, "change_records", records), POSTS_TOPIC, with_keys=True)
     assert dict(decoded.dtypes)["after"] == "struct<id:bigint,rate:float,seen:timestamp,by:struct<day:smallint>>"
     first, second = decoded.orderBy("log_offset").toArrow().to_pylist()
     assert (first["key"], first["key_text"], first["before"]) == (None, "as text", None)

@@ -6,7 +6,6 @@ import pytest
 
 from tests.comparing import assert_query_matches_sql
 from wallglean.plans.catalogue import named_queries, sql_statement
-from wallglean.sources.inputs import SAMPLE_FROM_SETTING
 
 EXACT_QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
 
@@ -20,7 +19,6 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     as_large = spark.newSession()
     as_large.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     as_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    as_large.conf.set(SAMPLE_FROM_SETTING, "0")
     settings = {
         "exported": (as_large, data_root / "sf0.01"),
         "awkward": (spark, awkward_dir),

@@ -14,7 +14,7 @@ from wallglean.jobs.publish import publish_table
 from wallglean.operators.events import CREATE, SNAPSHOT_READ, UPDATE
 from wallglean.schemas import CHANGE_RECORDS
 from wallglean.sources.broker import Subscription
-from wallglean.sources.inputs import prepare_log, read_input
+from wallglean.sources.inputs import read_input
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 from wallglean.streaming.manifest import stream_manifest
@@ -66,7 +66,7 @@ def decode(spark: SparkSession, arguments: Namespace) -> None:
 
 def route(spark: SparkSession, arguments: Namespace) -> None:
     """Write one typed table for each table that a change log captures."""
-    route_tables(prepare_log(read_input(spark, arguments.log, "change_records")), arguments.output)
+    route_tables(read_input(spark, arguments.log, "change_records"), arguments.output)
 
 
 def replicate(spark: SparkSession, arguments: Namespace) -> None:

@@ -28,7 +28,7 @@ from wallglean.jobs.image_collection import ImageCollection
 from wallglean.operators import images as image_files
 from wallglean.schemas import MANIFEST
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.inputs import prepare_pages, read_input
+from wallglean.sources.inputs import read_input
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
@@ -65,7 +65,7 @@ def dataset(spark: SparkSession, arguments: Namespace) -> None:
     """Run every stage, from archived wall pages to labelled images."""
     build_dataset(
         Dataset(spark, arguments.output),
-        prepare_pages(read_input(spark, arguments.pages, "wall_pages")),
+        read_input(spark, arguments.pages, "wall_pages"),
         read_input(spark, arguments.groups, "wall_groups"),
         hosts_of(spark, arguments, arguments.output),
         SIZE_POLICIES[arguments.size_policy],

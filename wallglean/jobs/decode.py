@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Sequence
 
@@ -11,14 +10,16 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.topics import CAPTURED_PREFIX, POSTS_TOPIC
 from wallglean.operators.changes import apply_changes, check_changes, usable_changes
-from wallglean.operators.decoding import UNTYPED_IMAGE, SchemaVersions, with_schema_hash
+from wallglean.operators.decoding import UNTYPED_IMAGE, Fields, discover_fields
 from wallglean.operators.events import CREATE, DECLARATION, REJECTED_RECORDS, read_events, rejected_records
 from wallglean.operators.manifest import catch_up_manifest, check_inserts, manifest_of_inserts, reconcile
 from wallglean.schemas import COORDINATES, struct_of
 from wallglean.scratch import stage
-from wallglean.sources.inputs import input_files, prepare_log, read_input
+from wallglean.session import sibling_session
+from wallglean.sources.inputs import read_input
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.tables import Table, new_batch_name
+from wallglean.wire_types import without_empty_structs
 
 
 class ManifestOutput:
@@ -42,13 +43,13 @@ def build_manifest(
 ) -> DataFrame:
     """Queue the photos of the posts inserted in the change log at `log`, and return the manifest read back.
 
-    The log's set of files counts as one batch, so running the job on them again adds nothing. A log that keeps
-    growing is the work of `streaming.manifest.stream_manifest`.
+    Only the rows that the manifest lacks are appended, so the job can run again however the log's files were added to
+    or rewritten. It reads the whole log each time: one that keeps growing is the work of `streaming.manifest`.
     """
-    records = read_input(spark, log, "change_records")
-    batch = hashlib.sha256("\n".join(input_files(records)).encode()).hexdigest()
     destination = ManifestOutput(spark, output, topic)
-    destination.write(stage(check_inserts(prepare_log(records), topic, operations)), batch)
+    checked = stage(check_inserts(read_input(spark, log, "change_records"), topic, operations))
+    destination.rejects.append_missing(rejected_records(checked), COORDINATES)
+    destination.manifest.top_up(manifest_of_inserts(checked))
     return destination.manifest.read()
 
 
@@ -77,19 +78,20 @@ def route_tables(records: DataFrame, output: str, prefix: str = CAPTURED_PREFIX)
     """Write the after images of each topic `<prefix><name>` as the typed table `<output>/<name>`.
 
     The log is parsed once, into a scratch table partitioned by topic. All types are settled before the first write,
-    so a `SchemaConflict` leaves every table as it was. Returns the tables by name, read back.
+    so a `SchemaConflict` leaves every table as it was. Returns the tables by name, read back in a session in which
+    column names that differ only in case are different names.
     """
     captured = records.where(F.col("topic").rlike(rf"\A{re.escape(prefix)}[A-Za-z0-9_]+\z"))
     events = read_events(captured, struct_of(after=UNTYPED_IMAGE), DECLARATION).where(F.col("after").isNotNull())
-    images = stage(with_schema_hash(events.drop("key", "produced_at")), partition_by=["topic"])
+    exact = sibling_session(records.sparkSession, {"spark.sql.caseSensitive": "true"})
+    images, by_topic = discover_fields(stage(events.drop("key", "produced_at"), ["topic"], read_in=exact))
     typed = {}
-    for topic, versions in SchemaVersions.discover_by_topic(images).items():
+    for topic, fields in sorted(by_topic.items()):
         name = topic.removeprefix(prefix)
-        typed[name] = _typed_table(images.where(F.col("topic") == topic), versions.of("after"), name)
-    spark = records.sparkSession
-    return {name: Table(spark, f"{output}/{name}").replace(rows) for name, rows in typed.items() if rows.columns}
+        typed[name] = _typed_table(images.where(F.col("topic") == topic), fields, name)
+    return {name: Table(exact, f"{output}/{name}").replace(rows) for name, rows in typed.items() if rows.columns}
 
 
-def _typed_table(images: DataFrame, versions: SchemaVersions, name: str) -> DataFrame:
-    row = F.struct(*versions.typed_fields(F.col("after"), versions.merged(name)))
+def _typed_table(images: DataFrame, fields: Fields, name: str) -> DataFrame:
+    row = fields.typed(F.col("after"), F.col("schema"), without_empty_structs(fields.merged(name, "after")), "after")
     return images.select(*COORDINATES, row.alias("row")).distinct().select("row.*")

@@ -1,156 +1,173 @@
 """Typing row images by the schemas that their events carry.
 
 A plan needs its types before it runs, but here they arrive with the data. So the log is parsed once into untyped
-images, its few distinct schemas are read off that result, and each field is then cast to the type that its own
-event declares. No record's schema is ever applied to another record.
+images, the executors flatten each distinct schema into the fields that it declares, and each field is then cast to
+the type that its own event declares. The application sees only the distinct fields, however many schemas there are.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType
+from pyspark.sql.types import DataType, MapType, StructField, StructType
 
 from wallglean.functions.json_text import parse_json
-from wallglean.operators.events import DECLARATION, SOURCE, on_topic, read_events
-from wallglean.operators.known_schemas import KNOWN_SCHEMA, known_schema
+from wallglean.functions.values import let
+from wallglean.operators.events import DECLARATION, SOURCE, field_named, on_topic, read_events
+from wallglean.operators.keyed import look_up
 from wallglean.schemas import COORDINATES, LONG, STRING, TIMESTAMP, struct_of
 from wallglean.scratch import stage
-from wallglean.wire_types import read_declaration, struct_type, widest
+from wallglean.wire_types import SPARK_TYPES, paths, read_declaration, spark_type, widest
 
 # A row image before it is typed: each field as text, a nested one as JSON.
 UNTYPED_IMAGE = MapType(STRING, STRING)
 
 SIDES = ("before", "after")
 
-# A schema changes when a table is altered. Far more versions than this mean that a producer is broken.
-MAX_SCHEMA_VERSIONS = 10_000
+Path = tuple[str, ...]
 
 
-def with_schema_hash(events: DataFrame, column: str = "schema") -> DataFrame:
-    """Add `<column>_hash`, by which later steps tell the version of a `DECLARATION`, and drop it where it is known."""
-    unknown = F.when(_known(events, column).isNull(), F.col(column))
-    return events.withColumns({f"{column}_hash": F.xxhash64(column), column: unknown})
+def _from_text(text: Column, declared: DataType, wanted: DataType) -> Column:
+    if wanted == TIMESTAMP:
+        microseconds = F.call_function("div", text.try_cast(LONG), F.lit(1000))
+        return F.coalesce(F.timestamp_micros(microseconds), text.try_cast(TIMESTAMP))
+    return text.try_cast(wanted) if declared in (wanted, TIMESTAMP) else text.try_cast(declared).try_cast(wanted)
 
 
-def _known(events: DataFrame, column: str) -> Column:
-    """Only the schemas of values are ever known; those of keys are short."""
-    return known_schema(events, DECLARATION) if column == "schema" else F.lit(None)
+def _as_declared(text: Column, wire_type: Column, wire_types: Iterable[str], wanted: DataType) -> Column:
+    """`text` read as `wire_type` and then widened; null unless that is one of `wire_types`."""
+    return F.coalesce(*(F.when(wire_type == name, _from_text(text, SPARK_TYPES[name], wanted)) for name in wire_types))
+
+
+def typed_columns(image: Column, declared: Column, wanted: StructType) -> list[Column]:
+    """Known flat columns of an untyped image, read by its event's own list of `declared` fields. Nothing is discovered.
+
+    A field that the list lacks is null. If there is no list, the fields are read directly as the wanted types.
+    """
+
+    def typed(field: StructField) -> Column:
+        def read(entry: Column) -> Column:
+            known = F.when(entry["type"].isin(*SPARK_TYPES), entry["type"])
+            wire_type = known.when(entry.isNotNull() | declared.isNull(), "string")
+            return _as_declared(image[field.name], wire_type, SPARK_TYPES, field.dataType)
+
+        return let(field_named(declared, field.name), read).alias(field.name)
+
+    return [typed(field) for field in wanted]
 
 
 @dataclass(frozen=True)
-class SchemaVersions:
-    """The distinct schemas in one column of a set of events, by the hash of their text."""
-
-    column: str
-    by_hash: dict[int, StructType]
-
-    @classmethod
-    def discover(cls, events: DataFrame, column: str = "schema") -> SchemaVersions:
-        """Read the versions off `events`, which went through `with_schema_hash` and should be staged or cached."""
-        by_topic = cls.discover_by_topic(events, column).values()
-        return cls(column, {digest: schema for versions in by_topic for digest, schema in versions.by_hash.items()})
-
-    @classmethod
-    def discover_by_topic(cls, events: DataFrame, column: str = "schema") -> dict[str, SchemaVersions]:
-        """`discover` for each topic of `events`, in one pass."""
-        found = (
-            events.select("topic", column, f"{column}_hash", KNOWN_SCHEMA)
-            .distinct()
-            .select("topic", F.coalesce(column, _known(events, column)).alias(column), f"{column}_hash")
-            .dropna()
-            .take(MAX_SCHEMA_VERSIONS + 1)
-        )
-        if len(found) > MAX_SCHEMA_VERSIONS:
-            raise ValueError(f"the change log holds more than {MAX_SCHEMA_VERSIONS} distinct schemas")
-        by_topic = defaultdict(dict)
-        for topic, declaration, digest in sorted(found, key=repr):
-            by_topic[topic][digest] = struct_type(read_declaration(declaration["fields"]))
-        return {topic: cls(column, by_hash) for topic, by_hash in by_topic.items()}
-
-    def of(self, name: str) -> SchemaVersions:
-        """The versions of the struct field `name`, leaving out schemas that do not declare it."""
-        declared = {digest: schema[name].dataType for digest, schema in self.by_hash.items() if name in schema.names}
-        structs = {digest: kind for digest, kind in declared.items() if isinstance(kind, StructType)}
-        return SchemaVersions(self.column, structs)
-
-    def merged(self, path: str) -> StructType:
-        """A struct that holds every version. Raises `SchemaConflict`, naming `path`, if there is none."""
+class Fields:
+    """The wire types that any schema of a topic declares for each path, a struct before its members."""
+
+    wire_types: dict[Path, list[str]]
+
+    def merged(self, label: str, *root: str) -> StructType:
+        """A struct that holds every version of the one at `root`. If there is none, `SchemaConflict` names `label`."""
         merged = StructType()
-        for version in sorted(self.by_hash.values(), key=len, reverse=True):
-            merged = widest(merged, version, path)
+        for path, wire_types in self.wire_types.items():
+            for wire_type in wire_types if path[: len(root)] == root != path else []:
+                branch = spark_type({"type": wire_type})
+                for name in reversed(path[len(root) :]):
+                    branch = StructType([StructField(name, branch)])
+                merged = widest(merged, branch, label)
         return merged
 
-    def typed_fields(self, image: Column, wanted: StructType) -> list[Column]:
-        """The `wanted` fields of an untyped image, each read as its own event declares it and then widened.
+    def typed(self, image: Column, declared: Column, wanted: StructType, *root: str) -> Column:
+        """The untyped `image` at `root` as `wanted`, each field read as the event's map `declared` says.
 
-        A field that the event's version lacks is null. If its schema says nothing about the image at all, the
-        fields are read directly as the wanted types.
+        A field that the event's version lacks is null. If its schema says nothing about the image at all, the fields
+        are read directly as the wanted types.
         """
-        version = F.col(f"{self.column}_hash")
-        is_undeclared = ~version.isin(list(self.by_hash))
-        columns = []
-        for field in wanted:
-            text = image[field.name]
-            typed = F.when(is_undeclared, _from_text(text, field.dataType, field.dataType))
-            for declared, hashes in self._declarations(field.name).items():
-                typed = typed.when(version.isin(hashes), _from_text(text, declared, field.dataType))
-            columns.append(typed.alias(field.name))
-        return columns
-
-    def _declarations(self, name: str) -> dict[DataType, list[int]]:
-        hashes = defaultdict(list)
-        for digest, schema in self.by_hash.items():
-            if name in schema.names:
-                hashes[schema[name].dataType].append(digest)
-        return hashes
+        is_undeclared = ~declared[json.dumps(root)].eqNullSafe("struct") if root else F.lit(False)
 
+        def members(kind: StructType, path: Path) -> Callable[[Column], Column]:
+            def read(texts: Column) -> Column:
+                fields = (member(texts[f.name], f.dataType, (*path, f.name)).alias(f.name) for f in kind)
+                return F.when(texts.isNotNull(), F.struct(*fields))
 
-def _from_text(text: Column, declared: DataType, wanted: DataType) -> Column:
-    if isinstance(wanted, StructType):
-        return F.from_json(text, wanted)
-    if wanted == TIMESTAMP:
-        microseconds = F.call_function("div", text.try_cast(LONG), F.lit(1000))
-        return F.coalesce(F.timestamp_micros(microseconds), text.try_cast(TIMESTAMP))
-    if declared == wanted or isinstance(declared, StructType):
-        return text.try_cast(wanted)
-    return text.try_cast(declared).try_cast(wanted)
+            return read
 
+        def member(text: Column, kind: DataType, path: Path) -> Column:
+            wire_type, alternatives = declared[json.dumps(path)], self.wire_types.get(path, [])
+            if isinstance(kind, StructType):
+                direct = let(F.from_json(text, UNTYPED_IMAGE), members(kind, path))
+                return F.when(is_undeclared | wire_type.isNotNull(), direct)
+            own = _as_declared(text, wire_type, alternatives, kind) if alternatives else None
+            return F.when(is_undeclared, _from_text(text, kind, kind)).otherwise(own)
 
-def _typed_struct(image: Column, versions: SchemaVersions, wanted: StructType) -> Column:
-    return F.when(image.isNotNull(), F.struct(*versions.typed_fields(image, wanted)))
+        return members(wanted, root)(image)
 
 
-def decode_topic(records: DataFrame, topic: str) -> DataFrame:
-    """One row per distinct event of `topic`, with `key`, `before`, `after`, `source`, `op` and `ts_ms`.
+def discover_fields(
+    events: DataFrame, column: str = "schema", roots: Collection[str] | None = SIDES
+) -> tuple[DataFrame, dict[str, Fields]]:
+    """Replace the `DECLARATION` in a `column` of staged `events` by a map of its fields, and list those of each topic.
 
-    Both images are structs with every column that any schema version declares, at its widest type. `key` is a
-    struct of the same kind if any key has a schema, and `key_text` holds the payload of a key that has none.
+    Only the members `roots` of a schema count, or with None all. Columns come in the order of the largest schema.
     """
-    payload = struct_of(before=UNTYPED_IMAGE, after=UNTYPED_IMAGE, source=SOURCE, op=STRING, ts_ms=LONG)
-    parsed = (
-        read_events(on_topic(records, topic), payload, DECLARATION)
-        .withColumn("key", parse_json(F.col("key"), struct_of(schema=DECLARATION, payload=STRING)))
-        .withColumns({"key_schema": F.col("key.schema"), "key": F.col("key.payload")})
+
+    def declared_paths(fields: str | None) -> dict[str, str]:
+        declared = paths(read_declaration(fields))
+        return {json.dumps(path): wire_type for path, wire_type in declared if roots is None or path[0] in roots}
+
+    versioned = events.withColumn("version", F.sha2(F.col(column)["fields"], 256))
+    flatten = F.udf(declared_paths, MapType(STRING, STRING), useArrow=True)
+    versions = stage(
+        events.select("topic", F.col(column)["fields"].alias("fields"))
+        .distinct()
+        .select("topic", F.sha2("fields", 256).alias("version"), flatten("fields").alias(column))
     )
-    events = stage(with_schema_hash(with_schema_hash(parsed), "key_schema"))
-    values, keys = SchemaVersions.discover(events), SchemaVersions.discover(events, "key_schema")
-    row_type = widest(values.of("after").merged(topic), values.of("before").merged(topic), topic)
-    has_key_schema = F.col("key_schema").isNotNull()
-    untyped_key = F.when(has_key_schema, F.from_json("key", UNTYPED_IMAGE))
-    return events.select(
-        *COORDINATES,
-        _typed_struct(untyped_key, keys, keys.merged(f"the key of {topic}")).alias("key"),
-        F.when(~has_key_schema, F.col("key")).alias("key_text"),
-        *(_typed_struct(F.col(side), values.of(side), row_type).alias(side) for side in SIDES),
-        "source",
-        "op",
-        "ts_ms",
-    ).distinct()
+    rank = F.struct((-F.size(column)).alias("size"), "version")
+    found = (
+        versions.select("topic", rank.alias("rank"), F.posexplode(column))
+        .groupBy("topic", "key", "value")
+        .agg(F.min(F.struct("rank", "pos")).alias("order"))
+    )
+    by_topic = defaultdict(lambda: Fields({}))
+    for topic, path, wire_type, _ in sorted(found.collect(), key=lambda row: row["order"]):
+        by_topic[topic].wire_types.setdefault(tuple(json.loads(path)), []).append(wire_type)
+    return look_up(versioned.drop(column), versions, ["topic", "version"], "left").drop("version"), by_topic
+
+
+def decode_topic(
+    records: DataFrame, topic: str, columns: Collection[str] | None = None, *, with_keys: bool = False
+) -> DataFrame:
+    """One row per distinct event of `topic`, with `before`, `after`, `source`, `op` and `ts_ms`.
+
+    Both images are structs of the `columns`, by default all, that any schema version declares, at their widest types.
+    `with_keys` adds `key`, a struct of the same kind, and `key_text`, the payload of a key that has no schema.
+    """
+    payload = struct_of(before=UNTYPED_IMAGE, after=UNTYPED_IMAGE, source=SOURCE, op=STRING, ts_ms=LONG)
+    parsed = read_events(on_topic(records, topic), payload, DECLARATION)
+    events, by_topic = discover_fields(stage(_with_split_keys(parsed) if with_keys else parsed.drop("key")))
+    fields = by_topic[topic]
+    row_type = widest(fields.merged(topic, "after"), fields.merged(topic, "before"), topic)
+    wanted = StructType([field for field in row_type if columns is None or field.name in columns])
+    images = (fields.typed(F.col(side), F.col("schema"), wanted, side).alias(side) for side in SIDES)
+    if with_keys:
+        events = _with_typed_keys(events, topic)
+    keys = ["key", "key_text"] if with_keys else []
+    return events.select(*COORDINATES, *keys, *images, "source", "op", "ts_ms").distinct()
+
+
+def _with_split_keys(events: DataFrame) -> DataFrame:
+    parsed = events.withColumn("key", parse_json(F.col("key"), struct_of(schema=DECLARATION, payload=STRING)))
+    schema, payload = F.col("key.schema"), F.col("key.payload")
+    untyped = F.when(schema.isNotNull(), F.from_json(payload, UNTYPED_IMAGE))
+    return parsed.withColumns({"key_schema": schema, "key": untyped, "key_text": F.when(schema.isNull(), payload)})
+
+
+def _with_typed_keys(events: DataFrame, topic: str) -> DataFrame:
+    events, by_topic = discover_fields(events, "key_schema", roots=None)
+    fields = by_topic[topic]
+    key_type = fields.merged(f"the key of {topic}")
+    return events.withColumn("key", fields.typed(F.col("key"), F.col("key_schema"), key_type))
 
 
 def row_images(decoded: DataFrame, columns: StructType, keep: Sequence[str] = ("op", "ts_ms")) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from wallglean.functions.json_text import is_json_string, parse_json
-from wallglean.functions.values import is_true
+from wallglean.functions.values import is_true, let, named
 from wallglean.operators.keyed import computed_once
-from wallglean.operators.known_schemas import abridged_value, as_marked, known_schema
 from wallglean.schemas import ANY_OBJECT, CHANGE_RECORDS, COORDINATES, LONG, STRING, struct_of
 
 CREATE = "c"
@@ -33,6 +32,9 @@ DECLARATION = struct_of(fields=STRING)
 DECLARED_FIELD = struct_of(field=STRING, type=STRING)
 INTEGER_WIRE_TYPES = ("int16", "int32", "int64")
 
+# The fields that a value's schema declares, down to the columns of its images.
+ENVELOPE_FIELDS = ArrayType(struct_of(DECLARED_FIELD, fields=ArrayType(DECLARED_FIELD)))
+
 REJECTED_RECORDS = struct_of(CHANGE_RECORDS, reason=STRING)
 
 
@@ -46,6 +48,17 @@ def is_event() -> Column:
     return F.col("envelope.schema").isNotNull() & F.col("envelope.payload").isNotNull()
 
 
+def field_named(fields: Column, name: Column | str) -> Column:
+    """The declaration of the field `name` in a list of declared fields; null if there is none."""
+    return F.get(F.filter(fields, lambda field: field["field"] == name), 0)
+
+
+def after_fields(fields: Column) -> Column:
+    """The (field, type) pairs that `ENVELOPE_FIELDS` declare for the after image; null if there is none."""
+    after = field_named(fields, "after")
+    return F.when(after["type"] == "struct", F.coalesce(after["fields"], F.array()))
+
+
 def on_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == topic)
 
@@ -54,18 +67,12 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(~is_tombstone())
 
 
-def with_envelope(
-    records: DataFrame, payload: DataType, schema: DataType = ANY_OBJECT, name: str = "envelope"
-) -> DataFrame:
+def with_envelope(records: DataFrame, payload: DataType, schema: DataType = ANY_OBJECT) -> DataFrame:
     """Add `envelope`: the value's schema and payload in the given shapes, or null if it is not a JSON object.
 
     A member that does not fit its shape is null, and `STRING` takes any member as text.
     """
-    marked = as_marked(records)
-    abridged = marked.withColumn(name, abridged_value(marked))
-    parsed = computed_once(abridged, name, parse_json(F.col(name), struct_of(schema=schema, payload=payload)))
-    restored = F.coalesce(known_schema(marked, schema), F.col(name)["schema"])
-    return parsed if schema == ANY_OBJECT else parsed.withColumn(name, F.col(name).withField("schema", restored))
+    return computed_once(records, "envelope", parse_json(F.col("value"), struct_of(schema=schema, payload=payload)))
 
 
 def read_events(records: DataFrame, payload: StructType, schema: DataType = ANY_OBJECT) -> DataFrame:
@@ -106,21 +113,32 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 def split_envelopes(records: DataFrame) -> DataFrame:
     """Drop tombstones and split key and value each into the JSON texts of their schema and payload."""
     as_texts = struct_of(schema=STRING, payload=STRING)
-    pieces = {f"{side}_{member}": F.col(side)[member] for side in ("key", "value") for member in as_texts.names}
-    outlined = with_envelope(drop_tombstones(records), struct_of(op=STRING), struct_of(name=STRING))
+    sides = {"key": F.col("key"), "value": F.col("envelope")}
+    pieces = {f"{side}_{member}": texts[member] for side, texts in sides.items() for member in as_texts.names}
     return (
-        with_envelope(outlined, STRING, STRING, name="value")
-        .withColumn("key", parse_json(F.col("key"), as_texts))
+        with_envelope(drop_tombstones(records), STRING, STRING)
+        .withColumns({"key": parse_json(F.col("key"), as_texts), "names": _schema_name_and_op()})
         .select(
             *COORDINATES,
             *(piece.alias(name) for name, piece in pieces.items()),
             *(piece.isNotNull().alias(f"has_{name}") for name, piece in pieces.items()),
-            F.col("envelope.schema.name").alias("schema_name"),
-            "envelope.payload.op",
+            "names.*",
         )
     )
 
 
+def _schema_name_and_op() -> Column:
+    """Taken from the pieces if they add up to the value. If not, a piece may be a string that only looks like JSON."""
+    schema, payload, value = F.col("envelope.schema"), F.col("envelope.payload"), F.col("value").cast("string")
+    rejoined = F.concat(F.lit('{"schema":'), schema, F.lit(',"payload":'), payload, F.lit("}"))
+    in_pieces = named(schema_name=F.get_json_object(schema, "$.name"), op=F.get_json_object(payload, "$.op"))
+    in_value = let(
+        parse_json(value, struct_of(schema=struct_of(name=STRING), payload=struct_of(op=STRING))),
+        lambda outline: F.struct(*named(schema_name=outline["schema"]["name"], op=outline["payload"]["op"])),
+    )
+    return F.when(rejoined == value, F.struct(*in_pieces)).otherwise(in_value)
+
+
 def key_fields(records: DataFrame) -> DataFrame:
     """One row per event and field that its key's own schema declares; a key without a schema gives one row of text."""
     key_shape = struct_of(schema=struct_of(fields=ArrayType(DECLARED_FIELD)), payload=VariantType())

@@ -11,10 +11,11 @@ from wallglean.functions.files import SINGLE_MODE_SUFFIX, image_path, is_safe_la
 from wallglean.functions.photos import is_absent, is_real_photo, parse_photo_list
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.operators.changes import check_changes, surviving_rows, usable_changes
-from wallglean.operators.decoding import SchemaVersions, with_schema_hash
+from wallglean.operators.decoding import typed_columns
 from wallglean.operators.events import (
     CREATE,
-    DECLARATION,
+    ENVELOPE_FIELDS,
+    after_fields,
     drop_tombstones,
     envelope_problem,
     on_topic,
@@ -22,7 +23,6 @@ from wallglean.operators.events import (
     with_envelope,
 )
 from wallglean.operators.keyed import computed_once
-from wallglean.operators.known_schemas import KNOWN_SCHEMA
 from wallglean.schemas import (
     ANY_OBJECT,
     CHANGE_RECORDS,
@@ -37,7 +37,8 @@ from wallglean.schemas import (
 )
 
 # The columns of a post that its manifest rows are made of.
-QUEUED_COLUMNS = pick(POSTS, "id_increment", "target", "domain", "date", "attachments")
+_POST_COLUMNS = pick(POSTS, "id_increment", "target", "domain", "date")
+QUEUED_COLUMNS = struct_of(_POST_COLUMNS, attachments=STRING)
 
 COMPACT_MANIFEST = struct_of(MANIFEST, n_copies=LONG, n_writes=LONG, first_batch_id=LONG, first_written_at=TIMESTAMP)
 
@@ -60,35 +61,29 @@ def manifest_of_posts(posts: DataFrame) -> DataFrame:
 def check_inserts(records: DataFrame, topic: str = POSTS_TOPIC, operations: Sequence[str] = (CREATE,)) -> DataFrame:
     """The one pass over the log that the manifest needs; `records` may be a stream.
 
-    Keeps the events of `operations`, cut down to their schema, their untyped `after` and their `photos`, and the
-    unusable records of `topic`, whole and with a `reason`.
+    Keeps the events of `operations`, cut down to their `photos` and the `post` that has them, typed by the event's
+    own schema. Keeps the unusable records of `topic` too, whole and with a `reason`.
     """
     untyped = struct_of(**dict.fromkeys(QUEUED_COLUMNS.names, STRING))
-    parsed = with_envelope(
-        drop_tombstones(on_topic(records, topic)), struct_of(before=ANY_OBJECT, after=untyped, op=STRING), DECLARATION
-    )
+    payload = struct_of(before=ANY_OBJECT, after=untyped, op=STRING)
+    parsed = with_envelope(drop_tombstones(on_topic(records, topic)), payload, struct_of(fields=ENVELOPE_FIELDS))
+    post = typed_columns(F.col("envelope.payload.after"), F.col("declared"), _POST_COLUMNS)
     is_wanted = F.col("envelope.payload.op").isin(*operations)
     text = F.when(is_wanted, F.col("envelope.payload.after.attachments"))
     bad_list = F.when(~is_absent(text) & F.col("photos").isNull(), "bad_attachments")
     is_rejected = F.col("reason").isNotNull()
-    return with_schema_hash(
+    return (
         computed_once(parsed, "photos", parse_photo_list(text))
         .withColumn("reason", F.coalesce(envelope_problem(), bad_list))
         .where(is_rejected | (F.size("photos") > 0))
-        .withColumns(raw_only_if(is_rejected))
-        .select(*CHANGE_RECORDS.names, "reason", KNOWN_SCHEMA, "envelope.schema", "envelope.payload.after", "photos")
+        .withColumns({**raw_only_if(is_rejected), "declared": after_fields(F.col("envelope.schema.fields"))})
+        .select(*CHANGE_RECORDS.names, "reason", F.struct(*post).alias("post"), "photos")
     )
 
 
 def manifest_of_inserts(checked: DataFrame) -> DataFrame:
-    """The manifest of the usable rows of `check_inserts`, each typed by its own embedded schema.
-
-    `checked` is read twice, so it should be cached or staged.
-    """
-    events = checked.where(F.col("reason").isNull())
-    versions = SchemaVersions.discover(events).of("after")
-    posts = events.select(*versions.typed_fields(F.col("after"), QUEUED_COLUMNS), "photos")
-    return _photo_rows(posts).select(MANIFEST.names)
+    """The manifest of the usable rows of `check_inserts`."""
+    return _photo_rows(checked.where(F.col("reason").isNull()).select("post.*", "photos")).select(MANIFEST.names)
 
 
 def current_manifest(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:

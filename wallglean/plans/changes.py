@@ -13,10 +13,14 @@ from wallglean.operators.groups import group_labels
 from wallglean.reports import change_log, schema_history
 from wallglean.schemas import CHANGE_RECORDS, COORDINATES, INT, POSTS, STRING, pick, struct_of
 from wallglean.scratch import scratch_path
-from wallglean.sources.inputs import load, load_log, prepare_log
+from wallglean.sources.inputs import load
 from wallglean.sources.tables import Table
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "change_records")
+
+
 def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download manifest: one labelled row per photo of each newly inserted post."""
     return decode.build_manifest(spark, f"{data_dir}/change_records.parquet", scratch_path(spark, "manifest"))
@@ -26,9 +30,9 @@ def cdc_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the posts as create events, and return the written records parsed back with their declared fields."""
     log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
     publish.publish_posts(load(spark, data_dir, "posts"), log)
-    schema = struct_of(fields=schema_history.ENVELOPE_FIELDS)
-    published = events.read_events(prepare_log(log.read()), struct_of(after=POSTS, op=STRING), schema)
-    declared = schema_history.after_fields(F.col("schema.fields"))
+    schema = struct_of(fields=events.ENVELOPE_FIELDS)
+    published = events.read_events(log.read(), struct_of(after=POSTS, op=STRING), schema)
+    declared = events.after_fields(F.col("schema.fields"))
     wire_fields = F.transform(declared, lambda field: F.concat_ws(":", field["field"], field["type"]))
     return published.select("topic", "op", F.array_join(wire_fields, ",").alias("wire_fields"), "after.*")
 
@@ -41,7 +45,7 @@ def cdc_publish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
     publish.publish_revisions(stored, posts.read(), log)
     image = pick(POSTS, "id_increment", "target")
-    return events.read_events(prepare_log(log.read()), struct_of(before=image, after=image, op=STRING)).select(
+    return events.read_events(log.read(), struct_of(before=image, after=image, op=STRING)).select(
         "log_offset",
         "op",
         "before.id_increment",
@@ -52,40 +56,40 @@ def cdc_publish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record but the tombstones, with key and value split into schema and payload texts."""
-    return events.split_envelopes(load_log(spark, data_dir))
+    return events.split_envelopes(_log(spark, data_dir))
 
 
 def cdc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the log, with their routing and their mix of records."""
-    return change_log.topic_summary(load_log(spark, data_dir))
+    return change_log.topic_summary(_log(spark, data_dir))
 
 
 def cdc_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the embedded key and value schemas declare, with the Spark type it decodes to."""
-    return schema_history.field_catalogue(load_log(spark, data_dir))
+    return schema_history.field_catalogue(_log(spark, data_dir))
 
 
 def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed before and after images of the posts topic, across all its schema versions."""
-    decoded = decoding.decode_topic(load_log(spark, data_dir), POSTS_TOPIC)
-    return decoding.row_images(decoded, struct_of(POSTS, comments_count=INT))
+    columns = struct_of(POSTS, comments_count=INT)
+    return decoding.row_images(decoding.decode_topic(_log(spark, data_dir), POSTS_TOPIC, columns.names), columns)
 
 
 def cdc_decode_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every event's key, read by the key's own schema."""
-    return events.key_fields(load_log(spark, data_dir))
+    return events.key_fields(_log(spark, data_dir))
 
 
 def cdc_route_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per captured table, and profile the columns of what was written."""
-    tables = decode.route_tables(load_log(spark, data_dir), scratch_path(spark, "captured"))
+    tables = decode.route_tables(_log(spark, data_dir), scratch_path(spark, "captured"))
     return schema_history.profile_tables(spark, tables)
 
 
 def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that the manifest job cannot use, and list them with reason and size."""
     rejects = Table(spark, scratch_path(spark, "rejects"), events.REJECTED_RECORDS)
-    decode.quarantine_records(load_log(spark, data_dir), rejects)
+    decode.quarantine_records(_log(spark, data_dir), rejects)
     return rejects.read().select(*COORDINATES, "reason", byte_count(F.col("value")).alias("n_bytes"))
 
 
@@ -93,46 +97,46 @@ def cdc_apply_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table after the creates, updates and deletes of the log."""
     posts = Table(spark, scratch_path(spark, "posts"), POSTS)
     rejects = Table(spark, scratch_path(spark, "rejects"), events.REJECTED_RECORDS)
-    return decode.apply_log(load(spark, data_dir, "posts"), load_log(spark, data_dir), posts, rejects)
+    return decode.apply_log(load(spark, data_dir, "posts"), _log(spark, data_dir), posts, rejects)
 
 
 def cdc_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of post rows: which label and counters held between which commits."""
-    history = changes.row_history(load_log(spark, data_dir))
+    history = changes.row_history(_log(spark, data_dir))
     return Table(spark, scratch_path(spark, "history")).replace(history)
 
 
 def cdc_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column that an update to a post changed, with its old and new value."""
-    return changes.changed_columns(load_log(spark, data_dir))
+    return changes.changed_columns(_log(spark, data_dir))
 
 
 def cdc_manifest_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the manifest of the photos that posts have now, after edits, relabelling and deletions."""
-    current = manifest.current_manifest(load_log(spark, data_dir))
+    current = manifest.current_manifest(_log(spark, data_dir))
     return Table(spark, scratch_path(spark, "manifest")).replace(current)
 
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns added, removed or retyped between successive schema versions of each topic."""
-    return schema_history.schema_drift(load_log(spark, data_dir))
+    return schema_history.schema_drift(_log(spark, data_dir))
 
 
 def cdc_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of records that the log lost."""
-    return change_log.offset_gaps(load(spark, data_dir, "change_records"))
+    return change_log.offset_gaps(_log(spark, data_dir))
 
 
 def cdc_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events regrouped into database transactions, with the number that were sent again."""
-    return change_log.transactions(load_log(spark, data_dir))
+    return change_log.transactions(_log(spark, data_dir))
 
 
 def cdc_cursor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's cursor over time, with every step backwards flagged."""
-    return change_log.cursor_history(load_log(spark, data_dir))
+    return change_log.cursor_history(_log(spark, data_dir))
 
 
 def approx_cdc_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated time from commit to sending, per topic and day."""
-    return change_log.sending_lag(load_log(spark, data_dir))
+    return change_log.sending_lag(_log(spark, data_dir))

@@ -9,34 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from wallglean.functions.json_text import parse_json
-from wallglean.operators.events import DECLARATION, DECLARED_FIELD, read_events
+from wallglean.operators.events import DECLARATION, ENVELOPE_FIELDS, after_fields, field_named, read_events
 from wallglean.operators.keyed import stack
-from wallglean.operators.known_schemas import KNOWN_SCHEMA, known_schema
 from wallglean.schemas import ANY_OBJECT, COORDINATES, DOUBLE, LONG, STRING, struct_of
+from wallglean.scratch import stage
 from wallglean.sources.tables import no_rows
 from wallglean.wire_types import SPARK_TYPES, declared_fields, leaves, read_declaration
 
 # Members of a value that describe the capture rather than the table.
 CAPTURE_MEMBERS = ("source", "transaction")
 
-# The fields that a value's schema declares, down to the columns of its images.
-ENVELOPE_FIELDS = ArrayType(struct_of(DECLARED_FIELD, fields=ArrayType(DECLARED_FIELD)))
-
 COLUMN_PROFILE = struct_of(
     table_name=STRING, column_name=STRING, spark_type=STRING, n_rows=LONG, n_filled=LONG, max_number=DOUBLE
 )
 
 
-def _field_named(fields: Column, name: Column | str) -> Column:
-    return F.get(F.filter(fields, lambda field: field["field"] == name), 0)
-
-
-def after_fields(fields: Column) -> Column:
-    """The (field, type) pairs that `ENVELOPE_FIELDS` declare for the after image; null if there is none."""
-    after = _field_named(fields, "after")
-    return F.when(after["type"] == "struct", F.coalesce(after["fields"], F.array()))
-
-
 def _described_leaves(side: str, text: str | None) -> list[tuple[str, str | None, str]]:
     hidden = CAPTURE_MEMBERS if side == "value" else ()
     fields = (field for field in declared_fields(read_declaration(text)) if field["field"] not in hidden)
@@ -46,20 +33,23 @@ def _described_leaves(side: str, text: str | None) -> list[tuple[str, str | None
 def field_catalogue(records: DataFrame) -> DataFrame:
     """Every leaf field that a topic's key and value schemas declare, with how many events declare it and when.
 
-    Events are counted per distinct schema first, so the Python step that descends through nested structs sees each
-    schema version once rather than each event.
+    Events are counted per digest of their schemas first, so no schema text is shuffled with its event, and the Python
+    step that descends through nested structs sees each schema version once.
     """
     key_schema = parse_json(F.col("key"), struct_of(schema=DECLARATION))["schema"]
-    events = read_events(records, ANY_OBJECT, DECLARATION)
+    events = stage(
+        read_events(records, ANY_OBJECT, DECLARATION)
+        .select(*COORDINATES, "produced_at", key_schema.alias("key"), F.col("schema").alias("value"))
+        .withColumn("version", F.struct(*(F.sha2(F.col(side)["fields"], 256) for side in ("key", "value"))))
+    )
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    unknown = F.when(F.col(KNOWN_SCHEMA).isNull(), F.col("schema"))
     versions = (
-        events.select(*COORDINATES, "produced_at", key_schema.alias("key"), KNOWN_SCHEMA, unknown.alias("value"))
+        events.select(*COORDINATES, "produced_at", "version")
         .distinct()
         .withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("produced_at")))
-        .groupBy("topic", "key", KNOWN_SCHEMA, "value")
+        .groupBy("topic", "version")
         .agg(F.count("*").alias("n_events"), *seen)
-        .withColumn("value", F.coalesce("value", known_schema(events, DECLARATION)))
+        .join(events.select("version", "key", "value").distinct().dropDuplicates(["version"]), "version")
         .unpivot(["topic", "n_events", "first_seen", "last_seen"], ["key", "value"], "side", "schema")
         .where(F.col("schema").isNotNull())
     )
@@ -89,7 +79,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
     removed, added = F.array_except("old", "new"), F.array_except("new", "old")
     differing = steps.withColumn("field_name", F.explode(F.array_union(removed["field"], added["field"])))
-    old, new = (_field_named(F.col(side), F.col("field_name")) for side in ("old", "new"))
+    old, new = (field_named(F.col(side), F.col("field_name")) for side in ("old", "new"))
     return differing.select(
         "topic",
         "version_no",
@@ -126,4 +116,5 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
 
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and leaf column: its type, how many rows fill it and, for a number, its greatest value."""
-    return stack(no_rows(spark, COLUMN_PROFILE), *(_profile(name, table) for name, table in tables.items()))
+    profiles = [_profile(name, table) for name, table in tables.items()]
+    return stack(*profiles) if profiles else no_rows(spark, COLUMN_PROFILE)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wallglean import schemas
-from wallglean.operators.known_schemas import common_schemas, mark_known_schemas
 from wallglean.sources.tables import Table
 
 SCHEMAS = {
@@ -24,20 +23,6 @@ SCHEMAS = {
     "image_files": schemas.IMAGE_FILES,
 }
 
-# The usual size of a Parquet row group, which is the least that one task can be given to read.
-ROW_GROUP_BYTES = 128 << 20
-
-# Looking for a log's common schemas pays off from about this size on. The setting overrides it.
-SAMPLE_FROM_BYTES = 16 << 20
-SAMPLE_FROM_SETTING = "spark.wallglean.sampleSchemasFromBytes"
-
-# A log's common schemas are looked for in this many of its files, and there in this share of the records.
-SAMPLED_FILES = 8
-SAMPLED_SHARE = 0.02
-
-# A micro-batch spans little time, so this many of its records show the schemas that most of them carry.
-SAMPLED_RECORDS = 1000
-
 
 def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read `path` as the kind of table named in `SCHEMAS`.
@@ -64,69 +49,14 @@ def input_files(scan: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in uris.split("\n") if uri)
 
 
-def _size(scan: DataFrame) -> int:
-    """The planner's estimate: the bytes of the files, or a huge number for a source that cannot tell."""
-    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread a scan of costly rows over all cores if it has too few row groups to use even half of them.
-
-    One row group can hold minutes of JSON to parse or of files to write. A large input has row groups enough and is
-    never shuffled for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    row_groups = len(input_files(scan)) + _size(scan) // ROW_GROUP_BYTES
-    return scan.repartition(cores, *keys) if 2 * row_groups < cores else scan
-
-
-def _is_worth_sampling(records: DataFrame) -> bool:
-    return _size(records) >= int(records.sparkSession.conf.get(SAMPLE_FROM_SETTING, str(SAMPLE_FROM_BYTES)))
-
-
-def prepare_pages(pages: DataFrame) -> DataFrame:
-    """Make a scan of wall pages ready for parsing."""
-    return spread(pages, ["request_id"])
-
-
-def prepare_log(records: DataFrame) -> DataFrame:
-    """Make a scan of change records ready for parsing. This reads a few of its Parquet files, however many it has."""
-    balanced = spread(records, schemas.COORDINATES)
-    files = [file for file in input_files(records) if file.endswith(".parquet")]
-    if not files or not _is_worth_sampling(records):
-        return balanced
-    spaced = files[:: math.ceil(len(files) / SAMPLED_FILES)]
-    sample = records.sparkSession.read.schema(records.schema).parquet(*spaced).sample(SAMPLED_SHARE, seed=0)
-    return mark_known_schemas(balanced, common_schemas(sample))
-
-
-def prepare_batch(records: DataFrame) -> DataFrame:
-    """Make a micro-batch of change records ready for parsing."""
-    if not _is_worth_sampling(records):
-        return records
-    return mark_known_schemas(records, common_schemas(records.limit(SAMPLED_RECORDS)))
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet` from a folder of exported tables."""
     return read_input(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported wall pages, ready for parsing."""
-    return prepare_pages(load(spark, data_dir, "wall_pages"))
-
-
-def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported change log, ready for parsing."""
-    return prepare_log(load(spark, data_dir, "change_records"))
-
-
-def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported answers of the image hosts, ready for writing files."""
-    return spread(load(spark, data_dir, "image_responses"), ["link", "attempt"])
-
-
-def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported image store, ready for writing files."""
-    return spread(load(spark, data_dir, "image_files"), ["path"])
+def load_in_parts(spark: SparkSession, data_dir: str, name: str, rows_per_part: int) -> Iterator[DataFrame]:
+    """`load` as scans of whole files, each of about `rows_per_part` rows. No file is read for two parts."""
+    whole = load(spark, data_dir, name)
+    files = input_files(whole)
+    n_parts = min(math.ceil(whole.count() / rows_per_part), len(files))
+    return (spark.read.schema(whole.schema).parquet(*files[part::n_parts]) for part in range(n_parts))

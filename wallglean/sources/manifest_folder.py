@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wallglean.folders import Folder
 from wallglean.functions.topics import POSTS_TOPIC
 from wallglean.schemas import MANIFEST
+from wallglean.sources.tables import new_batch_name
 
 MANIFEST_FILES = "part*.parquet"
 
@@ -40,6 +41,10 @@ class ManifestFolder:
         for name in committed.names(MANIFEST_FILES):
             committed.move(name, self.folder, name)
 
+    def top_up(self, rows: DataFrame) -> None:
+        """Add each of `rows` as often as it takes for the manifest to hold it as often as `rows` does."""
+        self.append(rows.exceptAll(self.read()) if self.folder.has("_batches") else rows, new_batch_name())
+
     def read(self) -> DataFrame:
         """The manifest as it is now, which is empty before the first batch."""
         self.folder.make()

@@ -12,7 +12,6 @@ from wallglean.operators.events import CREATE
 from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import INT, LONG, STRING, struct_of
 from wallglean.scratch import cached
-from wallglean.sources.inputs import prepare_batch
 from wallglean.sources.tables import Table
 from wallglean.streaming.runner import Schedule, run_stream
 
@@ -29,12 +28,12 @@ def stream_manifest(
 ) -> None:
     """Append the photos of newly inserted posts to the manifest, and unusable records to the quarantine.
 
-    Schemas are read off each batch, so the captured table may change at any point of the stream. A
+    Each event is typed by its own schema, so the captured table may change at any point of the stream. A
     subscription skips lost offsets silently; give a table of `CONSUMED_OFFSETS` to be able to tell how many.
     """
 
     def write(batch_records: DataFrame, batch: str) -> None:
-        with cached(check_inserts(prepare_batch(batch_records), output.topic, operations)) as checked:
+        with cached(check_inserts(batch_records, output.topic, operations)) as checked:
             output.write(checked, batch)
         if consumed:
             consumed.append(_offset_ranges(batch_records), batch)

@@ -11,7 +11,6 @@ from wallglean.operators.events import DELETE, REJECTED_RECORDS, rejected_record
 from wallglean.operators.keyed import stack
 from wallglean.schemas import INT, LONG, POSTS, STRING, struct_of
 from wallglean.scratch import cached
-from wallglean.sources.inputs import prepare_batch
 from wallglean.sources.tables import KeyedTable, Table, no_rows
 from wallglean.streaming.runner import Schedule, run_stream
 
@@ -49,6 +48,6 @@ class PostsReplica:
         )
 
     def _merge(self, records: DataFrame, batch: str) -> None:
-        with cached(check_changes(prepare_batch(records), topic=self.topic)) as checked:
+        with cached(check_changes(records, topic=self.topic)) as checked:
             self.rejects.append(rejected_records(checked), batch)
             self.rows.upsert(last_changes(usable_changes(checked)), batch)

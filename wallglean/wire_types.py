@@ -67,6 +67,22 @@ def leaves(fields: Iterable[dict], prefix: str = "") -> Iterator[tuple[str, str
             yield path, None if wire_type is None else str(wire_type)
 
 
+def paths(declaration: dict, root: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The names that lead to every declared field, a struct before its members, with 'struct' or a known wire type."""
+    for name, field in {field["field"]: field for field in declared_fields(declaration)}.items():
+        wire_type = str(field.get("type"))
+        yield (*root, name), wire_type if wire_type in (*SPARK_TYPES, "struct") else "string"
+        if wire_type == "struct":
+            yield from paths(field, (*root, name))
+
+
+def without_empty_structs(struct: StructType) -> StructType:
+    """`struct` without the members, at any depth, that hold no value. Parquet cannot store those."""
+    kinds = ((field.name, field.dataType) for field in struct)
+    pruned = ((name, without_empty_structs(kind) if isinstance(kind, StructType) else kind) for name, kind in kinds)
+    return StructType([StructField(name, kind) for name, kind in pruned if kind != StructType()])
+
+
 def declare(data_type: DataType) -> dict:
     """The declaration that `spark_type` reads back as `data_type`."""
     if isinstance(data_type, StructType):
