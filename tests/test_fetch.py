@@ -1,18 +1,25 @@
 """Downloading images and keeping the image store sound. The broken files here are made up for the tests."""
 
 import hashlib
+import io
+import socket
 from collections import Counter
 from dataclasses import replace
+from statistics import median
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.builders import files_under, frame, image_file, jpeg, link, queued, response, values
 from wallglean.jobs.fetch import fetch_images, merge_layouts, resume_fetch
+from wallglean.jobs.image_collection import ImageCollection
+from wallglean.operators.downloads import winning_files, with_outcomes
 from wallglean.schemas import IMAGE_RESPONSES, MANIFEST
 from wallglean.sources import http
 from wallglean.sources.hosts import LiveHosts, RecordedHosts
-from wallglean.sources.http import Answer, Connection, RequestPolicy, http_get
+from wallglean.sources.http import Answer, Connection, HttpClient, RequestPolicy
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.tables import Table
 
@@ -86,6 +93,44 @@ def test_nothing_is_downloaded_for_a_store_that_cannot_be_written(spark, live_ho
     assert not hosts.archive.exists()
 
 
+def test_a_label_that_the_file_system_refuses_fails_alone(spark, images, stored_files, tmp_path):
+    manifest = frame(spark, "manifest_rows", [queued(1, 1, "ж" * 130), queued(1, 2, "a\0b"), queued(1, 3)])
+    hosts = RecordedHosts(frame(spark, "image_responses", (response(link(number)) for number in (1, 2, 3))))
+    statuses = fetch_images(manifest, hosts, images, Table(spark, f"{tmp_path}/statuses"))
+    assert values(statuses, "id", "status") == [(1, "failed"), (2, "failed"), (3, "stored")]
+    assert list(stored_files()) == ["photo_2/img_3.jpg"]
+    resumed = resume_fetch(manifest, images.files_of(manifest), hosts, images, Table(spark, f"{tmp_path}/retries"))
+    assert values(resumed, "id", "action") == [(1, "failed"), (2, "failed"), (3, "skipped")]
+
+    collection = ImageCollection(spark, f"{tmp_path}/collection")
+    collection.add(manifest, hosts, "first")
+    assert values(collection.failures.read(), "id", "status") == [(1, "failed"), (2, "failed")]
+    assert values(collection.stored_images(), "id") == [3]
+
+
+def test_a_store_that_breaks_during_a_write_still_stops_the_job(spark, tmp_path):
+    (tmp_path / "file").write_text("in the way")
+    files = frame(spark, "image_files", [image_file("photo_2/img_1.jpg", jpeg(1))])
+    with pytest.raises(PythonException, match="cannot write images"):
+        ImageStore(spark, f"{tmp_path}/file/images").write(files).collect()
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_the_files_of_one_link_are_spread_over_all_tasks(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    manifest = frame(spark, "manifest_rows", (queued(1, n, link=link(n * (n % 2))) for n in range(6000)))
+    successes = frame(spark, "image_responses", (response(link(number)) for number in range(6000)))
+    files = winning_files(with_outcomes(manifest, successes), successes)
+    per_task = Counter(values(files.select(F.spark_partition_id().alias("task")), "task"))
+    assert (len(per_task), per_task.total()) == (8, 6000)
+    assert max(per_task.values()) < 2 * median(per_task.values())
+
+
+def test_files_are_read_back_by_all_tasks(spark, images):
+    paths = spark.range(99).selectExpr("string(id) AS path").distinct()
+    assert images.describe(paths).rdd.getNumPartitions() == 8
+
+
 def test_a_store_reads_back_under_any_label(spark, images):
     files = [image_file(f"{label}_2/img_1.jpg", jpeg(label)) for label in ("50% a", "photo", "живопись")]
     images.save(frame(spark, "image_files", [*files, image_file("photo_2/img_2.jpg", b"")]))
@@ -151,7 +196,43 @@ def test_a_connection_keeps_to_its_share_and_backs_off(monkeypatch):
         times.append(http.time.now)
     assert times == [0, 0.5, 2.5, 6.5, 7]
 
+    asked_to_wait = Connection(RequestPolicy(transport=lambda url, timeout: Answer(429, retry_after=60)))
+    asked_to_wait.get(link(1))
+    asked_to_wait.wait_for_turn(2)
+    assert http.time.now == 67
+
+
+@pytest.fixture
+def wire(monkeypatch):
+    """In place of sockets, objects that play back the given made-up replies. Returns what opens them."""
+
+    def script(*replies: str) -> Mock:
+        streams = [io.BytesIO(reply.replace("|", "\r\n").encode()) for reply in replies]
+        connect = Mock(return_value=Mock(makefile=Mock(side_effect=streams)))
+        monkeypatch.setattr(socket, "create_connection", connect)
+        monkeypatch.setattr(http, "getproxies", dict)
+        return connect
+
+    return script
+
+
+def test_the_client_follows_redirects_and_reuses_its_connection_while_it_lasts(wire):
+    image = "HTTP/1.1 200 OK|Content-Type: image/jpeg|Content-Length: 2||ab"
+    moved = "HTTP/1.1 302 Found|Location: /b.jpg|Content-Length: 0||"
+    busy = "HTTP/1.1 429 Busy|Retry-After: 7|Transfer-Encoding: chunked||1|x|0||"
+    connect, client = wire(moved, image, busy, "", image), HttpClient()
+    assert [client("http://img.example/a.jpg", 1) for _ in range(2)] == [ok(b"ab"), Answer(429, None, b"x", 7)]
+    assert connect.call_count == 1
+    assert client("http://img.example/a.jpg", 1) == ok(b"ab")
+    assert connect.call_count == 2
+
+
+def test_the_client_takes_neither_a_huge_nor_a_cut_off_body(wire):
+    wire(f"HTTP/1.1 200 OK||{'x' * 99}", "HTTP/1.1 200 OK|Content-Length: 9||abc")
+    client = HttpClient(max_body_bytes=10)
+    assert [client("http://img.example/a.jpg", 1) for _ in range(2)] == [Answer(200, is_too_large=True), Answer()]
+
 
 @pytest.mark.parametrize("url", [f"file://{__file__}", "junk", "", "http://"])
 def test_a_link_that_is_not_a_web_address_is_unreachable(url):
-    assert http_get(url, timeout=1) == Answer()
+    assert HttpClient()(url, timeout=1) == Answer()

@@ -8,6 +8,7 @@ from wallglean.functions.photos import nearest_size
 from wallglean.operators import changes, manifest, normalise, pages, walls
 from wallglean.operators.groups import active_groups, with_labels
 from wallglean.reports.engagement import top_picture_posts
+from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.inputs import load
 
 
@@ -51,6 +52,15 @@ def test_only_the_columns_in_use_are_read(table, explain):
     assert "EqualTo(allow,true)" in cursors
 
 
+def test_bodies_that_were_not_asked_for_reach_no_exchange(table, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = table("manifest_rows").where("id % 5 = 0").select("link")
+    answers = RecordedHosts(table("image_responses")).answers(links)
+    exchanged = re.findall(r"Exchange\nInput .*", explain(answers))
+    assert exchanged and not any("body" in columns for columns in exchanged)
+    assert not answers.isEmpty() and answers.select("link").subtract(links).isEmpty()
+
+
 def test_groups_are_broadcast_only_while_they_are_small(table, explain, configure):
     assert "BroadcastHashJoin" in explain(with_labels(table("wall_posts"), table("wall_groups")))
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})

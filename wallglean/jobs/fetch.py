@@ -2,31 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.functions.files import is_safe_label, is_sound
-from wallglean.operators.downloads import download_requests, downloadable, failure_status, winning_files, with_outcomes
+from wallglean.functions.files import SINGLE_MODE_SUFFIX, image_path, is_safe_label, is_sound
+from wallglean.operators.downloads import (
+    download_requests,
+    downloadable,
+    failure_status,
+    is_served,
+    winning_files,
+    with_outcomes,
+)
 from wallglean.operators.images import inspect_files, newest_copies, with_main_path
 from wallglean.operators.keyed import look_up
 from wallglean.schemas import IMAGE_KEY, MANIFEST
 from wallglean.scratch import stage
-from wallglean.sources.hosts import Hosts, download
-from wallglean.sources.image_store import ImageStore
+from wallglean.session import shuffle_partitions
+from wallglean.sources.hosts import Hosts, downloaded
+from wallglean.sources.image_store import ImageStore, is_written
 from wallglean.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class SingleMode:
+    """Where a job that loads posts gets their photos at once, and the store whose `<label>` folders take them."""
+
+    hosts: Hosts
+    images: ImageStore
+
+    def download(self, photos: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Write the files of `photos`, the last by `order` winning. Add `path` and `n_bytes` where there is a file."""
+        with downloaded(self.hosts, photos) as successes:
+            outcomes = stage(with_outcomes(photos, successes))
+            written = self.images.write(winning_files(outcomes, successes, [*order, "link"], SINGLE_MODE_SUFFIX))
+            refused = stage(written.where(~is_written()).select("target", F.lit(True).alias("is_refused")).distinct())
+        has_file = is_served() & F.col("is_refused").isNull()
+        file = {"path": image_path(F.col("target"), F.col("id"), SINGLE_MODE_SUFFIX), "n_bytes": F.col("size")}
+        marked = look_up(outcomes, refused, ["target"], "left")
+        return marked.withColumns({name: F.when(has_file, value) for name, value in file.items()}).drop("is_refused")
+
+
 def _download_and_write(requests: DataFrame, hosts: Hosts, images: ImageStore, sound_only: bool = False) -> DataFrame:
     images.check_writable()
-    successes = download(hosts, downloadable(requests), sound_only)
-    return images.write(winning_files(stage(with_outcomes(requests, successes)), successes))
+    with downloaded(hosts, downloadable(requests), sound_only) as successes:
+        files = winning_files(stage(with_outcomes(requests, successes)), successes)
+        return stage(images.write(files).where(is_written()))
 
 
 def fetch_images(manifest: DataFrame, hosts: Hosts, images: ImageStore, statuses: Table) -> DataFrame:
     """Download the images of a manifest, and commit and return a status for each: 'stored', 'failed' or 'rejected'.
 
-    An image is rejected if its label cannot name a folder. A stored one has the `id_increment`, `domain` and `link`
-    of the row that supplied it, and the `path`, `n_bytes` and `md5` of its file.
+    An image is rejected if its label could lead out of the store. It has failed if no link downloads, or if the file
+    system refuses its label. A stored one has the `id_increment`, `domain` and `link` of the row that supplied it, and
+    the `path`, `n_bytes` and `md5` of its file.
     """
     written = _download_and_write(download_requests(manifest), hosts, images)
     status = F.when(F.col("path").isNull(), failure_status()).otherwise("stored")
@@ -75,13 +107,16 @@ def merge_layouts(stored_files: DataFrame, images: ImageStore, left_behind: Tabl
     inspected = stage(inspect_files(stored_files))
     winners = newest_copies(inspected)
     contents = stored_files.select(F.col("path").alias("source_path"), "content")
-    copied = stage(images.write(with_main_path(winners.join(contents, "source_path"))))
+    dealt = contents.repartition(shuffle_partitions(images.spark), "source_path")
+    attempted = stage(images.write(with_main_path(winners.join(dealt, "source_path"))))
     reason = (
         F.when(F.col("layout") == "stray", "stray")
         .when(F.col("verdict") != "sound", F.col("verdict"))
         .when(~is_safe_label(F.col("target")), "unsafe_label")
+        .when(F.col("n_sources").isNotNull(), "refused_label")
         .otherwise("superseded")
     )
-    others = inspected.join(copied.select(F.col("source_path").alias("path")), "path", "left_anti")
+    outcomes = attempted.select(F.col("source_path").alias("path"), "n_sources", "md5")
+    others = inspected.join(outcomes, "path", "left").where(~is_written())
     left_behind.replace(others.select("path", reason.alias("reason")))
-    return copied
+    return attempted.where(is_written())

@@ -16,11 +16,11 @@ from wallglean.operators.downloads import (
     winning_files,
     with_outcomes,
 )
-from wallglean.operators.keyed import latest, look_up, within
+from wallglean.operators.keyed import latest, look_up, sift, stack
 from wallglean.schemas import IMAGE_KEY, MANIFEST, STRING, struct_of
 from wallglean.scratch import staged
-from wallglean.sources.hosts import Hosts, download
-from wallglean.sources.image_store import ImageStore
+from wallglean.sources.hosts import Hosts, downloaded
+from wallglean.sources.image_store import ImageStore, is_written
 from wallglean.sources.tables import KeyedTable, Table
 
 
@@ -50,11 +50,15 @@ class ImageCollection:
         """
         if self.has_batch(batch):
             return
-        requests = self._ahead_of_ledger(manifest)
-        successes = download(hosts, downloadable(requests))
-        with staged(with_outcomes(requests, successes)) as outcomes:
-            self.failures.append(outcomes.where(~is_served()).withColumn("status", failure_status()), batch)
-            self.ledger.upsert(self.images.write(winning_files(outcomes, successes)), batch)
+        with (
+            staged(self._ahead_of_ledger(manifest)) as requests,
+            downloaded(hosts, downloadable(requests)) as successes,
+            staged(with_outcomes(requests, successes)) as outcomes,
+            staged(self.images.write(winning_files(outcomes, successes))) as files,
+        ):
+            failed = stack(outcomes.where(~is_served()), files.where(~is_written()))
+            self.failures.append(failed.withColumn("status", failure_status()), batch)
+            self.ledger.upsert(files.where(is_written()).sortWithinPartitions("id"), batch)
 
     def stored_images(self) -> DataFrame:
         """The ledger, with `n_bytes` and `md5` of each file as it is now."""
@@ -63,8 +67,11 @@ class ImageCollection:
     def _ahead_of_ledger(self, manifest: DataFrame) -> DataFrame:
         """The requests for images that are not stored, or are stored from a row of lower precedence."""
         rank = F.struct(*PRECEDENCE)
-        entries = within(self.ledger.table.read(), manifest, IMAGE_KEY)
-        stored = entries.groupBy(*IMAGE_KEY).agg(F.max(rank).alias("stored"))
+        entries = self.ledger.table.read()
+        if self.ledger.table.exists():
+            # Photo ids rise with time, so their range lets Parquet skip most of the ledger.
+            entries = entries.where(F.col("id").between(*manifest.agg(F.min("id"), F.max("id")).first()))
+        stored = sift(entries, manifest, IMAGE_KEY).groupBy(*IMAGE_KEY).agg(F.max(rank).alias("stored"))
         return (
             look_up(download_requests(manifest), stored, IMAGE_KEY, "left")
             .where(F.col("stored").isNull() | (rank > F.col("stored")))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallglean.functions.files import MAIN_SUFFIX, SINGLE_MODE_SUFFIX, image_path, is_safe_label
+from wallglean.functions.files import MAIN_SUFFIX, SINGLE_MODE_SUFFIX, is_safe_label
 from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.functions.values import zero_if_null
-from wallglean.operators.downloads import is_served, winning_files, with_outcomes
+from wallglean.jobs.fetch import SingleMode
 from wallglean.operators.groups import group_labels
 from wallglean.operators.keyed import look_up, stack, without
 from wallglean.operators.normalise import flatten_posts, original_first, with_photo_text
@@ -25,7 +25,7 @@ from wallglean.operators.pages import (
     without_good_bodies,
 )
 from wallglean.scratch import stage
-from wallglean.sources.hosts import Hosts, download
+from wallglean.sources.hosts import Hosts
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.store import Store
 from wallglean.sources.tables import new_batch_name
@@ -87,7 +87,8 @@ def ingest_with_images(
     images.check_writable()
     labels = group_labels(groups).where(is_safe_label(F.col("target")))
     parsed, posts = _read_new_pages(store, pages, labels, size_policy)
-    photos = _download_photos(posts.select(*PLACE, "target", F.inline("photos")).drop("date"), hosts, images)
+    wanted = posts.select(*PLACE, "target", F.inline("photos")).drop("date")
+    photos = SingleMode(hosts, images).download(wanted, _archive_order())
     missing = photos.where(F.col("path").isNull())
     failed = missing.select("request_id", F.lit("download_failed").alias("reason")).distinct()
 
@@ -105,12 +106,3 @@ def ingest_with_images(
         "n_bytes",
         F.col("reason").isNull().alias("page_stored"),
     )
-
-
-def _download_photos(photos: DataFrame, hosts: Hosts, images: ImageStore) -> DataFrame:
-    """Write the files of `photos`, the last post winning, and add `path` and `n_bytes` where the link downloads."""
-    successes = download(hosts, photos)
-    outcomes = stage(with_outcomes(photos, successes))
-    images.save(winning_files(outcomes, successes, [*_archive_order(), "link"], SINGLE_MODE_SUFFIX))
-    path = F.when(is_served(), image_path(F.col("target"), F.col("id"), SINGLE_MODE_SUFFIX))
-    return outcomes.withColumns({"path": path, "n_bytes": F.col("size")})

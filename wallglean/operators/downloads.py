@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 from wallglean.functions.files import MAIN_SUFFIX, byte_count, image_path, is_safe_label
 from wallglean.operators.keyed import latest, look_up
 from wallglean.schemas import IMAGE_KEY, MANIFEST
+from wallglean.session import shuffle_partitions
 
 # Of two manifest rows for one image, the greater by these columns supplies the file.
 PRECEDENCE = ("id_increment", "link")
 
+# The body of a link that supplies many files is copied, so that each copy is written about this often.
+FILES_PER_COPY = 16
+MAX_COPIES_PER_TASK = 8
+
+# Only this many of the most used links are copied, which bounds the list of them that is broadcast.
+MAX_COPIED_LINKS = 50_000
+
 
 def download_requests(manifest: DataFrame) -> DataFrame:
     """One manifest row per image and link: that of the newest post, since no other could supply the file."""
@@ -55,12 +63,27 @@ def winning_files(
 ) -> DataFrame:
     """Per image with a link that downloads: its winning request, with the `path` and `content` of its file.
 
-    Stage `outcomes` first. Knowing their size, Spark takes a small set of winners to the bytes rather than the reverse.
+    The files are dealt evenly over all tasks, even if one link supplies most of them. Stage `outcomes` first.
     """
     winners = latest(outcomes.where(is_served()), IMAGE_KEY, precedence)
     contents = successes.select("link", "attempt", F.col("body").alias("content"))
+    tasks = shuffle_partitions(outcomes.sparkSession)
+    copied = F.broadcast(_copied_links(outcomes, tasks))
+    n_copies = F.coalesce("n_copies", F.lit(1))
+
+    def dealt(rows: DataFrame, copy: Column) -> DataFrame:
+        numbered = rows.join(copied, "link", "left").withColumn("copy", copy).drop("n_copies")
+        return numbered.repartition(tasks, "link", "attempt", "copy")
+
     return (
-        look_up(winners, contents, ["link", "attempt"])
+        dealt(winners, F.pmod(F.xxhash64(*IMAGE_KEY), n_copies))
+        .join(dealt(contents, F.explode(F.sequence(F.lit(0), n_copies - 1))), ["link", "attempt", "copy"])
         .withColumn("path", image_path(F.col("target"), F.col("id"), suffix))
-        .drop("attempt", "size")
+        .drop("attempt", "size", "copy")
     )
+
+
+def _copied_links(outcomes: DataFrame, tasks: int) -> DataFrame:
+    uses = outcomes.where(is_served()).groupBy("link").count().where(F.col("count") > FILES_PER_COPY)
+    n_copies = F.least(F.ceil(F.col("count") / FILES_PER_COPY), F.lit(MAX_COPIES_PER_TASK * tasks))
+    return uses.orderBy(F.desc("count"), "link").limit(MAX_COPIED_LINKS).select("link", n_copies.alias("n_copies"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallglean.functions.files import JPEG_END, JPEG_START, has_bytes, is_sound
+from wallglean.operators.keyed import sift
 from wallglean.schemas import IMAGE_RESPONSES
-from wallglean.scratch import staged
+from wallglean.scratch import in_parts, staged
 from wallglean.sources.http import Answer, Connection, RequestPolicy
 from wallglean.sources.tables import Table, new_batch_name
 
@@ -34,7 +35,7 @@ class Hosts(Protocol):
     """What the download jobs ask for images."""
 
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
-        """Rows of `IMAGE_RESPONSES` that cover the distinct `links`. Reading them again sends no request."""
+        """Rows of `IMAGE_RESPONSES` that cover `links`, each once. Reading them again sends no request."""
 
 
 def is_success(sound_only: bool = False) -> Column:
@@ -43,9 +44,12 @@ def is_success(sound_only: bool = False) -> Column:
     return (F.col("status") == OK) & acceptable(F.col("body"))
 
 
-def download(hosts: Hosts, requests: DataFrame, sound_only: bool = False) -> DataFrame:
-    """Ask for each distinct `link` of `requests` and return the answers that bring an image."""
-    return hosts.answers(requests.select("link").distinct(), sound_only).where(is_success(sound_only))
+@contextmanager
+def downloaded(hosts: Hosts, requests: DataFrame, sound_only: bool = False) -> Iterator[DataFrame]:
+    """Ask for each distinct `link` of `requests`, and hold the answers that bring an image for a `with` block."""
+    answers = hosts.answers(requests.select("link"), sound_only)
+    with staged(answers.where(is_success(sound_only)).select("link", "attempt", "body")) as successes:
+        yield successes
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class RecordedHosts:
     max_attempts: int = RequestPolicy.max_attempts
 
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
-        return self.responses.where(F.col("attempt") <= self.max_attempts)
+        return sift(self.responses.where(F.col("attempt") <= self.max_attempts), links, ["link"])
 
 
 @dataclass(frozen=True)
@@ -73,19 +77,16 @@ class LiveHosts:
 
     def answers(self, links: DataFrame, sound_only: bool = False) -> DataFrame:
         request, connections, batches = partial(_request_links, self.policy, sound_only), self.policy.connections, []
-        with staged(links.select("link")) as pending:
-            waves = math.ceil(pending.count() / (connections * self.links_per_task))
-            for wave in range(waves):
-                work = pending.where(F.pmod(F.xxhash64("link"), F.lit(waves)) == wave).repartition(connections, "link")
-                batch = new_batch_name()
-                if self.archive.append(work.mapInArrow(request, IMAGE_RESPONSES), batch):
-                    batches.append(batch)
+        for wave in in_parts(links.select("link").distinct(), connections * self.links_per_task):
+            batch = new_batch_name()
+            if self.archive.append(wave.repartition(connections, "link").mapInArrow(request, IMAGE_RESPONSES), batch):
+                batches.append(batch)
         return self.archive.read(batches)
 
 
 def _is_final(answer: Answer, sound_only: bool) -> bool:
     if answer.status != OK or not answer.body:
-        return answer.status in FINAL_STATUSES
+        return answer.status in FINAL_STATUSES or answer.is_too_large
     return not sound_only or (answer.body.startswith(JPEG_START) and answer.body.endswith(JPEG_END))
 
 

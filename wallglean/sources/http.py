@@ -4,37 +4,107 @@ from __future__ import annotations
 
 import http.client
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
+from urllib.parse import SplitResult, urljoin, urlsplit
+from urllib.request import getproxies, proxy_bypass
+
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+MAX_REDIRECTS = 5
+MAX_OPEN_HOSTS = 32
+
+_CONNECTION_TYPES = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 
 
 @dataclass(frozen=True)
 class Answer:
-    """What a host said. Every field is None if it could not be reached."""
+    """What a host said, if it could be reached, and for how many seconds it asked not to be asked again."""
 
     status: int | None = None
     content_type: str | None = None
     body: bytes | None = None
+    retry_after: float = 0
+    is_too_large: bool = False
 
 
 # Sends one GET request, given the URL and a timeout in seconds.
 Transport = Callable[[str, float], Answer]
 
 
-def http_get(url: str, timeout: float) -> Answer:
-    """The default transport. URLs come from collected data, so any scheme but HTTP(S) counts as unreachable."""
-    if not url.lower().startswith(("http://", "https://")):
-        return Answer()
+class HttpClient:
+    """The default transport. Each task gets its own copy, which keeps a connection open to each host in use.
+
+    URLs come from collected data, so any scheme but HTTP(S) counts as unreachable, and a body is given up as soon as it
+    exceeds `max_body_bytes`.
+    """
+
+    def __init__(self, max_body_bytes: int = 32 << 20):
+        self._max_body_bytes = max_body_bytes
+        self._idle: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, url: str, timeout: float) -> Answer:
+        try:
+            for _ in range(MAX_REDIRECTS + 1):
+                answer, location = self._get(urlsplit(url), timeout)
+                if answer.status not in REDIRECT_STATUSES or not location:
+                    break
+                url = urljoin(url, location)
+            return answer
+        except (OSError, ValueError, http.client.HTTPException):
+            return Answer()
+
+    def _get(self, url: SplitResult, timeout: float) -> tuple[Answer, str | None]:
+        if idle := self._idle.pop(url[:2], None):
+            # A host may close an idle connection at any time, which says nothing about this request.
+            with suppress(ConnectionError):
+                return self._exchange(idle, url)
+        return self._exchange(_connect(url, timeout), url)
+
+    def _exchange(self, connection: http.client.HTTPConnection, url: SplitResult) -> tuple[Answer, str | None]:
+        with ExitStack() as unless_reusable:
+            unless_reusable.callback(connection.close)
+            connection.request("GET", (url.path or "/") + (f"?{url.query}" if url.query else ""))
+            response = connection.getresponse()
+            body = response.read(self._max_body_bytes + 1)
+            is_too_large = len(body) > self._max_body_bytes
+            if not is_too_large:
+                if response.length:
+                    raise http.client.IncompleteRead(body, response.length)
+                unless_reusable.pop_all()
+                self._keep(url, connection)
+        headers, kept_body = response.headers, None if is_too_large else body
+        pause = _seconds_until(headers["Retry-After"])
+        return Answer(response.status, headers["Content-Type"], kept_body, pause, is_too_large), headers["Location"]
+
+    def _keep(self, url: SplitResult, connection: http.client.HTTPConnection) -> None:
+        self._idle[url[:2]] = connection
+        if len(self._idle) > MAX_OPEN_HOSTS:
+            self._idle.pop(next(iter(self._idle))).close()
+
+
+def _connect(url: SplitResult, timeout: float) -> http.client.HTTPConnection:
+    """A connection to the host of `url`, through the environment's proxy if it names one."""
+    if url.scheme not in _CONNECTION_TYPES or not url.hostname:
+        raise ValueError(f"{url.geturl()!r} is not a web address")
+    proxy = None if proxy_bypass(url.hostname) else getproxies().get(url.scheme)
+    first_hop = urlsplit(proxy) if proxy else url
+    connection = _CONNECTION_TYPES[url.scheme](first_hop.netloc, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(url.netloc)
+    return connection
+
+
+def _seconds_until(retry_after: str | None) -> float:
+    """A Retry-After header holds a number of seconds or a date."""
+    if retry_after and retry_after.isdecimal():
+        return int(retry_after)
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            return Answer(response.status, response.headers.get("Content-Type"), response.read())
-    except urllib.error.HTTPError as refusal:
-        with refusal:
-            return Answer(refusal.code, refusal.headers.get("Content-Type"))
-    except (OSError, ValueError, http.client.HTTPException):
-        return Answer()
+        return max((parsedate_to_datetime(retry_after) - datetime.now(UTC)).total_seconds(), 0)
+    except (TypeError, ValueError):
+        return 0
 
 
 @dataclass(frozen=True)
@@ -50,7 +120,8 @@ class RequestPolicy:
     timeout_seconds: float = 30.0
     max_attempts: int = 3
     backoff_seconds: float = 1.0
-    transport: Transport = http_get
+    max_pause_seconds: float = 300.0
+    transport: Transport = HttpClient()
 
     def __post_init__(self) -> None:
         if min(self.requests_per_second, self.connections, self.timeout_seconds, self.max_attempts) <= 0:
@@ -74,4 +145,7 @@ class Connection:
         self._free_at = time.monotonic() + policy.connections / policy.requests_per_second
 
     def get(self, url: str) -> Answer:
-        return self._policy.transport(url, self._policy.timeout_seconds)
+        """Send a request. If the host asks for a pause, the next turn comes no sooner than that."""
+        answer = self._policy.transport(url, self._policy.timeout_seconds)
+        self._free_at = max(self._free_at, time.monotonic() + min(answer.retry_after, self._policy.max_pause_seconds))
+        return answer

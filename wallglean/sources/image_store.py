@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallglean.folders import Folder, open_file_system
 from wallglean.functions.files import image_path, is_safe_label
 from wallglean.schemas import BINARY, IMAGE_FILES, LONG, STRING, pick, struct_of
-from wallglean.scratch import stage
+from wallglean.scratch import in_parts, stage
+from wallglean.session import shuffle_partitions
 
 # A worker hands its files over after this many, which bounds the bytes that it holds.
 FILES_PER_BATCH = 256
@@ -36,31 +38,25 @@ class ImageStore:
 
     def check_writable(self) -> None:
         """Create the root and raise if a file cannot be written there. Call it before downloading anything."""
-        files, root = open_file_system(self.uri)
-        probe = f"{root}/.probe-{uuid.uuid4().hex}"
-        try:
-            files.create_dir(root)
-            files.open_output_stream(probe).close()
-            files.delete_file(probe)
-        except OSError as error:
-            raise OSError(f"cannot write images to {self.uri}: {error}") from error
+        _check_writable(self.uri)
 
     def write(self, images: DataFrame) -> DataFrame:
         """Write each row's `content` to its `path` when the result is computed; paths must be distinct.
 
         A file is written under a hidden name and then renamed over any older one, so none is ever seen half
         written and a retried task does no harm. In the result, `content` gives way to `n_bytes` and `md5` of the
-        file as read back.
+        file as read back. Both are null if the file system refuses the name of the file's folder.
         """
         return images.mapInArrow(partial(_write, self.uri), struct_of(images.drop("content").schema, _DESCRIPTION))
 
     def save(self, images: DataFrame) -> None:
-        """Write the files now, for callers that need no record of them."""
-        self.write(images.select("path", "content")).write.format("noop").mode("append").save()
+        """Write the files now, without reading them back, for callers that need no record of them."""
+        saving = images.select("path", "content").mapInArrow(partial(_save, self.uri), _DESCRIPTION)
+        saving.write.format("noop").mode("append").save()
 
     def describe(self, paths: DataFrame) -> DataFrame:
         """Add `n_bytes` and `md5` of the file at each `path`, without listing any folder."""
-        return paths.mapInArrow(partial(_describe, self.uri), struct_of(paths.schema, _DESCRIPTION))
+        return _dealt(paths).mapInArrow(partial(_describe, self.uri), struct_of(paths.schema, _DESCRIPTION))
 
     def files_of(self, manifest: DataFrame) -> DataFrame:
         """The `path` and `content` of those of a manifest's images that have a file, without listing any folder."""
@@ -73,16 +69,43 @@ class ImageStore:
         A file system lists a folder in one piece, so each label's names pass through one task. For a very large store,
         prefer `files_of`.
         """
+        return self._with_content(stage(self._listing()))
+
+    def read_in_parts(self, files_per_part: int) -> Iterator[DataFrame]:
+        """`read` in parts, of which each reads only its own files."""
+        return map(self._with_content, in_parts(self._listing(), files_per_part))
+
+    def _listing(self) -> DataFrame:
         files, root = open_file_system(self.uri)
         names = [(entry.base_name,) for entry in files.get_file_info(arrow_fs.FileSelector(root))]
         tops = self.spark.createDataFrame(names, pick(IMAGE_FILES, "path"))
-        return self._with_content(stage(tops.mapInArrow(partial(_list, self.uri), _LISTING)))
+        return tops.mapInArrow(partial(_list, self.uri), _LISTING)
 
     def _with_content(self, paths: DataFrame) -> DataFrame:
-        # A path weighs nothing beside its file, so these partitions must not be merged by their size.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         schema = struct_of(paths.schema, content=BINARY)
-        return paths.repartition(tasks, "path").mapInArrow(partial(_read, self.uri), schema).dropna(subset="content")
+        return _dealt(paths).mapInArrow(partial(_read, self.uri), schema).dropna(subset="content")
+
+
+def is_written() -> Column:
+    """Whether a row of `ImageStore.write` has a file."""
+    return F.col("md5").isNotNull()
+
+
+def _dealt(paths: DataFrame) -> DataFrame:
+    # A path weighs nothing beside its file, so these partitions must not be merged by their size. Spark would drop
+    # a shuffle by the path itself in favour of an earlier one, which it may merge.
+    return paths.repartition(shuffle_partitions(paths.sparkSession), F.xxhash64("path"))
+
+
+def _check_writable(uri: str) -> None:
+    files, root = open_file_system(uri)
+    probe = f"{root}/.probe-{uuid.uuid4().hex}"
+    try:
+        files.create_dir(root)
+        files.open_output_stream(probe).close()
+        files.delete_file(probe)
+    except OSError as error:
+        raise OSError(f"cannot write images to {uri}: {error}") from error
 
 
 def _locate(root: str, path: str) -> str:
@@ -91,26 +114,50 @@ def _locate(root: str, path: str) -> str:
     return posixpath.normpath(f"{root}/{path}")
 
 
-def _write(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_writer(uri: str) -> Callable[[str, pa.BinaryScalar], str | None]:
+    """A function that writes one file and returns its path, or None if a sound store refuses to make its folder."""
     files, root = open_file_system(uri)
-    folders = set()
+
+    @cache
+    def has_folder(folder: str) -> bool:
+        try:
+            files.create_dir(folder)
+        except (OSError, pa.ArrowInvalid):
+            _check_writable(uri)
+            return False
+        return True
+
+    def write(path: str, content: pa.BinaryScalar) -> str | None:
+        destination = _locate(root, path)
+        folder = posixpath.dirname(destination)
+        if not has_folder(folder):
+            return None
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        with files.open_output_stream(draft, compression=None) as stream:
+            stream.write(content.as_buffer())
+        files.move(draft, destination)
+        return path
+
+    return write
+
+
+def _write(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    write = _file_writer(uri)
+    for batch in batches:
+        yield _described(uri, batch.drop_columns("content"), map(write, batch["path"].to_pylist(), batch["content"]))
+
+
+def _save(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    write = _file_writer(uri)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            destination = _locate(root, path)
-            folder = posixpath.dirname(destination)
-            if folder not in folders:
-                files.create_dir(folder)
-                folders.add(folder)
-            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.move(draft, destination)
-        yield _described(files, root, batch.drop_columns("content"))
+            if write(path, content) is None:
+                raise OSError(f"cannot make the folder of {path!r} in {uri}")
+    return iter(())
 
 
 def _describe(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = open_file_system(uri)
-    return (_described(files, root, batch) for batch in batches)
+    return (_described(uri, batch, batch["path"].to_pylist()) for batch in batches)
 
 
 def _content(files: arrow_fs.FileSystem, root: str, path: str) -> bytes:
@@ -133,8 +180,12 @@ def _read(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def content_if_any(path: str) -> bytes | None:
         try:
             return _content(files, root, path)
-        except FileNotFoundError:
+        except pa.ArrowInvalid:
             return None
+        except OSError as error:
+            if error.errno in (errno.ENOENT, errno.ENAMETOOLONG):
+                return None
+            raise
 
     for batch in batches:
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
@@ -142,11 +193,12 @@ def _read(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield part.append_column("content", pa.array(map(content_if_any, part["path"].to_pylist()), pa.binary()))
 
 
-def _described(files: arrow_fs.FileSystem, root: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _described(uri: str, batch: pa.RecordBatch, paths: Iterable[str | None]) -> pa.RecordBatch:
+    files, root = open_file_system(uri)
     sizes, digests = [], []
-    for path in batch["path"].to_pylist():
-        content = _content(files, root, path)
-        sizes.append(len(content))
-        digests.append(hashlib.md5(content, usedforsecurity=False).hexdigest())
+    for path in paths:
+        content = _content(files, root, path) if path else None
+        sizes.append(len(content) if path else None)
+        digests.append(hashlib.md5(content, usedforsecurity=False).hexdigest() if path else None)
     sized = batch.append_column("n_bytes", pa.array(sizes, pa.int64()))
     return sized.append_column("md5", pa.array(digests, pa.string()))
