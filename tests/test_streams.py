@@ -35,6 +35,7 @@ from wallglean.sources.broker import Subscription, as_change_records
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.inputs import watch_input
 from wallglean.sources.manifest_folder import ManifestFolder
+from wallglean.streaming import sightings
 from wallglean.streaming.cursors import CurrentCursors
 from wallglean.streaming.images import stream_images
 from wallglean.streaming.manifest import stream_manifest
@@ -211,13 +212,25 @@ def test_cursor_state_outlives_a_crash(spark, inbox, output, checkpoint, replaye
     assert values(cursors.read(), "saved_offset", "last_post_timestamp", "n_updates") == [(3, 7, 2)]
 
 
-@pytest.mark.parametrize(("max_lateness", "counts"), [(None, [1] * 4 + [2] * 4), ("1 day", [2] * 4)])
-def test_a_record_is_too_late_only_if_a_limit_is_set(spark, inbox, output, checkpoint, max_lateness, counts):
+def test_throughput_counts_a_late_record_but_no_repeat(spark, inbox, output, checkpoint, replayed):
     log, throughput = inbox("change_records"), TopicThroughput(spark, output)
-    for batch in ([inserted(1)], [inserted(1), inserted(2), record(3, None, produced_at=at(-1e6))]):
-        log.deliver(*batch)
-        throughput.follow(log.stream, checkpoint, DRAIN, max_lateness)
-    assert values(throughput.read(), "n_records") == counts
+    log.deliver(inserted(1), inserted(1))
+    replayed(lambda: throughput.follow(log.stream, checkpoint, DRAIN))
+    log.deliver(inserted(1), inserted(2), record(3, None, produced_at=at(-1e6)))
+    throughput.follow(log.stream, checkpoint, DRAIN)
+    assert values(throughput.read(), "n_records") == [1] * 4 + [2] * 4
+
+
+def test_throughput_state_grows_with_gaps_and_not_with_records(spark, inbox, output, checkpoint, monkeypatch):
+    monkeypatch.setattr(sightings, "STRIPE_BITS", 3)
+    monkeypatch.setattr(sightings, "LANE_BITS", 1)
+    log, throughput = inbox("change_records"), TopicThroughput(spark, output)
+    for offsets in (range(0, 2000, 2), set(range(2000)) - {1001}):
+        log.deliver(*(record(offset, None, produced_at=START) for offset in offsets))
+        throughput.follow(log.stream, checkpoint, DRAIN)
+    assert values(throughput.read(), "n_records") == [1999] * 4
+    state = spark.read.format("statestore").load(checkpoint).selectExpr("size(value.groupState.firsts) AS n_ranges")
+    assert values(state, "n_ranges") == [1, 2]
 
 
 def test_requests_and_answers_meet_in_either_order(spark, inbox, output, checkpoint, replayed):

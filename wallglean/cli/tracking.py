@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from wallglean.cli.options import GROUPS, OUTPUT, SCHEDULE, Command, checkpoint_of, option, required, schedule_of
+from wallglean.cli.options import GROUPS, OUTPUT, SCHEDULE, Command, checkpoint_of, required, schedule_of
 from wallglean.sources.inputs import read_input, watch_input
 from wallglean.sources.manifest_folder import with_write_times
 from wallglean.streaming.cursors import CurrentCursors
@@ -14,7 +14,6 @@ from wallglean.streaming.monitoring import FetchLatency, TopicThroughput
 from wallglean.streaming.walls import CrawlVisits, CurrentPosts
 
 PAGES = required("--pages", "folder in which wall pages appear")
-MAX_LATENESS = option("--max-lateness", "ignore rows later than this, such as '7 days', to bound the stream's state")
 
 
 def track_posts(spark: SparkSession, arguments: Namespace) -> None:
@@ -34,14 +33,14 @@ def track_cursors(spark: SparkSession, arguments: Namespace) -> None:
     """Keep every group's current cursor from a stream of cursor writes."""
     writes = watch_input(spark, arguments.writes, "cursor_updates", arguments.files_per_batch)
     cursors = CurrentCursors(spark, arguments.output)
-    cursors.follow(writes, checkpoint_of(arguments), schedule_of(arguments), arguments.max_lateness)
+    cursors.follow(writes, checkpoint_of(arguments), schedule_of(arguments))
 
 
 def track_throughput(spark: SparkSession, arguments: Namespace) -> None:
     """Count the change log's records and bytes per topic, in sliding windows."""
     records = watch_input(spark, arguments.log, "change_records", arguments.files_per_batch)
     throughput = TopicThroughput(spark, arguments.output)
-    throughput.follow(records, checkpoint_of(arguments), schedule_of(arguments), arguments.max_lateness)
+    throughput.follow(records, checkpoint_of(arguments), schedule_of(arguments))
 
 
 def track_latency(spark: SparkSession, arguments: Namespace) -> None:
@@ -55,8 +54,8 @@ def track_latency(spark: SparkSession, arguments: Namespace) -> None:
 COMMANDS = [
     Command(track_posts, [PAGES, GROUPS, OUTPUT, *SCHEDULE]),
     Command(track_visits, [PAGES, OUTPUT, *SCHEDULE]),
-    Command(track_cursors, [required("--writes", "folder of cursor writes"), OUTPUT, MAX_LATENESS, *SCHEDULE]),
-    Command(track_throughput, [required("--log", "folder of change records"), OUTPUT, MAX_LATENESS, *SCHEDULE]),
+    Command(track_cursors, [required("--writes", "folder of cursor writes"), OUTPUT, *SCHEDULE]),
+    Command(track_throughput, [required("--log", "folder of change records"), OUTPUT, *SCHEDULE]),
     Command(
         track_latency,
         [

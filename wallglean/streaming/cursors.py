@@ -11,7 +11,7 @@ from wallglean.operators.groups import last_written
 from wallglean.operators.keyed import latest
 from wallglean.schemas import GROUPS, LONG, TIMESTAMP, pick, struct_of
 from wallglean.sources.tables import KeyedTable, Table
-from wallglean.streaming.runner import Schedule, drop_repeats, publish_changes, run_stream
+from wallglean.streaming.runner import Schedule, publish_changes, run_stream
 
 _CURSORS = struct_of(
     pick(GROUPS, "domain", "saved_offset", "last_post_timestamp"),
@@ -27,12 +27,10 @@ class CurrentCursors:
     def __init__(self, spark: SparkSession, path: str):
         self.cursors = KeyedTable(Table(spark, path, _CURSORS), partial(latest, keys=["domain"], order=["n_updates"]))
 
-    def follow(
-        self, writes: DataFrame, checkpoint: str, schedule: Schedule = Schedule(), max_lateness: str | None = None
-    ) -> None:
+    def follow(self, writes: DataFrame, checkpoint: str, schedule: Schedule = Schedule()) -> None:
         """Take in a stream of cursor writes, repeated or out of order. A late write never undoes a later one."""
         state = (
-            drop_repeats(writes, ["update_id"], "issued_at", max_lateness)
+            writes.dropDuplicates(["update_id", "issued_at"])
             .groupBy("domain")
             .agg(
                 *last_written(),

@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallglean.functions.values import zero_if_null
 from wallglean.operators.events import CREATE, with_operation
-from wallglean.operators.keyed import latest, stack, within
+from wallglean.operators.keyed import stack, within
 from wallglean.operators.ordering import LeastBefore, scan_in_order
 from wallglean.schemas import COORDINATES, IMAGE_RESPONSES, LONG, MANIFEST_ROWS, STRING, TIMESTAMP, pick, struct_of
 from wallglean.scratch import cached
 from wallglean.sources.hosts import is_success
 from wallglean.sources.tables import KeyedTable, Table
-from wallglean.streaming.runner import Schedule, drop_repeats, publish_changes, run_stream
-
-_WINDOW_COUNTS = struct_of(
-    topic=STRING,
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
-    n_records=LONG,
-    n_tombstones=LONG,
-    n_creates=LONG,
-    n_bytes=LONG,
-)
+from wallglean.streaming.runner import Schedule, publish_changes, run_stream
+from wallglean.streaming.sightings import first_sightings
+
+_WINDOW = struct_of(topic=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP)
+_COUNTS = struct_of(n_records=LONG, n_tombstones=LONG, n_creates=LONG, n_bytes=LONG)
 
 _REQUESTS = pick(MANIFEST_ROWS, "id_increment", "id", "link", "written_at")
 _MATCHES = struct_of(_REQUESTS, fetched_at=TIMESTAMP)
@@ -35,37 +27,44 @@ _ANSWERS = pick(IMAGE_RESPONSES, "link", "requested_at")
 DEADLINE_MICROS = 3_600_000_000
 
 
+def _window_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_WINDOW.names).agg(*(F.sum(name).alias(name) for name in _COUNTS.names))
+
+
 class TopicThroughput:
-    """Records, tombstones, creates and bytes per topic, in one-hour windows that start every 15 minutes."""
+    """Records, tombstones, creates and bytes per topic, in one-hour windows that start every 15 minutes.
 
-    def __init__(self, spark: SparkSession, path: str):
-        newest = partial(latest, keys=["topic", "window_start"], order=["n_records"])
-        self.counts = KeyedTable(Table(spark, path, _WINDOW_COUNTS), newest)
+    Each batch adds its own counts to a table. The stream's only state is the ranges of offsets that it has seen.
+    """
 
-    def follow(
-        self, records: DataFrame, checkpoint: str, schedule: Schedule = Schedule(), max_lateness: str | None = None
-    ) -> None:
-        """Count a stream of change records by the time they were produced, each record once."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.counts = KeyedTable(Table(spark, path, struct_of(_WINDOW, _COUNTS)), _window_totals)
+
+    def follow(self, records: DataFrame, checkpoint: str, schedule: Schedule = Schedule()) -> None:
+        """Count a stream of change records by the time they were produced, each record once and none too late."""
+        counts = {
+            "n_records": F.lit(1),
+            "n_tombstones": F.col("is_tombstone"),
+            "n_creates": F.col("op") == CREATE,
+            "n_bytes": F.length("value"),
+        }
         outlines = with_operation(records).select(
-            *COORDINATES, "produced_at", "is_tombstone", "op", zero_if_null(F.length("value")).alias("n_bytes")
+            *COORDINATES,
+            F.unix_micros("produced_at").alias("micros"),
+            *(zero_if_null(count.cast(LONG)).alias(name) for name, count in counts.items()),
         )
-        counts = (
-            drop_repeats(outlines, COORDINATES, "produced_at", max_lateness)
-            .groupBy("topic", F.window("produced_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("n_records"),
-                F.count_if("is_tombstone").alias("n_tombstones"),
-                F.count_if(F.col("op") == CREATE).alias("n_creates"),
-                F.sum("n_bytes").alias("n_bytes"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        )
-        run_stream(counts, publish_changes(self.counts), "topic_throughput", checkpoint, schedule)
+        fresh = first_sightings(outlines, ["topic", "log_partition"], "log_offset")
+        run_stream(fresh, self._add, "topic_throughput", checkpoint, schedule)
 
     def read(self) -> DataFrame:
-        """The newest counts of every topic and window."""
+        """The counts of every topic and window."""
         return self.counts.read()
 
+    def _add(self, outlines: DataFrame, batch: str) -> None:
+        windowed = outlines.withColumn("window", F.window(F.timestamp_micros("micros"), "1 hour", "15 minutes"))
+        ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        publish_changes(self.counts)(_window_totals(windowed.withColumns(ends)), batch)
+
 
 def _timeline(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests and answers as one set of rows, each with its time as `micros`."""
