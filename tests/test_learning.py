@@ -1,6 +1,7 @@
 """The models beat chance on held-out rows, never learn from those rows, and score odd ones too."""
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.builders import frame, image_file, jpeg, post, stored, values
 from wallglean.learning.from_images import image_features, learn_from_images
 from wallglean.learning.from_text import learn_from_text
 from wallglean.learning.likes import learn_likes
+from wallglean.scratch import shared_folder
 from wallglean.sources.inputs import load
 
 
@@ -19,7 +21,7 @@ def balanced_accuracy(report) -> float:
 
 
 def test_labels_are_learnt_from_pixels(spark, data_root, tmp_path):
-    evaluation = learn_from_images(load(spark, str(data_root / "sf0.1"), "image_files"), str(tmp_path))
+    evaluation = learn_from_images(spark, [load(spark, str(data_root / "sf0.1"), "image_files")], str(tmp_path))
     assert balanced_accuracy(evaluation.report) >= 0.7
 
 
@@ -38,15 +40,17 @@ def test_a_file_that_cannot_be_decoded_is_still_scored(spark, tmp_path):
     # These files only look like images; they are made up for the test.
     paths = ["photo_2/img_5.jpg", "painting_2/img_010.jpg", "painting_2/img_1.jpg", "photo/img_15.jpg"]
     files = frame(spark, "image_files", (image_file(path, jpeg(path)) for path in paths))
-    scores = dict(values(learn_from_images(files, str(tmp_path)).predictions, "path", "p_painting"))
+    scores = dict(values(learn_from_images(spark, [files], str(tmp_path)).predictions, "path", "p_painting"))
     assert scores == pytest.approx(dict.fromkeys(paths[:2], 0.5))
 
 
-def test_features_do_not_depend_on_sharding(spark, data_root):
+def test_features_do_not_depend_on_the_parts_and_no_copy_is_left(spark, data_root):
     files = load(spark, str(data_root / "sf0.001"), "image_files")
     photos = files.where(F.col("path").rlike(r"^photo_2/img_\d+\.jpg$") & (F.length("content") > 0))
-    whole, sharded = (values(image_features(photos, size), "path", "features") for size in (10_000, 15))
-    assert whole == sharded and len(whole) == photos.count()
+    parts = [photos.where(F.crc32("path") % 3 == number) for number in range(3)]
+    whole, in_parts = (values(image_features(spark, files), "path", "features") for files in ([photos], parts))
+    assert whole == in_parts and len(whole) == photos.count()
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("*/_draft-*/*/*.jpg"))
 
 
 def test_held_out_labels_never_affect_text_scores(spark, tmp_path):

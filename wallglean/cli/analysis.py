@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from wallglean.cli.options import Command, option, required
-from wallglean.learning.from_images import learn_from_images
+from wallglean.learning.from_images import FILES_PER_PART, learn_from_images
 from wallglean.learning.from_text import learn_from_text
 from wallglean.learning.likes import learn_likes
 from wallglean.plans.catalogue import named_queries
@@ -18,7 +18,8 @@ from wallglean.sources.inputs import read_input
 def train(spark: SparkSession, arguments: Namespace) -> None:
     """Train a model, save it with its predictions, and show how it does on held-out rows."""
     if arguments.model == "images":
-        evaluation = learn_from_images(ImageStore(spark, arguments.input).read(), arguments.output)
+        parts = ImageStore(spark, arguments.input).read_in_parts(FILES_PER_PART)
+        evaluation = learn_from_images(spark, parts, arguments.output)
     elif arguments.model == "text":
         evaluation = learn_from_text(read_input(spark, arguments.input, "posts"), arguments.output)
     else:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wallglean.functions.files import image_path_parts, is_sound
 from wallglean.learning.labels import Evaluation, classify, evaluate, is_held_out, is_labelled, train_classifier
 from wallglean.schemas import DOUBLE, STRING, struct_of
-from wallglean.scratch import scratch_path
+from wallglean.scratch import scratch_draft, scratch_path
+from wallglean.session import shuffle_partitions, sibling_session
 from wallglean.sources.image_store import ImageStore
 from wallglean.sources.tables import Table
 
@@ -26,8 +26,8 @@ QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 N_FEATURES = 7 * (2 + len(QUANTILES))
 _FEATURES = struct_of(path=STRING, features=ArrayType(DOUBLE))
 
-# Spark lists every file that it is to decode, so a large store is decoded in shards of about this many.
-FILES_PER_SHARD = 1_000_000
+# Spark lists every file that it is to decode, so a large store is decoded in parts of about this many.
+FILES_PER_PART = 1_000_000
 
 
 def pixel_features(pixels: np.ndarray) -> np.ndarray:
@@ -56,38 +56,40 @@ def _describe_images(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"path": batch["path"], "features": pa.array(features, pa.list_(pa.float64()))})
 
 
-def image_features(files: DataFrame, files_per_shard: int = FILES_PER_SHARD) -> DataFrame:
-    """The `features` of each file at `<folder>/<name>`; null if it cannot be decoded.
+def image_features(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """The `features` of each file at `<folder>/<name>` in `parts`; null if it cannot be decoded.
 
-    Decoding is done by Spark's image source. That reads files rather than columns, so the contents are first
-    written to scratch space.
+    Decoding is done by Spark's image source. That reads files rather than columns, so one part at a time is written to
+    scratch space, decoded and removed.
     """
-    spark = files.sparkSession
-    shards = math.ceil(files.count() / files_per_shard)
-    scratch = ImageStore(spark, scratch_path(spark, "decoding"))
     features = Table(spark, scratch_path(spark, "features"), _FEATURES)
-    if shards:
-        scratch.save(files.withColumn("path", F.concat_ws("/", F.pmod(F.xxhash64("path"), F.lit(shards)), "path")))
     # The image source would generate code anew for every file, which takes longer than decoding a small image.
-    decoder = spark.newSession()
-    decoder.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
-    for shard in scratch.folder.names():
-        images = decoder.read.format("image").load(f"{scratch.uri}/{shard}/*").select("image.*")
-        pixels = images.select(F.substring_index("origin", "/", -2).alias("path"), "height", "width", "data")
-        features.append(pixels.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_describe_images, _FEATURES))
+    decoder = sibling_session(spark, {"spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+    tasks = shuffle_partitions(spark)
+    for files in parts:
+        with scratch_draft(spark) as draft:
+            ImageStore(spark, draft.uri).save(files.repartition(tasks, "path"))
+            if draft.names():
+                images = decoder.read.format("image").load(f"{draft.uri}/*").select("image.*")
+                pixels = images.select(F.substring_index("origin", "/", -2).alias("path"), "height", "width", "data")
+                features.append(pixels.coalesce(tasks).mapInArrow(_describe_images, _FEATURES))
     return features.read()
 
 
-def learn_from_images(files: DataFrame, output: str) -> Evaluation:
+def _usable(files: DataFrame) -> DataFrame:
+    named = files.withColumns(image_path_parts(F.col("path")))
+    return named.where((F.col("layout") == "main") & is_labelled() & is_sound(F.col("content")))
+
+
+def learn_from_images(spark: SparkSession, parts: Iterable[DataFrame], output: str) -> Evaluation:
     """Train on the pixels of the downloader's sound paintings and photos, and score the held-out ones.
 
-    A file that cannot be decoded is not trained on, and is scored as a blank image. `output` must be a new folder.
+    `parts` are a store's files, about `FILES_PER_PART` at a time. A file that cannot be decoded is not trained on, and
+    is scored as a blank image. `output` must be a new folder.
     """
-    named = files.withColumns(image_path_parts(F.col("path")))
-    usable = named.where((F.col("layout") == "main") & is_labelled() & is_sound(F.col("content")))
     blank = F.array_repeat(F.lit(0.0), N_FEATURES)
     images = (
-        image_features(usable)
+        image_features(spark, map(_usable, parts))
         .withColumns(image_path_parts(F.col("path")))
         .withColumn("input", array_to_vector(F.coalesce("features", blank)))
     )

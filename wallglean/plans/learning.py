@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallglean.learning.from_images import learn_from_images
+from wallglean.learning.from_images import FILES_PER_PART, learn_from_images
 from wallglean.learning.from_text import learn_from_text
 from wallglean.learning.likes import learn_likes
 from wallglean.scratch import scratch_path
-from wallglean.sources.inputs import load, load_files
+from wallglean.sources.inputs import load, load_in_parts
 
 
 def learn_label_from_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Painting or photo, predicted from the pixels of each held-out image."""
-    return learn_from_images(load_files(spark, data_dir), scratch_path(spark, "image-model")).predictions
+    parts = load_in_parts(spark, data_dir, "image_files", FILES_PER_PART)
+    return learn_from_images(spark, parts, scratch_path(spark, "image-model")).predictions
 
 
 def learn_label_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
