@@ -1,12 +1,16 @@
 """Reading walls against their cursors, once and repeatedly."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import frame, group, post, stored, values, wall
+from tests.builders import files_under, frame, group, link, photo, post, response, stored, values, wall
 from wallglean.jobs.bootstrap import import_tables
-from wallglean.jobs.sync import backfill_walls, rewind_cursors, sync_walls
+from wallglean.jobs.fetch import SingleMode
+from wallglean.jobs.sync import backfill_walls, follow_walls, rewind_cursors, sync_walls
 from wallglean.operators.groups import active_groups
-from wallglean.operators.walls import new_post_prefix, newer_than_cursor, wall_heads
+from wallglean.operators.walls import around_cursors, new_post_prefix, newer_than_cursor, wall_heads
+from wallglean.sources.hosts import RecordedHosts
+from wallglean.sources.image_store import ImageStore
 
 CURSOR = ("saved_offset", "last_post_timestamp")
 
@@ -89,6 +93,54 @@ def test_a_crash_between_posts_and_cursors_loses_and_repeats_nothing(spark, stor
     assert_holds_wall(store, 4)
 
 
+def test_a_crash_between_posts_and_cursors_keeps_the_shift_of_the_offset(spark, tmp_path, crashing_at):
+    groups = frame(spark, "wall_groups", [group("a", offset=30, timestamp=600)])
+    store = import_tables(spark, str(tmp_path), groups, frame(spark, "posts", map(stored, range(31, 61))))
+    with crashing_at(store, "save_cursors"):
+        sync_walls(store, wall_of(spark, 100))
+    assert values(sync_walls(store, wall_of(spark, 100)).cursors, "new_posts", *CURSOR) == [(40, 75, 1000)]
+    assert values(store.groups.read(), *CURSOR) == [(75, 1000)]
+
+
+def test_only_the_posts_near_the_top_and_the_offset_are_ranked(spark):
+    posts = wall_of(spark, 20_000).union(wall_of(spark, 500).withColumn("domain", F.lit("paused")))
+    cursors = active_groups(frame(spark, "wall_groups", [group("a", offset=9000, timestamp=199_000)]))
+    ranked = dict(values(around_cursors(posts, cursors, 5, catching_up=True), "pos", "id"))
+    assert {*range(102), *range(9000, 9106)} <= set(ranked) and len(ranked) < 500
+    assert all(post_id == 20_000 - pos for pos, post_id in ranked.items())
+
+
+def test_following_gives_the_same_rounds_wherever_it_is_stopped(spark, store, crashing_at):
+    def follow(rounds: int):
+        return follow_walls(store, lambda round_no: wall_of(spark, 5 + 2 * round_no), rounds, page_size=3)
+
+    with crashing_at(store.posts, "append"):
+        follow(3)
+    follow(1)
+    with crashing_at(store, "save_cursors"):
+        follow(3)
+    rounds = values(follow(3), "round_no", "new_posts", "backfilled", "rows_added", *CURSOR)
+    assert rounds == [(1, 0, 3, 4, 3, 70), (2, 2, 3, 5, 8, 90), (3, 2, 1, 3, 11, 110)]
+    assert_holds_wall(store, 11)
+
+
+@pytest.mark.parametrize("job", [sync_walls, backfill_walls])
+def test_single_mode_stores_a_group_only_with_all_its_photos(spark, tmp_path, job):
+    groups = frame(spark, "wall_groups", [group("a"), group("b"), group("c", "../photo")])
+    store = import_tables(spark, f"{tmp_path}/store", groups)
+    photos = {"a": [photo(2), photo(1)], "b": [photo(3), photo(4)], "c": [photo(1)]}
+    posts = [post(1, domain="a"), *(post(2, domain=domain, attachments=own) for domain, own in photos.items())]
+    hosts = RecordedHosts(frame(spark, "image_responses", (response(link(number)) for number in (1, 2, 3))))
+    single_mode = SingleMode(hosts, ImageStore(spark, f"{tmp_path}/images"))
+    job(store, frame(spark, "wall_posts", posts), single_mode=single_mode)
+    paths = F.regexp_extract_all("attachments", F.lit('"path":"(.*?)"')).alias("paths")
+    stored_posts = values(store.posts.read().select("domain", "id", paths), "domain", "id", "paths")
+    assert stored_posts == [("a", 1, []), ("a", 2, ["photo/img_2.jpg", "photo/img_1.jpg"])]
+    assert set(stored_posts[1][2]) <= set(files_under(tmp_path / "images"))
+    assert values(store.groups.read(), "domain", "saved_offset") == [("a", 2), ("b", 0), ("c", 0)]
+    assert values(store.failed_downloads.read(), "domain", "photo_id") == [("b", 4)]
+
+
 def test_catch_up_finds_an_old_pinned_post_and_one_from_the_cursors_own_second(spark, tmp_path):
     groups = frame(spark, "wall_groups", [group("a", offset=2, timestamp=100)])
     store = import_tables(spark, str(tmp_path), groups, frame(spark, "posts", [stored(1), stored(2)]))

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.functions.values import zero_if_null
-from wallglean.jobs.sync import commit_sync
-from wallglean.operators.groups import active_groups, has_started
+from wallglean.jobs.fetch import SingleMode
+from wallglean.jobs.sync import commit_sync, groups_to_sync
+from wallglean.operators.groups import has_started
 from wallglean.operators.keyed import latest, look_up, stack
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size, page_items, parse_pages
 from wallglean.operators.paging import READINGS, after_wave, next_requests
-from wallglean.operators.sync import outlines, plan_sync, taken_posts
+from wallglean.operators.sync import new_offers, outlines, plan_sync, stored_among, taken_posts, with_content
 from wallglean.schemas import LONG, STRING, WALL_POSTS, struct_of
-from wallglean.scratch import stage
+from wallglean.scratch import in_parts, stage
 from wallglean.sources.store import Store
 from wallglean.sources.tables import no_rows
 from wallglean.sources.wall_service import WallService
@@ -45,19 +46,22 @@ def crawl_walls(
     page_size: int = DEFAULT_PAGE_SIZE,
     backfill_pages: int | None = 1,
     size_policy: SizePolicy = nearest_size,
+    single_mode: SingleMode | None = None,
 ) -> DataFrame:
     """Catch up on every allowed wall and backfill `backfill_pages` pages, or with None all the rest.
 
     A failure affects its own group only: one during catch-up leaves the group's cursor as it was, and one during
-    backfill leaves it at the failed page. Returns per group its `status` ('ok' or the failed page's), its counts and
-    its cursor.
+    backfill leaves it at the failed page. `single_mode` works as in `sync_walls`. Returns per group its `status`
+    ('ok', the failed page's or 'download_failed'), its counts and its cursor.
     """
     check_page_size(page_size)
-    cursors = active_groups(store.groups.read())
+    store.complete_sync()
+    cursors, stored = groups_to_sync(store, single_mode), store.posts.read()
     tops = cursors.where(has_started()).select("domain", F.lit(0).alias("start"), "last_post_timestamp")
     # Most walls have little that is new. The others go on in full pages, which count the same against a rate limit.
     newer = _fetch(store, service, tops, chain([page_size], repeat(MAX_PAGE_SIZE)))
-    plan = stage(plan_sync(newer.walls, cursors.join(newer.failures, "domain", "left_anti"), store.posts.read()))
+    answered = cursors.join(newer.failures, "domain", "left_anti")
+    plan = stage(plan_sync(newer.walls, answered, stored_among(stored, newer.walls)))
 
     backfill_size = None if backfill_pages is None else page_size * backfill_pages
     start = F.col("backfill_from")
@@ -65,15 +69,16 @@ def crawl_walls(
     older = _fetch(store, service, rests, repeat(page_size))
 
     taken = stack(taken_posts(newer.walls, plan, 0), taken_posts(older.walls, plan, backfill_size))
-    posts = latest(stack(newer.posts, older.posts), ["domain", "id"], ["request_id", "pos"])
-    synced = commit_sync(store, plan, taken, posts, size_policy).cursors
-    unsynced = cursors.join(newer.failures, "domain", "left_semi")
+    fetched = latest(stack(newer.posts, older.posts), ["domain", "id"], ["request_id", "pos"])
+    posts = with_content(stage(new_offers(taken, stored_among(stored, taken))), fetched, size_policy)
+    synced = commit_sync(store, plan, taken, posts, single_mode).cursors
+    unsynced = cursors.join(synced, "domain", "left_anti").withColumn("held_up", F.lit("download_failed"))
     return (
         stack(synced, unsynced)
         .join(stack(newer.failures, older.failures), "domain", "left")
         .select(
             "domain",
-            F.coalesce("failure", F.lit("ok")).alias("status"),
+            F.coalesce("failure", "held_up", F.lit("ok")).alias("status"),
             *(zero_if_null(name).alias(name) for name in ("new_posts", "backfilled")),
             "saved_offset",
             "last_post_timestamp",
@@ -87,7 +92,8 @@ def _fetch(store: Store, service: WallService, goals: DataFrame, page_sizes: Ite
     readings = stack(no_rows(spark, READINGS), goals).withColumn("reached", F.col("start"))
     posts, failures = no_rows(spark, _FETCHED_POSTS), no_rows(spark, _FAILURES)
     while not readings.isEmpty():
-        pages = store.archive_answers(service.fetch(next_requests(readings, next(page_sizes))))
+        parts = in_parts(next_requests(readings, next(page_sizes)), service.requests_per_commit)
+        pages = stack(store.archive.read([]), *(store.archive_answers(service.fetch(part)) for part in parts))
         progress = stage(after_wave(readings, pages))
         items = look_up(page_items(parse_pages(pages)), progress.select("domain", "reached"), ["domain"])
         posts = posts.unionByName(items.where(F.col("pos") < F.col("reached")).select(_FETCHED_POSTS.names))

@@ -1,20 +1,23 @@
-"""Loading posts from a snapshot of the walls, one page at a time or to the end.
+"""Loading posts from snapshots of the walls: one page at a time, round after round, or to the end.
 
-Posts are always committed before cursors. If a job fails between the two, the next run reads some positions again
-and finds their posts stored, so nothing is lost or repeated.
+A sync logs its outcome, appends its posts and saves its cursors, in this order and under one batch name. If it fails
+after the posts, the next job saves the logged cursors, so the store ends up as if nothing had happened.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallglean.functions.files import MAIN_SUFFIX, SINGLE_MODE_SUFFIX, is_safe_label
 from wallglean.functions.photos import SizePolicy, nearest_size
+from wallglean.jobs.fetch import SingleMode
 from wallglean.operators.groups import active_groups, has_started
-from wallglean.operators.keyed import look_up
-from wallglean.operators.normalise import original_first
+from wallglean.operators.keyed import look_up, without
+from wallglean.operators.normalise import original_first, with_photo_text
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size
 from wallglean.operators.sync import (
     new_offers,
@@ -23,55 +26,132 @@ from wallglean.operators.sync import (
     plan_sync,
     progress_by_page,
     rewound_cursors,
+    stored_among,
     taken_posts,
     with_content,
 )
-from wallglean.operators.walls import on_page, with_positions
+from wallglean.operators.walls import around_cursors, on_page, with_positions
 from wallglean.schemas import POST_IDENTITY
-from wallglean.scratch import stage
+from wallglean.scratch import scratch_scope, stage
 from wallglean.sources.store import Store
+from wallglean.sources.tables import new_batch_name
+
+DEFAULT_ROUNDS = 100
 
 
 @dataclass(frozen=True)
 class SyncResult:
-    """The flat rows that a sync appended, with `pos` and `is_original`, and each synced group's counts and cursor."""
+    """Each synced group's counts and cursor, and the flat rows that were appended, with `pos` and `is_original`.
+
+    In single mode, `photos` has each group's photos and links, the `path` of those that downloaded, and whether the
+    group was `committed`.
+    """
 
-    posts: DataFrame
     cursors: DataFrame
+    posts: DataFrame
+    photos: DataFrame | None = None
 
 
-def _placed_outlines(wall_posts: DataFrame) -> DataFrame:
-    return with_positions(outlines(wall_posts, "is_pinned"))
+def _wall_order() -> list[Column | str]:
+    return ["domain", "pos", original_first()]
 
 
-def _walls_and_plan(store: Store, wall_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    walls = stage(_placed_outlines(wall_posts))
-    return walls, stage(plan_sync(walls, active_groups(store.groups.read()), store.posts.read()))
+def groups_to_sync(store: Store, single_mode: SingleMode | None) -> DataFrame:
+    """The allowed groups with their cursors. Single mode skips those whose label cannot name a folder."""
+    cursors = active_groups(store.groups.read())
+    if single_mode:
+        single_mode.images.check_writable()
+        return cursors.where(is_safe_label(F.col("target")))
+    return cursors
 
 
-def _append(store: Store, offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy) -> DataFrame:
-    numbered = stage(store.number_posts(offers, ["domain", "pos", original_first()]))
-    return store.posts.append_and_read(with_content(numbered, wall_posts, size_policy))
+def _download(store: Store, posts: DataFrame, single_mode: SingleMode) -> tuple[DataFrame, DataFrame]:
+    """Download the photos of flat `posts`. Returns `SyncResult.photos`, and the domains for which any failed."""
+    wanted = posts.select("domain", "target", "pos", "is_original", F.inline("photos"))
+    outcomes = single_mode.download(wanted, _wall_order())
+    photos = outcomes.select("domain", F.col("id").alias("photo_id"), "link", "target", "path").distinct()
+    missing = stage(photos.where(F.col("path").isNull()))
+    store.failed_downloads.append_missing(missing, ["domain", "photo_id", "link"])
+    failed = missing.select("domain", F.lit(False).alias("committed")).distinct()
+    return look_up(photos, failed, ["domain"], "left").fillna({"committed": True}), failed
+
+
+def _append(
+    store: Store, posts: DataFrame, single_mode: SingleMode | None, batch: str | None = None
+) -> DataFrame:
+    suffix = SINGLE_MODE_SUFFIX if single_mode else MAIN_SUFFIX
+    return store.posts.append_and_read(with_photo_text(store.number_posts(posts, _wall_order()), suffix), batch)
 
 
 def commit_sync(
-    store: Store, plan: DataFrame, taken: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy
+    store: Store,
+    plan: DataFrame,
+    taken: DataFrame,
+    posts: DataFrame,
+    single_mode: SingleMode | None = None,
+    name: str = "sync",
 ) -> SyncResult:
-    """Append what is new among the `taken` outlines of `wall_posts`, then save the cursors of all groups in `plan`."""
-    offers = stage(new_offers(taken, store.posts.read()))
-    appended = _append(store, offers, wall_posts, size_policy)
-    cursors = next_cursors(taken, plan)
-    store.save_cursors(cursors)
-    return SyncResult(look_up(appended, offers.select(*POST_IDENTITY, "pos", "is_original"), POST_IDENTITY), cursors)
+    """Append the new flat `posts` among the `taken` outlines, then save the cursors of all groups in `plan`."""
+    posts, photos, batch = stage(posts), None, f"{name}-{new_batch_name()}"
+    if single_mode:
+        photos, failed = _download(store, posts, single_mode)
+        posts, plan = without(posts, failed, ["domain"]), without(plan, failed, ["domain"])
+    cursors = store.sync_log.append_and_read(next_cursors(taken, plan, posts).withColumn("sync", F.lit(name)), batch)
+    appended = _append(store, posts, single_mode, batch)
+    store.save_cursors(cursors, batch)
+    places = posts.select(*POST_IDENTITY, "pos", "is_original")
+    return SyncResult(cursors, look_up(appended, places, POST_IDENTITY), photos)
 
 
 def sync_walls(
-    store: Store, wall_posts: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, size_policy: SizePolicy = nearest_size
+    store: Store,
+    wall_posts: DataFrame,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    size_policy: SizePolicy = nearest_size,
+    single_mode: SingleMode | None = None,
+    name: str = "sync",
 ) -> SyncResult:
-    """For every allowed group, catch up on its new posts and backfill one page of older ones."""
+    """For every allowed group, catch up on its new posts and backfill one page of older ones.
+
+    In `single_mode` the new posts' photos are downloaded first. A group for which any of them fails is listed in
+    `failed_downloads` and left as it was. If the last sync was interrupted after its posts, this only completes it.
+    """
     check_page_size(page_size)
-    walls, plan = _walls_and_plan(store, wall_posts)
-    return commit_sync(store, plan, stage(taken_posts(walls, plan, page_size)), wall_posts, size_policy)
+    if interrupted := store.complete_sync():
+        return SyncResult(store.sync_log.read([interrupted]), store.posts.read([]))
+    cursors = groups_to_sync(store, single_mode)
+    walls = stage(around_cursors(outlines(wall_posts, "is_pinned"), cursors, page_size, catching_up=True))
+    known = stage(stored_among(store.posts.read(), walls))
+    plan = stage(plan_sync(walls, cursors, known))
+    taken = taken_posts(walls, plan, page_size)
+    posts = with_content(stage(new_offers(taken, known)), wall_posts, size_policy)
+    return commit_sync(store, plan, taken, posts, single_mode, name)
+
+
+def follow_walls(
+    store: Store,
+    read_walls: Callable[[int], DataFrame],
+    rounds: int = DEFAULT_ROUNDS,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    size_policy: SizePolicy = nearest_size,
+    single_mode: SingleMode | None = None,
+    run: str = "follow",
+) -> DataFrame:
+    """Sync round after round, each time with the stored groups and the walls that `read_walls(round_no)` gives then.
+
+    A restart under the same `run` name goes on with the first round that is not complete. Returns every round's counts
+    and cursors.
+    """
+    if not run.isidentifier():
+        raise ValueError(f"a run's name must be a word, not {run!r}")
+    store.complete_sync()
+    prefix = f"round-{run}-"
+    for round_no in range(len(store.groups.committed_batches(f"{prefix}*")) + 1, rounds + 1):
+        with scratch_scope(store.spark):
+            sync_walls(store, read_walls(round_no), page_size, size_policy, single_mode, f"{prefix}{round_no}")
+    complete = store.groups.committed_batches(f"{prefix}*").intersection(store.sync_log.batches())
+    round_no = F.substring_index("sync", "-", -1).cast("bigint")
+    return store.sync_log.read(sorted(complete)).withColumn("sync", round_no).withColumnRenamed("sync", "round_no")
 
 
 def backfill_walls(
@@ -80,21 +160,28 @@ def backfill_walls(
     page_size: int = MAX_PAGE_SIZE,
     max_pages: int | None = None,
     size_policy: SizePolicy = nearest_size,
+    single_mode: SingleMode | None = None,
 ) -> DataFrame:
     """Load each allowed wall from its saved offset to its end, or for `max_pages` pages. Returns the progress log.
 
     A post's page follows from its position, so all pages are loaded in one pass rather than one after the other.
     The log has a row per domain and page. It is written first and never rewritten, which keeps its counts right when
-    a later step fails and the job runs again.
+    a later step fails and the job runs again. `single_mode` works as in `sync_walls`.
     """
     check_page_size(page_size)
-    offset = F.col("saved_offset")
-    is_due = on_page(offset, None if max_pages is None else page_size * max_pages)
-    taken = stage(look_up(_placed_outlines(wall_posts), active_groups(store.groups.read()), ["domain"]).where(is_due))
-    offers = stage(new_offers(taken, store.posts.read()))
-
-    store.backfill_log.append_missing(progress_by_page(taken, offers, page_size), ["domain", "saved_offset"])
-    _append(store, offers, wall_posts, size_policy)
+    store.complete_sync()
+    offset, size = F.col("saved_offset"), None if max_pages is None else page_size * max_pages
+    cursors = groups_to_sync(store, single_mode)
+    walls = around_cursors(outlines(wall_posts, "is_pinned"), cursors, size)
+    taken = stage(look_up(walls, cursors, ["domain"]).where(on_page(offset, size)))
+    offers = stage(new_offers(taken, stored_among(store.posts.read(), taken)))
+    posts = stage(with_content(offers, wall_posts, size_policy))
+    if single_mode:
+        _, failed = _download(store, posts, single_mode)
+        posts, taken = without(posts, failed, ["domain"]), without(taken, failed, ["domain"])
+
+    store.backfill_log.append_missing(progress_by_page(taken, posts, page_size), ["domain", "saved_offset"])
+    _append(store, posts, single_mode)
     first_page_date = F.when(~has_started() & on_page(offset, page_size), F.col("newest_date"))
     store.save_cursors(
         taken.groupBy("domain").agg(
@@ -109,6 +196,9 @@ def rewind_cursors(store: Store, wall_posts: DataFrame) -> DataFrame:
 
     Paging by offset skips posts whenever others are deleted above it. Later syncs load them and repeat nothing.
     """
-    rewound = stage(rewound_cursors(*_walls_and_plan(store, wall_posts), store.posts.read()))
+    store.complete_sync()
+    cursors, stored = active_groups(store.groups.read()), store.posts.read()
+    walls = stage(with_positions(look_up(outlines(wall_posts, "is_pinned"), cursors, ["domain"], "left_semi")))
+    rewound = stage(rewound_cursors(walls, stage(plan_sync(walls, cursors, stored)), stored))
     store.save_cursors(rewound)
     return rewound

@@ -5,7 +5,7 @@ following posts up to the first one dated below its cursor. Posts from the curso
 the posts table decides which of them are new. Each new post has pushed the older ones down one position, so the
 saved offset moves on by their number before *backfill* reads older posts from there.
 
-`walls` holds the `outlines` of posts, each with its `pos`: those of a whole snapshot, or of the pages that a crawl has
+`walls` holds the `outlines` of posts, each with its `pos`: those around the cursors, or on the pages that a crawl has
 fetched. Everything is decided on these few numbers per post, and text and photos are joined in once, at the end.
 """
 
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.functions.values import zero_if_null
 from wallglean.operators.groups import has_started
-from wallglean.operators.keyed import latest, look_up, stack
-from wallglean.operators.normalise import choose_photos, flatten_scalars, original_field, take_role, with_photo_text
+from wallglean.operators.keyed import latest, look_up, sift, stack
+from wallglean.operators.normalise import choose_photos, flatten_scalars, original_field, take_role
 from wallglean.operators.walls import newest_date, on_page, unstored_posts
-from wallglean.schemas import POST_IDENTITY, POSTS
+from wallglean.schemas import POST_IDENTITY
 from wallglean.scratch import stage
 
 
@@ -36,6 +36,12 @@ def outlines(posts: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def stored_among(stored: DataFrame, walls: DataFrame) -> DataFrame:
+    """The identities of the posts table that `walls` may offer, and a few more, found without shuffling that table."""
+    originals = walls.select("domain", *(F.col(f"original_{name}").alias(name) for name in ("owner_id", "id")))
+    return sift(stored.select(*POST_IDENTITY), stack(walls.select(*POST_IDENTITY), originals), POST_IDENTITY)
+
+
 def ends_catch_up(pos: Column, date: Column) -> Column:
     """Whether a post, joined to its group's cursor, is one at which catch-up stops."""
     return (pos > 0) & (date < F.col("last_post_timestamp"))
@@ -96,28 +102,29 @@ def new_offers(taken: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_content(offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
-    """Numbered `offers` as rows of the posts table. Only the posts that were offered are flattened.
-
-    Stage `offers` first. Knowing their size, Spark takes a small set to the walls and shuffles no post at all.
-    """
-    wanted = offers.select("domain", F.col("wall_id").alias("id"), "is_original", "id_increment", "target")
-    offered = take_role(wall_posts.join(wanted, ["domain", "id"]))
-    return with_photo_text(choose_photos(flatten_scalars(offered), size_policy)).select(POSTS.names)
+    """Staged `offers` as flat posts with their `photos`. Only the posts that were offered are moved and flattened."""
+    wanted = offers.select("domain", F.col("wall_id").alias("id"), "pos", "is_original", "target")
+    offered = sift(wall_posts, wanted, ["domain", "id"]).join(wanted, ["domain", "id"])
+    return choose_photos(flatten_scalars(take_role(offered)), size_policy)
 
 
-def next_cursors(taken: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per planned group: `new_posts`, the number of posts `backfilled`, and its cursor after the sync."""
+def next_cursors(taken: DataFrame, plan: DataFrame, added: DataFrame) -> DataFrame:
+    """Per planned group: `new_posts`, the number of posts `backfilled`, the `rows_added`, and its next cursor."""
     backfills = (
-        taken.where(F.col("is_backfilled"))
+        stack(taken.where(F.col("is_backfilled")), added.select("domain", F.lit(True).alias("is_added")))
         .groupBy("domain")
-        .agg(F.count("*").alias("backfilled"), F.max("newest_date").alias("backfill_date"))
+        .agg(
+            F.count("is_backfilled").alias("backfilled"),
+            F.count("is_added").alias("rows_added"),
+            F.max("newest_date").alias("backfill_date"),
+        )
     )
     saved = F.col("last_post_timestamp")
     timestamp = F.when(has_started(), F.greatest(saved, "head_date")).otherwise(F.coalesce("backfill_date", saved))
     return plan.join(backfills, "domain", "left").select(
         "domain",
         "new_posts",
-        zero_if_null("backfilled").alias("backfilled"),
+        *(zero_if_null(name).alias(name) for name in ("backfilled", "rows_added")),
         (F.col("backfill_from") + zero_if_null("backfilled")).alias("saved_offset"),
         timestamp.alias("last_post_timestamp"),
     )

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.values import zero_if_null
 from wallglean.operators.groups import has_started
-from wallglean.operators.keyed import look_up, without
+from wallglean.operators.keyed import look_up, sift, without
 from wallglean.operators.normalise import original_field
 from wallglean.operators.ordering import Following, SumBefore, position, scan_in_order
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size
 from wallglean.schemas import POST_IDENTITY
 from wallglean.scratch import stage
 
+# A wall is indexed in blocks of 2 ** BLOCK_BITS consecutive ids.
+BLOCK_BITS = 6
+
 
 def wall_order() -> list[Column]:
     """Ascending sort keys for wall order."""
@@ -34,6 +37,45 @@ def on_page(offset: Column, size: int | None) -> Column:
     return F.col("pos") >= offset if size is None else (F.col("pos") - offset).between(0, size - 1)
 
 
+def around_cursors(posts: DataFrame, cursors: DataFrame, size: int | None, *, catching_up: bool = False) -> DataFrame:
+    """With `pos`, the posts on the `size` positions from each group's saved offset (None: all), and some near them.
+
+    With `catching_up`, also a started group's posts down to the first that is dated below its cursor, and those to
+    which they may have pushed the offset. Posts are counted per block of ids where they lie, and the counts tell each
+    block's positions. Only the posts of the blocks that matter are then shuffled and sorted.
+    """
+    is_unpinned, id_reversed = wall_order()
+    block = ["is_unpinned", "block"]
+    in_blocks = posts.select("*", is_unpinned, F.shiftright(F.bitwise_not("id"), BLOCK_BITS).alias("block"))
+    counted = stage(
+        sift(in_blocks, cursors, ["domain"])
+        .groupBy("domain", *block)
+        .agg(F.count("*").alias("n_posts"), F.min("date").alias("oldest"))
+    )
+    index = scan_in_order(counted, ["domain"], block, first_pos=SumBefore(F.col("n_posts")))
+    chosen = _wanted_blocks(look_up(index, cursors, ["domain"]), size, catching_up)
+    wanted = stage(chosen.select("domain", *block, "first_pos"))
+    rank = F.row_number().over(Window.partitionBy("domain", *block).orderBy(id_reversed))
+    return (
+        sift(in_blocks, wanted, ["domain", *block])
+        .join(wanted, ["domain", *block])
+        .select(*posts.columns, (F.col("first_pos") + rank - 1).alias("pos"))
+    )
+
+
+def _wanted_blocks(blocks: DataFrame, size: int | None, catching_up: bool) -> DataFrame:
+    first, end, offset = F.col("first_pos"), F.col("first_pos") + F.col("n_posts"), F.col("saved_offset")
+    top = F.lit(0)
+    if catching_up:
+        # The top post never ends catch-up, so its block does not count.
+        holds_known_post = (first > 0) & (F.col("oldest") < F.col("last_post_timestamp"))
+        last = F.coalesce(F.min(F.when(holds_known_post, end)), F.max(end))
+        tops = blocks.where(has_started()).groupBy("domain").agg(last.alias("top"))
+        blocks, top = look_up(blocks, tops, ["domain"], "left"), zero_if_null("top")
+    reaches_page = (end > offset) if size is None else (end > offset) & (first - offset < top + size)
+    return blocks.where((first < top) | reaches_page)
+
+
 def newer_than_cursor(wall_posts: DataFrame, cursors: DataFrame) -> DataFrame:
     """The posts dated after their group's saved timestamp; a missing or zero timestamp keeps them all."""
     saved = F.col("last_post_timestamp")
@@ -106,7 +148,8 @@ def shifted_offsets(new_posts: DataFrame) -> DataFrame:
 def backfill_page(wall_posts: DataFrame, cursors: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The posts on the page at each group's saved offset, with `pos` and the `next_offset` after that page."""
     check_page_size(page_size)
-    page = look_up(with_positions(wall_posts), cursors, ["domain"]).where(on_page(F.col("saved_offset"), page_size))
+    nearby = look_up(around_cursors(wall_posts, cursors, page_size), cursors, ["domain"])
+    page = nearby.where(on_page(F.col("saved_offset"), page_size))
     # This window holds one page.
     return page.withColumn("next_offset", F.max("pos").over(Window.partitionBy("domain")) + 1)
 
@@ -118,7 +161,7 @@ def newest_date() -> Column:
 
 def initial_cursors(wall_posts: DataFrame, cursors: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The cursor that each group that is starting out has after its first page."""
-    dated = wall_posts.select("domain", "is_pinned", "id", newest_date().alias("newest_date"))
+    dated = wall_posts.select("domain", "is_pinned", "id", "date", newest_date().alias("newest_date"))
     return (
         backfill_page(dated, cursors.where(~has_started()), page_size)
         .groupBy("domain")

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from wallglean.functions.photos import nearest_size, sequential_size
 from wallglean.functions.values import epoch_time
 from wallglean.jobs import bootstrap, sync
+from wallglean.jobs.fetch import SingleMode
 from wallglean.operators import groups, normalise, pages, walls
 from wallglean.scratch import scratch_path
-from wallglean.sources.inputs import load, load_pages
+from wallglean.sources.hosts import RecordedHosts
+from wallglean.sources.image_store import ImageStore
+from wallglean.sources.inputs import load
 from wallglean.sources.store import Store
 
+# The starts of 22 and 27 December 2023 in epoch seconds, and the present.
+_FOLLOWED_UNTIL = (1_703_203_200, 1_703_635_200, None)
+
 
 def active_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups to collect, one row per domain, with label and cursor."""
@@ -34,13 +40,13 @@ def cursor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each wall request, and the offset at which paging goes on."""
-    classified = pages.classify_pages(load_pages(spark, data_dir))
+    classified = pages.classify_pages(load(spark, data_dir, "wall_pages"))
     return classified.select("request_id", "domain", "status", "n_items", "next_offset", "error_msg")
 
 
 def wall_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post on the archived pages, with its position on the wall."""
-    return pages.scan_pages(load_pages(spark, data_dir))
+    return pages.scan_pages(load(spark, data_dir, "wall_pages"))
 
 
 def post_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +147,26 @@ def wall_sync_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wall_sync_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync a copy of the store once, and return the cursors that were committed."""
-    return sync.sync_walls(_copy_of_store(spark, data_dir), load(spark, data_dir, "wall_posts")).cursors
+    cursors = sync.sync_walls(_copy_of_store(spark, data_dir), load(spark, data_dir, "wall_posts")).cursors
+    return cursors.drop("sync", "rows_added")
+
+
+def wall_sync_single_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a copy of the store and download the new posts' photos at once; returns what became of each photo."""
+    hosts = RecordedHosts(load(spark, data_dir, "image_responses"))
+    single_mode = SingleMode(hosts, ImageStore(spark, scratch_path(spark, "images")))
+    wall_posts = load(spark, data_dir, "wall_posts")
+    return sync.sync_walls(_copy_of_store(spark, data_dir), wall_posts, single_mode=single_mode).photos
+
+
+def wall_follow_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a copy of the store with the walls as they were on two earlier days and as they are; returns each round."""
+
+    def walls_then(round_no: int) -> DataFrame:
+        until, wall_posts = _FOLLOWED_UNTIL[round_no - 1], load(spark, data_dir, "wall_posts")
+        return wall_posts.where(F.col("date") < until) if until else wall_posts
+
+    return sync.follow_walls(_copy_of_store(spark, data_dir), walls_then, rounds=len(_FOLLOWED_UNTIL))
 
 
 def wall_cursor_rewind(spark: SparkSession, data_dir: str) -> DataFrame:

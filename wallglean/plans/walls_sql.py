@@ -1,6 +1,6 @@
 """The results of `plans.walls`, stated in DuckDB SQL."""
 
-from wallglean.plans.shared_sql import ACTIVE, PAGES, WALLS, is_stored, photos_of
+from wallglean.plans.shared_sql import ACTIVE, PAGES, SAFE_TARGET, WALLS, downloads, is_stored, photos_of
 
 ACTIVE_GROUPS = f"""
 WITH {ACTIVE}
@@ -203,6 +203,41 @@ LEFT JOIN (SELECT domain, count(*) AS n, greatest(max(date), max(original.date))
            FROM backfill GROUP BY domain) USING (domain)
 """
 
+WALL_SYNC_SINGLE_MODE = f"""
+WITH added AS ({WALL_SYNC_ROUND}), {WALLS}, {downloads()},
+new_posts AS (
+    SELECT domain, target, pos, is_original,
+           json_object('attachments', CASE WHEN is_original THEN original.attachments ELSE attachments END) AS post
+    FROM added JOIN walls USING (domain, pos) WHERE {SAFE_TARGET}),
+{photos_of("new_posts", "domain, target, pos, is_original")}
+SELECT DISTINCT domain, photo_id, link, target,
+       CASE WHEN body IS NOT NULL THEN target || '/img_' || photo_id || '.jpg' END AS path,
+       bool_and(body IS NOT NULL) OVER (PARTITION BY domain) AS committed
+FROM kept LEFT JOIN downloads USING (link)
+"""
+
+
+def _round(number: int, is_seen: str) -> str:
+    """One sync's `cursors_<number>` and the tables after it, from the tables after the round before."""
+    inputs = f"""WITH wall_groups AS (FROM groups_{number - 1}), posts AS (FROM posts_{number - 1}),
+        wall_posts AS (FROM main.wall_posts WHERE {is_seen})"""
+    return f"""
+cursors_{number} AS MATERIALIZED (
+    {inputs} SELECT domain, {number}::BIGINT AS round_no, * EXCLUDE (domain) FROM ({WALL_SYNC_CURSORS})),
+added_{number} AS MATERIALIZED ({inputs} SELECT {number} AS round_no, * FROM ({WALL_SYNC_ROUND})),
+posts_{number} AS MATERIALIZED (FROM posts_{number - 1} UNION ALL SELECT domain, owner_id, id FROM added_{number}),
+groups_{number} AS (SELECT *, true AS allow, '' AS type FROM cursors_{number})"""
+
+
+WALL_FOLLOW_ROUNDS = f"""
+WITH groups_0 AS (FROM main.wall_groups), posts_0 AS (SELECT domain, owner_id, id FROM main.posts),
+{_round(1, "date < 1703203200")}, {_round(2, "date < 1703635200")}, {_round(3, "true")}
+SELECT domain, round_no, new_posts, backfilled, count(id) AS rows_added, saved_offset, last_post_timestamp
+FROM (FROM cursors_1 UNION ALL FROM cursors_2 UNION ALL FROM cursors_3)
+LEFT JOIN (FROM added_1 UNION ALL FROM added_2 UNION ALL FROM added_3) USING (domain, round_no)
+GROUP BY ALL
+"""
+
 WALL_CURSOR_REWIND = f"""
 WITH {_SYNC}
 SELECT domain, count(*) AS n_skipped, start AS old_offset, min(pos) - new_posts AS saved_offset

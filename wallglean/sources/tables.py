@@ -76,15 +76,15 @@ class Table:
             return False
         return self._new_version(no_rows(self.spark, self.schema) if rows is None else self._conform(rows))
 
-    def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Sequence[str] = (), batch: str = BASE_BATCH) -> DataFrame:
         """Commit `rows`, which may be computed from this table, as its next version and return them read back.
 
         `notes` names further columns that say what the rewrite did to each row. They are stored with this version
         and returned, but `read` leaves them out.
         """
         conformed = self._conform(rows, notes)
-        self._new_version(conformed)
-        return self.spark.read.schema(conformed.schema).parquet((self._version() / BASE_BATCH).uri)
+        self._new_version(conformed, batch)
+        return self.spark.read.schema(conformed.schema).parquet((self._version() / batch).uri)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Add `rows` as one batch. Returns False, writing nothing, if they are empty or `batch` was added before."""

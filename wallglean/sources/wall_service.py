@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -28,7 +29,9 @@ GENTLE = RequestPolicy(requests_per_second=0.5, connections=1)
 
 
 class WallService(Protocol):
-    """What the crawler asks for pages."""
+    """What the crawler asks for pages. It archives the answers after about `requests_per_commit` requests."""
+
+    requests_per_commit: int
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """`PAGE_ANSWERS` for `PAGE_REQUESTS`. The requests are sent each time that the result is computed."""
@@ -56,6 +59,12 @@ class LiveWallService:
     token_source: Callable[[], str]
     parameters: Mapping[str, str] = field(default_factory=dict)
     policy: RequestPolicy = GENTLE
+    commit_seconds: float = 600
+
+    @property
+    def requests_per_commit(self) -> int:
+        """As many as the rate limit allows in `commit_seconds`, which is the most work that a failure can waste."""
+        return math.ceil(self.policy.requests_per_second * self.commit_seconds)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         work = requests.select(PAGE_REQUESTS.names).repartition(self.policy.connections, "domain", "page_offset")
