@@ -12,16 +12,32 @@ from wallglean.functions.photos import SIZE_POLICIES
 from wallglean.jobs import maintenance
 from wallglean.jobs.bootstrap import bootstrap, import_tables, replace_groups
 from wallglean.jobs.crawl import crawl_walls
+from wallglean.jobs.fetch import SingleMode
 from wallglean.jobs.ingest import ingest_archive, ingest_with_images
-from wallglean.jobs.publish import export_posts
-from wallglean.jobs.sync import backfill_walls, rewind_cursors, sync_walls
+from wallglean.jobs.publish import export_store
+from wallglean.jobs.sync import DEFAULT_ROUNDS, backfill_walls, follow_walls, rewind_cursors, sync_walls
 from wallglean.operators.groups import group_labels
+from wallglean.schemas import IMAGE_RESPONSES
+from wallglean.sources.hosts import LiveHosts
 from wallglean.sources.image_store import ImageStore
-from wallglean.sources.inputs import prepare_pages, read_input
+from wallglean.sources.inputs import read_input
 from wallglean.sources.store import Store
+from wallglean.sources.tables import Table
 from wallglean.sources.wall_service import GENTLE, LiveWallService, TokenFile
 
 WALLS = required("--walls", "snapshot of the walls' posts")
+IMAGES = option("--images", "single mode: download the posts' photos into this folder first")
+SINGLE_MODE = [IMAGES, *options.HOSTS]
+
+
+def _single_mode(spark: SparkSession, arguments: Namespace) -> SingleMode | None:
+    if not arguments.images:
+        return None
+    return SingleMode(options.hosts_of(spark, arguments, arguments.store), ImageStore(spark, arguments.images))
+
+
+def _photo_settings(spark: SparkSession, arguments: Namespace) -> dict:
+    return {"size_policy": SIZE_POLICIES[arguments.size_policy], "single_mode": _single_mode(spark, arguments)}
 
 
 def init(spark: SparkSession, arguments: Namespace) -> None:
@@ -41,10 +57,8 @@ def import_database(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def export_database(spark: SparkSession, arguments: Namespace) -> None:
-    """Append to a database the posts that it lacks, creating its tables if they are absent."""
-    store, database = Store(spark, arguments.store), options.database_of(arguments)
-    database.create_groups(store.groups.read())
-    export_posts(store.posts.read(), database)
+    """Add to a database the posts and groups that it lacks and move its cursors, creating absent tables."""
+    export_store(Store(spark, arguments.store), options.database_of(arguments))
 
 
 def crawl(spark: SparkSession, arguments: Namespace) -> None:
@@ -54,16 +68,18 @@ def crawl(spark: SparkSession, arguments: Namespace) -> None:
     service = LiveWallService(arguments.endpoint, token, parameters, options.policy_of(arguments))
     pages = None if arguments.to_end else arguments.backfill_pages
     store, size_policy = Store(spark, arguments.store), SIZE_POLICIES[arguments.size_policy]
-    crawl_walls(store, service, arguments.page_size, pages, size_policy).groupBy("status").count().show()
+    # The pacing options are those of the wall service here, so the image hosts get the usual ones.
+    hosts = LiveHosts(Table(spark, f"{arguments.store}/image_responses", IMAGE_RESPONSES))
+    single_mode = SingleMode(hosts, ImageStore(spark, arguments.images)) if arguments.images else None
+    crawl_walls(store, service, arguments.page_size, pages, size_policy, single_mode).groupBy("status").count().show()
 
 
 def ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Load archived wall pages into the posts table."""
     store, size_policy = Store(spark, arguments.store), SIZE_POLICIES[arguments.size_policy]
-    pages = prepare_pages(read_input(spark, arguments.pages, "wall_pages"))
-    if arguments.images:
-        hosts, images = options.hosts_of(spark, arguments, arguments.store), ImageStore(spark, arguments.images)
-        ingest_with_images(store, pages, store.groups.read(), hosts, images, size_policy)
+    pages = read_input(spark, arguments.pages, "wall_pages")
+    if single_mode := _single_mode(spark, arguments):
+        ingest_with_images(store, pages, store.groups.read(), single_mode.hosts, single_mode.images, size_policy)
     else:
         ingest_archive(store, pages, store.groups.read(), size_policy)
 
@@ -71,13 +87,25 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
 def sync(spark: SparkSession, arguments: Namespace) -> None:
     """Load every allowed group's new posts and one page of older ones from a snapshot of the walls."""
     walls = read_input(spark, arguments.walls, "wall_posts")
-    sync_walls(Store(spark, arguments.store), walls, arguments.page_size, SIZE_POLICIES[arguments.size_policy])
+    sync_walls(Store(spark, arguments.store), walls, arguments.page_size, **_photo_settings(spark, arguments))
+
+
+def follow(spark: SparkSession, arguments: Namespace) -> None:
+    """Sync round after round, reading the groups and the snapshot of the walls anew each time."""
+    follow_walls(
+        Store(spark, arguments.store),
+        lambda round_no: read_input(spark, arguments.walls, "wall_posts"),
+        arguments.rounds,
+        arguments.page_size,
+        run=arguments.name,
+        **_photo_settings(spark, arguments),
+    )
 
 
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Load every allowed wall of a snapshot from its saved offset to its end."""
     walls = read_input(spark, arguments.walls, "wall_posts")
-    backfill_walls(Store(spark, arguments.store), walls, size_policy=SIZE_POLICIES[arguments.size_policy])
+    backfill_walls(Store(spark, arguments.store), walls, **_photo_settings(spark, arguments))
 
 
 def rewind(spark: SparkSession, arguments: Namespace) -> None:
@@ -125,21 +153,25 @@ COMMANDS = [
             option("--to-end", "backfill every wall to its end", action="store_true"),
             PAGE_SIZE,
             SIZE_POLICY,
+            IMAGES,
             *options.pacing(GENTLE),
         ],
     ),
+    Command(ingest, [STORE, required("--pages", "archive of wall pages"), SIZE_POLICY, *SINGLE_MODE]),
+    Command(sync, [STORE, WALLS, PAGE_SIZE, SIZE_POLICY, *SINGLE_MODE]),
     Command(
-        ingest,
+        follow,
         [
             STORE,
-            required("--pages", "archive of wall pages"),
-            option("--images", "single mode: download each page's photos into this folder first"),
+            WALLS,
+            option("--rounds", "number of rounds", type=int, default=DEFAULT_ROUNDS),
+            option("--name", "name of this run; a restart under the same name goes on with it", default="follow"),
+            PAGE_SIZE,
             SIZE_POLICY,
-            *options.HOSTS,
+            *SINGLE_MODE,
         ],
     ),
-    Command(sync, [STORE, WALLS, PAGE_SIZE, SIZE_POLICY]),
-    Command(backfill, [STORE, WALLS, SIZE_POLICY]),
+    Command(backfill, [STORE, WALLS, SIZE_POLICY, *SINGLE_MODE]),
     Command(rewind, [STORE, WALLS]),
     Command(refresh, [STORE, WALLS]),
     Command(compact, [STORE]),

@@ -6,36 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallglean.functions.photos import parse_photo_list
-from wallglean.functions.values import spaced
-from wallglean.jobs import ingest, maintenance, publish
+from wallglean.functions.values import named, spaced
+from wallglean.jobs import bootstrap, ingest, maintenance, publish
 from wallglean.operators import stored_posts
-from wallglean.operators.groups import group_labels
+from wallglean.operators.groups import group_labels, written_cursors
 from wallglean.schemas import POST_IDENTITY, POSTS
 from wallglean.scratch import scratch_path
 from wallglean.sources.database import Database
-from wallglean.sources.inputs import load, load_pages
+from wallglean.sources.inputs import load
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 
+# The JDBC URL of the database that queries load. Without it they use a new one inside the application's process.
+DATABASE_SETTING = "spark.wallglean.database.url"
+
 
 def _new_posts_table(spark: SparkSession) -> Table:
     return Table(spark, scratch_path(spark, "posts"), POSTS)
 
 
+def _database(spark: SparkSession) -> Database:
+    url = spark.conf.get(DATABASE_SETTING, None)
+    return Database(url) if url else Database.embedded(spark)
+
+
 def wall_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived pages into a new posts table, and return it with each row's photo links."""
     store = Store(spark, scratch_path(spark, "store"))
-    posts = ingest.ingest_archive(store, load_pages(spark, data_dir), load(spark, data_dir, "wall_groups"))
+    posts = ingest.ingest_archive(store, load(spark, data_dir, "wall_pages"), load(spark, data_dir, "wall_groups"))
     return posts.withColumn("links", spaced(parse_photo_list(F.col("attachments"))["link"]))
 
 
 def posts_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the posts into an embedded relational database and read them back in parallel."""
-    database = Database.embedded(spark)
+    """Load the posts into a relational database and read them back in parallel."""
+    database = _database(spark)
     publish.export_posts(load(spark, data_dir, "posts"), database)
     return database.read_posts(spark)
 
 
+def database_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the store, move its cursors and export it again; returns the database's groups with their post counts."""
+    groups, posts = load(spark, data_dir, "wall_groups"), load(spark, data_dir, "posts")
+    store, database = bootstrap.import_tables(spark, scratch_path(spark, "store"), groups, posts), _database(spark)
+    publish.export_store(store, database)
+    store.save_cursors(written_cursors(load(spark, data_dir, "cursor_updates")))
+    publish.export_store(store, database)
+    totals = named(n_posts=F.count("*"), last_id_increment=F.max("id_increment"))
+    stored = database.read_posts(spark).groupBy("domain").agg(*totals)
+    return database.read_groups(spark).join(stored, "domain", "left").fillna({"n_posts": 0})
+
+
 def posts_append_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unstored wall posts to a copy of the posts table, continuing its row numbers."""
     posts = _new_posts_table(spark)

@@ -1,6 +1,7 @@
 """The results of `plans.posts`, stated in DuckDB SQL."""
 
 from wallglean.plans.shared_sql import ACTIVE, PAGE_POSTS, WALLS, is_stored, photos_of, with_photo_list
+from wallglean.plans.walls_sql import CURSOR_MERGE
 
 WALL_ARCHIVE_INGEST = f"""
 WITH {PAGE_POSTS}, {photos_of("page_posts", "request_id, item_index, is_original, target")},
@@ -100,3 +101,10 @@ SELECT id_increment,
        coalesce(array_to_string([p.path FOR p IN fixed], ' '), '') AS paths
 FROM repaired
 """
+
+DATABASE_WRITE_BACK = f"""
+SELECT merged.*, coalesce(n_posts, 0) AS n_posts, last_id_increment
+FROM ({CURSOR_MERGE}) merged
+LEFT JOIN (SELECT domain, count(*) AS n_posts, max(id_increment) AS last_id_increment FROM posts GROUP BY domain)
+    USING (domain)
+"""
