@@ -99,3 +99,16 @@ def relisted(groups: DataFrame, listings: DataFrame) -> DataFrame:
 def written_cursors(writes: DataFrame) -> DataFrame:
     """Per domain, the cursor that a log of writes leaves: the last write wins, for each field on its own."""
     return writes.groupBy("domain").agg(*last_written())
+
+
+def moved_cursors(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `set_cursors` rows that lead from the groups `old` to `new`.
+
+    Setting a field reaches every listing of a domain, so one on which the new listings disagree was never set.
+    """
+
+    def agreed(field: str) -> Column:
+        return F.when(F.min(F.struct(field)) == F.max(F.struct(field)), F.min(field)).alias(field)
+
+    before, after = (groups.groupBy("domain").agg(*map(agreed, CURSOR_WRITES)) for groups in (old, new))
+    return after.join(before, "domain", "left_semi").subtract(before)
