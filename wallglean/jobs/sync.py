@@ -76,9 +76,7 @@ def _download(store: Store, posts: DataFrame, single_mode: SingleMode) -> tuple[
     return look_up(photos, failed, ["domain"], "left").fillna({"committed": True}), failed
 
 
-def _append(
-    store: Store, posts: DataFrame, single_mode: SingleMode | None, batch: str | None = None
-) -> DataFrame:
+def _append(store: Store, posts: DataFrame, single_mode: SingleMode | None, batch: str | None = None) -> DataFrame:
     suffix = SINGLE_MODE_SUFFIX if single_mode else MAIN_SUFFIX
     return store.posts.append_and_read(with_photo_text(store.number_posts(posts, _wall_order()), suffix), batch)
 

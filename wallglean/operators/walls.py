@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wallglean.functions.values import zero_if_null
+from wallglean.functions.values import named, zero_if_null
 from wallglean.operators.groups import has_started
 from wallglean.operators.keyed import look_up, sift, without
 from wallglean.operators.normalise import original_field
@@ -20,6 +20,7 @@ from wallglean.scratch import stage
 
 # A wall is indexed in blocks of 2 ** BLOCK_BITS consecutive ids.
 BLOCK_BITS = 6
+_BLOCK = ("is_unpinned", "block")
 
 
 def wall_order() -> list[Column]:
@@ -45,35 +46,34 @@ def around_cursors(posts: DataFrame, cursors: DataFrame, size: int | None, *, ca
     block's positions. Only the posts of the blocks that matter are then shuffled and sorted.
     """
     is_unpinned, id_reversed = wall_order()
-    block = ["is_unpinned", "block"]
     in_blocks = posts.select("*", is_unpinned, F.shiftright(F.bitwise_not("id"), BLOCK_BITS).alias("block"))
-    counted = stage(
-        sift(in_blocks, cursors, ["domain"])
-        .groupBy("domain", *block)
-        .agg(F.count("*").alias("n_posts"), F.min("date").alias("oldest"))
-    )
-    index = scan_in_order(counted, ["domain"], block, first_pos=SumBefore(F.col("n_posts")))
-    chosen = _wanted_blocks(look_up(index, cursors, ["domain"]), size, catching_up)
-    wanted = stage(chosen.select("domain", *block, "first_pos"))
-    rank = F.row_number().over(Window.partitionBy("domain", *block).orderBy(id_reversed))
+    summary = named(n_posts=F.count("*"), oldest=F.min("date"), newest=F.max("date"))
+    blocks = stage(look_up(in_blocks.groupBy("domain", *_BLOCK).agg(*summary), cursors, ["domain"]))
+    wanted = stage(_wanted_blocks(blocks, size, has_started() & F.lit(catching_up)))
+    rank = F.row_number().over(Window.partitionBy("domain", *_BLOCK).orderBy(id_reversed))
     return (
-        sift(in_blocks, wanted, ["domain", *block])
-        .join(wanted, ["domain", *block])
+        sift(in_blocks, wanted, ["domain", *_BLOCK])
+        .join(wanted, ["domain", *_BLOCK])
         .select(*posts.columns, (F.col("first_pos") + rank - 1).alias("pos"))
     )
 
 
-def _wanted_blocks(blocks: DataFrame, size: int | None, catching_up: bool) -> DataFrame:
-    first, end, offset = F.col("first_pos"), F.col("first_pos") + F.col("n_posts"), F.col("saved_offset")
-    top = F.lit(0)
-    if catching_up:
-        # The top post never ends catch-up, so its block does not count.
-        holds_known_post = (first > 0) & (F.col("oldest") < F.col("last_post_timestamp"))
-        last = F.coalesce(F.min(F.when(holds_known_post, end)), F.max(end))
-        tops = blocks.where(has_started()).groupBy("domain").agg(last.alias("top"))
-        blocks, top = look_up(blocks, tops, ["domain"], "left"), zero_if_null("top")
-    reaches_page = (end > offset) if size is None else (end > offset) & (first - offset < top + size)
-    return blocks.where((first < top) | reaches_page)
+def _wanted_blocks(blocks: DataFrame, size: int | None, catches_up: Column) -> DataFrame:
+    first, n_posts, offset, saved = map(F.col, ("first_pos", "n_posts", "saved_offset", "last_post_timestamp"))
+    scans = {
+        "first_pos": SumBefore(n_posts),
+        "maybe_new_above": SumBefore(F.when(F.col("newest") >= saved, n_posts)),
+        "old_blocks_above": SumBefore(F.when(F.col("oldest") < saved, 1)),
+    }
+    # Catch-up takes the top post whatever its date, so it may pass one block with an old post and find one more post.
+    is_at_top = catches_up & (F.col("old_blocks_above") <= 1)
+    greatest_shift = F.when(catches_up, F.col("maybe_new_above") + 1).otherwise(0)
+    starts_in_time = F.lit(True) if size is None else first - offset < greatest_shift + size
+    return (
+        scan_in_order(blocks, ["domain"], _BLOCK, **scans)
+        .where(is_at_top | ((first + n_posts > offset) & starts_in_time))
+        .select("domain", *_BLOCK, "first_pos")
+    )
 
 
 def newer_than_cursor(wall_posts: DataFrame, cursors: DataFrame) -> DataFrame:
