@@ -13,6 +13,7 @@ from wallglean.operators.manifest import check_inserts
 from wallglean.schemas import CHANGE_RECORDS
 from wallglean.scratch import staged
 from wallglean.sources.hosts import Hosts
+from wallglean.sources.inputs import spread_log
 from wallglean.sources.store import Store
 from wallglean.sources.tables import Table
 
@@ -40,6 +41,6 @@ def build_dataset(
     publish_posts(dataset.store.posts.read(), dataset.log)
     for batch in dataset.log.batches():
         if not dataset.collection.has_batch(batch):
-            with staged(check_inserts(dataset.log.read([batch]))) as checked:
+            with staged(check_inserts(spread_log(dataset.log.read([batch])))) as checked:
                 dataset.collection.add(dataset.decoded.write(checked, batch), hosts, batch)
     return dataset.collection.stored_images()

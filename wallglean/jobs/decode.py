@@ -16,7 +16,7 @@ from wallglean.operators.manifest import catch_up_manifest, check_inserts, manif
 from wallglean.schemas import COORDINATES, struct_of
 from wallglean.scratch import stage
 from wallglean.session import sibling_session
-from wallglean.sources.inputs import read_input
+from wallglean.sources.inputs import read_input, spread_log
 from wallglean.sources.manifest_folder import ManifestFolder
 from wallglean.sources.tables import Table, new_batch_name
 from wallglean.wire_types import without_empty_structs
@@ -47,7 +47,7 @@ def build_manifest(
     or rewritten. It reads the whole log each time: one that keeps growing is the work of `streaming.manifest`.
     """
     destination = ManifestOutput(spark, output, topic)
-    checked = stage(check_inserts(read_input(spark, log, "change_records"), topic, operations))
+    checked = stage(check_inserts(spread_log(read_input(spark, log, "change_records")), topic, operations))
     destination.rejects.append_missing(rejected_records(checked), COORDINATES)
     destination.manifest.top_up(manifest_of_inserts(checked))
     return destination.manifest.read()

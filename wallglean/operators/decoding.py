@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, NumericType, StructField, StructType
 
 from wallglean.functions.json_text import parse_json
 from wallglean.functions.values import let
@@ -32,16 +32,19 @@ SIDES = ("before", "after")
 Path = tuple[str, ...]
 
 
-def _from_text(text: Column, declared: DataType, wanted: DataType) -> Column:
+def _from_text(text: Column, wanted: DataType) -> Column:
     if wanted == TIMESTAMP:
         microseconds = F.call_function("div", text.try_cast(LONG), F.lit(1000))
         return F.coalesce(F.timestamp_micros(microseconds), text.try_cast(TIMESTAMP))
-    return text.try_cast(wanted) if declared in (wanted, TIMESTAMP) else text.try_cast(declared).try_cast(wanted)
+    return text.try_cast(wanted)
 
 
 def _as_declared(text: Column, wire_type: Column, wire_types: Iterable[str], wanted: DataType) -> Column:
-    """`text` read as `wire_type` and then widened; null unless that is one of `wire_types`."""
-    return F.coalesce(*(F.when(wire_type == name, _from_text(text, SPARK_TYPES[name], wanted)) for name in wire_types))
+    """`text` read as its `wire_type` and then widened, if that is one of `wire_types`; else directly as `wanted`."""
+    value = _from_text(text, wanted)
+    for name in (name for name in wire_types if SPARK_TYPES[name] != wanted):
+        value = F.when(wire_type == name, _from_text(text, SPARK_TYPES[name]).try_cast(wanted)).otherwise(value)
+    return value
 
 
 def typed_columns(image: Column, declared: Column, wanted: StructType) -> list[Column]:
@@ -49,12 +52,13 @@ def typed_columns(image: Column, declared: Column, wanted: StructType) -> list[C
 
     A field that the list lacks is null. If there is no list, the fields are read directly as the wanted types.
     """
+    numeric = [name for name, kind in SPARK_TYPES.items() if isinstance(kind, NumericType)]
 
     def typed(field: StructField) -> Column:
         def read(entry: Column) -> Column:
-            known = F.when(entry["type"].isin(*SPARK_TYPES), entry["type"])
-            wire_type = known.when(entry.isNotNull() | declared.isNull(), "string")
-            return _as_declared(image[field.name], wire_type, SPARK_TYPES, field.dataType)
+            wire_types = numeric if isinstance(field.dataType, NumericType) else []
+            value = _as_declared(image[field.name], entry["type"], wire_types, field.dataType)
+            return F.when(entry.isNotNull() | declared.isNull(), value)
 
         return let(field_named(declared, field.name), read).alias(field.name)
 
@@ -94,12 +98,12 @@ class Fields:
             return read
 
         def member(text: Column, kind: DataType, path: Path) -> Column:
-            wire_type, alternatives = declared[json.dumps(path)], self.wire_types.get(path, [])
+            wire_type = declared[json.dumps(path)]
             if isinstance(kind, StructType):
-                direct = let(F.from_json(text, UNTYPED_IMAGE), members(kind, path))
-                return F.when(is_undeclared | wire_type.isNotNull(), direct)
-            own = _as_declared(text, wire_type, alternatives, kind) if alternatives else None
-            return F.when(is_undeclared, _from_text(text, kind, kind)).otherwise(own)
+                value = let(F.from_json(text, UNTYPED_IMAGE), members(kind, path))
+            else:
+                value = _as_declared(text, wire_type, self.wire_types.get(path, []), kind)
+            return F.when(wire_type.isNotNull() | is_undeclared, value)
 
         return members(wanted, root)(image)
 

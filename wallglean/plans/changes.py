@@ -13,12 +13,12 @@ from wallglean.operators.groups import group_labels
 from wallglean.reports import change_log, schema_history
 from wallglean.schemas import CHANGE_RECORDS, COORDINATES, INT, POSTS, STRING, pick, struct_of
 from wallglean.scratch import scratch_path
-from wallglean.sources.inputs import load
+from wallglean.sources.inputs import load, spread_log
 from wallglean.sources.tables import Table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "change_records")
+    return spread_log(load(spark, data_dir, "change_records"))
 
 
 def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def cdc_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
     publish.publish_posts(load(spark, data_dir, "posts"), log)
     schema = struct_of(fields=events.ENVELOPE_FIELDS)
-    published = events.read_events(log.read(), struct_of(after=POSTS, op=STRING), schema)
+    published = events.read_events(spread_log(log.read()), struct_of(after=POSTS, op=STRING), schema)
     declared = events.after_fields(F.col("schema.fields"))
     wire_fields = F.transform(declared, lambda field: F.concat_ws(":", field["field"], field["type"]))
     return published.select("topic", "op", F.array_join(wire_fields, ",").alias("wire_fields"), "after.*")
@@ -45,7 +45,7 @@ def cdc_publish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Table(spark, scratch_path(spark, "log"), CHANGE_RECORDS)
     publish.publish_revisions(stored, posts.read(), log)
     image = pick(POSTS, "id_increment", "target")
-    return events.read_events(log.read(), struct_of(before=image, after=image, op=STRING)).select(
+    return events.read_events(spread_log(log.read()), struct_of(before=image, after=image, op=STRING)).select(
         "log_offset",
         "op",
         "before.id_increment",
@@ -124,7 +124,7 @@ def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of records that the log lost."""
-    return change_log.offset_gaps(_log(spark, data_dir))
+    return change_log.offset_gaps(load(spark, data_dir, "change_records"))
 
 
 def cdc_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

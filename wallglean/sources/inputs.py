@@ -23,6 +23,9 @@ SCHEMAS = {
     "image_files": schemas.IMAGE_FILES,
 }
 
+# The usual size of a Parquet row group.
+ROW_GROUP_BYTES = 128 << 20
+
 
 def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read `path` as the kind of table named in `SCHEMAS`.
@@ -49,6 +52,17 @@ def input_files(scan: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in uris.split("\n") if uri)
 
 
+def spread_log(records: DataFrame) -> DataFrame:
+    """Deal a scan of change records over all cores if it has too few row groups to use even half of them.
+
+    A row group cannot be split between tasks, and one can hold minutes of JSON to parse. Only partitions change.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    n_bytes = records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    row_groups = len(input_files(records)) + n_bytes // ROW_GROUP_BYTES
+    return records.repartition(cores, *schemas.COORDINATES) if 2 * row_groups < cores else records
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet` from a folder of exported tables."""
     return read_input(spark, f"{data_dir}/{name}.parquet", name)
