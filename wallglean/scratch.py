@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import math
 import tempfile
 import uuid
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wallglean-"))
+    temporary = tempfile.TemporaryDirectory(prefix="wallglean-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

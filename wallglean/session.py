@@ -20,6 +20,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every stream gets its own session. Isolated, it would compile all code and start all Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A sync or a micro-batch runs more pieces of generated code than the hundred that are remembered by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
