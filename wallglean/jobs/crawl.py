@@ -68,8 +68,8 @@ def crawl_walls(
     rests = plan.select("domain", start.alias("start"), (start + F.lit(backfill_size)).alias("until"))
     older = _fetch(store, service, rests, repeat(page_size))
 
-    taken = stack(taken_posts(newer.walls, plan, 0), taken_posts(older.walls, plan, backfill_size))
-    fetched = latest(stack(newer.posts, older.posts), ["domain", "id"], ["request_id", "pos"])
+    taken = stage(stack(taken_posts(newer.walls, plan, 0), taken_posts(older.walls, plan, backfill_size)))
+    fetched = latest(stack(newer.posts, older.posts), ["domain", "id"], ["request_id", "pos"]).drop("pos")
     posts = with_content(stage(new_offers(taken, stored_among(stored, taken))), fetched, size_policy)
     synced = commit_sync(store, plan, taken, posts, single_mode).cursors
     unsynced = cursors.join(synced, "domain", "left_anti").withColumn("held_up", F.lit("download_failed"))
@@ -93,7 +93,7 @@ def _fetch(store: Store, service: WallService, goals: DataFrame, page_sizes: Ite
     posts, failures = no_rows(spark, _FETCHED_POSTS), no_rows(spark, _FAILURES)
     while not readings.isEmpty():
         parts = in_parts(next_requests(readings, next(page_sizes)), service.requests_per_commit)
-        pages = stack(store.archive.read([]), *(store.archive_answers(service.fetch(part)) for part in parts))
+        pages = store.archive_answers(map(service.fetch, parts))
         progress = stage(after_wave(readings, pages))
         items = look_up(page_items(parse_pages(pages)), progress.select("domain", "reached"), ["domain"])
         posts = posts.unionByName(items.where(F.col("pos") < F.col("reached")).select(_FETCHED_POSTS.names))

@@ -96,7 +96,10 @@ def in_parts(rows: DataFrame, size: int) -> Iterator[DataFrame]:
     """`rows` in parts of about `size`, each readable without the others until the loop over them ends."""
     with staged(rows) as whole:
         n_parts = math.ceil(whole.count() / size)
-        part = F.pmod(F.xxhash64(*rows.columns), F.lit(max(n_parts, 1)))
+        if n_parts <= 1:
+            yield from [whole] * n_parts
+            return
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(n_parts))
         with staged(whole.withColumn("part", part).hint("rebalance", "part"), ["part"]) as parts:
             for number in range(n_parts):
                 yield parts.where(F.col("part") == number).drop("part")
