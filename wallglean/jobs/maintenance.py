@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wallglean.operators import stored_posts
 from wallglean.operators.keyed import look_up, stack
+from wallglean.operators.normalise import with_photo_text
 from wallglean.operators.ordering import continue_numbering
 from wallglean.operators.sync import with_content
 from wallglean.operators.walls import unstored_posts, wall_order
-from wallglean.schemas import POST_IDENTITY
+from wallglean.schemas import POST_IDENTITY, POSTS
 from wallglean.scratch import stage
 from wallglean.sources.tables import Table
 
@@ -27,7 +28,8 @@ def _missing_rows(stored: DataFrame, wall_posts: DataFrame, labels: DataFrame |
     labels = stored_posts.stored_labels(stored) if labels is None else labels
     labelled = stage(look_up(missing, labels, ["domain"], "left"))
     numbered = stage(continue_numbering(labelled, ["domain", *wall_order()], stored, "id_increment"))
-    return with_content(numbered.withColumns({"wall_id": F.col("id"), "is_original": F.lit(False)}), wall_posts)
+    offers = numbered.drop("is_pinned").withColumns({"wall_id": F.col("id"), "is_original": F.lit(False)})
+    return with_photo_text(with_content(offers, wall_posts)).select(POSTS.names)
 
 
 def append_missing_posts(posts: Table, wall_posts: DataFrame, labels: DataFrame | None = None) -> DataFrame:

@@ -103,7 +103,7 @@ def new_offers(taken: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_content(offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
     """Staged `offers` as flat posts with their `photos`. Only the posts that were offered are moved and flattened."""
-    wanted = offers.select("domain", F.col("wall_id").alias("id"), "pos", "is_original", "target")
+    wanted = offers.drop("owner_id", "id").withColumnRenamed("wall_id", "id")
     offered = sift(wall_posts, wanted, ["domain", "id"]).join(wanted, ["domain", "id"])
     return choose_photos(flatten_scalars(take_role(offered)), size_policy)
 
