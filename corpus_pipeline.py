@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymise and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the corpus tables. All but the last return
-the columns of `docs`. Null, empty and repeated rows are treated as the operator behind each stage describes.
+the columns of `docs`. Every stage reads texts of any length whole, carries further columns along whatever their names
+and nulls, and turns an empty table into an empty one.
 
     spark-submit --conf spark.wallglean.pseudonyms.secret=... corpus_pipeline.py <corpus folder> <output folder>
 """
@@ -23,27 +24,39 @@ from wallglean.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or incompressible."""
+    """Drop texts that are null, empty, too short, repetitive or incompressible. Repeated rows are judged alike."""
     return drop_low_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group whose five-word shingles are 80 percent alike."""
+    """Keep the least `doc_id` of each group whose five-word shingles are 80 percent alike.
+
+    Null and wordless texts and rows without `doc_id` all stay. Rows that repeat a `doc_id` stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text of the table `benchmark`."""
+    """Drop documents of which a twentieth or more is text of the table `benchmark`.
+
+    Null and empty texts and rows without `doc_id` all stay. Rows that repeat a `doc_id` stay or go together.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Texts keep their length, so a stored length stays right."""
+    """Put pseudonyms in place of personal data. Texts keep their length, so a stored length stays right.
+
+    Null and empty texts stay as they are, and repeated rows stay equal.
+    """
     return pseudonymise(docs, pseudonym_secret(spark), report=False)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE `ids`."""
+    """Replace each text by its byte-level BPE `ids`, which also replace any column of that name.
+
+    A null or empty text has no ids, and repeated rows get equal ones.
+    """
     return encode_documents(docs, byte_vocabulary())
 
 
