@@ -66,7 +66,8 @@ class HttpClient:
     def _exchange(self, connection: http.client.HTTPConnection, url: SplitResult) -> tuple[Answer, str | None]:
         with ExitStack() as unless_reusable:
             unless_reusable.callback(connection.close)
-            connection.request("GET", (url.path or "/") + (f"?{url.query}" if url.query else ""))
+            target = (url.path or "/") + (f"?{url.query}" if url.query else "")
+            connection.request("GET", target, headers={"User-Agent": "wallglean"})
             response = connection.getresponse()
             body = response.read(self._max_body_bytes + 1)
             is_too_large = len(body) > self._max_body_bytes
