@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus_with_repeats, edited, frame, prose
-from wallglean.llm import superminhash, union_find
+from wallglean.llm import near_dedup, superminhash, union_find
 from wallglean.llm.arrays import GOLDEN_GAMMA, mix
 from wallglean.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from wallglean.llm.superminhash import signatures
@@ -44,6 +44,19 @@ def signature_without_early_stop(elements, length):
     return signature
 
 
+@pytest.fixture
+def verified_ids(monkeypatch):
+    """For each pass of verification, the `doc_id` of every bucket member that it is given."""
+    passes, verify = [], near_dedup._verify
+
+    def recording(members, *arguments):
+        passes.append([row.doc_id for row in members.collect()])
+        return verify(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", recording)
+    return passes
+
+
 def test_stopping_early_does_not_change_a_signature(monkeypatch):
     monkeypatch.setattr(superminhash, "ELEMENTS_PER_PASS", 100)
     sets = [np.arange(size, 2 * size, dtype=np.uint64) for size in (1, 0, 7, 300, 40)]
@@ -89,6 +102,15 @@ def test_a_link_is_found_when_the_first_of_every_bucket_is_like_neither_end(spar
     assert components == {doc_id: 100 if doc_id == 101 else doc_id for doc_id, _ in rows}
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_with_each_other(spark, verified_ids):
+    boilerplate = [f"w{number}" for number in range(78)]
+    texts = [" ".join([*boilerplate, *(f"own{seed}x{number}" for number in range(22))]) for seed in range(300)]
+    rows = [*enumerate(texts), (1000, " ".join(boilerplate)), (1001, " ".join(boilerplate[1:]))]
+    result = group_near_duplicates(frame(spark, rows), Similarity(shingle_words=1, crowded_from=1))
+    assert by_id(result, "n_shingles", "component_id", "kept") == brute_force(rows, 1)
+    assert set(verified_ids[1]) == {1000, 1001}
+
+
 def test_dropping_keeps_the_least_id_and_rows_that_link_with_nothing(spark):
     text = prose(1, 200)
     rows = [(None, text), (1, text), (1, text), (2, edited(text, 0, 1)), (3, None), (4, None), (5, text.upper()[:50])]

@@ -4,9 +4,11 @@ Equal texts are first reduced to one. Texts that agree in a band of their signat
 come out as if every pair in every bucket had been verified, though no such pairs are ever listed:
 
 1. Each member is verified against its bucket's first. That joins up even a huge family of copies in linear time.
-2. In the buckets that still span several groups, those outside the largest group are verified against all others.
+2. Boilerplate draws unrelated texts into crowded buckets. A text leaves those if too few of its shingles occur in any
+   other group there, which takes one count per shingle and can lose no link.
+3. In the buckets that still span several groups, those outside the largest group are verified against all others.
 
-Both steps cut a large bucket into tiles of bounded size, and a tile returns only enough links to span its groups.
+Verification cuts a large bucket into tiles of bounded size, and a tile returns only enough links to span its groups.
 """
 
 from __future__ import annotations
@@ -25,16 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wallglean.functions.values import named
-from wallglean.llm.arrays import starts_run, window_hashes
+from wallglean.llm.arrays import bounds_of, starts_run, window_hashes
 from wallglean.llm.batches import as_bytes, with_computed
 from wallglean.llm.frames import identified_texts, settle, with_findings
 from wallglean.llm.superminhash import band_keys, signatures
 from wallglean.llm.union_find import LINKS, Forest, link_to_roots
 from wallglean.llm.words import split_words
-from wallglean.operators.keyed import look_up
+from wallglean.operators.keyed import look_up, within
 from wallglean.schemas import BINARY, LONG, struct_of
 
 _SKETCH = struct_of(n_shingles=LONG, digest=BINARY, buckets=ArrayType(LONG))
+_SHINGLES = struct_of(n_shingles=LONG, shingles=ArrayType(LONG))
 
 
 @dataclass(frozen=True)
@@ -43,13 +46,17 @@ class Similarity:
 
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words is one shingle. With
     the default banding, a pair at exactly 80 percent shares no bucket with probability 0.000005, at 85 percent with
-    0.000000006. `block_shingles` sizes the two sides of a tile and does not change the result.
+    0.000000006.
+
+    A bucket with more than `crowded_from` members is crowded, and `block_shingles` sizes the two sides of a tile.
+    Neither changes the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     bands: int = 40
     band_length: int = 6
+    crowded_from: int = 32
     block_shingles: int = 200_000
 
 
@@ -82,15 +89,26 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return marked.where(duplicate.isNull()).drop(duplicate)
 
 
-def _sketch(similarity: Similarity, texts: pa.Array) -> pa.RecordBatch:
-    texts = pc.ascii_lower(texts)
-    words = split_words(texts)
+def _hashed_shingles(similarity: Similarity, lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct shingles, one text after another, and how many each text has."""
+    words = split_words(lowered)
     hashes, sets = words.hashes(), []
     for start, end in pairwise(words.bounds.tolist()):
         shingles = np.sort(window_hashes(hashes[start:end], min(similarity.shingle_words, end - start) or 1))
         sets.append(shingles[starts_run(shingles)])
-    sizes = np.array([len(shingles) for shingles in sets])
-    signed = signatures(np.concatenate(sets), sizes, similarity.bands * similarity.band_length)
+    return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
+
+
+def _list_shingles(similarity: Similarity, texts: pa.Array) -> pa.RecordBatch:
+    shingles, sizes = _hashed_shingles(similarity, pc.ascii_lower(texts))
+    lists = pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
+    return pa.record_batch([sizes, lists], _SHINGLES.names)
+
+
+def _sketch(similarity: Similarity, texts: pa.Array) -> pa.RecordBatch:
+    texts = pc.ascii_lower(texts)
+    shingles, sizes = _hashed_shingles(similarity, texts)
+    signed = signatures(shingles, sizes, similarity.bands * similarity.band_length)
     buckets = pa.array(list(band_keys(signed, similarity.bands)))
     return pa.record_batch([sizes, [hashlib.sha256(text).digest() for text in as_bytes(texts)], buckets], _SKETCH.names)
 
@@ -117,21 +135,45 @@ def _verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarit
     undecided = settle(_undecided(_with_components(members.where(~is_first), roots)))
     if undecided.isEmpty():
         return roots
-    bridges = _verify(undecided, texts, similarity)
+    bridges = _verify(_thin_crowds(undecided, texts, similarity), texts, similarity)
     return roots if bridges.isEmpty() else link_to_roots(roots.union(bridges))
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components. Those outside the largest one are the probes."""
+    """The members and `size` of buckets that span several components. Those outside the `largest` are the probes."""
+    largest = F.max(F.struct("count", "component"))["component"]
     mixed = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(*named(largest=F.max(F.struct("count", "component"))["component"], n_components=F.count("*")))
+        .agg(*named(largest=largest, size=F.sum("count"), n_components=F.count("*")))
         .where(F.col("n_components") > 1)
     )
-    is_probe = (F.col("component") != F.col("largest")).alias("is_probe")
-    return look_up(members, mixed, ["bucket"]).select("doc_id", "n_shingles", "bucket", "component", is_probe)
+    marked = look_up(members.select("doc_id", "n_shingles", "bucket", "component"), mixed, ["bucket"])
+    return marked.withColumn("is_probe", F.col("component") != F.col("largest")).drop("n_components")
+
+
+def _thin_crowds(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`undecided` without the members of crowded buckets that are too unlike all other components there.
+
+    Linked texts share at least `percent` of the shingles of each. A hash collision can only make a member stay.
+    """
+    is_crowded = F.col("size") > similarity.crowded_from
+    crowd = undecided.where(is_crowded)
+    if crowd.isEmpty():
+        return undecided
+    crowd_texts = texts.join(settle(crowd.select("doc_id", "component").distinct()), "doc_id")
+    listed = settle(with_computed(crowd_texts, partial(_list_shingles, similarity), _SHINGLES, carry_text=False))
+    shingles = listed.select("doc_id", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("are_several"))
+    linkable = (
+        look_up(shingles, holders.where("are_several"), ["shingle"], "left_semi")
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
+    )
+    remaining = undecided.where(~is_crowded).union(within(crowd, settle(linkable), ["doc_id"]))
+    return settle(_undecided(remaining))
 
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
