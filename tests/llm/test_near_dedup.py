@@ -83,15 +83,19 @@ def test_union_find_joins_chains_and_stars_across_tasks(spark, configure, monkey
     assert sorted(roots.collect()) == sorted((node, root) for node, root in least.items() if node != root)
 
 
-@pytest.mark.parametrize(("width", "block_shingles"), [(2, 200_000), (5, 2000)])
-def test_matches_brute_force(spark, width, block_shingles):
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(2), Similarity(5, block_shingles=2000), Similarity(3, crowded_from=3, block_texts=2)],
+    ids=["whole buckets", "few shingles per tile", "few texts per tile"],
+)
+def test_matches_brute_force(spark, similarity):
     family = [edited(prose(7, 150), seed, 1 + seed % 9) for seed in range(60)]
     drifting = [" ".join(prose(8, 400).split()[start : start + 100]) for start in range(0, 200, 9)]
     short = ["One", " ONE ", "Éa", "éa", "a b c d", "A  b\nc d", *ODD_TEXTS]
     others = [*family, *drifting, *short]
     rows = [*corpus_with_repeats(), *zip(random.Random(1).sample(range(1000, 2000), len(others)), others)]
-    result = group_near_duplicates(frame(spark, rows), Similarity(width, block_shingles=block_shingles))
-    assert by_id(result, "n_shingles", "component_id", "kept") == brute_force(rows, width)
+    result = group_near_duplicates(frame(spark, rows), similarity)
+    assert by_id(result, "n_shingles", "component_id", "kept") == brute_force(rows, similarity.shingle_words)
 
 
 def test_a_link_is_found_when_the_first_of_every_bucket_is_like_neither_end(spark):
@@ -111,6 +115,15 @@ def test_texts_that_share_only_boilerplate_are_not_compared_with_each_other(spar
     assert set(verified_ids[1]) == {1000, 1001}
 
 
+def test_a_family_is_verified_once_however_many_bands_it_meets_in(spark, verified_ids):
+    words = [f"w{number}" for number in range(100)]
+    outsiders = [(100, " ".join(words[:79])), (101, " ".join(words[21:]))]
+    rows = [*enumerate(" ".join([*words, f"own{seed}"]) for seed in range(50)), *outsiders]
+    result = group_near_duplicates(frame(spark, rows), Similarity(shingle_words=1))
+    assert by_id(result, "n_shingles", "component_id", "kept") == brute_force(rows, 1)
+    assert 100 in verified_ids[1] and len(verified_ids[1]) == len(set(verified_ids[1]))
+
+
 def test_dropping_keeps_the_least_id_and_rows_that_link_with_nothing(spark):
     text = prose(1, 200)
     rows = [(None, text), (1, text), (1, text), (2, edited(text, 0, 1)), (3, None), (4, None), (5, text.upper()[:50])]

@@ -7,6 +7,7 @@ come out as if every pair in every bucket had been verified, though no such pair
 2. Boilerplate draws unrelated texts into crowded buckets. A text leaves those if too few of its shingles occur in any
    other group there, which takes one count per shingle and can lose no link.
 3. In the buckets that still span several groups, those outside the largest group are verified against all others.
+   A family meets in many bands, so its buckets are pooled where that moves fewer texts.
 
 Verification cuts a large bucket into tiles of bounded size, and a tile returns only enough links to span its groups.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, pairwise
 
@@ -33,9 +34,12 @@ from wallglean.llm.frames import identified_texts, settle, with_findings
 from wallglean.llm.superminhash import band_keys, signatures
 from wallglean.llm.union_find import LINKS, Forest, link_to_roots
 from wallglean.llm.words import split_words
-from wallglean.operators.keyed import look_up, within
+from wallglean.operators.keyed import latest, look_up, stack, within
 from wallglean.schemas import BINARY, LONG, struct_of
 
+# Against a bucket's first, a further tile repeats only that one text, so those tiles can be small.
+TEXTS_PER_FIRST = 32
+
 _SKETCH = struct_of(n_shingles=LONG, digest=BINARY, buckets=ArrayType(LONG))
 _SHINGLES = struct_of(n_shingles=LONG, shingles=ArrayType(LONG))
 
@@ -48,8 +52,8 @@ class Similarity:
     the default banding, a pair at exactly 80 percent shares no bucket with probability 0.000005, at 85 percent with
     0.000000006.
 
-    A bucket with more than `crowded_from` members is crowded, and `block_shingles` sizes the two sides of a tile.
-    Neither changes the result.
+    The other fields only divide the work. A bucket with more than `crowded_from` members is crowded, and each side of
+    a tile holds up to about `block_texts` texts and `block_shingles` shingles.
     """
 
     shingle_words: int = 5
@@ -57,6 +61,7 @@ class Similarity:
     bands: int = 40
     band_length: int = 6
     crowded_from: int = 32
+    block_texts: int = 128
     block_shingles: int = 200_000
 
 
@@ -131,11 +136,11 @@ def _verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarit
     stars = members.select(
         "doc_id", "n_shingles", *named(bucket=F.col("first"), component=F.col("doc_id"), is_probe=is_first)
     )
-    roots = link_to_roots(_verify(settle(stars.distinct()), texts, similarity))
+    roots = link_to_roots(_verify(settle(stars.distinct()), texts, replace(similarity, block_texts=TEXTS_PER_FIRST)))
     undecided = settle(_undecided(_with_components(members.where(~is_first), roots)))
     if undecided.isEmpty():
         return roots
-    bridges = _verify(_thin_crowds(undecided, texts, similarity), texts, similarity)
+    bridges = _verify(_pool_families(_thin_crowds(undecided, texts, similarity), similarity), texts, similarity)
     return roots if bridges.isEmpty() else link_to_roots(roots.union(bridges))
 
 
@@ -176,12 +181,28 @@ def _thin_crowds(undecided: DataFrame, texts: DataFrame, similarity: Similarity)
     return settle(_undecided(remaining))
 
 
+def _pool_families(undecided: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make one bucket of all that have the same largest component, unless its tiles would hold more texts in all."""
+    apart = undecided.drop("size").withColumn("is_pooled", F.lit(False))
+    layouts = stack(apart, apart.withColumns({"bucket": F.col("largest"), "is_pooled": F.lit(True)}).distinct())
+    n_texts = F.count("*") * F.ceil(F.count_if("is_probe") / similarity.block_texts)
+    costs = (
+        layouts.groupBy("largest", "is_pooled", "bucket")
+        .agg(n_texts.alias("n_texts"))
+        .groupBy("largest", "is_pooled")
+        .agg(F.sum("n_texts").alias("n_texts"))
+    )
+    cheapest = latest(costs, ["largest"], [-F.col("n_texts"), "is_pooled"])
+    return settle(look_up(layouts, cheapest, ["largest", "is_pooled"], "left_semi"))
+
+
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that join the components of all similar pairs of a probe and another member of its bucket."""
     is_probe = F.col("is_probe")
 
     def blocks_for(side: Column) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(side, F.col("n_shingles"))) / similarity.block_shingles), F.lit(1))
+        by_shingles = F.sum(F.when(side, F.col("n_shingles"))) / similarity.block_shingles
+        return F.ceil(F.greatest(by_shingles, F.count_if(side) / similarity.block_texts, F.lit(1)))
 
     sizes = members.groupBy("bucket").agg(*named(n_probing=blocks_for(is_probe), n_other=blocks_for(~is_probe)))
     n_probing, n_other, place = F.col("n_probing"), F.col("n_other"), F.xxhash64("doc_id")
