@@ -39,7 +39,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is text of the table `benchmark`.
 
-    Null and empty texts and rows without `doc_id` all stay. Rows that repeat a `doc_id` stay or go together.
+    Null and empty texts stay. Each row is judged by its own text, even if it repeats a `doc_id` or has none.
     """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 

@@ -62,3 +62,9 @@ def test_a_repeated_row_is_not_earlier_than_itself(spark):
     rows = [(1, "abcdefgh"), (1, "abcdefgh"), (2, "--cdefg--"), (None, "abcdefgh"), (3, None)]
     result = remove_repeated_bytes(frame(spark, rows), min_bytes=5).orderBy("doc_id")
     assert [row.kept_bytes for row in result.collect()] == [b"abcdefgh"] * 3 + [b"----", b""]
+
+
+def test_texts_under_one_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "abcde"), (2, "abcde123"), (2, "456abcde"), (2, "stuvwxyz")]
+    result = remove_repeated_bytes(frame(spark, rows), min_bytes=5)
+    assert sorted(row.kept_bytes for row in result.collect()) == [b"123", b"456", b"abcde", b"stuvwxyz"]

@@ -62,3 +62,11 @@ def test_documents_or_spans_can_be_removed(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     result = measure_contamination(frame(spark, [(1, "some words")]), benchmark(spark, []))
     assert by_id(result, *MEASURES) == {1: (2, 0, [], False)}
+
+
+def test_a_row_is_judged_by_its_own_text_whatever_its_id(spark):
+    rows = [(doc_id, text) for doc_id in (1, None) for text in ("kamilo tre", "kamilo tre", "quite clean")]
+    measured = measure_contamination(frame(spark, rows), benchmark(spark)).select("text", *MEASURES).collect()
+    assert sorted(measured) == sorted((text, *brute_force(text)) for _, text in rows)
+    kept = drop_contaminated(frame(spark, rows), benchmark(spark)).orderBy("doc_id").collect()
+    assert kept == [(None, "quite clean"), (1, "quite clean")]

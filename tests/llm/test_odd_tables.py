@@ -24,7 +24,7 @@ ENDING = f"{prose(2, 60)} someone@example.com"
 
 CLASHING = (
     "found _found kept _kept matches replaced _0 _1 a.b n_words n_removed n_shingles ids spans start hash words "
-    "digest bucket component component_id label content score offset contaminated reason"
+    "digest bucket component component_id label content score offset contaminated reason text_hash _text_hash"
 ).split()
 
 

@@ -63,3 +63,9 @@ def test_kept_words_keep_their_layout_and_only_other_ids_count(spark):
     rows = [(1, "a b c a b c"), (1, "a b c a b c"), (2, " x\ty\n\na  b c z\n"), (None, "a b c"), (3, None)]
     result = remove_repeated_passages(frame(spark, rows), min_words=3).orderBy("doc_id")
     assert [row.text for row in result.collect()] == ["a b c", "a b c a b c", "a b c a b c", " x\ty\n\nz\n", None]
+
+
+def test_texts_under_one_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "a b c"), (2, "a b c d e"), (2, "v w a b c"), (2, "v w x y z")]
+    result = remove_repeated_passages(frame(spark, rows), min_words=3)
+    assert sorted(row.text for row in result.collect()) == ["a b c", "d e", "v w ", "v w x y z"]

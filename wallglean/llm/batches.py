@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from wallglean.llm.arrays import bounds_of, run_bounds
-from wallglean.llm.frames import column, with_findings
+from wallglean.llm.frames import TEXT_KEY, column, with_findings
 
 # Working arrays take up to a hundred times the bytes of a batch's texts. A longer text ends its batch.
 BATCH_BYTES = 1 << 20
@@ -64,7 +64,7 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns `outputs`, which `compute` makes from an Arrow array of texts.
 
-    `findings` has at most one row per `doc_id` and one more column. If it is given, `compute` gets that column as a
+    `findings` has at most one row per `TEXT_KEY` and one more column. If it is given, `compute` gets that column as a
     second array, with null for the other documents. Without `carry_text`, the texts are not sent back from Python.
     """
     dropped = {*outputs.names} if carry_text else {*outputs.names, "text"}
@@ -72,7 +72,7 @@ def with_computed(
     arguments = [column("text")]
     if findings is not None:
         documents, found = with_findings(documents, findings)
-        arguments += [found[name] for name in findings.columns if name != "doc_id"]
+        arguments += [found[name] for name in findings.columns if name not in TEXT_KEY]
     n_carried = len(carried)
     # Columns cross to Python by position, so their names can clash with nothing.
     selected = [*map(column, carried), *arguments]

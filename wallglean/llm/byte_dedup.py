@@ -23,7 +23,7 @@ from wallglean.functions.values import zero_if_null
 from wallglean.llm.arrays import combine, records_of, run_bounds, starts_run
 from wallglean.llm.batches import as_bytes, batch_of, with_computed
 from wallglean.llm.exchange import reduce_by_hash
-from wallglean.llm.frames import identified_texts, settle, total_bytes
+from wallglean.llm.frames import TEXT_KEY, identified_texts, settle, total_bytes, with_text_hash
 from wallglean.llm.spans import SPANS, outside, runs_of, spans_per_document
 from wallglean.llm.stretches import AnchoredBatch, Windows
 from wallglean.schemas import BINARY, LONG, struct_of
@@ -48,14 +48,14 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, crowded_fr
     before the cut, `n_removed` and `n_spans`, the number of maximal removed runs. An anchor with more than
     `crowded_from` different stretches is split, which does not change the result.
 
-    A null text is empty. Texts of any length are read whole. Rows with the same `doc_id` are one document: equal rows
-    do not remove each other's bytes, and what is cut from one is cut from all. A row without `doc_id` keeps all its
-    bytes and removes nothing from others.
+    A null text is empty. Texts of any length are read whole. Among rows with the same `doc_id` the smaller start is
+    the earlier, so equal rows do not remove each other's bytes, and each loses only the strings that its own text
+    repeats. A row without `doc_id` keeps all its bytes and removes nothing from others.
     """
     if not 2 <= min_bytes <= 1000:
         raise ValueError(f"min_bytes must be from 2 to 1000, not {min_bytes}")
     windows, texts = Windows(min_bytes), identified_texts(documents)
-    segments = _segments(texts, min_bytes)
+    segments = _segments(with_text_hash(texts), min_bytes)
     shared = settle(
         reduce_by_hash(
             segments,
@@ -151,7 +151,7 @@ def _repeated_spans(windows: Windows, stretches: np.ndarray) -> dict[str, np.nda
     found = windows.known_runs(stretches, windows.repeats_in(stretches))
     runs = np.concatenate([stretches.compress(stretches["known"]), found])
     return {
-        "doc_id": runs["doc_id"].copy(),
+        **{name: runs[name].copy() for name in TEXT_KEY},
         "start": runs["position"] - runs["farthest"],
         "end": runs["position"] - runs["nearest"] + windows.length,
     }

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.functions.values import let, named, zero_if_null
-from wallglean.llm.frames import identified_texts, settle, with_findings
+from wallglean.llm.frames import TEXT_KEY, settle, with_findings, with_text_hash
 from wallglean.operators.keyed import look_up
 
 # Every ASCII character but the digits and letters separates words.
@@ -45,8 +45,8 @@ def measure_contamination(
     """Add `n_words`, `n_hit` (words in a window), the `item_ids` hit as sorted strings, and whether `contaminated`.
 
     `benchmark` has `item_id` and `text`. A null or empty text has no words, on either side, and an item without an id
-    hits but is not listed. Texts of any length are read whole. Repeated items count once. Rows with the same `doc_id`
-    are one document and share their hits. A row without `doc_id` has none.
+    hits but is not listed. Texts of any length are read whole. Repeated items count once. Each row is judged by its
+    own text, even if it repeats a `doc_id` or has none.
     """
     counted = documents.withColumn("n_words", zero_if_null(F.regexp_count("text", F.lit(_WORD))).cast("bigint"))
     joined, found = with_findings(counted, _findings(documents, benchmark, rule))
@@ -60,7 +60,7 @@ def measure_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
     """The rows of `documents`, unchanged, that `measure_contamination` does not call contaminated."""
-    contaminated = _findings(documents, benchmark, rule).where("contaminated").select("doc_id")
+    contaminated = _findings(documents, benchmark, rule).where("contaminated").select(*TEXT_KEY)
     joined, found = with_findings(documents, settle(contaminated))
     return joined.where(found.isNull()).drop(found)
 
@@ -70,7 +70,7 @@ def cut_benchmark_spans(documents: DataFrame, benchmark: DataFrame, rule: Contam
 
     The separators after a cut word go with it. The rest keeps its case and punctuation.
     """
-    joined, found = with_findings(documents, settle(_findings(documents, benchmark, rule).select("doc_id", "spans")))
+    joined, found = with_findings(documents, settle(_findings(documents, benchmark, rule).select(*TEXT_KEY, "spans")))
 
     def between_spans(words: Column) -> Column:
         starts = F.array_prepend(found["spans"]["end"], 0)
@@ -117,14 +117,15 @@ def _window_set(benchmark: DataFrame, rule: Contamination) -> tuple[DataFrame, l
 def _findings(documents: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     """Per `doc_id` with a hit: disjoint `spans` of hit words, `n_hit`, `item_ids` and whether `contaminated`."""
     windows, lengths = _window_set(benchmark, rule)
-    scanned = _with_windows(identified_texts(documents).select("doc_id", _words()), F.lit(lengths).cast("array<int>"))
+    texts = with_text_hash(documents.select("doc_id", "text").toDF("doc_id", "text"))
+    scanned = _with_windows(texts.select(*TEXT_KEY, _words()), F.lit(lengths).cast("array<int>"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    probes = scanned.select("doc_id", "hash", "phrase", *named(span=span, n_words=F.size("words")))
+    probes = scanned.select(*TEXT_KEY, "hash", "phrase", *named(span=span, n_words=F.size("words")))
     candidates = look_up(probes, windows, ["hash"])
     hits = candidates.withColumn("item_ids", F.try_element_at("items", "phrase")).dropna(subset="item_ids")
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return (
-        hits.groupBy("doc_id")
+        hits.groupBy(*TEXT_KEY)
         .agg(
             F.max("n_words").cast("bigint").alias("n_words"),
             _covered(F.collect_set("span")).alias("spans"),

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallglean.functions.values import zero_if_null
+from wallglean.operators.keyed import computed_once
 from wallglean.scratch import stage
 from wallglean.session import setting
 
+# What is found in a text is filed under both columns, so that rows which share a `doc_id` keep their own findings.
+TEXT_KEY = ("doc_id", "text_hash")
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -28,16 +32,23 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), "text").dropna().toDF("doc_id", "text")
 
 
+def with_text_hash(texts: DataFrame, name: str = "text_hash") -> DataFrame:
+    """Add the hash of each whole text, which completes its `TEXT_KEY`."""
+    return computed_once(texts, name, F.xxhash64("text"))
+
+
 def total_bytes(documents: DataFrame) -> int:
     """The size of all texts together."""
     return documents.agg(zero_if_null(F.sum(F.octet_length("text")))).first()[0]
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
-    """Join `findings`, at most one row per `doc_id`, as one struct column, which is returned too."""
-    name = unused_name(documents, "found")
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    return documents.join(packed, F.col("doc_id") == F.col(name)["doc_id"], "left"), F.col(name)
+    """Join `findings`, at most one row per `TEXT_KEY` or per `doc_id`, as one struct column, which is returned too."""
+    name, text_hash = unused_name(documents, "found"), unused_name(documents, "text_hash")
+    packed, found = findings.select(F.struct(*findings.columns).alias(name)), F.col(name)
+    keys = zip(TEXT_KEY, ("doc_id", text_hash))
+    matches = [F.col(own).eqNullSafe(found[key]) for key, own in keys if key in findings.columns]
+    return with_text_hash(documents, text_hash).join(packed, matches, "left").drop(text_hash), found
 
 
 def settle(rows: DataFrame) -> DataFrame:

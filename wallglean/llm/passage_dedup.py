@@ -39,7 +39,7 @@ from wallglean.llm.arrays import (
 )
 from wallglean.llm.batches import PerWorker, as_bytes, batch_of, rows_of, small_batches, with_computed
 from wallglean.llm.exchange import reduce_by_hash
-from wallglean.llm.frames import identified_texts, settle, total_bytes
+from wallglean.llm.frames import identified_texts, settle, total_bytes, with_text_hash
 from wallglean.llm.spans import SPANS, merged, outside, runs_of, spans_per_document
 from wallglean.llm.suffix_automaton import SuffixAutomaton
 from wallglean.llm.words import split_words
@@ -58,7 +58,7 @@ BYTES_PER_WORD = 6
 
 _SIGHTING = np.dtype([("fingerprint", "u8"), ("doc_id", "i8"), ("piece", "u4")])
 _LINKS = struct_of(doc_id=LONG, piece=LONG, source_id=LONG, source_piece=LONG)
-_EXCERPTS = struct_of(shard=LONG, is_reference=BOOLEAN, doc_id=LONG, start=LONG, text=BINARY)
+_EXCERPTS = struct_of(shard=LONG, is_reference=BOOLEAN, doc_id=LONG, text_hash=LONG, start=LONG, text=BINARY)
 _AUTOMATA = struct_of(shard=LONG, automaton=BINARY)
 _RESULT = struct_of(text=STRING, n_words=LONG, n_removed=LONG, n_spans=LONG)
 _WORD_WITH_SPACE = re.compile(rb"\s*\S+\s*")
@@ -74,8 +74,8 @@ def remove_repeated_passages(
     `shard_words` sizes one automaton and `broadcast_words` bounds all broadcast ones; neither changes the result.
 
     A null text stays null and, like an empty one, has no words. Texts of any length are read whole. A repeat within
-    one document stays. Rows with the same `doc_id` are one document: they do not remove each other's words, and what
-    is cut from one is cut from all. A row without `doc_id` is left as it is and removes nothing from others.
+    one document stays. Rows with the same `doc_id` do not remove each other's words, and each loses only the passages
+    that its own text repeats. A row without `doc_id` is left as it is and removes nothing from others.
     """
     texts = identified_texts(documents)
     links = settle(_link_pieces(texts, min_words))
@@ -169,18 +169,19 @@ def _excerpts(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("shard", "is_reference", "piece"))).alias("pieces"))
     )
 
-    def excerpts_of(doc_id: int, text: bytes, pieces: list[dict]) -> Iterator[tuple]:
+    def excerpts_of(doc_id: int, text: bytes, text_hash: int, pieces: list[dict]) -> Iterator[tuple]:
         words = text.split()
         for purpose, entries in groupby(pieces, itemgetter("shard", "is_reference")):
             for first, after in merged((entry["piece"], entry["piece"] + 1) for entry in entries):
                 start, end = first * WINDOWS_PER_PIECE, after * WINDOWS_PER_PIECE + min_words - 1
-                yield *purpose, doc_id, start, b" ".join(words[start:end])
+                yield *purpose, doc_id, text_hash, start, b" ".join(words[start:end])
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield batch_of([excerpt for row in rows_of([batch]) for excerpt in excerpts_of(*row)], _EXCERPTS)
 
-    return texts.withColumn("text", F.col("text").cast("binary")).join(wanted, "doc_id").mapInArrow(extract, _EXCERPTS)
+    contents = with_text_hash(texts).withColumn("text", F.col("text").cast("binary"))
+    return contents.join(wanted, "doc_id").mapInArrow(extract, _EXCERPTS)
 
 
 def _matched_spans(excerpts: DataFrame, min_words: int) -> DataFrame:
@@ -196,7 +197,7 @@ def _matched_spans(excerpts: DataFrame, min_words: int) -> DataFrame:
 
 def _build(reference: pa.Table) -> pa.Table:
     automaton = SuffixAutomaton()
-    for _, _, doc_id, _, text in rows_of(reference.sort_by("doc_id").to_batches()):
+    for _, _, doc_id, *_, text in rows_of(reference.sort_by("doc_id").to_batches()):
         automaton.add(text.split(), doc_id)
     return pa.table(batch_of([(reference["shard"][0].as_py(), automaton.to_bytes())], _AUTOMATA))
 
@@ -205,9 +206,12 @@ def _unpack(automata: dict[int, bytes]) -> dict[int, SuffixAutomaton]:
     return {shard: SuffixAutomaton.from_bytes(packed) for shard, packed in automata.items()}
 
 
-def _maximal_spans(automaton: SuffixAutomaton, min_words: int, doc_id: int, start: int, text: bytes) -> list[tuple]:
+def _maximal_spans(
+    automaton: SuffixAutomaton, min_words: int, doc_id: int, text_hash: int, start: int, text: bytes
+) -> list[tuple]:
     lengths = enumerate(automaton.matching_statistics(text.split(), doc_id), start + 1)
-    return [(doc_id, *run) for run in merged((end - length, end) for end, length in lengths if length >= min_words)]
+    runs = merged((end - length, end) for end, length in lengths if length >= min_words)
+    return [(doc_id, text_hash, *run) for run in runs]
 
 
 def _match_broadcast(
@@ -215,8 +219,8 @@ def _match_broadcast(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         spans = []
-        for shard, _, doc_id, start, text in rows_of([batch]):
-            spans += _maximal_spans(automata.get()[shard], min_words, doc_id, start, text)
+        for shard, _, *excerpt in rows_of([batch]):
+            spans += _maximal_spans(automata.get()[shard], min_words, *excerpt)
         yield batch_of(spans, SPANS)
 
 
@@ -225,13 +229,13 @@ def _build_and_match(min_words: int, batches: Iterable[pa.RecordBatch]) -> Itera
     current_shard, automaton = None, SuffixAutomaton()
     for batch in small_batches(batches):
         spans = []
-        for shard, is_reference, doc_id, start, text in rows_of([batch]):
+        for shard, is_reference, doc_id, text_hash, start, text in rows_of([batch]):
             if shard != current_shard:
                 current_shard, automaton = shard, SuffixAutomaton()
             if is_reference:
                 automaton.add(text.split(), doc_id)
             else:
-                spans += _maximal_spans(automaton, min_words, doc_id, start, text)
+                spans += _maximal_spans(automaton, min_words, doc_id, text_hash, start, text)
         yield batch_of(spans, SPANS)
 
 

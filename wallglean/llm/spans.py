@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallglean.llm.frames import TEXT_KEY
 from wallglean.schemas import LONG, struct_of
 
-SPANS = struct_of(doc_id=LONG, start=LONG, end=LONG)
+SPANS = struct_of(doc_id=LONG, text_hash=LONG, start=LONG, end=LONG)
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -34,8 +35,8 @@ def outside[Items: Sequence](items: Items, runs: Sequence[tuple[int, int]]) -> I
 
 
 def spans_per_document(spans: DataFrame) -> DataFrame:
-    """One row per `doc_id`, with its ordered `spans`."""
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    """One row per `TEXT_KEY`, with its ordered `spans`."""
+    return spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def runs_of(spans: pa.ListScalar) -> list[tuple[int, int]]:

@@ -56,7 +56,7 @@ class Windows:
 
         `context` holds their bytes, with the anchor at index `reach`, unless they are all `known` to be repeats.
         """
-        place = [("doc_id", "i8"), ("position", "i4"), ("nearest", "i2"), ("farthest", "i2")]
+        place = [("doc_id", "i8"), ("text_hash", "i8"), ("position", "i4"), ("nearest", "i2"), ("farthest", "i2")]
         return np.dtype([("fingerprint", "u8"), *place, ("known", "?"), ("context", "u1", self.reach + self.length)])
 
     def held_by(self, stretches: np.ndarray) -> np.ndarray:
@@ -105,6 +105,7 @@ class Windows:
             self.layout,
             fingerprint=mix(doc_ids),
             doc_id=doc_ids,
+            text_hash=stretches["text_hash"][rows[::2]],
             position=positions,
             nearest=edges[::2],
             farthest=edges[1::2] - 1,
@@ -123,7 +124,7 @@ class Windows:
 
 
 class AnchoredBatch:
-    """The stretches of a batch of (`doc_id`, `offset`, `text`), where each text is at least one window long."""
+    """The stretches of a batch of (`doc_id`, `text_hash`, `offset`, `text`), each text at least one window long."""
 
     def __init__(self, windows: Windows, batch: pa.RecordBatch):
         self._windows = windows
@@ -140,6 +141,7 @@ class AnchoredBatch:
         self.rows = np.searchsorted(bounds, self._anchors, side="right") - 1
         self.fingerprints = self._hashes[self._anchors]
         self.doc_ids = batch["doc_id"].to_numpy()[self.rows]
+        self._text_hashes = batch["text_hash"].to_numpy()
         self.starts = self._first + (batch["offset"].to_numpy() - bounds[:-1])[self.rows]
 
     def _anchors_of_windows(self) -> np.ndarray:
@@ -165,6 +167,7 @@ class AnchoredBatch:
             windows.layout,
             fingerprint=self.fingerprints[chosen],
             doc_id=self.doc_ids[chosen],
+            text_hash=self._text_hashes[self.rows[chosen]],
             position=self.starts[chosen] + anchors - self._first[chosen],
             nearest=anchors - self._last[chosen],
             farthest=anchors - self._first[chosen],
