@@ -16,8 +16,9 @@ from wallglean.functions.values import let, named, zero_if_null
 from wallglean.llm.frames import TEXT_KEY, settle, with_findings, with_text_hash
 from wallglean.operators.keyed import look_up
 
-# Every ASCII character but the digits and letters separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but the digits and letters separates words. They are listed one by one, because Java looks such
+# a class up in a table, whereas it tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _WORD_WITH_SEPARATORS = f"[{_SEPARATORS}]*+{_WORD}[{_SEPARATORS}]*"
 
