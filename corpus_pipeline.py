@@ -19,13 +19,13 @@ from wallglean.llm.frames import settle
 from wallglean.llm.inputs import byte_vocabulary, load, pseudonym_secret
 from wallglean.llm.near_dedup import drop_near_duplicates
 from wallglean.llm.pseudonyms import pseudonymise
-from wallglean.llm.quality_rules import drop_low_quality
+from wallglean.llm.quality_rules import CORPUS_RULES, drop_low_quality
 from wallglean.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, empty, too short, repetitive or incompressible. Repeated rows are judged alike."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, CORPUS_RULES)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

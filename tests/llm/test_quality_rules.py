@@ -5,8 +5,13 @@ import random
 import re
 import textwrap
 
+import pytest
+
+from corpus_pipeline import keep_prose
 from tests.llm.corpora import by_id, corpus_with_repeats, frame, prose
+from wallglean.llm.inputs import load
 from wallglean.llm.quality_rules import QualityRules, drop_low_quality, measure_quality
+from wallglean.llm.queries import quality_measures
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,3 +61,34 @@ def test_limits_depend_on_length():
     rules = QualityRules()
     assert [rules.fault(length, 0.85) for length in (200, 20_000)] == [None, "incompressible"]
     assert [rules.fault(length, 0.25) for length in (200, 20_000)] == ["repetitive", None]
+
+
+def test_ratios_reject_most_junk_that_word_counts_miss_and_no_good_text(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    measured = quality_measures(spark, folder)
+    rows = measured.where("NOT base_failed").join(load(spark, folder, "labels"), "doc_id").collect()
+    junk, good = ([row.reason for row in rows if row.quality == quality] for quality in (0, 1))
+    assert junk.count("repetitive") > len(junk) / 2
+    assert set(good) == {None}
+    remaining = keep_prose(spark, load(spark, folder, "documents"), folder)
+    assert set(by_id(remaining, "text")) == set(by_id(measured.where("kept"), "kept"))
+
+
+@pytest.mark.parametrize(
+    ("quality", "languages"),
+    [
+        (1, "en"),
+        (1, "de en es fr"),
+        (0, "en"),
+        pytest.param(0, "de en es fr", marks=pytest.mark.xfail(reason="has the ratio of clean prose", strict=True)),
+    ],
+)
+def test_very_long_prose_stays_and_very_long_junk_goes(spark, data_root, quality, languages):
+    folder = str(data_root / "sf0.01")
+    labelled = load(spark, folder, "documents").join(load(spark, folder, "labels"), "doc_id")
+    chosen = labelled.where((labelled.quality == quality) & labelled.lang.isin(languages.split()))
+    rows = measure_quality(chosen).where("NOT base_failed").orderBy("doc_id").collect()
+    # The long text is made up for the test, from all documents with one label.
+    text = "\n".join(dict.fromkeys(row.text for row in rows))
+    assert len(text) > (300_000 if quality else 20_000)
+    assert keep_prose(spark, frame(spark, [(1, text)]), folder).count() == quality

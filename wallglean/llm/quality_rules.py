@@ -40,6 +40,21 @@ PROSE_BANDS = (
     (16384, 0.17, 0.70),
 )
 
+# (length in bytes, least ratio) of a whole text, just under the least ratios measured on the corpus's clean prose.
+# Words padded with symbols compress only a little better than prose, so they lie well inside the bands above.
+CORPUS_FLOORS = (
+    (128, 0.35),
+    (256, 0.50),
+    (512, 0.50),
+    (1024, 0.48),
+    (2048, 0.45),
+    (4096, 0.425),
+    (16384, 0.385),
+    (131072, 0.365),
+    (524288, 0.34),
+    (2097152, 0.30),
+)
+
 _MEASURES = struct_of(
     n_words=LONG,
     word_chars=LONG,
@@ -56,19 +71,28 @@ _MEASURES = struct_of(
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a text must meet. Between the lengths that `bands` lists, limits are interpolated on a log scale."""
+    """What a text must meet. `bands` hold for the whole text and for its chunks, `floors` for the whole text only.
+
+    Between the lengths that they list, limits are interpolated on a log scale.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_share: float = 0.4
+    floors: tuple[tuple[int, float], ...] = ()
 
     @cached_property
     def _curves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lengths, least, greatest = np.array(self.bands).T
         return np.log(lengths), least, greatest
 
+    @cached_property
+    def _floor_curve(self) -> tuple[np.ndarray, np.ndarray]:
+        lengths, least = np.array(self.floors).T
+        return np.log(lengths), least
+
     def fault(self, n_bytes: int, ratio: float) -> str | None:
         """Why `ratio` is not that of prose of this length; None if it is."""
         lengths, least, greatest = self._curves
@@ -76,6 +100,16 @@ class QualityRules:
             return "repetitive"
         return "incompressible" if ratio > np.interp(math.log(n_bytes), lengths, greatest) else None
 
+    def whole_text_fault(self, n_bytes: int, ratio: float) -> str | None:
+        """`fault` for a whole text, which must also reach its floor."""
+        if self.floors and ratio < np.interp(math.log(n_bytes), *self._floor_curve):
+            return "repetitive"
+        return self.fault(n_bytes, ratio)
+
+
+# Floors suit only the kind of prose that they were measured on: licences and manuals fall below these.
+CORPUS_RULES = QualityRules(floors=CORPUS_FLOORS)
+
 
 def measure_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each text's measures and verdict. Words are separated by ASCII white space.
@@ -146,4 +180,4 @@ def _judge_compression(
     chunks = (text[start : start + rules.chunk_bytes] for start in range(0, len(text), rules.chunk_bytes))
     odd_share = sum(len(chunk) for chunk in chunks if rules.fault(len(chunk), ratio_of(chunk))) / len(text)
     chunk_fault = "odd_chunks" if odd_share > rules.max_odd_share else None
-    return ratio, odd_share, rules.fault(len(text), ratio) or chunk_fault
+    return ratio, odd_share, rules.whole_text_fault(len(text), ratio) or chunk_fault

@@ -17,7 +17,7 @@ from wallglean.llm.inputs import byte_vocabulary, load, pseudonym_secret, tokeni
 from wallglean.llm.near_dedup import Similarity, group_near_duplicates
 from wallglean.llm.passage_dedup import remove_repeated_passages
 from wallglean.llm.pseudonyms import pseudonymise
-from wallglean.llm.quality_rules import measure_quality
+from wallglean.llm.quality_rules import CORPUS_RULES, measure_quality
 from wallglean.llm.token_store import Packing, TokenStore
 from wallglean.scratch import scratch_path
 
@@ -63,7 +63,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts and compression ratio, and whether they are those of prose."""
-    return measure_quality(_texts(spark, data_dir)).drop("text")
+    return measure_quality(_texts(spark, data_dir), CORPUS_RULES).drop("text")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
