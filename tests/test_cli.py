@@ -8,6 +8,8 @@ import pytest
 from tests.builders import (
     at,
     files_under,
+    frame,
+    image_file,
     jpeg,
     link,
     page,
@@ -120,6 +122,18 @@ def test_training_on_an_image_store(spark, run, data_root, tmp_path):
     assert not Table(spark, f"{tmp_path}/model/report").read().isEmpty()
 
 
+def test_training_on_a_manifest_lists_no_folder(spark, run, tmp_path, monkeypatch):
+    # These files only look like images; they are made up for the test.
+    paths = ["photo_2/img_10.jpg", "photo_2/img_15.jpg", "photo_2/img_20.jpg"]
+    ImageStore(spark, f"{tmp_path}/images").save(frame(spark, "image_files", (image_file(p, jpeg(p)) for p in paths)))
+    manifest = frame(spark, "manifest_rows", [{"target": "photo", "id": number} for number in (10, 10, 15, 20, 25)])
+    Table(spark, f"{tmp_path}/ledger").replace(manifest)
+    monkeypatch.delattr(ImageStore, "_listing")
+    monkeypatch.setattr("wallglean.cli.analysis.FILES_PER_PART", 2)
+    run("train images --input @/images --manifest @/ledger --output @/model")
+    assert values(Table(spark, f"{tmp_path}/model/predictions").read(), "path") == paths
+
+
 def test_latency_counts_from_the_time_of_the_manifest_file(spark, run, tmp_path):
     manifest = write_file(tmp_path / "manifest" / "part-0.parquet", "manifest_rows", [queued(1, 10, written_at=None)])
     os.utime(manifest, (0, at(-2).timestamp()))

@@ -18,7 +18,11 @@ from wallglean.sources.inputs import read_input
 def train(spark: SparkSession, arguments: Namespace) -> None:
     """Train a model, save it with its predictions, and show how it does on held-out rows."""
     if arguments.model == "images":
-        parts = ImageStore(spark, arguments.input).read_in_parts(FILES_PER_PART)
+        images = ImageStore(spark, arguments.input)
+        if arguments.manifest:
+            parts = images.files_of_in_parts(read_input(spark, arguments.manifest, "manifest_rows"), FILES_PER_PART)
+        else:
+            parts = images.read_in_parts(FILES_PER_PART)
         evaluation = learn_from_images(spark, parts, arguments.output)
     elif arguments.model == "text":
         evaluation = learn_from_text(read_input(spark, arguments.input, "posts"), arguments.output)
@@ -43,6 +47,7 @@ COMMANDS = [
             option("model", "labels from pixels, labels from text, or likes", choices=["images", "text", "likes"]),
             required("--input", "an image store, the posts table or a snapshot of the walls, to suit the model"),
             required("--output", "new folder for the model, its predictions and its report"),
+            option("--manifest", "for images: use those in this manifest or ledger instead of listing the whole store"),
         ],
     ),
     Command(

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import errno
 import hashlib
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -60,8 +62,11 @@ class ImageStore:
 
     def files_of(self, manifest: DataFrame) -> DataFrame:
         """The `path` and `content` of those of a manifest's images that have a file, without listing any folder."""
-        path = image_path(F.col("target"), F.col("id")).alias("path")
-        return self._with_content(manifest.where(is_safe_label(F.col("target"))).select(path).distinct())
+        return self._with_content(_paths_of(manifest))
+
+    def files_of_in_parts(self, manifest: DataFrame, files_per_part: int) -> Iterator[DataFrame]:
+        """`files_of` in parts, of which each reads only its own files."""
+        return map(self._with_content, in_parts(_paths_of(manifest), files_per_part))
 
     def read(self) -> DataFrame:
         """Every file as `path`, `modified_at` and `content`, with the empty and hidden ones that Spark's sources skip.
@@ -91,6 +96,11 @@ def is_written() -> Column:
     return F.col("md5").isNotNull()
 
 
+def _paths_of(manifest: DataFrame) -> DataFrame:
+    path = image_path(F.col("target"), F.col("id")).alias("path")
+    return manifest.where(is_safe_label(F.col("target"))).select(path).distinct()
+
+
 def _dealt(paths: DataFrame) -> DataFrame:
     # A path weighs nothing beside its file, so these partitions must not be merged by their size. Spark would drop
     # a shuffle by the path itself in favour of an earlier one, which it may merge.
@@ -165,13 +175,24 @@ def _content(files: arrow_fs.FileSystem, root: str, path: str) -> bytes:
         return stream.read()
 
 
+def _entries_below(files: arrow_fs.FileSystem, folder: str) -> Iterator[arrow_fs.FileInfo]:
+    """Everything below `folder`. Arrow returns a listing in one piece, so a mounted disk is walked entry by entry."""
+    if not isinstance(files, arrow_fs.LocalFileSystem):
+        yield from files.get_file_info(arrow_fs.FileSelector(folder, recursive=True))
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield from _entries_below(files, entry.path) if entry.is_dir() else [files.get_file_info(entry.path)]
+
+
 def _list(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_file_system(uri)
     for name in (name for batch in batches for name in batch["path"].to_pylist()):
         top = files.get_file_info(_locate(root, name))
-        entries = [top] if top.is_file else files.get_file_info(arrow_fs.FileSelector(top.path, recursive=True))
-        rows = [{"path": entry.path[len(root) + 1 :], "modified_at": entry.mtime} for entry in entries if entry.is_file]
-        yield from pa.Table.from_pylist(rows, to_arrow_schema(_LISTING)).to_batches()
+        entries = [top] if top.is_file else _entries_below(files, top.path)
+        rows = ({"path": entry.path[len(root) + 1 :], "modified_at": entry.mtime} for entry in entries if entry.is_file)
+        for part in batched(rows, FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(part, to_arrow_schema(_LISTING))
 
 
 def _read(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
