@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tests.builders import frame, group, stored, values, wall
 from wallglean.functions.photos import nearest_size
-from wallglean.operators import changes, manifest, normalise, pages, walls
+from wallglean.operators import changes, manifest, normalise, pages, sync, walls
 from wallglean.operators.groups import active_groups, with_labels
 from wallglean.reports.engagement import top_picture_posts
+from wallglean.scratch import stage
 from wallglean.sources.hosts import RecordedHosts
 from wallglean.sources.inputs import load
 
@@ -67,6 +69,21 @@ def test_groups_are_broadcast_only_while_they_are_small(table, explain, configur
     assert "Broadcast" not in explain(with_labels(table("wall_posts"), table("wall_groups")))
 
 
+def test_a_sync_broadcasts_no_list_of_posts_however_small_its_files(spark, explain):
+    posts = stage(frame(spark, "wall_posts", wall("a", [40, 30, 20, 10])))
+    cursors = stage(active_groups(frame(spark, "wall_groups", [group("a", offset=1, timestamp=30)])))
+    known = stage(frame(spark, "posts", [stored(3)]))
+    nearby = walls.around_cursors(sync.outlines(posts, "is_pinned"), cursors, 1, catching_up=True)
+    ranked = stage(nearby)
+    plan = sync.plan_sync(ranked, cursors, known)
+    offers = sync.new_offers(sync.taken_posts(ranked, stage(plan), 1), known)
+    added = sync.with_content(stage(offers), posts)
+    for step in (nearby, plan, offers, added):
+        broadcast = " ".join(re.findall(r"BroadcastExchange\nInput .*", explain(step)))
+        assert broadcast and not re.search(r"(id|block)#", broadcast)
+    assert values(added, "pos", "id") == [(0, 4), (2, 2)]
+
+
 def test_rank_limits_apply_before_the_shuffle(table, explain):
     heads = walls.wall_heads(table("wall_posts"), active_groups(table("wall_groups")))
     assert "row_number(), 2, Partial" in explain(heads)

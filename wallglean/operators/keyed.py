@@ -25,6 +25,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """`table`, marked so that its next join shuffles and sorts it, however small Spark takes it to be.
+
+    Spark judges a table by its compressed bytes. Keys compress so well that millions of them stay under the broadcast
+    threshold, and would be gathered into a hash table of hundreds of megabytes in the application's own process.
+    """
+    return table.hint("merge")
+
+
 def within(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose `keys` occur in `others`. Null keys match each other."""
     return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wallglean.functions.photos import SizePolicy, nearest_size
 from wallglean.functions.values import zero_if_null
 from wallglean.operators.groups import has_started
-from wallglean.operators.keyed import latest, look_up, sift, stack
+from wallglean.operators.keyed import latest, look_up, never_broadcast, sift, stack
 from wallglean.operators.normalise import choose_photos, flatten_scalars, original_field, take_role
 from wallglean.operators.walls import newest_date, on_page, unstored_posts
 from wallglean.schemas import POST_IDENTITY
@@ -69,8 +69,8 @@ def plan_sync(walls: DataFrame, cursors: DataFrame, stored: DataFrame) -> DataFr
     caught_up = look_up(walls, tops, ["domain"]).where(_is_caught_up()).select(*POST_IDENTITY).distinct()
     new_posts = unstored_posts(caught_up, stored).groupBy("domain").agg(F.count("*").alias("new_posts"))
     return (
-        cursors.join(tops.select("domain", "catch_up_end", "head_date"), "domain", "left")
-        .join(new_posts, "domain", "left")
+        cursors.join(never_broadcast(tops.select("domain", "catch_up_end", "head_date")), "domain", "left")
+        .join(never_broadcast(new_posts), "domain", "left")
         .withColumn("new_posts", zero_if_null("new_posts"))
         .withColumn("backfill_from", F.col("saved_offset") + F.col("new_posts"))
     )
@@ -104,7 +104,7 @@ def new_offers(taken: DataFrame, stored: DataFrame) -> DataFrame:
 def with_content(offers: DataFrame, wall_posts: DataFrame, size_policy: SizePolicy = nearest_size) -> DataFrame:
     """Staged `offers` as flat posts with their `photos`. Only the posts that were offered are moved and flattened."""
     wanted = offers.drop("owner_id", "id").withColumnRenamed("wall_id", "id")
-    offered = sift(wall_posts, wanted, ["domain", "id"]).join(wanted, ["domain", "id"])
+    offered = sift(wall_posts, wanted, ["domain", "id"]).join(never_broadcast(wanted), ["domain", "id"])
     return choose_photos(flatten_scalars(take_role(offered)), size_policy)
 
 
@@ -121,7 +121,7 @@ def next_cursors(taken: DataFrame, plan: DataFrame, added: DataFrame) -> DataFra
     )
     saved = F.col("last_post_timestamp")
     timestamp = F.when(has_started(), F.greatest(saved, "head_date")).otherwise(F.coalesce("backfill_date", saved))
-    return plan.join(backfills, "domain", "left").select(
+    return plan.join(never_broadcast(backfills), "domain", "left").select(
         "domain",
         "new_posts",
         *(zero_if_null(name).alias(name) for name in ("backfilled", "rows_added")),

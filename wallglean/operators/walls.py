@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wallglean.functions.values import named, zero_if_null
 from wallglean.operators.groups import has_started
-from wallglean.operators.keyed import look_up, sift, without
+from wallglean.operators.keyed import look_up, never_broadcast, sift, without
 from wallglean.operators.normalise import original_field
 from wallglean.operators.ordering import Following, SumBefore, position, scan_in_order
 from wallglean.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, check_page_size
@@ -53,7 +53,7 @@ def around_cursors(posts: DataFrame, cursors: DataFrame, size: int | None, *, ca
     rank = F.row_number().over(Window.partitionBy("domain", *_BLOCK).orderBy(id_reversed))
     return (
         sift(in_blocks, wanted, ["domain", *_BLOCK])
-        .join(wanted, ["domain", *_BLOCK])
+        .join(never_broadcast(wanted), ["domain", *_BLOCK])
         .select(*posts.columns, (F.col("first_pos") + rank - 1).alias("pos"))
     )
 
@@ -171,7 +171,7 @@ def initial_cursors(wall_posts: DataFrame, cursors: DataFrame, page_size: int =
 
 def unstored_posts(posts: DataFrame, stored: DataFrame) -> DataFrame:
     """The `posts` whose identity the posts table lacks."""
-    return without(posts, stored, POST_IDENTITY)
+    return without(posts, never_broadcast(stored), POST_IDENTITY)
 
 
 def missing_runs(wall_posts: DataFrame, stored: DataFrame) -> DataFrame:
