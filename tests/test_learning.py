@@ -3,14 +3,16 @@
 import math
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, image_file, jpeg, post, stored, values
-from wallglean.learning.from_images import image_features, learn_from_images
+from wallglean.learning.from_images import image_features, learn_from_images, pixel_features
 from wallglean.learning.from_text import learn_from_text
 from wallglean.learning.likes import learn_likes
 from wallglean.scratch import shared_folder
+from wallglean.sources.image_store import ImageStore
 from wallglean.sources.inputs import load
 
 
@@ -53,6 +55,32 @@ def test_features_do_not_depend_on_the_parts_and_no_copy_is_left(spark, data_roo
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("*/_draft-*/*/*.jpg"))
 
 
+def noisy_jpeg(spark, height: int, width: int, kind: str, seed: int) -> bytes:
+    canvas = spark._jvm.java.awt.image.BufferedImage
+    image, encoded = canvas(width, height, getattr(canvas, kind)), spark._jvm.java.io.ByteArrayOutputStream()
+    for (y, x), colour in np.ndenumerate(np.random.default_rng(seed).integers(1 << 24, size=(height, width))):
+        image.setRGB(x, y, int(colour))
+    spark._jvm.javax.imageio.ImageIO.write(image, "jpg", encoded)
+    return bytes(encoded.toByteArray())
+
+
+def test_images_are_decoded_as_by_sparks_image_source_but_without_files(spark, tmp_path, monkeypatch):
+    # The noise and the damaged file are made up for the test.
+    shapes = [(3, 5, "TYPE_INT_RGB"), (5, 3, "TYPE_INT_RGB"), (3, 5, "TYPE_BYTE_GRAY")] * 9
+    contents = {f"img_{seed}.jpg": noisy_jpeg(spark, *shape, seed) for seed, shape in enumerate(shapes)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    expected = {"photo_2/damaged.jpg": None}
+    for (image,) in spark.read.format("image").load(str(tmp_path)).collect():
+        pixels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1)
+        expected[f"photo_2/{Path(image.origin).name}"] = pixel_features(pixels).tolist()
+
+    monkeypatch.setattr(ImageStore, "save", lambda *arguments: pytest.fail("images were written to files"))
+    files = [image_file(f"photo_2/{name}", content) for name, content in (contents | {"damaged.jpg": jpeg(1)}).items()]
+    features = image_features(spark, [frame(spark, "image_files", files + files[:2])])
+    assert values(features, "path", "features") == sorted(expected.items()) and len(expected) == len(files)
+
+
 def test_held_out_labels_never_affect_text_scores(spark, tmp_path):
     training = [stored(1, target="painting", text="Холст, масло 🎨"), stored(2, target="photo", text="lens and film")]
 

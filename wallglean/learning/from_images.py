@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,10 @@ from pyspark.sql.types import ArrayType
 
 from wallglean.functions.files import image_path_parts, is_sound
 from wallglean.learning.labels import Evaluation, classify, evaluate, is_held_out, is_labelled, train_classifier
+from wallglean.learning.pixels import decode_image
 from wallglean.schemas import DOUBLE, STRING, struct_of
-from wallglean.scratch import scratch_draft, scratch_path
-from wallglean.session import shuffle_partitions, sibling_session
-from wallglean.sources.image_store import ImageStore
+from wallglean.scratch import scratch_path
+from wallglean.session import shuffle_partitions
 from wallglean.sources.tables import Table
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -26,53 +28,59 @@ QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 N_FEATURES = 7 * (2 + len(QUANTILES))
 _FEATURES = struct_of(path=STRING, features=ArrayType(DOUBLE))
 
-# Spark lists every file that it is to decode, so a large store is decoded in parts of about this many.
+# A large store is decoded in parts of about this many files, which bounds the size of each shuffle.
 FILES_PER_PART = 1_000_000
 
+# Small images of one shape are described together, in stacks that still fit the processor's cache.
+PIXELS_PER_STACK = 1 << 13
+
 
 def pixel_features(pixels: np.ndarray) -> np.ndarray:
-    """Colour and texture statistics of a height x width x channels image, independent of its size."""
-    colours = pixels[..., :3] if pixels.shape[2] >= 3 else pixels[..., :1].repeat(3, axis=2)
-    blue, green, red = colours.astype(np.float32).transpose(2, 0, 1) / 255
+    """Colour and texture statistics of a height x width x channels image, independent of its size.
+
+    A stack of such images gives one row of statistics for each.
+    """
+    colours = pixels[..., :3] if pixels.shape[-1] >= 3 else pixels[..., :1].repeat(3, axis=-1)
+    channels = np.ascontiguousarray(np.moveaxis(colours, -1, 0))
+    blue, green, red = channels.astype(np.float32) / 255
     light = (blue + green + red) / 3
     contrasts = [
-        np.sqrt(np.abs(light - np.roll(light, step, axis=0)) + np.abs(light - np.roll(light, step, axis=1)))
+        np.sqrt(np.abs(light - np.roll(light, step, axis=-2)) + np.abs(light - np.roll(light, step, axis=-1)))
         for step in (1, 2, 8)
     ]
-    planes = np.stack([light, red - green, (red + green) / 2 - blue, np.ptp(colours, axis=2) / 255, *contrasts])
-    values = np.sort(planes.reshape(len(planes), -1))
-    ranks = [round(quantile * (values.shape[1] - 1)) for quantile in QUANTILES]
-    return np.concatenate([values.mean(axis=1), values.std(axis=1), values[:, ranks].ravel()])
+    planes = [light, red - green, (red + green) / 2 - blue, np.ptp(channels, axis=0) / 255, *contrasts]
+    values = np.stack(planes, axis=-3).reshape(*pixels.shape[:-3], len(planes), -1)
+    values.sort()
+    ranks = [round(quantile * (values.shape[-1] - 1)) for quantile in QUANTILES]
+    quantiles = values[..., ranks].reshape(*pixels.shape[:-3], -1)
+    return np.concatenate([values.mean(axis=-1), values.std(axis=-1), quantiles], axis=-1)
 
 
 def _describe_images(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features = [
-            pixel_features(np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1))
-            if image["data"]
-            else None
-            for image in batch.to_pylist()
-        ]
+        images, rows_by_shape, features = batch["image"].to_pylist(), defaultdict(list), [None] * len(batch)
+        for row, image in enumerate(images):
+            if image:
+                rows_by_shape[image["height"], image["width"], len(image["data"])].append(row)
+        for (height, width, _), alike in rows_by_shape.items():
+            for rows in batched(alike, max(PIXELS_PER_STACK // (height * width), 1)):
+                stack = np.frombuffer(b"".join(images[row]["data"] for row in rows), np.uint8)
+                for row, found in zip(rows, pixel_features(stack.reshape(len(rows), height, width, -1))):
+                    features[row] = found
         yield pa.record_batch({"path": batch["path"], "features": pa.array(features, pa.list_(pa.float64()))})
 
 
 def image_features(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
-    """The `features` of each file at `<folder>/<name>` in `parts`; null if it cannot be decoded.
+    """The `path` and `features` of each file in `parts`; `features` is null if its `content` cannot be decoded.
 
-    Decoding is done by Spark's image source. That reads files rather than columns, so one part at a time is written to
-    scratch space, decoded and removed.
+    A path that a part repeats counts once. Pixels never leave the task that decodes them.
     """
     features = Table(spark, scratch_path(spark, "features"), _FEATURES)
-    # The image source would generate code anew for every file, which takes longer than decoding a small image.
-    decoder = sibling_session(spark, {"spark.sql.codegen.factoryMode": "NO_CODEGEN"})
-    tasks = shuffle_partitions(spark)
     for files in parts:
-        with scratch_draft(spark) as draft:
-            ImageStore(spark, draft.uri).save(files.repartition(tasks, "path"))
-            if draft.names():
-                images = decoder.read.format("image").load(f"{draft.uri}/*").select("image.*")
-                pixels = images.select(F.substring_index("origin", "/", -2).alias("path"), "height", "width", "data")
-                features.append(pixels.coalesce(tasks).mapInArrow(_describe_images, _FEATURES))
+        # Decoding costs far more than a file's bytes suggest, so the files are dealt over all tasks.
+        dealt = files.select("path", "content").repartition(shuffle_partitions(spark), "path").dropDuplicates(["path"])
+        images = dealt.select("path", decode_image(files.sparkSession, F.col("content")).alias("image"))
+        features.append(images.mapInArrow(_describe_images, _FEATURES))
     return features.read()
 
 
